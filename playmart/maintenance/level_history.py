@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import is_listener
 from playmart.operators.merge import unseen_rows
-from playmart.operators.sequences import with_next, with_position, with_previous
+from playmart.operators.sequences import with_neighbours, with_next, with_position
 from playmart.session import materialize
 from playmart.sources.warehouse import Table, Warehouse
 from playmart.tables import TableSpec
@@ -35,7 +35,7 @@ def level_periods(sightings: DataFrame) -> DataFrame:
     """One row per run of equal level. Of several levels at one instant the greatest counts."""
     levels = sightings.groupBy("user_id", "ts").agg(F.expr("max(level) AS level"))
     changes = materialize(
-        with_previous(levels, ["user_id"], ["ts"], ["level"])
+        with_neighbours(levels, ["user_id"], ["ts"], ["level"], {"previous": -1})
         .where("previous IS NULL OR previous.level <> level")
         .drop("previous")
     )

@@ -14,10 +14,6 @@ from playmart.session import materialize
 _PAGERANK_STEPS_PER_CHECK = 4
 
 
-def both_ways(edges: DataFrame, *kept: str) -> DataFrame:
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *kept)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with ``component``, the smallest node it is connected to; that one has no row.
 

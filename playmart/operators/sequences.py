@@ -2,12 +2,12 @@
 
 A plain window sorts each group in one task, which a shared account or an endless session would
 overload. These operators sort each hour of a group on its own and then connect the hours through
-at most two rows apiece. The first order column must be epoch milliseconds.
+the few rows at their edges. The first order column must be epoch milliseconds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR_MS, time_slot
@@ -17,41 +17,41 @@ def with_next(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Add ``next``: a struct of the following row's ``carry`` columns, null for the last row."""
-    return _with_neighbour(rows, group, order, carry, "next", 1)
+    return with_neighbours(rows, group, order, carry, {"next": 1})
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``: a struct of the preceding row's ``carry`` columns, null for the first."""
-    return _with_neighbour(rows, group, order, carry, "previous", -1)
-
-
-def _with_neighbour(
+def with_neighbours(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    name: str,
-    step: int,
+    offsets: Mapping[str, int],
 ) -> DataFrame:
-    neighbour = F.lead(F.struct(*carry), step)
+    """Add, for each named offset, a struct of the ``carry`` columns that many rows ahead or back.
+
+    The struct is null where the group has no such row.
+    """
+    reach = max(abs(offset) for offset in offsets.values())
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead(F.struct(*carry), by).over(window) for name, by in offsets.items()}
+
     in_slot = Window.partitionBy(*group, "slot").orderBy(*order)
-    local = rows.withColumn("slot", time_slot(HOUR_MS, order[0])).withColumns(
-        {
-            name: neighbour.over(in_slot),
-            "position": F.row_number().over(in_slot),
-            "closes_slot": F.lead(F.lit(False), 1, True).over(in_slot),
-        }
+    local = (
+        rows.withColumn("slot", time_slot(HOUR_MS, order[0]))
+        .withColumns(
+            {
+                **neighbours(in_slot),
+                "position": F.row_number().over(in_slot),
+                "near_end": F.lead(F.lit(False), reach, True).over(in_slot),
+            }
+        )
+        .withColumn("is_settled", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in offsets)))
     )
     across_slots = Window.partitionBy(*group).orderBy("slot", "position")
-    at_edges = (
-        local.where("position = 1 OR closes_slot")
-        .withColumn("across", neighbour.over(across_slots))
-        .where(F.isnull(name))
-        .select(*rows.columns, F.col("across").alias(name))
-    )
-    return local.where(F.isnotnull(name)).select(*rows.columns, name).unionByName(at_edges)
+    at_edges = local.where(f"position <= {reach} OR near_end").withColumns(neighbours(across_slots))
+    whole = local.where("is_settled").unionByName(at_edges.where("NOT is_settled"))
+    return whole.select(*rows.columns, *offsets)
 
 
 def with_position(rows: DataFrame, group: Sequence[str], ts: str, name: str) -> DataFrame:
