@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.events import is_play
 from playmart.operators.ranking import best_first, top_k_per_group
-from playmart.plans.matching import TRACK, matches_per_track, plays_per_track
+from playmart.plans.matching import match_once, plays_per_track
 from playmart.session import materialize
 
 
@@ -71,6 +71,5 @@ def top_artists_by_location(events: DataFrame, records: DataFrame, k: int = 5) -
 
 
 def _plays_of(key: str, events: DataFrame, records: DataFrame, by: dict[str, Column]) -> DataFrame:
-    matches = matches_per_track(records.where(f"{key} IS NOT NULL"), key)
-    matched = plays_per_track(events.withColumns(by), *by).join(matches, TRACK)
+    matched = match_once(plays_per_track(events.withColumns(by), *by), records, key)
     return matched.groupBy(*by, key).agg(F.expr("sum(plays) AS plays"))

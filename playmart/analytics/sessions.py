@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND_MS
 from playmart.functions.events import SESSION, in_session, is_play, track_seconds
+from playmart.operators.merge import without_repeats
 from playmart.operators.ranking import best_first, top_k_per_group
 from playmart.operators.sequences import with_next
 
@@ -14,7 +15,7 @@ SKIP_BELOW_SHARE = 0.5
 
 def session_plays(events: DataFrame) -> DataFrame:
     """The distinct plays in sessions of logged-in users, cut down to the columns that order them."""
-    return events.where(is_play() & in_session()).distinct().select(*SESSION, *PLAY_ORDER)
+    return without_repeats(events.where(is_play() & in_session()), [*SESSION, *PLAY_ORDER])
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -22,9 +23,9 @@ def session_summary(events: DataFrame) -> DataFrame:
 
     Every figure is an aggregate that tasks can combine, so no session is sorted as a whole.
     """
+    columns = [*SESSION, "ts", "iteminsession", "page", "artist", "length"]
     return (
-        events.where(in_session())
-        .distinct()
+        without_repeats(events.where(in_session()), columns)
         .withColumn("place", F.struct("ts", "iteminsession", "page"))
         .groupBy(*SESSION, F.when(is_play(), F.col("artist")).alias("played_artist"))
         .agg(

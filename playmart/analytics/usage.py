@@ -7,6 +7,7 @@ from playmart.functions import clock
 from playmart.functions.clock import DAY_MS, HOURS_PER_WEEK, MINUTE_MS, SECOND_MS
 from playmart.functions.events import is_play, listener, play_totals
 from playmart.functions.text import device
+from playmart.operators.merge import without_repeats
 
 # The first date of the period that holds a day, for each grain of the rollup.
 GRAINS = {
@@ -98,12 +99,8 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     total is taken within each minute and then across a day's minutes, so no task sorts more than
     60,000 rows of a group, however many plays there are. Re-sent events count once.
     """
-    spans = (
-        events.where(is_play())
-        .where("length > 0")
-        .distinct()
-        .selectExpr("ts", f"ts + bigint(length) * {SECOND_MS} AS end_ts")
-    )
+    plays = without_repeats(events.where(is_play()).where("length > 0"), ["ts", "length"])
+    spans = plays.selectExpr("ts", f"ts + bigint(length) * {SECOND_MS} AS end_ts")
     days = F.sequence(clock.time_slot(DAY_MS), clock.time_slot(DAY_MS, "end_ts - 1"))
     steps = (
         spans.withColumn("day_no", F.explode(days))

@@ -5,8 +5,11 @@ numbers through a double, so that ``59.50`` becomes ``59.5``. Here ``from_json``
 unescapes, while regular expressions find where each object and each value is written.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 MAX_NESTING = 64
 
@@ -31,6 +34,26 @@ _NEXT_MEMBER = (
     rf"\G[{{,]{_SPACE}{_STRING}{_SPACE}:{_SPACE}"
     rf"(?:{_STRING}|null|([-+.\w]++|{_NESTED})){_SPACE}"
 )
+_FLAT_OBJECT = rf"\A\{{[^{{}}\[]*+\}}{_SPACE}\z"
+_BARE_FRACTION = rf":{_SPACE}(?=-?[0-9]++[.eE]|-0)({_NUMBER})(?=[ \t\r\n,}}])"
+_INVALID = "\0invalid"
+
+
+def parse_flat_object(body: str, keys: Sequence[str]) -> Column:
+    """A shortcut for the usual body, which is one object without nesting.
+
+    Gives a struct with the i-th key's value in ``value_i``, as ``member_values`` would. For any
+    other body the struct is null or has ``invalid`` set.
+
+    Numbers that would lose their spelling are put in quotes before parsing. Should that hit the
+    inside of a string, the result is never valid JSON, so no wrong value can come of it.
+    """
+    quoted = F.regexp_replace(body, _BARE_FRACTION, ':"$1"')
+    schema = StructType([StructField(key, StringType()) for key in [*keys, _INVALID]])
+    options = _STRICT | {"columnNameOfCorruptRecord": _INVALID}
+    parsed = F.from_json(F.when(F.col(body).rlike(_FLAT_OBJECT), quoted), schema, options)
+    fields = "".join(f"value_{i} string, " for i in range(len(keys)))
+    return parsed.cast(f"struct<{fields}invalid string>")
 
 
 def object_texts(body: Column | str) -> Column:

@@ -123,9 +123,7 @@ def report_rejects(spark: SparkSession, settings: Settings) -> Table:
         "song_files": checked_songs(spark, settings),
     }
     rejects = union_all(
-        checked.where(f"{FAULTS} IS NOT NULL").select(
-            F.lit(source).alias("source"), *json_records.PLACE, *first_fault(), "raw_text"
-        )
+        checked.select(F.lit(source).alias("source"), *json_records.PLACE, first_fault(), "raw_text")
         for source, checked in sources.items()
     )
     table = Warehouse(spark, settings.warehouse).create(LOAD_REJECTS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.events import is_play, listener, play_totals
 from playmart.operators.frames import union_all
-from playmart.operators.merge import dates_in, unseen_rows
+from playmart.operators.merge import dates_in, unseen_rows, without_repeats
 from playmart.sources.warehouse import Load, Mark, Table, Warehouse
 from playmart.tables import TableSpec
 
@@ -55,8 +55,7 @@ def merge_new_events(table: Table, delivery: DataFrame) -> DataFrame:
 def daily_totals(events: DataFrame) -> DataFrame:
     """Plays, listening time and listeners per UTC date and level. Re-sent events count once."""
     return (
-        events.where(is_play())
-        .distinct()
+        without_repeats(events.where(is_play()), ["ts", "userid", "level", "length"])
         .groupBy(clock.utc_date().alias("play_date"), "level")
         .agg(*play_totals(), F.count_distinct(listener()).alias("listeners"))
     )

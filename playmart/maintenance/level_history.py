@@ -1,8 +1,9 @@
 """Each user's free and paid periods: a slowly changing dimension that late events can correct."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import DAY_MS, time_slot
 from playmart.functions.events import is_listener
 from playmart.operators.merge import unseen_rows
 from playmart.operators.sequences import with_neighbours, with_next, with_position
@@ -33,7 +34,7 @@ LEVEL_HISTORY = TableSpec(
 
 def level_periods(sightings: DataFrame) -> DataFrame:
     """One row per run of equal level. Of several levels at one instant the greatest counts."""
-    levels = sightings.groupBy("user_id", "ts").agg(F.expr("max(level) AS level"))
+    levels = _possible_changes(sightings).groupBy("user_id", "ts").agg(F.expr("max(level) AS level"))
     changes = materialize(
         with_neighbours(levels, ["user_id"], ["ts"], ["level"], {"previous": -1})
         .where("previous IS NULL OR previous.level <> level")
@@ -50,6 +51,18 @@ def level_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _possible_changes(sightings: DataFrame) -> DataFrame:
+    """Levels change seldom. Of a day on which a user has one level, only its first sighting counts."""
+    dated = sightings.withColumn("day", time_slot(DAY_MS))
+    firsts = materialize(
+        dated.groupBy("user_id", "day", "level")
+        .agg(F.expr("min(ts) AS ts"))
+        .withColumn("level_no", F.row_number().over(Window.partitionBy("user_id", "day").orderBy("level")))
+    )
+    on_mixed_days = dated.join(firsts.where("level_no = 2"), ["user_id", "day"], "left_semi")
+    return firsts.select(*sightings.columns).unionByName(on_mixed_days.drop("day"))
+
+
 def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
     """Merge events into the stored history, however late they are.
 
@@ -67,7 +80,9 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
         return history
 
     recent = f"ts >= {earliest}"
-    sightings.append(unseen_rows(delivered, sightings.read().where(recent)).sortWithinPartitions("ts"))
+    if not sightings.is_empty:
+        delivered = unseen_rows(delivered, sightings.read().where(recent))
+    sightings.append(delivered)
     settled = history.read().selectExpr("user_id", "valid_from_ts AS ts", "level").where(f"NOT {recent}")
     history.replace(level_periods(settled.unionByName(sightings.read().where(recent))))
     return history

@@ -55,7 +55,11 @@ def with_faults(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumn(FAULTS, broken(rules))
 
 
-def first_fault() -> list[Column]:
-    """``reason`` and ``column_name`` of the first of a row's faults."""
+def first_fault() -> Column:
+    """A generator: ``reason`` and ``column_name`` of a row's first fault, and no row without one.
+
+    A filter on the faults would be pushed below their checks, and repeat these for every rule.
+    """
     parts = f"split(substring_index({FAULTS}, ',', 1), ':')"
-    return [F.expr(f"get({parts}, 0) AS reason"), F.expr(f"get({parts}, 1) AS column_name")]
+    fault = f"struct(get({parts}, 0) AS reason, get({parts}, 1) AS column_name)"
+    return F.expr(f"inline(if({FAULTS} IS NULL, NULL, array({fault})))")

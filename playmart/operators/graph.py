@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize
+from playmart.operators.keys import with_dense_ids
+from playmart.session import materialize, spill
 
 _PAGERANK_STEPS_PER_CHECK = 4
 
@@ -58,24 +59,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     ``e`` of that solution. That test ends the iteration, so ``tolerance`` holds for each score and
     not just on average.
     """
-    edges = materialize(edges)
-    nodes = materialize(
+    edges = spill(edges)
+    weights = (
         edges.selectExpr("stack(2, src, 0L, weight, dst, weight, 0L) AS (node, gained, given)")
         .groupBy("node")
         .agg(F.expr("sum(gained) AS in_weight"), F.expr("sum(given) AS out_weight"))
     )
+    nodes = with_dense_ids(weights, "id", ["node"])
+    count = nodes.count()
     # A loop without weight carries a node's own score and the jump into the next step.
-    moves = materialize(
-        lookup_join(edges.where("weight > 0"), nodes.withColumnRenamed("node", "src"), "src")
-        .selectExpr("src", "dst", f"{damping}D * weight / out_weight AS share")
-        .unionByName(nodes.selectExpr("node AS src", "node AS dst", "0D AS share"))
+    moves = spill(
+        edges.where("weight > 0")
+        .join(nodes.selectExpr("node AS src", "id", "out_weight"), "src")
+        .join(nodes.selectExpr("node AS dst", "id AS target"), "dst")
+        .selectExpr("id", "target", f"{damping}D * weight / out_weight AS share")
+        .unionByName(nodes.selectExpr("id", "id AS target", "0D AS share"))
+        .hint("rebalance", "target")
     )
-    scores, jump = nodes.selectExpr("node AS src", "1D AS score"), 1 - damping
+    scores, jump = nodes.selectExpr("id", "1D AS score"), 1 - damping
     while True:
         for _ in range(_PAGERANK_STEPS_PER_CHECK):
             scores = (
-                lookup_join(moves, scores.select("src", "score"), "src")
-                .groupBy(F.expr("dst AS src"))
+                lookup_join(moves, scores.selectExpr("id", "score"), "id", at_most=count)
+                .groupBy(F.expr("target AS id"))
                 .agg(
                     F.expr(f"{jump}D + sum(share * score) AS score"),
                     F.expr("sum(if(share = 0, score, 0)) AS before"),
@@ -85,9 +91,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         total, drift, change = scores.selectExpr(
             "sum(score)", "avg(score - before)", "max(abs(score - before))"
         ).first()
-        if total is None or change <= jump * tolerance / (2 + tolerance):
+        if not count or change <= jump * tolerance / (2 + tolerance):
             break
         # Choose the jump that keeps the total steady, which removes the slowest part of the error.
         jump -= drift
-    ranked = scores.select(F.col("src").alias("node"), (F.col("score") / total).alias("score"))
-    return nodes.join(ranked, "node")
+    return nodes.join(scores, "id").select(
+        "node", "in_weight", "out_weight", (F.col("score") / total).alias("score")
+    )

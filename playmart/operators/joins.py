@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million rows of a few numbers make a hash table of some tens of megabytes.
+BROADCAST_ROW_LIMIT = 1_000_000
+
 _CELL_WIDTH_IN_TOLERANCES = 16
 
 
@@ -37,11 +40,20 @@ def band_join(
 
 
 def lookup_join(
-    rows: DataFrame, totals: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    totals: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join rows, in which one key may be hot, to an aggregate with one row per key.
 
     Adaptive execution splits a hot partition only if both sides enter the join straight from a
     shuffle. An aggregate by the join key does not, so its partitioning is given up here.
+
+    ``at_most`` is a counted bound on the rows of an aggregate that holds only numbers. A small one
+    is broadcast, which spares an iterative algorithm the shuffle of its edges in every step.
     """
-    return rows.join(totals.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    is_small = at_most is not None and at_most <= BROADCAST_ROW_LIMIT
+    totals = F.broadcast(totals) if is_small else totals.hint("rebalance")
+    return rows.join(totals, on if isinstance(on, str) else list(on), how)

@@ -1,4 +1,4 @@
-"""Combining a delivery with what is already stored."""
+"""Removing repeats, and combining a delivery with what is already stored."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -56,6 +56,19 @@ def unseen_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns of each distinct row, as ``rows.distinct().select(kept)`` gives them.
+
+    The other columns cross the shuffle as a 128-bit fingerprint, a fraction of their size. It only
+    has to tell apart rows that agree in all kept columns.
+    """
+    others = [f"`{column}`" for column in rows.columns if column not in kept]
+    # The hash skips nulls, so it is told which values are null.
+    nulls = " + ".join(f"if({column} IS NULL, {1 << i}L, 0)" for i, column in enumerate(others))
+    halves = (f"xxhash64({', '.join([str(i), nulls or '0', *others])}) AS half_{i}" for i in (0, 1))
+    return rows.selectExpr(*kept, *halves).distinct().select(*kept)
+
+
 def dates_in(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct dates that a delivery touches: a list that the calendar bounds."""
     return sorted(row[0] for row in rows.select(day).distinct().dropna().collect())

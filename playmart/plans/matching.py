@@ -32,11 +32,27 @@ def plays_per_track(events: DataFrame, *by: Column | str) -> DataFrame:
     return events.where(is_play()).groupBy(*TRACK, *by).agg(F.expr("count(*) AS plays"))
 
 
+def match_counted(
+    tracks: DataFrame, records: DataFrame, *by: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``match_records``, with equal records collapsed into one row and their ``copies``.
+
+    Of the records only ``RECORDING`` and the columns ``by`` are kept.
+    """
+    counted = records.groupBy(*RECORDING, *by).agg(F.expr("count(*) AS copies"))
+    return match_records(tracks, counted, how)
+
+
+def match_once(tracks: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """Each of the distinct rows of ``tracks`` once for every song or artist id that it matches."""
+    matched = match_counted(tracks, records.where(f"{key} IS NOT NULL"), key)
+    return matched.select(*tracks.columns, key).distinct()
+
+
 def matches_per_track(records: DataFrame, *by: str) -> DataFrame:
     """Every track that would match a record, once per value of ``by``, with its ``matches``.
 
-    Joining plays to this on ``TRACK`` counts each play once per song or artist, however many
-    records of it the play matches.
+    This prepares on the catalogue alone what single plays can then look up by ``TRACK``.
     """
     reach = TOLERANCE_SECONDS - 1
     lengths = f"explode(sequence(bigint(duration) - {reach}, bigint(duration) + {reach}))"

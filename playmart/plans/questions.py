@@ -79,24 +79,25 @@ class StagedStar:
         return derive.artists(self.records)
 
     def plays_by_song(self) -> DataFrame:
-        return self._matched({})
+        return self.plays_by_song_and({})
 
     def plays_by_song_and_hour(self) -> DataFrame:
-        return self._matched({"hour": clock.utc_hour(f"ts - ts % {clock.SECOND_MS}")})
+        return self.plays_by_song_and({"hour": clock.utc_hour(f"ts - ts % {clock.SECOND_MS}")})
 
     def plays_by_user(self) -> DataFrame:
         plays = matching.with_fact_rows(self._with_user.where(is_play()), self.records)
         return plays.groupBy(F.expr("userid AS user_id")).agg(F.expr("sum(fact_rows) AS plays"))
 
+    def plays_by_song_and(self, by: dict[str, Column]) -> DataFrame:
+        """The fact rows per song and per value of some named expressions on the events."""
+        tracks = matching.plays_per_track(self._with_user.withColumns(by), *by)
+        matched = matching.match_counted(tracks, self.records, "song_id")
+        return matched.groupBy("song_id", *by).agg(F.expr("sum(plays * copies) AS plays"))
+
     @property
     def _with_user(self) -> DataFrame:
         return self.events.where("userid IS NOT NULL")
 
-    def _matched(self, by: dict[str, Column]) -> DataFrame:
-        tracks = matching.plays_per_track(self._with_user.withColumns(by), *by)
-        matched = tracks.join(matching.matches_per_track(self.records, "song_id"), matching.TRACK)
-        return matched.groupBy("song_id", *by).agg(F.expr("sum(plays * matches) AS plays"))
-
 
 def top_songs(star: Star, k: int = TOP) -> DataFrame:
     """The most played titles. Different songs with one title count together."""

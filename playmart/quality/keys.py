@@ -54,11 +54,9 @@ def orphan_key_report(
     """
     catalogue = records.unionByName(new_records.select(*records.columns))
     plays = matching.with_fact_rows(new_events.where(is_play()), catalogue)
-    matched = (
-        matching.plays_per_track(new_events)
-        .join(matching.matches_per_track(catalogue, "song_id", "artist_id"), TRACK, "left")
-        .withColumn("fact_rows", F.expr("plays * coalesce(matches, 1)"))
-    )
+    tracks = matching.plays_per_track(new_events)
+    matched = matching.match_counted(tracks, catalogue, "song_id", "artist_id", how="left")
+    matched = matched.withColumn("fact_rows", F.expr("plays * coalesce(copies, 1)"))
     checks = {
         "users": (plays, events, F.col("userid")),
         "time": (plays, events, clock.epoch_second()),
@@ -121,7 +119,11 @@ def _title_inflation(plays: DataFrame, records: DataFrame) -> DataFrame:
     """
     titles = star.songs(records).groupBy("song_id", F.expr("title AS label")).count()
     breadth = titles.groupBy("song_id").agg(F.expr("count(*) AS titles"))
-    matched = matching.plays_per_track(plays).join(matching.matches_per_track(records, "song_id"), TRACK)
+    matched = (
+        matching.match_counted(matching.plays_per_track(plays), records, "song_id")
+        .groupBy(*TRACK, "plays", "song_id")
+        .agg(F.expr("sum(copies) AS matches"))
+    )
     matched = materialize(lookup_join(matched, breadth, "song_id"))
     main_songs = matched.groupBy(*TRACK).agg(F.expr("max(struct(titles, song_id)).song_id AS main_id"))
     matched = lookup_join(matched, main_songs, TRACK)

@@ -12,6 +12,7 @@ from playmart.operators.joins import lookup_join
 from playmart.plans.matching import (
     RECORDING,
     TRACK,
+    match_once,
     match_records,
     matches_per_track,
     plays_per_track,
@@ -81,7 +82,7 @@ def confusable_songs(events: DataFrame, records: DataFrame) -> DataFrame:
 
     Pairs are formed per played track and not per play, so the work follows the size of the result.
     """
-    matched = materialize(plays_per_track(events).join(matches_per_track(records, "song_id"), TRACK))
+    matched = materialize(match_once(plays_per_track(events), records, "song_id"))
     pairs = (
         matched.withColumnRenamed("song_id", "song_id_a")
         .join(matched.selectExpr(*TRACK, "song_id AS song_id_b"), TRACK)

@@ -45,7 +45,7 @@ def paths_by_position(spec: TableSpec, path_list: Sequence[str]) -> dict[str, Js
     return paths
 
 
-def split_objects(bodies: DataFrame) -> DataFrame:
+def split_objects(bodies: DataFrame, *kept: str) -> DataFrame:
     """One row per JSON object, with its place, ``raw_text`` and aligned ``keys`` and ``values``.
 
     Objects are numbered from 1 within their body. A body that is anything but objects and white
@@ -57,6 +57,7 @@ def split_objects(bodies: DataFrame) -> DataFrame:
         .selectExpr(
             "file_path",
             "line_no",
+            *kept,
             """inline_outer(if(
                    exists(parsed, members -> members IS NULL),
                    array(named_struct('object_no', 0, 'raw_text', body, 'members', null)),
@@ -66,6 +67,7 @@ def split_objects(bodies: DataFrame) -> DataFrame:
     )
     return parsed.select(
         *PLACE,
+        *kept,
         "raw_text",
         F.map_keys("members").alias("keys"),
         json_text.member_values("raw_text", "members").alias("values"),
@@ -77,10 +79,7 @@ def check_bodies(bodies: DataFrame, spec: TableSpec, paths: dict[str, JsonPath])
 
     A faulty row keeps its ``raw_text``.
     """
-    values = [_value_at(path).alias(f"{column}_text") for column, path in paths.items()]
-    # Behind a generator the values are looked up once. A filter on faults would otherwise be pushed
-    # below a plain projection, and read the object again for every rule.
-    texts = split_objects(bodies).select(*PLACE, "raw_text", F.inline(F.array(F.struct(*values))))
+    texts = _texts(bodies, paths)
     typed = texts.withColumns(
         {column: _convert(f"{column}_text", kind) for column, kind in spec.columns.items()}
     )
@@ -103,9 +102,36 @@ def count_bodies() -> Column:
     return F.expr("count_if(coalesce(object_no, 0) <= 1)")
 
 
-def _value_at(path: JsonPath) -> Column:
-    value = F.get("values", F.array_position("keys", path.key).cast("int") - 1)
-    return F.get_json_object(value, "$" + path.below) if path.below else value
+def _texts(bodies: DataFrame, paths: dict[str, JsonPath]) -> DataFrame:
+    """Each object's value for each column, as ``<column>_text``.
+
+    Most bodies take the shortcut for flat objects, and pass through the general way as blanks.
+    """
+    keys = list(dict.fromkeys(path.key for path in paths.values()))
+    sorted_out = (
+        bodies.withColumn("flat", json_text.parse_flat_object("body", keys))
+        .selectExpr("*", "if(flat IS NOT NULL AND flat.invalid IS NULL, body, NULL) AS flat_text")
+        .withColumn("body", F.expr("if(flat_text IS NULL, body, NULL)"))
+    )
+    wanted = F.transform(
+        F.lit(keys), lambda key: F.get("values", F.array_position("keys", key).cast("int") - 1)
+    )
+    objects = split_objects(sorted_out, "flat", "flat_text").withColumn(
+        "wanted", F.when(F.isnotnull("keys"), wanted)
+    )
+
+    def value(path: JsonPath) -> Column:
+        i = keys.index(path.key)
+        top = F.expr(f"if(flat_text IS NULL, wanted[{i}], flat.value_{i})")
+        return F.get_json_object(top, "$" + path.below) if path.below else top
+
+    return objects.select(
+        "file_path",
+        "line_no",
+        F.expr("if(flat_text IS NULL, object_no, 1) AS object_no"),
+        F.expr("coalesce(flat_text, raw_text) AS raw_text"),
+        *(value(path).alias(f"{column}_text") for column, path in paths.items()),
+    )
 
 
 def _convert(text: str, data_type: str) -> Column:

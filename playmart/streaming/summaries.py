@@ -11,7 +11,8 @@ from playmart.functions.events import is_listener, is_play, play_totals
 from playmart.operators.merge import dates_in, overlay
 from playmart.operators.ranking import best_first, top_k_per_group
 from playmart.operators.sequences import merge_spans
-from playmart.plans import matching, star
+from playmart.plans.matching import TRACK
+from playmart.plans.questions import StagedStar
 from playmart.session import spill
 from playmart.sources.warehouse import Mark, Table, Warehouse
 from playmart.streaming.runner import maintain
@@ -118,7 +119,7 @@ def daily_chart(
     The counts of all titles are kept in a table and not in the state store, where they would pile
     up for every date. A batch appends its own counts and ranks again the dates that it touches.
     """
-    plays = events.where(is_play()).where("userid IS NOT NULL").select(*matching.TRACK, "page", "ts")
+    plays = events.where(is_play()).select(*TRACK, "page", "userid", "ts")
 
     def write(chart: Table, batch: DataFrame, mark: Mark) -> None:
         added = spill(_title_plays(batch, records), warehouse.spark)
@@ -139,14 +140,10 @@ def daily_chart(
 
 
 def _title_plays(plays: DataFrame, records: DataFrame) -> DataFrame:
-    by_song = (
-        matching.plays_per_track(plays, clock.utc_date().alias("play_date"))
-        .join(matching.matches_per_track(records, "song_id"), matching.TRACK)
-        .groupBy("song_id", "play_date")
-        .agg(F.expr("sum(plays * matches) AS plays"))
-    )
+    star = StagedStar(plays, records)
     return (
-        by_song.join(star.songs(records), "song_id")
+        star.plays_by_song_and({"play_date": clock.utc_date()})
+        .join(star.songs, "song_id")
         .groupBy("play_date", "title")
         .agg(F.expr("sum(plays) AS plays"))
         .withColumn("week", F.trunc("play_date", "week"))
