@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import MINUTE_MS, SECOND_MS, time_slot
+from playmart.functions.clock import SECOND_MS
 from playmart.functions.events import PLAY_PAGE, is_listener
+from playmart.operators.frames import union_all
+from playmart.operators.joins import lookup_join
 
 # The steps in order, each with the SQL condition that an event must meet.
 UPGRADE_STEPS = {
@@ -16,53 +18,42 @@ UPGRADE_STEPS = {
     "paid_play": f"page = '{PLAY_PAGE}' AND level = 'paid'",
 }
 
-_SLOT_MS = 15 * MINUTE_MS
-
 
 def funnel(events: DataFrame, steps: Mapping[str, str] = UPGRADE_STEPS) -> DataFrame:
     """How many users reach each step in order, and how long after the first step on average.
 
     A user reaches a step at their earliest fitting event that is not before the previous step.
-
-    A user's events are never brought together. Whichever step a user is waiting for when a quarter
-    of an hour begins, their way through that slot is fixed, so each slot passes on only the few
-    times on those ways. The ways are then walked once more over the slots' survivors.
+    Each step joins its events to one row per user who has come that far, so the events of a user
+    are never sorted or gathered.
     """
-    count, tests = len(steps), list(steps.values())
-    slots = (
-        events.where(is_listener())
-        .where(" OR ".join(f"({test})" for test in tests))
-        .groupBy("userid", time_slot(_SLOT_MS))
-        .agg(*(F.expr(f"collect_set(if({t}, ts, NULL)) AS times_{i}") for i, t in enumerate(tests)))
-    )
-    survivors = [
-        f"array_compact(array_distinct(array({', '.join(f'at_{first}_{i}' for first in range(i + 1))})))"
-        for i in range(count)
-    ]
-    users = (
-        _walk(slots, count, starts=count)
-        .groupBy("userid")
-        .agg(*(F.expr(f"flatten(collect_list({s})) AS times_{i}") for i, s in enumerate(survivors)))
+    reached, summaries = None, []
+    for step_no, (name, condition) in enumerate(steps.items(), start=1):
+        fitting = events.where(is_listener()).where(condition).select("userid", "ts")
+        reached = _enter(fitting) if reached is None else _advance(reached, fitting)
+        summaries.append(
+            reached.agg(
+                F.lit(step_no).alias("step_no"),
+                F.lit(name).alias("step_name"),
+                F.expr("count(*) AS user_count"),
+                F.expr(f"avg(reached_ts - first_ts) / {SECOND_MS} AS mean_seconds"),
+            )
+        )
+    # The window holds one row per step.
+    previous = F.lag("user_count").over(Window.orderBy("step_no"))
+    conversion = F.try_divide("user_count", previous).alias("conversion")
+    columns = ["step_no", "step_name", "user_count", conversion, "mean_seconds"]
+    return union_all(summaries).select(*columns)
+
+
+def _enter(fitting: DataFrame) -> DataFrame:
+    firsts = fitting.groupBy("userid").agg(F.expr("min(ts) AS first_ts"))
+    return firsts.withColumn("reached_ts", F.col("first_ts"))
+
+
+def _advance(reached: DataFrame, fitting: DataFrame) -> DataFrame:
+    return (
+        lookup_join(fitting, reached, "userid")
+        .where("ts >= reached_ts")
+        .groupBy("userid", "first_ts")
+        .agg(F.expr("min(ts) AS reached_ts"))
     )
-    rows = ", ".join(
-        f"""struct({i + 1} AS step_no,
-                   '{name}' AS step_name,
-                   count(at_0_{i}) AS user_count,
-                   try_divide(count(at_0_{i}), {f"count(at_0_{i - 1})" if i else 0}) AS conversion,
-                   avg(at_0_{i} - at_0_0) / {SECOND_MS} AS mean_seconds)"""
-        for i, name in enumerate(steps)
-    )
-    return _walk(users, count, starts=1).selectExpr(f"array({rows}) AS steps").selectExpr("inline(steps)")
-
-
-def _walk(times: DataFrame, steps: int, starts: int) -> DataFrame:
-    """Add ``at_<first>_<step>``: when a user who waits for ``first`` reaches ``step``."""
-    for step in range(steps):
-        ways = [
-            f"array_min(filter(times_{step}, t -> t >= at_{first}_{step - 1})) AS at_{first}_{step}"
-            if first < step
-            else f"array_min(times_{step}) AS at_{first}_{step}"
-            for first in range(min(step + 1, starts))
-        ]
-        times = times.selectExpr("*", *ways)
-    return times

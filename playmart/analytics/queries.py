@@ -1,9 +1,23 @@
 """The listening reports, run on a data folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import artists, charts, funnel, listeners, sessions, sketches, usage
+from playmart.analytics import (
+    artists,
+    charts,
+    funnel,
+    listeners,
+    sessions,
+    sketches,
+    statements,
+    usage,
+)
+from playmart.maintenance.dimensions import latest_users
+from playmart.session import concurrently, scratch_location
 from playmart.sources import inputs
+from playmart.sources.buckets import save_bucketed
 from playmart.sources.warehouse import Warehouse
 
 
@@ -47,6 +61,22 @@ def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.user_listening_profile(inputs.events(spark, data_dir))
 
 
+def monthly_user_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's listening per month and to date, joined from tables bucketed by user."""
+    events = inputs.events(spark, data_dir)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        name = f"playmart_{uuid.uuid4().hex}"
+        table = save_bucketed(rows, name, scratch_location(spark), "user_id", buckets)
+        # The table is external: this frees its name, while the frame keeps files and buckets.
+        spark.sql(f"DROP TABLE {name}")
+        return table
+
+    tables = [statements.monthly_user_totals(events), latest_users(events)]
+    return statements.monthly_statements(*concurrently(spark, by_user, tables))
+
+
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, 7-day and 28-day active listeners."""
     return listeners.active_users(inputs.events(spark, data_dir))

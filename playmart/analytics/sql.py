@@ -108,6 +108,21 @@ SELECT userid AS user_id, count(*) AS plays, {SECONDS} AS total_seconds,
 FROM plays p WHERE userid <> '' GROUP BY userid
 """
 
+MONTHLY_USER_STATEMENTS_SQL = f"""
+WITH {PLAYS},
+latest AS (
+    SELECT userid AS user_id, firstname AS first_name, lastname AS last_name, level
+    FROM staging_events WHERE userid <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY userid ORDER BY ts DESC, level DESC, lastname DESC, firstname DESC) = 1),
+months AS (
+    SELECT userid AS user_id, date_trunc('month', {INSTANT})::DATE AS month, count(*) AS plays,
+           {SECONDS} AS total_seconds
+    FROM plays GROUP BY ALL)
+SELECT *, sum(plays) OVER (PARTITION BY user_id ORDER BY month)::BIGINT AS plays_to_date
+FROM latest JOIN months USING (user_id)
+"""
+
 ACTIVE_USERS_SQL = f"""
 WITH {PLAYS},
 days AS (

@@ -1,15 +1,16 @@
 """Expressions for what Spark's JSON reader loses.
 
-The reader keeps only the first of several objects on a line, ignores text after it, and passes
-numbers through a double, so that ``59.50`` becomes ``59.5``. Here ``from_json`` still validates and
-unescapes, while regular expressions find where each object and each value is written.
+The reader keeps only the first of several objects on a line, ignores text after it, passes numbers
+through a double, so that ``59.50`` becomes ``59.5``, and takes ``"1,5"`` for 15. Here ``from_json``
+still parses and unescapes, while regular expressions tell where it can be trusted on its own and,
+elsewhere, find where each object and each value is written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 MAX_NESTING = 64
 
@@ -17,48 +18,68 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # All repeats are possessive: matching takes linear time and no stack, however long the text.
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-_NUMBER = _INTEGER + r"(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+# Control characters are listed one by one, since Java tests a list faster than a range.
+_CHARACTER = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(32)) + "]"
+_UNESCAPED = f"{_CHARACTER}*+"
+_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+
+# Numbers that are sure to fit each type.
+_PLAIN_NUMBERS = {
+    "int": r"-?(?:0|[1-9][0-9]{0,8}+)(?:\.0)?+",
+    "bigint": r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.0)?+",
+    "decimal(18,0)": r"-?(?:0|[1-9][0-9]{0,16}+)(?:\.[0-9]{1,30}+)?+",
+}
+# Values that the parser turns into text as they are written.
+_PLAIN_TEXT = rf"(?:{_STRING}|null|true|false|0|-?[1-9][0-9]{{0,30}}+)"
 
 
 def _bracketed(depth: int) -> str:
     """Pattern of an object or array with balanced brackets, nested at most ``depth`` deep."""
     deeper = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return r"[\[{](?:" + _STRING + r'|[^"\[\]{}]++' + deeper + r")*+[\]}]"
+    return r'[\[{](?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\[\]{}]++' + deeper + r")*+[\]}]"
 
 
 _NESTED = _bracketed(MAX_NESTING)
+_FLAT_OBJECT = r"\A\{[^{}\[]*+\}\z"
 _NEXT_OBJECT = rf"(?s)\G{_SPACE}(?:(?=\{{)({_NESTED})|.++)"
 _NEXT_MEMBER = (
     rf"\G[{{,]{_SPACE}{_STRING}{_SPACE}:{_SPACE}"
     rf"(?:{_STRING}|null|([-+.\w]++|{_NESTED})){_SPACE}"
 )
-_FLAT_OBJECT = rf"\A\{{[^{{}}\[]*+\}}{_SPACE}\z"
-_BARE_FRACTION = rf":{_SPACE}(?=-?[0-9]++[.eE]|-0)({_NUMBER})(?=[ \t\r\n,}}])"
-_INVALID = "\0invalid"
 
 
-def parse_flat_object(body: str, keys: Sequence[str]) -> Column:
-    """A shortcut for the usual body, which is one object without nesting.
+def is_plain_object(body: str, types: Mapping[str, str]) -> Column:
+    """Whether a body is the usual one: a single flat object whose values plainly suit their keys.
 
-    Gives a struct with the i-th key's value in ``value_i``, as ``member_values`` would. For any
-    other body the struct is null or has ``invalid`` set.
-
-    Numbers that would lose their spelling are put in quotes before parsing. Should that hit the
-    inside of a string, the result is never valid JSON, so no wrong value can come of it.
+    ``types`` gives the Spark SQL type of each key that is to be read.
     """
-    quoted = F.regexp_replace(body, _BARE_FRACTION, ':"$1"')
-    schema = StructType([StructField(key, StringType()) for key in [*keys, _INVALID]])
-    options = _STRICT | {"columnNameOfCorruptRecord": _INVALID}
-    parsed = F.from_json(F.when(F.col(body).rlike(_FLAT_OBJECT), quoted), schema, options)
-    fields = "".join(f"value_{i} string, " for i in range(len(keys)))
-    return parsed.cast(f"struct<{fields}invalid string>")
-
-
-def object_texts(body: Column | str) -> Column:
+    colon = f"{_SPACE}:{_SPACE}"
+    numbers = {rf'"\Q{key}\E"': kind for key, kind in types.items() if kind != "string"}
+    members = [
+        f'{key}{colon}(?:{_PLAIN_NUMBERS[kind]}|null|"{_PLAIN_NUMBERS[kind]}")'
+        for key, kind in numbers.items()
+        if kind in _PLAIN_NUMBERS
+    ]
+    other_key = "".join(f"(?!{key})" for key in numbers) + f'"{_CHARACTER}{{0,999}}+"'
+    member = "|".join([other_key + colon + _PLAIN_TEXT, *members])
+    separator = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
+    return F.col(body).rlike(rf"\A{_SPACE}\{{{_SPACE}(?:(?:{member}){separator})*+\}}{_SPACE}\z")
+
+
+def parse_plain_object(body: str, types: Mapping[str, str]) -> Column:
+    """The values of a body that ``is_plain_object``, as a struct of texts and rounded decimals."""
+    fields = [
+        StructField(key, StringType() if kind == "string" else DecimalType(18, 0))
+        for key, kind in types.items()
+    ]
+    return F.from_json(body, StructType(fields), {"mode": "FAILFAST"})
+
+
+def object_texts(body: Column) -> Column:
     """Cut a text into its top-level objects. Anything else ends the array with an empty text."""
-    return F.regexp_extract_all(body, F.lit(_NEXT_OBJECT), 1)
+    cut = F.regexp_extract_all(body, F.lit(_NEXT_OBJECT), 1)
+    return F.when(body.rlike(_FLAT_OBJECT), F.array(body)).otherwise(cut)
 
 
 def parse_object(object_text: Column) -> Column:
@@ -66,7 +87,7 @@ def parse_object(object_text: Column) -> Column:
     return F.from_json(object_text, "map<string,string>", _STRICT)
 
 
-def member_values(object_text: Column | str, members: Column | str) -> Column:
+def member_values(object_text: Column, members: Column) -> Column:
     """The values of a parsed object: strings unescaped, null as null, the others as written."""
     written = F.regexp_extract_all(object_text, F.lit(_NEXT_MEMBER), 1)
     return F.zip_with(
@@ -74,23 +95,20 @@ def member_values(object_text: Column | str, members: Column | str) -> Column:
     )
 
 
-def to_number(text: str, data_type: str) -> Column:
-    """Convert the text of a JSON number; null if it is none or does not fit the type.
+def number_sql(text: str, data_type: str) -> str:
+    """SQL that converts the text of a JSON number; null if it is none or does not fit the type.
 
     A decimal type rounds halves away from zero. An integer type takes whole numbers only, in any
     notation: a number is whole if it keeps all its significant digits when rounded.
     """
+    is_number = rf"{text} RLIKE r'^{_NUMBER}\z'"
     # An exponent such as e-999999999 must not reach the decimal parser, which would expand it.
     bounded = f"if(abs(double({text})) < 1e-40, '0', {text})"
-    is_number = rf"{text} RLIKE r'^{_NUMBER}\z'"
     if data_type.startswith("decimal"):
-        return F.expr(f"CASE WHEN {is_number} THEN try_cast({bounded} AS {data_type}) END")
+        return f"CASE WHEN {is_number} THEN try_cast({bounded} AS {data_type}) END"
     rounded = f"try_cast({bounded} AS decimal(19,0))"
-    return F.expr(
-        rf"""CASE WHEN {text} RLIKE r'^{_INTEGER}\z' THEN try_cast({text} AS {data_type})
-                  WHEN {is_number} AND {_digits(text)} = {_digits(f"string({rounded})")}
-                  THEN try_cast({rounded} AS {data_type}) END"""
-    )
+    is_whole = f"{_digits(text)} = {_digits(f'string({rounded})')}"
+    return f"CASE WHEN {is_number} AND {is_whole} THEN try_cast({rounded} AS {data_type}) END"
 
 
 def _digits(number: str) -> str:

@@ -1,32 +1,20 @@
-"""Answers from the stored tables of a warehouse."""
-
-from dataclasses import replace
-from datetime import datetime
+"""The standard questions, answered from the stored tables of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.config import Settings
-from playmart.functions.clock import clock_literal
 from playmart.jobs.etl import run_etl
 from playmart.jobs.reset import reset_warehouse
-from playmart.operators.joins import lookup_join
 from playmart.plans.questions import QUESTIONS, TOP, StoredStar, all_answers
-from playmart.sources.warehouse import Table, Warehouse
-from playmart.tables import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, USERS
-
-# The fact table laid out for extracts by period: a folder per day, in time order throughout.
-SONGPLAYS_BY_TIME = replace(
-    SONGPLAYS,
-    name="songplays_by_time",
-    columns={**SONGPLAYS.columns, "start_date": "date"},
-    distribute_by=(),
-    partition_by="start_date",
-)
+from playmart.sources.warehouse import Warehouse
+from playmart.tables import STAR_TABLES
 
 
 def stored_star(warehouse: Warehouse) -> StoredStar:
-    return StoredStar(**{spec.name: warehouse.table(spec.name).read_for_join() for spec in STAR_TABLES})
+    """The five stored star tables. A missing one is an error."""
+    tables = {spec.name: warehouse.table(spec.name).read_for_join() for spec in STAR_TABLES}
+    return StoredStar(**tables)
 
 
 def run_analysis(spark: SparkSession, settings: Settings, k: int = TOP) -> DataFrame:
@@ -45,67 +33,3 @@ def files_to_answers(
     reset_warehouse(spark, settings)
     load_report = run_etl(spark, settings, strict)
     return load_report, run_analysis(spark, settings, k)
-
-
-def store_by_time(warehouse: Warehouse, songplays: DataFrame) -> Table:
-    """Append fact rows to the table that is laid out for extracts by period."""
-    dated = songplays.withColumn("start_date", F.col("start_time").cast("date"))
-    return warehouse.store(SONGPLAYS_BY_TIME, dated)
-
-
-def songplays_for_period(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """The plays from ``start`` up to but excluding ``end``, both UTC. Only their days are read."""
-    table = warehouse.table(SONGPLAYS_BY_TIME.name)
-    days = [day for day in table.partitions if start.date() <= day <= end.date()]
-    start_time = F.col("start_time")
-    in_period = (start_time >= clock_literal(start)) & (start_time < clock_literal(end))
-    return table.read_partitions(days).where(in_period).drop("start_date")
-
-
-def usage_by_gender_level(warehouse: Warehouse) -> DataFrame:
-    """Plays, matched plays and users by the user's gender and the level at the time of play."""
-    plays = (
-        warehouse.table(SONGPLAYS.name)
-        .read()
-        .groupBy("user_id", "level")
-        .agg(F.expr("count(*) AS plays"), F.expr("count(song_id) AS matched_plays"))
-    )
-    return (
-        lookup_join(warehouse.table(USERS.name).read(), plays, ["user_id", "level"])
-        .groupBy("gender", "level")
-        .agg(
-            F.expr("sum(plays) AS plays"),
-            F.expr("sum(matched_plays) AS matched_plays"),
-            F.expr("count(DISTINCT user_id) AS user_count"),
-        )
-    )
-
-
-def artist_discography(warehouse: Warehouse) -> DataFrame:
-    """Each artist's number of songs, their total duration and the span of known release years.
-
-    A song with several rows counts once, at its greatest duration.
-    """
-    catalogues = (
-        warehouse.table(SONGS.name)
-        .read()
-        .where("artist_id IS NOT NULL")
-        .withColumn("known_year", F.expr("if(year > 0, year, NULL)"))
-        .groupBy("artist_id", "song_id")
-        .agg(
-            F.expr("max(bigint(duration)) AS duration"),
-            F.expr("min(known_year) AS first_year"),
-            F.expr("max(known_year) AS last_year"),
-        )
-        .groupBy("artist_id")
-        .agg(
-            F.expr("count(*) AS song_count"),
-            F.expr("sum(duration) AS total_duration"),
-            F.expr("min(first_year) AS first_year"),
-            F.expr("max(last_year) AS last_year"),
-        )
-    )
-    names = warehouse.table(ARTISTS.name).read().groupBy("artist_id").agg(F.expr("min(name) AS name"))
-    return catalogues.join(names, "artist_id", "left").select(
-        "artist_id", "name", "song_count", "total_duration", "first_year", "last_year"
-    )

@@ -1,27 +1,25 @@
 """Row counts of stored tables, with which every job ends."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playmart.operators.frames import union_all
+from playmart.operators.frames import count_rows, literal_frame
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import WAREHOUSE_TABLES, TableSpec
 
 
-def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Count several tables in one Spark job, which reads no more than their Parquet footers."""
-    counts = dict.fromkeys(frames, 0)
-    if frames:
-        named = union_all(rows.selectExpr(f"'{name}' AS name") for name, rows in frames.items())
-        counts.update(named.groupBy("name").count().collect())
-    return counts
-
-
 def count_stored(
     warehouse: Warehouse, specs: Sequence[TableSpec] = WAREHOUSE_TABLES
 ) -> dict[str, int]:
     """The rows stored in each table, by name. A missing table is an error."""
     tables = [warehouse.table(spec.name) for spec in specs]
-    filled = count_rows({table.spec.name: table.read() for table in tables if not table.is_empty})
-    return {spec.name: filled.get(spec.name, 0) for spec in specs}
+    filled = {table.spec.name: table.read() for table in tables if not table.is_empty}
+    counts = dict(zip(filled, count_rows(list(filled.values()))))
+    return {spec.name: counts.get(spec.name, 0) for spec in specs}
+
+
+def count_report(warehouse: Warehouse) -> DataFrame:
+    """The row counts of the seven tables, in the order in which they are loaded."""
+    rows = [{"table_name": name, "row_count": n} for name, n in count_stored(warehouse).items()]
+    return literal_frame(warehouse.spark, rows, "table_name string, row_count bigint")

@@ -1,7 +1,7 @@
 """The whole load: stage both JSON sources, fill the star from staging, count all tables."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,9 @@ from playmart.operators.frames import literal_frame
 from playmart.plans.star import star_rows
 from playmart.session import concurrently
 from playmart.sources.json_records import without_blanks
-from playmart.sources.warehouse import ConstraintViolation, Warehouse
-from playmart.tables import STAGING_EVENTS, STAGING_SONGS
+from playmart.sources.table import ConstraintViolation
+from playmart.sources.warehouse import Warehouse
+from playmart.tables import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -45,24 +46,34 @@ def run_etl(spark: SparkSession, settings: Settings, strict: bool = False) -> Da
     settings.require("log_data", "song_data", "log_paths")
     warehouse = Warehouse(spark, settings.warehouse)
     create_missing(warehouse)
-    sources = {
-        STAGING_EVENTS.name: lambda: without_blanks(staging.checked_logs(spark, settings)),
-        STAGING_SONGS.name: lambda: without_blanks(staging.checked_songs(spark, settings)),
-    }
-    steps = _fill_tables(warehouse, sources, strict) + fill_star(warehouse, strict)
-    return report(warehouse, steps)
+    readers = {STAGING_EVENTS.name: staging.checked_logs, STAGING_SONGS.name: staging.checked_songs}
 
+    def raw_rows(spec: TableSpec) -> DataFrame:
+        return without_blanks(readers[spec.name](spark, settings))
 
-def staged_star_rows(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The star rows that follow from the stored staging tables."""
-    events, records = (warehouse.table(spec.name).read() for spec in (STAGING_EVENTS, STAGING_SONGS))
-    return star_rows(events, records)
+    steps = _fill_tables(warehouse, STAGING_TABLES, raw_rows, strict)
+    return report(warehouse, steps + fill_star(warehouse, strict))
+
+
+def staged_star_rows(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """The rows of a star table that follow from the stored staging tables."""
+    return star_rows(spec, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
 
 
 def fill_star(warehouse: Warehouse, strict: bool = False) -> list[Step]:
     """Append to the fact table and the four dimensions from the stored staging tables."""
-    plans = {name: lambda rows=rows: rows for name, rows in staged_star_rows(warehouse).items()}
-    return _fill_tables(warehouse, plans, strict)
+    events, records = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    return _fill_tables(warehouse, STAR_TABLES, lambda t: star_rows(t, events, records), strict)
+
+
+def store_star(
+    warehouse: Warehouse,
+    events: DataFrame,
+    records: DataFrame,
+    specs: Sequence[TableSpec] = STAR_TABLES,
+) -> None:
+    """Append to star tables from events and records that are staged elsewhere. Errors raise."""
+    warehouse.store_all([(spec, star_rows(spec, events, records)) for spec in specs])
 
 
 def report(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
@@ -77,16 +88,19 @@ def report(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
 
 
 def _fill_tables(
-    warehouse: Warehouse, plans: Mapping[str, Callable[[], DataFrame]], strict: bool
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec],
+    rows_of: Callable[[TableSpec], DataFrame],
+    strict: bool,
 ) -> list[Step]:
-    def fill(name: str) -> Step:
+    def fill(spec: TableSpec) -> Step:
         try:
-            table = warehouse.table(name)
-            load = table.append(plans[name](), strict)
+            table = warehouse.table(spec.name)
+            load = table.append(rows_of(spec), strict)
         except Exception as error:
-            log.error("%s keeps its earlier content: %s", name, error)
+            log.error("%s keeps its earlier content: %s", spec.name, error)
             bad_rows = error.bad_rows if isinstance(error, ConstraintViolation) else 0
-            return Step(name, "failed", bad_rows, str(error))
-        return Step(name, "ok", table.quarantine(load).count() if load.rejected else 0)
+            return Step(spec.name, "failed", bad_rows, str(error))
+        return Step(spec.name, "ok", table.quarantine(load).count() if load.rejected else 0)
 
-    return concurrently(warehouse.spark, fill, plans)
+    return concurrently(warehouse.spark, fill, specs)

@@ -1,13 +1,14 @@
 """The warehouse jobs, run on a data folder. Each works in a new warehouse in the shared folder."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.config import Settings
-from playmart.jobs import analysis, etl, reset, resume, staging
-from playmart.jobs.counts import count_stored
-from playmart.operators.frames import literal_frame
+from playmart.jobs import analysis, etl, marts, reset, resume, staging
+from playmart.jobs.counts import count_report
+from playmart.operators.frames import union_all
+from playmart.operators.keys import with_dense_ids
 from playmart.plans import star
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
@@ -15,8 +16,9 @@ from playmart.tables import (
     ARTISTS,
     SONGPLAYS,
     SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
     STAGING_TABLES,
-    STAR_TABLES,
     TIME,
     USERS,
     TableSpec,
@@ -27,7 +29,8 @@ REPORTING_PERIOD = (datetime(2021, 3, 8), datetime(2021, 3, 15))
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the staging tables, and list the recreated columns."""
-    settings, _ = _staged(spark, data_dir)
+    settings = inputs.scratch_settings(spark, data_dir)
+    _copy_staging(Warehouse(spark, settings.warehouse), data_dir)
     return reset.reset_warehouse(spark, settings)
 
 
@@ -61,7 +64,8 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_etl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON sources on top of the staging tables; one bad row fails its table."""
-    settings, _ = _staged(spark, data_dir)
+    settings = inputs.scratch_settings(spark, data_dir)
+    _copy_staging(Warehouse(spark, settings.warehouse), data_dir)
     return etl.run_etl(spark, settings, strict=True).selectExpr(
         "ordinal", "table_name", "status", "rejected_rows AS bad_rows", "row_count"
     )
@@ -69,11 +73,12 @@ def run_etl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a star build when songs is written but not yet recorded, then resume it."""
-    settings, warehouse = _staged(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    _copy_staging(warehouse, data_dir)
     for written in resume.build_steps(warehouse, "initial"):
         if written == SONGS.name:
             break
-    return resume.finish_build(Warehouse(spark, settings.warehouse), "initial")
+    return resume.finish_build(Warehouse(spark, warehouse.folder.location), "initial")
 
 
 def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,18 +87,15 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for run_no in (1, 2):
         _copy_staging(warehouse, data_dir)
-        _store_star(warehouse, etl.staged_star_rows(warehouse), *STAR_TABLES)
-        counts += [
-            {"run_no": run_no, "table_name": name, "row_count": count}
-            for name, count in count_stored(warehouse).items()
-        ]
-    return literal_frame(spark, counts, "run_no int, table_name string, row_count bigint")
+        etl.store_star(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+        counts.append(count_report(warehouse).selectExpr(f"{run_no} AS run_no", "*"))
+    return union_all(counts)
 
 
 def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, then answer the four standard questions from it."""
     settings = inputs.scratch_settings(spark, data_dir)
-    _store_star(Warehouse(spark, settings.warehouse), _star_rows(spark, data_dir), *STAR_TABLES)
+    etl.store_star(Warehouse(spark, settings.warehouse), *inputs.staging(spark, data_dir))
     return analysis.run_analysis(spark, settings).drop("wording")
 
 
@@ -105,29 +107,33 @@ def files_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fact table: the plays, matched to song records."""
-    rows = star.songplays(*inputs.staging(spark, data_dir))
-    return Warehouse.scratch(spark).store(SONGPLAYS, rows).read()
+    return _stored(SONGPLAYS, star.songplays(*inputs.staging(spark, data_dir)))
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the user dimension."""
-    return Warehouse.scratch(spark).store(USERS, star.users(inputs.events(spark, data_dir))).read()
+    return _stored(USERS, star.users(inputs.events(spark, data_dir)))
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the song dimension."""
-    return Warehouse.scratch(spark).store(SONGS, star.songs(inputs.records(spark, data_dir))).read()
+    return _stored(SONGS, star.songs(inputs.records(spark, data_dir)))
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the artist dimension."""
-    rows = star.artists(inputs.records(spark, data_dir))
-    return Warehouse.scratch(spark).store(ARTISTS, rows).read()
+    return _stored(ARTISTS, star.artists(inputs.records(spark, data_dir)))
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the time dimension."""
-    return Warehouse.scratch(spark).store(TIME, star.time(inputs.events(spark, data_dir))).read()
+    return _stored(TIME, star.time(inputs.events(spark, data_dir)))
+
+
+def songplays_in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows with keys 1, 2, 3, ... in time order, which every rebuild reproduces."""
+    rows = star.songplays(*inputs.staging(spark, data_dir)).where("user_id IS NOT NULL")
+    return with_dense_ids(rows, SONGPLAYS.identity, rows.columns).select(*SONGPLAYS.columns)
 
 
 def songplays_for_period(
@@ -135,40 +141,31 @@ def songplays_for_period(
 ) -> DataFrame:
     """Store the fact table in time order, and extract the plays of a reporting period."""
     warehouse = Warehouse.scratch(spark)
-    rows = star.songplays(*inputs.staging(spark, data_dir))
-    analysis.store_by_time(warehouse, rows)
-    return analysis.songplays_for_period(warehouse, *period).drop(SONGPLAYS.identity)
+    marts.store_by_time(warehouse, star.songplays(*inputs.staging(spark, data_dir)))
+    return marts.songplays_for_period(warehouse, *period).drop(SONGPLAYS.identity)
 
 
 def usage_by_gender_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store plays and users, and break the plays down by gender and level."""
-    warehouse = Warehouse.scratch(spark)
-    _store_star(warehouse, _star_rows(spark, data_dir), SONGPLAYS, USERS)
-    return analysis.usage_by_gender_level(warehouse)
+    return marts.usage_by_gender_level(_built(spark, data_dir, [SONGPLAYS, USERS]))
 
 
 def artist_discography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store songs and artists, and summarise each artist's catalogue."""
     warehouse, records = Warehouse.scratch(spark), inputs.records(spark, data_dir)
     warehouse.store_all([(SONGS, star.songs(records)), (ARTISTS, star.artists(records))])
-    return analysis.artist_discography(warehouse)
-
-
-def _staged(spark: SparkSession, data_dir: str) -> tuple[Settings, Warehouse]:
-    settings = inputs.scratch_settings(spark, data_dir)
-    warehouse = Warehouse(spark, settings.warehouse)
-    _copy_staging(warehouse, data_dir)
-    return settings, warehouse
+    return marts.artist_discography(warehouse)
 
 
 def _copy_staging(warehouse: Warehouse, data_dir: str) -> None:
-    loads = [(spec, inputs.read(warehouse.spark, data_dir, spec)) for spec in STAGING_TABLES]
-    warehouse.store_all(loads)
+    warehouse.store_all(zip(STAGING_TABLES, inputs.staging(warehouse.spark, data_dir)))
 
 
-def _star_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return star.star_rows(*inputs.staging(spark, data_dir))
+def _built(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    etl.store_star(warehouse, *inputs.staging(spark, data_dir), specs)
+    return warehouse
 
 
-def _store_star(warehouse: Warehouse, rows: dict[str, DataFrame], *specs: TableSpec) -> None:
-    warehouse.store_all([(spec, rows[spec.name]) for spec in specs])
+def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    return Warehouse.scratch(rows.sparkSession).store(spec, rows).read()

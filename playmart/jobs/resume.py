@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from playmart.jobs.counts import count_stored
 from playmart.jobs.etl import staged_star_rows
 from playmart.operators.frames import literal_frame
-from playmart.sources.warehouse import Mark, Warehouse
+from playmart.sources.commits import Mark
+from playmart.sources.warehouse import Warehouse
 from playmart.tables import STAR_TABLES, TableSpec
 
 # A row without a table name records that an attempt began.
@@ -17,6 +18,8 @@ BUILD_LEDGER = TableSpec(
     required=("run_id", "attempt"),
 )
 
+_REPORT_DDL = "table_name string, finished_in int, row_count bigint"
+
 
 def build_steps(warehouse: Warehouse, run_id: str) -> Iterator[str]:
     """Make one attempt at a run, yielding each table's name between writing and recording it.
@@ -36,9 +39,9 @@ def build_steps(warehouse: Warehouse, run_id: str) -> Iterator[str]:
         ledger.append(literal_frame(warehouse.spark, [entry], BUILD_LEDGER.ddl))
 
     record(None)
-    rows = staged_star_rows(warehouse)
     for spec in pending:
-        warehouse.create(spec).append(rows[spec.name], mark=Mark(f"build {run_id}"))
+        rows = staged_star_rows(warehouse, spec)
+        warehouse.create(spec).append(rows, mark=Mark(f"build {run_id}"))
         yield spec.name
         record(spec.name)
 
@@ -52,9 +55,10 @@ def finish_build(warehouse: Warehouse, run_id: str) -> DataFrame:
         {"table_name": name, "finished_in": finished_in[name], "row_count": count}
         for name, count in count_stored(warehouse, STAR_TABLES).items()
     ]
-    return literal_frame(warehouse.spark, rows, "table_name string, finished_in int, row_count bigint")
+    return literal_frame(warehouse.spark, rows, _REPORT_DDL)
 
 
 def _attempts_by_table(warehouse: Warehouse, run_id: str) -> dict[str | None, int]:
-    entries = warehouse.table(BUILD_LEDGER.name).read()
-    return dict(entries.where(entries.run_id == run_id).groupBy("table_name").max("attempt").collect())
+    entries = warehouse.read(BUILD_LEDGER)
+    latest = entries.where(entries.run_id == run_id).groupBy("table_name").max("attempt")
+    return dict(latest.collect())

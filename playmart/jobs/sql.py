@@ -1,11 +1,19 @@
 """What the warehouse jobs return, in plain SQL (DuckDB). The tests compare the jobs with it."""
 
-from playmart.plans.sql import MATCHES, SONGPLAYS_SQL, STAR
+from playmart.plans.sql import MATCHES, SEVEN_COUNTS, SONGPLAYS_SQL, STAR
 
 SONGPLAYS_FOR_PERIOD_SQL = f"""
 {SONGPLAYS_SQL} WHERE start_time >= '2021-03-08' AND start_time < '2021-03-15'
 """
 
+SONGPLAYS_IN_SEQUENCE_SQL = f"""
+SELECT row_number() OVER (
+           ORDER BY start_time, user_id, level NULLS FIRST, song_id NULLS FIRST,
+                    artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
+                    user_agent NULLS FIRST) AS songplay_id, *
+FROM ({SONGPLAYS_SQL})
+"""
+
 USAGE_BY_GENDER_LEVEL_SQL = f"""
 WITH {STAR}
 SELECT gender, level, count(*) AS plays, count(song_id) AS matched_plays,
@@ -36,16 +44,9 @@ UNION ALL SELECT 'time', 2, count(*) FROM seconds
 
 COUNTS_AFTER_TWO_RUNS_SQL = f"""
 WITH {STAR},
-once (table_name, row_count) AS (
-    SELECT 'staging_events', count(*) FROM staging_events
-    UNION ALL SELECT 'staging_songs', count(*) FROM staging_songs
-    UNION ALL SELECT 'users', count(*) FROM users
-    UNION ALL SELECT 'songs', count(*) FROM songs
-    UNION ALL SELECT 'artists', count(*) FROM artists
-    UNION ALL SELECT 'time', count(*) FROM seconds)
+once AS ({SEVEN_COUNTS})
 SELECT 1 AS run_no, table_name, row_count FROM once
-UNION ALL SELECT 2, table_name, 2 * row_count FROM once
-UNION ALL SELECT 1, 'songplays', count(*) FROM songplays
+UNION ALL SELECT 2, table_name, 2 * row_count FROM once WHERE table_name <> 'songplays'
 UNION ALL SELECT 2, 'songplays', count(*) + (SELECT count(*) FROM songplays)
 FROM (FROM plays UNION ALL FROM plays) p
 LEFT JOIN (FROM staging_songs UNION ALL FROM staging_songs) r ON {MATCHES}

@@ -9,7 +9,8 @@ from playmart.operators.frames import union_all
 from playmart.session import spill
 from playmart.sources import json_records, raw
 from playmart.sources.json_records import JsonPath, without_blanks
-from playmart.sources.warehouse import Table, Warehouse
+from playmart.sources.table import Table
+from playmart.sources.warehouse import Warehouse
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 LOAD_REJECTS = TableSpec(

@@ -9,9 +9,8 @@ from playmart.functions.clock import epoch_ms
 from playmart.functions.events import is_listener, is_play
 from playmart.learning.factors import factorize
 from playmart.operators.keys import with_dense_ids
-from playmart.operators.merge import unseen_rows
-from playmart.operators.ranking import best_first, top_k_per_group
-from playmart.session import materialize
+from playmart.operators.top_products import top_products
+from playmart.session import concurrently, materialize
 from playmart.tables import TableSpec
 
 RECOMMENDATIONS = TableSpec(
@@ -21,18 +20,14 @@ RECOMMENDATIONS = TableSpec(
 )
 
 _TASTES = 16
-_TASTES_PER_USER = 3
-_ARTISTS_PER_TASTE = 200
-_CHUNK = 10_000
+_SCORE_DIGITS = 5
 
 
 def recommend_artists(events: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
     """Learn tastes from the plays before ``cutoff``, and rank ``k`` unplayed artists for each user.
 
     Users and artists get non-negative weights on a few tastes, and the score is the product of the
-    two. Scoring every artist for every user would be a cross join. Instead a user is offered the
-    leading artists of their strongest tastes, and the most popular artists overall: as many more
-    than they have played as are needed to fill their list.
+    two. The list is the user's exact top ``k`` among all artists that they have not played.
     """
     counts = materialize(
         events.where(is_play() & is_listener())
@@ -40,42 +35,20 @@ def recommend_artists(events: DataFrame, cutoff: date, k: int = 10) -> DataFrame
         .groupBy(F.expr("userid AS user_id"), "artist")
         .agg(F.expr("log1p(count(*)) AS weight"))
     )
-    users = with_dense_ids(counts.groupBy("user_id").count(), "row_no", ["user_id"])
-    artists = with_dense_ids(counts.groupBy("artist").count(), "column_no", best_first("count", "artist"))
+    numbers = {"user_id": "row_no", "artist": "column_no"}
+
+    def numbered(name: str) -> DataFrame:
+        return with_dense_ids(counts.select(name).distinct(), numbers[name], [name])
+
+    users, artists = concurrently(events.sparkSession, numbered, numbers)
     played = materialize(
-        counts.join(users, "user_id").join(artists, "artist").select("row_no", "column_no", "weight")
-    )
-    user_tastes, artist_tastes = factorize(
-        played, _TASTES, confidence=3.0, regularization=0.1, nonnegative=True
+        counts.join(users, "user_id").join(artists, "artist").select(*numbers.values(), "weight")
     )
-    users = users.join(user_tastes.toDF("row_no", "likes"), "row_no")
-    users = users.selectExpr("row_no", "user_id", "likes", f"count + {k} AS depth")
-    artists = artists.drop("count").join(artist_tastes.toDF("column_no", "offers"), "column_no")
-
-    offered = _by_taste(users, artists).unionByName(_by_popularity(users))
-    score = " + ".join(f"double(likes[{taste}]) * offers[{taste}]" for taste in range(_TASTES))
-    scored = (
-        unseen_rows(offered, played.drop("weight"))
-        .join(artists, "column_no")
+    tastes = factorize(played, _TASTES, confidence=3.0, regularization=0.1, nonnegative=True)
+    return (
+        top_products(*tastes, excluded=played, k=k)
         .join(users, "row_no")
-        .selectExpr("user_id", "artist", f"rint(({score}) * 1e6) / 1e6 AS score")
-    )
-    best = top_k_per_group(scored, ["user_id"], best_first("score", "artist"), k)
-    return best.select(*RECOMMENDATIONS.columns)
-
-
-def _by_taste(users: DataFrame, artists: DataFrame) -> DataFrame:
-    weights = artists.selectExpr("column_no", "posexplode(offers) AS (taste, weight)")
-    leaders = top_k_per_group(weights, ["taste"], best_first("weight", "column_no"), _ARTISTS_PER_TASTE)
-    by_strength = "sort_array(transform(likes, (strength, taste) -> struct(strength, taste)), false)"
-    strongest = users.selectExpr("row_no", "depth", f"inline(slice({by_strength}, 1, {_TASTES_PER_USER}))")
-    # The leaders are at most _TASTES * _ARTISTS_PER_TASTE rows.
-    return strongest.join(F.broadcast(leaders), "taste").where("rank <= depth").select("row_no", "column_no")
-
-
-def _by_popularity(users: DataFrame) -> DataFrame:
-    """Artists are numbered by popularity, so the leading ones are the numbers 1 to ``depth``."""
-    chunks = users.selectExpr("row_no", "depth", f"explode(sequence(1, depth, {_CHUNK})) AS first")
-    return chunks.selectExpr(
-        "row_no", f"explode(sequence(first, least(first + {_CHUNK - 1}, depth))) AS column_no"
+        .join(artists, "column_no")
+        .withColumn("score", F.round(F.col("score").cast("double"), _SCORE_DIGITS))
+        .select(*RECOMMENDATIONS.columns)
     )

@@ -7,7 +7,9 @@ from playmart.functions import clock
 from playmart.functions.events import is_play, listener, play_totals
 from playmart.operators.frames import union_all
 from playmart.operators.merge import dates_in, unseen_rows, without_repeats
-from playmart.sources.warehouse import Load, Mark, Table, Warehouse
+from playmart.sources.commits import Mark
+from playmart.sources.table import Load, Table
+from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
 
 DAILY_TOTALS = TableSpec(
@@ -24,16 +26,22 @@ DAILY_TOTALS = TableSpec(
 )
 
 
-def insert_unseen_events(table: Table, delivery: DataFrame, mark: Mark | None = None) -> Load:
-    """Append each distinct delivered event once, unless the table already holds it.
+def unseen_events(table: Table, delivery: DataFrame) -> DataFrame:
+    """Each distinct delivered event that the table does not hold.
 
     Events have no id, so they are the same if all columns are. Copies share their ``ts``, and only
-    the stored days on which the delivery has an event are compared.
+    the stored days on which the delivery has an event are compared. The result is in time order
+    within each task, so that later deliveries can skip most of its row groups in the same way.
     """
-    stored = table.read()
-    if not table.is_empty:
-        stored = stored.where(clock.on_dates(dates_in(delivery, clock.utc_date())))
-    return table.append(unseen_rows(delivery, stored).sortWithinPartitions("ts"), mark=mark)
+    if table.is_empty:
+        return delivery.distinct().sortWithinPartitions("ts")
+    same_days = table.read().where(clock.on_dates(dates_in(delivery, clock.utc_date())))
+    return unseen_rows(delivery, same_days).sortWithinPartitions("ts")
+
+
+def insert_unseen_events(table: Table, delivery: DataFrame, mark: Mark | None = None) -> Load:
+    """Append the ``unseen_events`` of a delivery in one commit."""
+    return table.append(unseen_events(table, delivery), mark=mark)
 
 
 def merge_new_events(table: Table, delivery: DataFrame) -> DataFrame:

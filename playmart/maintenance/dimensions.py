@@ -10,7 +10,8 @@ from playmart.operators.merge import upsert
 from playmart.operators.ranking import greatest_per_key
 from playmart.plans import star
 from playmart.session import materialize
-from playmart.sources.warehouse import Table, Warehouse
+from playmart.sources.table import Table
+from playmart.sources.warehouse import Warehouse
 from playmart.tables import ARTISTS, SONGS, TIME, USERS
 
 # action tells what the latest merge did to the row: inserted, updated or unchanged.
@@ -24,33 +25,39 @@ _USER_PRECEDENCE = ["last_ts", "level", "last_name", "first_name", "gender"]
 _SONG_PRECEDENCE = ["year", "duration", "title", "artist_id"]
 
 
-def upsert_users(warehouse: Warehouse, events: DataFrame) -> Table:
-    """Keep each logged-in user's attributes as of their latest event. A late event changes none."""
+def latest_users(events: DataFrame) -> DataFrame:
+    """Each logged-in user's attributes as of their latest event, whose time is ``last_ts``."""
     versions = (
         events.where(is_listener())
         .withColumnsRenamed(star.USER_COLUMNS)
         .groupBy(*USERS.columns)
         .agg(F.expr("max(ts) AS last_ts"))
     )
-    incoming = greatest_per_key(versions, ["user_id"], _USER_PRECEDENCE)
+    return greatest_per_key(versions, ["user_id"], _USER_PRECEDENCE)
+
+
+def latest_songs(records: DataFrame) -> DataFrame:
+    """One row per song id. ``received_at`` decides between versions if the records have it."""
+    arrival = ["received_at"] if "received_at" in records.columns else []
+    keyed = records.where("song_id IS NOT NULL")
+    return greatest_per_key(keyed, ["song_id"], arrival + _SONG_PRECEDENCE).select(*SONGS.columns)
+
+
+def upsert_users(warehouse: Warehouse, events: DataFrame) -> Table:
+    """Merge the ``latest_users`` of some events in one commit. An older event changes nothing."""
     table = warehouse.create(CURRENT_USERS)
-    table.replace(upsert(table.read(), incoming, "user_id", replace_when="incoming > stored"))
+    table.replace(upsert(table.read(), latest_users(events), "user_id", "incoming > stored"))
     return table
 
 
 def upsert_songs(warehouse: Warehouse, records: DataFrame) -> Table:
     """Let each song's latest delivered record replace the stored one entirely, nulls included.
 
-    ``received_at`` decides between versions if the records have it. Records without a song id go
-    to quarantine in the same commit.
+    Records without a song id go to quarantine in the same commit.
     """
-    arrival = [column for column in ["received_at"] if column in records.columns]
-    latest = greatest_per_key(
-        records.where("song_id IS NOT NULL"), ["song_id"], arrival + _SONG_PRECEDENCE
-    )
-    keyless = records.where("song_id IS NULL").select(*SONGS.columns)
     table = warehouse.create(CURRENT_SONGS)
-    merged = upsert(table.read(), latest.select(*SONGS.columns), "song_id")
+    merged = upsert(table.read(), latest_songs(records), "song_id")
+    keyless = records.where("song_id IS NULL").select(*SONGS.columns)
     table.replace(merged.unionByName(keyless, allowMissingColumns=True))
     return table
 

@@ -10,14 +10,21 @@ from playmart.functions.text import fold
 from playmart.operators.joins import band_join, lookup_join
 from playmart.plans import star
 from playmart.plans.matching import RECORDING, TOLERANCE_SECONDS, TRACK, matches_per_track
-from playmart.sources.warehouse import Table, Warehouse
+from playmart.sources.table import Table
+from playmart.sources.warehouse import Warehouse
 from playmart.tables import SONGPLAYS, STAGING_EVENTS
 
 # A play that found no record keeps the track that the client reported; on the others it is null.
+# match_state is matched, open or repaired. A repair rewrites only the folders of the open plays.
 REPAIRABLE_SONGPLAYS = replace(
     SONGPLAYS,
     name="songplays_repairable",
-    columns=SONGPLAYS.columns | {column: STAGING_EVENTS.columns[column] for column in TRACK},
+    columns={
+        **SONGPLAYS.columns,
+        **{column: STAGING_EVENTS.columns[column] for column in TRACK},
+        "match_state": "string",
+    },
+    partition_by="match_state",
 )
 BEST_MATCH_SONGPLAYS = replace(
     SONGPLAYS, name="songplays_best_match", columns=SONGPLAYS.columns | {"match_kind": "string"}
@@ -31,7 +38,8 @@ def store_repairable(warehouse: Warehouse, events: DataFrame, records: DataFrame
     """Append the usual fact rows, with what ``backfill_song_ids`` needs to match them later."""
     plays = star.matched_plays(events, records)
     unmatched_track = (f"if(title IS NULL, {column}, NULL) AS {column}" for column in TRACK)
-    return warehouse.store(REPAIRABLE_SONGPLAYS, star.fact_columns(plays, *unmatched_track))
+    state = "if(title IS NULL, 'open', 'matched') AS match_state"
+    return warehouse.store(REPAIRABLE_SONGPLAYS, star.fact_columns(plays, *unmatched_track, state))
 
 
 def backfill_song_ids(warehouse: Warehouse, new_records: DataFrame) -> DataFrame:
@@ -48,14 +56,14 @@ def backfill_song_ids(warehouse: Warehouse, new_records: DataFrame) -> DataFrame
         .groupBy(*TRACK)
         .agg(F.expr(f"min(struct({_DISTANCE}, {latest_first}, {_SMALLEST_IDS})) AS best"))
     )
-    stored, is_open = table.read(), "song IS NOT NULL AND song_id IS NULL"
-    retried = (
-        lookup_join(stored.where(is_open), repairs, TRACK, "left")
-        .withColumns({"song_id": F.col("best.song_id"), "artist_id": F.col("best.artist_id")})
-        .drop("best")
-    )
-    table.replace(stored.where(f"NOT ({is_open})").unionByName(retried))
-    return table.read().where("song IS NOT NULL AND song_id IS NOT NULL")
+    outcome = {
+        "song_id": F.col("best.song_id"),
+        "artist_id": F.col("best.artist_id"),
+        "match_state": F.expr("if(best IS NULL, 'open', 'repaired')"),
+    }
+    retried = lookup_join(table.read_partitions(["open"]), repairs, TRACK, "left")
+    table.replace(retried.withColumns(outcome).drop("best"), partitions=["open"])
+    return table.read_partitions(["repaired"])
 
 
 def best_match_songplays(events: DataFrame, records: DataFrame) -> DataFrame:

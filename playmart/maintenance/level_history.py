@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import DAY_MS, time_slot
 from playmart.functions.events import is_listener
 from playmart.operators.merge import unseen_rows
-from playmart.operators.sequences import with_neighbours, with_next, with_position
+from playmart.operators.sequences import runs
 from playmart.session import materialize
-from playmart.sources.warehouse import Table, Warehouse
+from playmart.sources.table import Table
+from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
 
 # A late event inside a period splits it, and the period resumes at the user's next event. The
@@ -34,31 +35,23 @@ LEVEL_HISTORY = TableSpec(
 
 def level_periods(sightings: DataFrame) -> DataFrame:
     """One row per run of equal level. Of several levels at one instant the greatest counts."""
-    levels = _possible_changes(sightings).groupBy("user_id", "ts").agg(F.expr("max(level) AS level"))
-    changes = materialize(
-        with_neighbours(levels, ["user_id"], ["ts"], ["level"], {"previous": -1})
-        .where("previous IS NULL OR previous.level <> level")
-        .drop("previous")
-    )
-    numbered = with_position(changes, ["user_id"], "ts", "version")
-    return with_next(numbered, ["user_id"], ["ts"], ["ts"]).selectExpr(
+    instants = _possible_changes(sightings).groupBy("user_id", "ts")
+    return runs(instants.agg(F.expr("max(level) AS level")), "user_id", "level").selectExpr(
         "user_id",
-        "int(version) AS version",
+        "int(run_no) AS version",
         "level",
         "ts AS valid_from_ts",
-        "next.ts AS valid_to_ts",
-        "next IS NULL AS is_current",
+        "next_ts AS valid_to_ts",
+        "next_ts IS NULL AS is_current",
     )
 
 
 def _possible_changes(sightings: DataFrame) -> DataFrame:
-    """Levels change seldom. Of a day on which a user has one level, only its first sighting counts."""
+    """Levels change seldom. Of a day on which a user has one level, the first sighting will do."""
     dated = sightings.withColumn("day", time_slot(DAY_MS))
-    firsts = materialize(
-        dated.groupBy("user_id", "day", "level")
-        .agg(F.expr("min(ts) AS ts"))
-        .withColumn("level_no", F.row_number().over(Window.partitionBy("user_id", "day").orderBy("level")))
-    )
+    level_no = F.row_number().over(Window.partitionBy("user_id", "day").orderBy("level"))
+    firsts = dated.groupBy("user_id", "day", "level").agg(F.expr("min(ts) AS ts"))
+    firsts = materialize(firsts.withColumn("level_no", level_no))
     on_mixed_days = dated.join(firsts.where("level_no = 2"), ["user_id", "day"], "left_semi")
     return firsts.select(*sightings.columns).unionByName(on_mixed_days.drop("day"))
 
@@ -83,6 +76,7 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
     if not sightings.is_empty:
         delivered = unseen_rows(delivered, sightings.read().where(recent))
     sightings.append(delivered)
-    settled = history.read().selectExpr("user_id", "valid_from_ts AS ts", "level").where(f"NOT {recent}")
-    history.replace(level_periods(settled.unionByName(sightings.read().where(recent))))
+    starts = history.read().selectExpr("user_id", "valid_from_ts AS ts", "level")
+    known = starts.where(f"NOT {recent}").unionByName(sightings.read().where(recent))
+    history.replace(level_periods(known))
     return history

@@ -6,11 +6,12 @@ next delivery to it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.maintenance import deliveries, dimensions, facts, level_history
-from playmart.plans import star
+from playmart.jobs.etl import store_star
+from playmart.maintenance import deliveries, dimensions, facts, incremental, level_history
+from playmart.plans import questions, star
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import ARTISTS, SONGPLAYS, STAGING_EVENTS, TIME
+from playmart.tables import ARTISTS, SONGPLAYS, STAGING_EVENTS, STAGING_TABLES, TIME
 
 
 def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +84,26 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, staged = Warehouse.scratch(spark), inputs.events(spark, data_dir)
     warehouse.store(deliveries.DAILY_TOTALS, deliveries.daily_totals(staged))
     return deliveries.refresh_daily_totals(warehouse, staged, inputs.new_events(spark, data_dir))
+
+
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivery grows each of the seven tables if only its new rows are added."""
+    warehouse, staged = Warehouse.scratch(spark), inputs.staging(spark, data_dir)
+    warehouse.store_all(zip(STAGING_TABLES, staged))
+    store_star(warehouse, *staged)
+    delivery = inputs.new_events(spark, data_dir), inputs.new_records(spark, data_dir)
+    return incremental.apply_delivery(warehouse, "next", *delivery)
+
+
+def answers_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four standard answers with every play counted once: one row per play and per key."""
+    events, records = inputs.staging(spark, data_dir)
+    rows = facts.best_match_songplays(events, records)
+    unique_star = questions.StoredStar(
+        songplays=Warehouse.scratch(spark).store(facts.BEST_MATCH_SONGPLAYS, rows).read(),
+        users=dimensions.latest_users(events),
+        songs=dimensions.latest_songs(records),
+        artists=dimensions.resolved_artists(records),
+        time=star.time(events),
+    )
+    return questions.all_answers(unique_star)

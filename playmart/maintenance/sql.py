@@ -10,8 +10,11 @@ from playmart.plans.sql import (
     MATCHES,
     PLAYS,
     SECONDS,
+    SEVEN_COUNTS,
+    STAR,
     START_TIME,
     UTC_DATE,
+    ranked_answers,
 )
 
 _BOTH_DELIVERIES = """both_deliveries AS (
@@ -141,3 +144,33 @@ FROM (SELECT {UTC_DATE} AS play_date, level, count(*) AS plays, {SECONDS} AS tot
              {LISTENERS} AS listeners
       FROM (FROM staging_events UNION FROM new_events) WHERE page = 'NextSong' GROUP BY ALL)
 """
+
+DELIVERY_GROWTH_SQL = f"""
+WITH before AS (WITH {STAR} {SEVEN_COUNTS}),
+added_events AS (FROM new_events EXCEPT FROM staging_events),
+all_events AS (FROM staging_events UNION ALL FROM added_events),
+all_records AS (
+    FROM staging_songs
+    UNION ALL (SELECT * EXCLUDE (received_at) FROM new_songs EXCEPT FROM staging_songs)),
+rebuilt AS (
+    WITH staging_events AS (FROM all_events), staging_songs AS (FROM all_records), {STAR}
+    {SEVEN_COUNTS}),
+added_plays AS (
+    FROM added_events p LEFT JOIN all_records r ON {MATCHES}
+    WHERE page = 'NextSong' AND userid IS NOT NULL)
+SELECT *, rows_before + inserted AS rows_after FROM (
+    SELECT table_name, b.row_count AS rows_before,
+           CASE table_name WHEN 'songplays' THEN (SELECT count(*) FROM added_plays)
+                           ELSE r.row_count - b.row_count END AS inserted
+    FROM before b JOIN rebuilt r USING (table_name))
+"""
+
+ANSWERS_WITHOUT_FANOUT_SQL = ranked_answers(
+    f"""songplays AS ({BEST_MATCH_SONGPLAYS_SQL}),
+    users AS (SELECT DISTINCT userid AS user_id FROM staging_events WHERE userid <> ''),
+    songs AS (
+        FROM staging_songs
+        QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY {_GREATEST_RECORD}) = 1),
+    artists AS ({RESOLVED_ARTISTS_SQL}),
+    seconds AS (SELECT DISTINCT {CALENDAR} FROM songplays)"""
+)

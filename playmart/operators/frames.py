@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
 
 
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty and removes from joins and unions."""
     typed = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
     return spark.range(1).selectExpr(*typed).where("false")
 
@@ -21,3 +23,12 @@ def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], ddl
     """A few rows of labels as a constant of the plan, which needs no Python worker to read."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def count_rows(frames: Sequence[DataFrame]) -> list[int]:
+    """Count several frames in one Spark job. Of a stored table it reads only the footers."""
+    if not frames:
+        return []
+    numbered = union_all(rows.selectExpr(f"{i} AS frame_no") for i, rows in enumerate(frames))
+    counts = dict(numbered.groupBy("frame_no").count().collect())
+    return [counts.get(i, 0) for i in range(len(frames))]

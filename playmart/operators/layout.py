@@ -11,17 +11,17 @@ from playmart.tables import TableSpec
 def arrange(rows: DataFrame, spec: TableSpec, folder_columns: Sequence[str] = ()) -> DataFrame:
     """Partition and sort rows for writing, with at most one shuffle.
 
-    No key can overload a writer. A distributed table is rebalanced, which lets adaptive execution
-    split the partition of a hot key. An ordered table is cut into ranges, which may end between the
-    rows of one key because the task that a row comes from breaks the tie.
+    No key can overload a writer. A distributed or partitioned table is rebalanced, which lets
+    adaptive execution split the rows of a hot key. A table that is only ordered is cut into ranges,
+    which may end between the rows of one key because the task that a row comes from breaks the tie.
     """
     partition = [spec.partition_by] if spec.partition_by else []
-    if spec.distribute_by or (partition and not spec.order_by):
+    if spec.distribute_by or partition:
         rows = rows.hint("rebalance", *partition, *spec.distribute_by)
     elif spec.order_by:
         rows = (
             rows.withColumn("source_task", F.spark_partition_id())
-            .repartitionByRange(*partition, *spec.order_by, "source_task")
+            .repartitionByRange(*spec.order_by, "source_task")
             .drop("source_task")
         )
     return rows.sortWithinPartitions(*folder_columns, *spec.order_by) if spec.order_by else rows

@@ -54,18 +54,43 @@ def with_neighbours(
     return whole.select(*rows.columns, *offsets)
 
 
-def with_position(rows: DataFrame, group: Sequence[str], ts: str, name: str) -> DataFrame:
-    """Number the rows of each group from 1 in order of ``ts``."""
-    slotted = rows.withColumn("slot", time_slot(HOUR_MS, ts))
-    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("slot"))
-    offsets = (
-        slotted.groupBy(*group, "slot")
-        .count()
-        .select(*group, "slot", (so_far - F.col("count")).alias("earlier"))
+def runs(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The first row of each run of equal ``value``, with ``run_no`` from 1 and ``next_ts``.
+
+    ``rows`` has one non-null value per group and ``ts``. ``next_ts`` is when the following run
+    starts. A slot's first run is dropped if it only continues the last run of the slot before.
+    """
+    in_slot = Window.partitionBy(group, "slot").orderBy("ts")
+    local = (
+        rows.withColumn("slot", time_slot(HOUR_MS))
+        .withColumn("previous", F.lag(value).over(in_slot))
+        .where(f"previous IS DISTINCT FROM {value}")
+        .withColumn("position", F.row_number().over(in_slot))
+        .withColumn("next_ts", F.lead("ts").over(in_slot))
+    )
+    across = f"OVER (PARTITION BY {group} ORDER BY slot, position)"
+    # Of a slot only its first and last run are needed here. The last stands for those between.
+    edges = (
+        local.where("position = 1 OR next_ts IS NULL")
+        .withColumn("previous", F.expr(f"coalesce(previous, lag({value}) {across})"))
+        .withColumn("opens", F.expr(f"previous IS DISTINCT FROM {value}"))
+        .withColumn("added", F.expr("if(position = 1, int(opens), position - 1)"))
+        .withColumn("earliest", F.expr("if(opens, ts, next_ts)"))
+        .withColumn("shift", F.expr(f"sum(added) {across} - position"))
+        .withColumn("later_ts", F.expr(f"lead(earliest) IGNORE NULLS {across}"))
+        .groupBy(group, "slot")
+        .agg(
+            F.expr("bool_and(opens) AS first_opens"),
+            F.expr("max(shift) AS shift"),
+            F.expr("max(if(next_ts IS NULL, later_ts, NULL)) AS later_ts"),
+        )
     )
-    in_slot = F.row_number().over(Window.partitionBy(*group, "slot").orderBy(ts))
-    return slotted.join(offsets, [*group, "slot"]).select(
-        *rows.columns, (in_slot + F.col("earlier")).alias(name)
+    return (
+        local.join(edges, [group, "slot"])
+        .where("position > 1 OR first_opens")
+        .selectExpr(
+            *rows.columns, "position + shift AS run_no", "coalesce(next_ts, later_ts) AS next_ts"
+        )
     )
 
 

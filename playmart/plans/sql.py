@@ -42,37 +42,41 @@ SONGS_SQL = f"WITH {STAR} SELECT * FROM songs"
 ARTISTS_SQL = f"WITH {STAR} SELECT * FROM artists"
 TIME_SQL = f"WITH {STAR} SELECT * FROM seconds"
 
+SEVEN_COUNTS = """SELECT 'staging_events' AS table_name, count(*) AS row_count FROM staging_events
+    UNION ALL SELECT 'staging_songs', count(*) FROM staging_songs
+    UNION ALL SELECT 'songplays', count(*) FROM songplays
+    UNION ALL SELECT 'users', count(*) FROM users
+    UNION ALL SELECT 'songs', count(*) FROM songs
+    UNION ALL SELECT 'artists', count(*) FROM artists
+    UNION ALL SELECT 'time', count(*) FROM seconds"""
+
 _TOP_FIVE = "GROUP BY 1 ORDER BY 2 DESC NULLS FIRST, 1 NULLS LAST LIMIT 5"
 
-TOP_SONGS_SQL = f"""
-WITH {STAR} SELECT title, count(*) AS count FROM songplays JOIN songs USING (song_id) {_TOP_FIVE}
-"""
+_TITLES = f"SELECT title, count(*) AS count FROM songplays JOIN songs USING (song_id) {_TOP_FIVE}"
+_HOURS = f"""SELECT hour, sum(duration)::BIGINT AS total_usage
+    FROM songplays JOIN songs USING (song_id) JOIN seconds USING (start_time) {_TOP_FIVE}"""
+_NAMES = f"""SELECT name, sum(duration)::BIGINT AS total_duration
+    FROM songs JOIN artists USING (artist_id) JOIN songplays USING (song_id) {_TOP_FIVE}"""
+_USERS = f"SELECT user_id, count(*) AS total FROM songplays JOIN users USING (user_id) {_TOP_FIVE}"
 
-TOP_USAGE_HOURS_SQL = f"""
-WITH {STAR}
-SELECT hour, sum(duration)::BIGINT AS total_usage
-FROM songplays JOIN songs USING (song_id) JOIN seconds USING (start_time) {_TOP_FIVE}
-"""
+TOP_SONGS_SQL = f"WITH {STAR} {_TITLES}"
+TOP_USAGE_HOURS_SQL = f"WITH {STAR} {_HOURS}"
+TOP_ARTISTS_SQL = f"WITH {STAR} {_NAMES}"
+TOP_USERS_SQL = f"WITH {STAR} {_USERS}"
 
-TOP_ARTISTS_SQL = f"""
-WITH {STAR}
-SELECT name, sum(duration)::BIGINT AS total_duration
-FROM songs JOIN artists USING (artist_id) JOIN songplays USING (song_id) {_TOP_FIVE}
-"""
 
-TOP_USERS_SQL = f"""
-WITH {STAR} SELECT user_id, count(*) AS total FROM songplays JOIN users USING (user_id) {_TOP_FIVE}
-"""
-
-ALL_ANSWERS_SQL = " UNION ALL ".join(
-    f"""SELECT {number} AS question,
-               row_number() OVER (ORDER BY total DESC NULLS FIRST, item NULLS LAST)::INT AS rank,
-               item::VARCHAR AS label, total
-        FROM ({answer}) answer (item, total)"""
-    for number, answer in enumerate(
-        [TOP_SONGS_SQL, TOP_USAGE_HOURS_SQL, TOP_ARTISTS_SQL, TOP_USERS_SQL], start=1
+def ranked_answers(star: str) -> str:
+    """The four answers in one result, from table expressions named like those of ``STAR``."""
+    return f"WITH {star} " + " UNION ALL ".join(
+        f"""SELECT {number} AS question,
+                   row_number() OVER (ORDER BY total DESC NULLS FIRST, item)::INT AS rank,
+                   item::VARCHAR AS label, total
+            FROM ({answer}) answer (item, total)"""
+        for number, answer in enumerate([_TITLES, _HOURS, _NAMES, _USERS], start=1)
     )
-)
+
+
+ALL_ANSWERS_SQL = ranked_answers(STAR)
 
 RECONCILE_COUNTS_SQL = f"WITH {STAR}" + " UNION ALL ".join(
     f"""SELECT {ordinal} AS ordinal, '{name}' AS table_name,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.events import is_play
 from playmart.plans.matching import RECORDING, TRACK, match_records
+from playmart.tables import TableSpec
 
 # The staged columns behind each dimension, key first, and their names in the dimension.
 USER_COLUMNS = {
@@ -29,15 +30,16 @@ ARTIST_COLUMNS = {
 }
 
 
-def star_rows(events: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
-    """The new rows of each star table by table name, fact table first."""
-    return {
-        "songplays": songplays(events, records),
-        "users": users(events),
-        "songs": songs(records),
-        "artists": artists(records),
-        "time": time(events),
+def star_rows(spec: TableSpec, events: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows that staged events and song records give for one of the five star tables."""
+    plans = {
+        "songplays": lambda: songplays(events, records),
+        "users": lambda: users(events),
+        "songs": lambda: songs(records),
+        "artists": lambda: artists(records),
+        "time": lambda: time(events),
     }
+    return plans[spec.name]()
 
 
 def songplays(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -78,10 +80,12 @@ def users(events: DataFrame) -> DataFrame:
 
 
 def songs(records: DataFrame) -> DataFrame:
+    """The song attributes seen in any record."""
     return _distinct(records, SONG_COLUMNS)
 
 
 def artists(records: DataFrame) -> DataFrame:
+    """The artist attributes seen in any record."""
     return _distinct(records, ARTIST_COLUMNS)
 
 

@@ -64,13 +64,17 @@ def orphan_key_report(
         "artists": (matched, records, F.col("artist_id")),
     }
     return union_all(
-        _orphans(*check).selectExpr(f"'{name}' AS dimension", "*") for name, check in checks.items()
+        orphans(*check).selectExpr(f"'{name}' AS dimension", "*") for name, check in checks.items()
     )
 
 
-def _orphans(facts: DataFrame, known: DataFrame, key: Column) -> DataFrame:
-    wanted = facts.select(key.alias("key"), "fact_rows", F.lit(False).alias("is_known"))
-    present = known.select(key.alias("key"), F.lit(0).alias("fact_rows"), F.lit(True).alias("is_known"))
+def orphans(facts: DataFrame, known: DataFrame, key: Column) -> DataFrame:
+    """Count the ``fact_rows`` in all, those with a null key, and those whose key is not known.
+
+    Both sides are reduced to their keys before the one shuffle, so a hot key costs nothing.
+    """
+    wanted = facts.withColumn("key", key).selectExpr("key", "fact_rows", "false AS is_known")
+    present = known.withColumn("key", key).selectExpr("key", "0 AS fact_rows", "true AS is_known")
     keys = (
         wanted.unionByName(present)
         .groupBy("key")

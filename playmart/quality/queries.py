@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.jobs.etl import store_star
 from playmart.operators.frames import union_all
-from playmart.quality import keys, matches, sources, staged
+from playmart.quality import audit, keys, matches, sources, staged
 from playmart.session import concurrently
 from playmart.sources import inputs, raw
 from playmart.sources.json_records import paths_by_position
@@ -38,7 +39,7 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts, distinct values and ranges of every staged column."""
-    return union_all(staged.profile(inputs.read(spark, data_dir, spec), spec) for spec in STAGING_TABLES)
+    return union_all(map(staged.profile, inputs.staging(spark, data_dir), STAGING_TABLES))
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -46,7 +47,8 @@ def enforce_constraints(spark: SparkSession, data_dir: str, strict: bool = False
     warehouse = Warehouse.scratch(spark)
 
     def gate(spec: TableSpec) -> DataFrame:
-        return staged.enforce_constraints(warehouse, spec, inputs.read(spark, data_dir, spec), strict)
+        rows = inputs.read(spark, data_dir, spec)
+        return staged.enforce_constraints(warehouse, spec, rows, strict)
 
     return union_all(concurrently(spark, gate, [inputs.NEW_EVENTS, inputs.NEW_SONGS]))
 
@@ -56,6 +58,13 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.duplicate_key_report(*inputs.staging(spark, data_dir))
 
 
+def audit_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, and count its repeated keys and the references that do not resolve."""
+    warehouse = Warehouse.scratch(spark)
+    store_star(warehouse, *inputs.staging(spark, data_dir))
+    return audit.audit_star(warehouse)
+
+
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in the next delivery's plays that the present dimensions cannot resolve."""
     delivery = inputs.new_events(spark, data_dir), inputs.new_records(spark, data_dir)

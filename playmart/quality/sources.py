@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_frame
 from playmart.session import materialize
-from playmart.sources.json_records import split_objects
+from playmart.sources.json_records import with_objects
 
 
 def folder_inventory(log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
@@ -43,35 +43,35 @@ def key_drift(bodies: DataFrame, expected_keys: Iterable[str]) -> DataFrame:
     """For each top-level JSON key that is expected or occurs, how many objects have or lack it.
 
     A load ignores unexpected keys and turns missing ones into null, so a renamed key loses data
-    without any error. The bodies are parsed once: every object also reports the key null, which
-    no JSON can have, and so counts itself.
+    without any error. The bodies are parsed once and counted by shape, of which there are few.
     """
     expected = sorted(set(expected_keys))
-    members = (
-        split_objects(bodies)
+    shapes = materialize(
+        with_objects(bodies)
+        .selectExpr("inline(objects)")
         .where("object_no > 0")
-        .selectExpr(
-            "filter(keys, (key, i) -> `values`[i] IS NULL) AS null_keys",
-            "array_append(array_distinct(keys), NULL) AS keys",
+        .groupBy(
+            F.expr("map_keys(members) AS keys"),
+            F.expr("transform(map_values(members), value -> value IS NULL) AS nulls"),
         )
-        .selectExpr("null_keys", "explode(keys) AS json_key")
-        .selectExpr("json_key", "true AS found", "array_contains(null_keys, json_key) AS is_null")
+        .count()
+    )
+    objects = shapes.selectExpr("coalesce(sum(count), 0)").first()[0]
+    found = shapes.selectExpr("*", "explode(array_distinct(keys)) AS json_key").selectExpr(
+        "json_key", "count", "element_at(nulls, int(array_position(keys, json_key))) AS is_null"
     )
     wanted = literal_frame(
         bodies.sparkSession,
-        [{"json_key": key} for key in [*expected, None]],
-        "json_key string, found boolean, is_null boolean",
+        [{"json_key": key, "count": 0} for key in expected],
+        "json_key string, count bigint, is_null boolean",
     )
-    counts = materialize(
-        members.unionByName(wanted)
+    return (
+        found.unionByName(wanted)
         .groupBy("json_key")
-        .agg(F.expr("count(found) AS with_key"), F.expr("count_if(is_null) AS null_values"))
-    )
-    objects = counts.where("json_key IS NULL").first().with_key
-    return counts.where("json_key IS NOT NULL").select(
-        "json_key",
-        F.col("json_key").isin(expected).alias("expected"),
-        "with_key",
-        "null_values",
-        (objects - F.col("with_key")).alias("without_key"),
+        .agg(
+            F.col("json_key").isin(expected).alias("expected"),
+            F.expr("sum(count) AS with_key"),
+            F.expr("sum(if(is_null, count, 0)) AS null_values"),
+            F.expr(f"{objects} - sum(count) AS without_key"),
+        )
     )

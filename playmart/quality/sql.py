@@ -140,3 +140,29 @@ MATCH_TOLERANCE_SWEEP_SQL = f"WITH {PLAYS}" + " UNION ALL ".join(
               WHERE userid IS NOT NULL GROUP BY play_no)"""
     for tolerance in (1, 2, 3, 5, 10)
 )
+
+STAR_AUDIT_SQL = f"""
+WITH {STAR}
+SELECT 'songplays' AS table_name, 'songplay_id' AS column_name, 'unique' AS rule,
+       count(*) AS checked_rows, 0::BIGINT AS violations
+FROM songplays
+UNION ALL SELECT 'users', 'user_id', 'unique', count(*), count(*) - count(DISTINCT user_id)
+FROM users
+UNION ALL SELECT 'songs', 'song_id', 'unique', count(*), count(*) - count(DISTINCT song_id)
+FROM songs
+UNION ALL SELECT 'artists', 'artist_id', 'unique', count(*), count(*) - count(DISTINCT artist_id)
+FROM artists
+UNION ALL SELECT 'time', 'start_time', 'unique', count(*), count(*) - count(DISTINCT start_time)
+FROM seconds
+""" + "".join(
+    f""" UNION ALL SELECT '{table}', '{key}', 'resolves', count(*),
+                count({key}) FILTER (WHERE {key} NOT IN (SELECT {key} FROM {dimension}))
+         FROM {table}"""
+    for table, key, dimension in [
+        ("songplays", "user_id", "users"),
+        ("songplays", "song_id", "songs"),
+        ("songplays", "artist_id", "artists"),
+        ("songplays", "start_time", "seconds"),
+        ("songs", "artist_id", "artists"),
+    ]
+)

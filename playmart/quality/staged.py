@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.jobs.counts import count_rows
 from playmart.operators import constraints
 from playmart.operators.constraints import FAULTS
-from playmart.operators.frames import literal_frame
+from playmart.operators.frames import count_rows, literal_frame
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
 
@@ -27,7 +26,8 @@ def profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
         rows.selectExpr(f"stack({len(spec.columns)}, {cells}) AS (column_no, text, number)")
         .groupBy("column_no", "text", "number")
         .count()
-        .selectExpr("column_no", "count", "text = '' AS is_empty", "nvl(octet_length(text), number) AS size")
+        .withColumn("size", F.expr("coalesce(octet_length(text), number)"))
+        .selectExpr("column_no", "count", "size", "text = '' AS is_empty")
     )
     # A row of weight 0 for every column keeps the columns of an empty table in the result.
     columns = rows.sparkSession.range(len(spec.columns), numPartitions=1).selectExpr(
@@ -61,7 +61,7 @@ def enforce_constraints(
     rules = constraints.rules_of(spec)
     table = warehouse.create(spec)
     load = table.append(constraints.with_faults(rows, rules), strict)
-    counts = count_rows({"passed": table.read(load), "rejected": table.quarantine(load)})
+    passed, rejected = count_rows([table.read(load), table.quarantine(load)])
     labels = table.quarantine(load).select(F.explode(F.split(FAULTS, ",")).alias("label"))
     violations = dict(labels.groupBy("label").count().collect())
     report = [
@@ -70,8 +70,8 @@ def enforce_constraints(
             "column_name": rule.column,
             "rule": rule.reason,
             "violations": violations.get(rule.label, 0),
-            "rows_passed": counts["passed"],
-            "rows_rejected": counts["rejected"],
+            "rows_passed": passed,
+            "rows_rejected": rejected,
         }
         for rule in rules
     ]

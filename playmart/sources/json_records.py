@@ -1,7 +1,7 @@
 """From raw JSON bodies to typed rows, each with the faults that keep it out of its table."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,47 +45,46 @@ def paths_by_position(spec: TableSpec, path_list: Sequence[str]) -> dict[str, Js
     return paths
 
 
-def split_objects(bodies: DataFrame, *kept: str) -> DataFrame:
-    """One row per JSON object, with its place, ``raw_text`` and aligned ``keys`` and ``values``.
+def with_objects(bodies: DataFrame, text: str = "body") -> DataFrame:
+    """Add ``objects``: each JSON object's ``object_no`` from 1, ``raw_text`` and ``members``.
 
-    Objects are numbered from 1 within their body. A body that is anything but objects and white
-    space gives a single row with ``object_no`` 0; a blank body gives one with ``object_no`` null.
+    A body that is anything but objects and white space has a single entry, with ``object_no`` 0.
+    Where the SQL expression ``text`` is null instead of the body, nothing is parsed.
     """
-    parsed = (
-        bodies.withColumn("texts", json_text.object_texts("body"))
+    objects = """if(
+        exists(parsed, members -> members IS NULL),
+        array(struct(0 AS object_no, body AS raw_text, NULL AS members)),
+        transform(texts, (text, i) ->
+            struct(i + 1 AS object_no, text AS raw_text, parsed[i] AS members)))"""
+    return (
+        bodies.withColumn("texts", json_text.object_texts(F.expr(text)))
         .withColumn("parsed", F.transform("texts", json_text.parse_object))
-        .selectExpr(
-            "file_path",
-            "line_no",
-            *kept,
-            """inline_outer(if(
-                   exists(parsed, members -> members IS NULL),
-                   array(named_struct('object_no', 0, 'raw_text', body, 'members', null)),
-                   transform(texts, (text, i) ->
-                       named_struct('object_no', i + 1, 'raw_text', text, 'members', parsed[i]))))""",
-        )
-    )
-    return parsed.select(
-        *PLACE,
-        *kept,
-        "raw_text",
-        F.map_keys("members").alias("keys"),
-        json_text.member_values("raw_text", "members").alias("values"),
+        .selectExpr(*bodies.columns, f"{objects} AS objects")
     )
 
 
-def check_bodies(bodies: DataFrame, spec: TableSpec, paths: dict[str, JsonPath]) -> DataFrame:
-    """The rows of ``split_objects`` as the table's columns, with place and ``faults``.
+def check_bodies(bodies: DataFrame, spec: TableSpec, paths: Mapping[str, JsonPath]) -> DataFrame:
+    """One row per JSON object: the table's columns, the object's place and its ``faults``.
 
-    A faulty row keeps its ``raw_text``.
+    A faulty row keeps its ``raw_text``. A malformed body gives one row with ``object_no`` 0, and a
+    blank body one with ``object_no`` null. The usual body is parsed straight into its columns; only
+    the others, in the same pass, are taken apart value by value.
     """
-    texts = _texts(bodies, paths)
-    typed = texts.withColumns(
-        {column: _convert(f"{column}_text", kind) for column, kind in spec.columns.items()}
+    types = {paths[column].key: kind for column, kind in spec.columns.items()}
+    has_shortcut = len(types) == len(paths) and not any(path.below for path in paths.values())
+    is_plain = json_text.is_plain_object("body", types) if has_shortcut else F.lit(False)
+    others = with_objects(bodies.withColumn("is_plain", is_plain), "if(is_plain, NULL, body)")
+    objects = _converted_objects(spec)
+    if has_shortcut:
+        objects = F.when(F.col("is_plain"), _plain_object(spec, types)).otherwise(objects)
+    typed = (
+        _with_column_texts(others, [paths[column] for column in spec.columns])
+        .select("file_path", "line_no", objects.alias("objects"))
+        .selectExpr("file_path", "line_no", "inline_outer(objects)")
+        .selectExpr(*PLACE, "raw_text", "texts", "typed.*")
     )
-    faults = (
-        F.when(F.col("object_no") == 0, constraints.MALFORMED)
-        .when(F.col("object_no") > 0, constraints.broken(_load_rules(spec)))
+    faults = F.when(F.expr("object_no = 0"), constraints.MALFORMED).when(
+        F.expr("object_no > 0"), constraints.broken(_load_rules(spec))
     )
     return typed.withColumn(FAULTS, faults).selectExpr(
         *spec.columns, *PLACE, FAULTS, f"if({FAULTS} IS NULL, NULL, raw_text) AS raw_text"
@@ -102,49 +101,54 @@ def count_bodies() -> Column:
     return F.expr("count_if(coalesce(object_no, 0) <= 1)")
 
 
-def _texts(bodies: DataFrame, paths: dict[str, JsonPath]) -> DataFrame:
-    """Each object's value for each column, as ``<column>_text``.
+def _plain_object(spec: TableSpec, types: Mapping[str, str]) -> Column:
+    """What ``_converted_objects`` would give for a plain body, none of whose numbers can fail."""
+    typed = json_text.parse_plain_object("body", types).cast(f"struct<{spec.ddl}>")
+    fixed = ["1 AS object_no", "body AS raw_text", "CAST(NULL AS array<string>) AS texts"]
+    return F.array(F.struct(*map(F.expr, fixed), typed.alias("typed")))
 
-    Most bodies take the shortcut for flat objects, and pass through the general way as blanks.
-    """
-    keys = list(dict.fromkeys(path.key for path in paths.values()))
-    sorted_out = (
-        bodies.withColumn("flat", json_text.parse_flat_object("body", keys))
-        .selectExpr("*", "if(flat IS NOT NULL AND flat.invalid IS NULL, body, NULL) AS flat_text")
-        .withColumn("body", F.expr("if(flat_text IS NULL, body, NULL)"))
-    )
-    wanted = F.transform(
-        F.lit(keys), lambda key: F.get("values", F.array_position("keys", key).cast("int") - 1)
-    )
-    objects = split_objects(sorted_out, "flat", "flat_text").withColumn(
-        "wanted", F.when(F.isnotnull("keys"), wanted)
-    )
 
-    def value(path: JsonPath) -> Column:
-        i = keys.index(path.key)
-        top = F.expr(f"if(flat_text IS NULL, wanted[{i}], flat.value_{i})")
-        return F.get_json_object(top, "$" + path.below) if path.below else top
-
-    return objects.select(
-        "file_path",
-        "line_no",
-        F.expr("if(flat_text IS NULL, object_no, 1) AS object_no"),
-        F.expr("coalesce(flat_text, raw_text) AS raw_text"),
-        *(value(path).alias(f"{column}_text") for column, path in paths.items()),
-    )
+def _with_column_texts(bodies: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
+    """Add ``column_texts``: for each of the ``objects``, the text at each of the paths."""
+    keys, steps = (F.lit(list(part)) for part in zip(*paths))
+
+    def texts_of(found: Column, values: Column) -> Column:
+        def text_at(key: Column, below: Column) -> Column:
+            position = F.array_position(F.map_keys(found.members), key).cast("int")
+            top = F.get(values, position - 1)
+            nested = F.call_function("get_json_object", top, F.concat(F.lit("$"), below))
+            return F.when(below == "", top).otherwise(nested)
+
+        return F.zip_with(keys, steps, text_at)
 
+    values = F.transform("objects", lambda o: json_text.member_values(o.raw_text, o.members))
+    return bodies.withColumn("column_texts", F.zip_with("objects", values, texts_of))
 
-def _convert(text: str, data_type: str) -> Column:
-    return F.col(text) if data_type == "string" else json_text.to_number(text, data_type)
+
+def _converted_objects(spec: TableSpec) -> Column:
+    """Each object with its column ``texts`` and, in ``typed``, the values that these convert to."""
+    typed = ", ".join(
+        f"texts[{i}] AS `{column}`"
+        if kind == "string"
+        else f"{json_text.number_sql(f'texts[{i}]', kind)} AS `{column}`"
+        for i, (column, kind) in enumerate(spec.columns.items())
+    )
+    return F.expr(
+        f"""zip_with(objects, column_texts, (found, texts) -> struct(
+                found.object_no AS object_no, found.raw_text AS raw_text,
+                texts AS texts, struct({typed}) AS typed))"""
+    )
 
 
 def _load_rules(spec: TableSpec) -> list[Rule]:
+    """The rules in table order. A number that is null although it has a text did not convert."""
     rules = []
-    for column in spec.columns:
+    for i, column in enumerate(spec.columns):
         if column in spec.required:
-            rules.append(Rule(column, "not_null", f"{column}_text IS NULL"))
+            rules.append(Rule(column, "not_null", f"`{column}` IS NULL AND texts[{i}] IS NULL"))
         if column in spec.text_columns:
             rules.append(constraints.too_long(column, spec.text_limit))
         else:
-            rules.append(Rule(column, "bad_number", f"{column}_text IS NOT NULL AND {column} IS NULL"))
+            lost = f"`{column}` IS NULL AND texts[{i}] IS NOT NULL"
+            rules.append(Rule(column, "bad_number", lost))
     return rules

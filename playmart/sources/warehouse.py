@@ -1,88 +1,21 @@
-"""Parquet tables that change in one commit: write, audit, publish.
-
-Spark writes each load into a folder of its own, accepted and rejected rows apart. The load becomes
-visible when a small JSON file, which lists the table's current folders, is added to ``commits``.
-A job that dies before that has changed nothing, and a reader never sees half a load::
-
-    songplays/commits/00000002.json
-    songplays/data/load_no=1/write=5f0c.../rejected=false/part-*.parquet
-    songplays/data/load_no=1/write=5f0c.../rejected=true/part-*.parquet
+"""A folder of tables.
 
 No file is ever deleted here; ``Warehouse.unused_folders`` names what a retention job may remove.
 """
 
-import json
-import uuid
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playmart.operators import constraints, layout
-from playmart.operators.constraints import FAULTS
-from playmart.operators.frames import empty_frame
-from playmart.operators.keys import unique_ids
 from playmart.session import concurrently, scratch_location
+from playmart.sources.commits import Commit, CommitLog
 from playmart.sources.files import Folder
+from playmart.sources.table import Table
 from playmart.tables import TableSpec
 
-REPLICATE_LIMIT_BYTES = 32 * 2**20
-
-# Why a quarantined row was refused and, if it came from JSON, where it was and how it read.
-QUARANTINE_COLUMNS = {
-    FAULTS: "string",
-    "file_path": "string",
-    "line_no": "bigint",
-    "object_no": "int",
-    "raw_text": "string",
-}
-_FOLDER_COLUMNS = {"load_no": "int", "write": "string", "rejected": "string"}
-
-
-class SchemaMismatch(ValueError):
-    """The rows do not have exactly the table's columns and types."""
-
-
-class ConstraintViolation(ValueError):
-    """A strict load held bad rows. They are in quarantine, and the table is unchanged."""
-
-    def __init__(self, table: str, bad_rows: int, example: str):
-        super().__init__(f"{table}: {bad_rows} bad rows, such as {example}")
-        self.bad_rows = bad_rows
-
-
-class Mark(NamedTuple):
-    """A writer's progress. It is committed with the rows, so that a retry can be recognised."""
-
-    writer: str
-    sequence: int = 0
-
-
-@dataclass(frozen=True)
-class Load:
-    """The folders that one write produced."""
-
-    accepted: list[str] = field(default_factory=list)
-    rejected: list[str] = field(default_factory=list)
-
-
-@dataclass(frozen=True)
-class _State:
-    """The content of a commit."""
-
-    spec: TableSpec
-    created_in: int
-    accepted: list[str] = field(default_factory=list)
-    rejected: list[str] = field(default_factory=list)
-    loads: int = 0
-    marks: dict[str, int] = field(default_factory=dict)
-
 
 class Warehouse:
-    """A folder of tables."""
+    """Creates, finds and drops the tables under one location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -93,47 +26,52 @@ class Warehouse:
         """An empty warehouse of its own in the cluster's shared folder."""
         return cls(spark, scratch_location(spark))
 
-    def find(self, name: str) -> "Table | None":
-        version = self._version(name)
-        stored = version and json.loads(self.folder.read_text(_commit_file(name, version)))
-        if not stored:
-            return None
-        return Table(self, version, _State(**stored | {"spec": TableSpec.from_json(stored["spec"])}))
+    def find(self, name: str) -> Table | None:
+        """The table as of its latest commit, or None if it is absent."""
+        log = CommitLog(self.folder, name)
+        state = log.latest()
+        return Table(self.spark, self.folder, log, state) if state else None
 
-    def table(self, name: str) -> "Table":
+    def table(self, name: str) -> Table:
+        """Like ``find``, but an absent table is an error."""
         table = self.find(name)
         if table is None:
             raise LookupError(f"there is no table {name} in {self.folder.location}")
         return table
 
-    def tables(self) -> list["Table"]:
+    def tables(self) -> list[Table]:
+        """All tables, by name."""
         names = (entry.split("/")[0] for entry in self.folder.glob("*/commits"))
         return [table for table in map(self.find, names) if table]
 
-    def create(self, spec: TableSpec) -> "Table":
-        """Create an empty table if it is absent. An existing one is returned as it is."""
-        table = self.find(spec.name)
-        if table is None:
-            version = self._version(spec.name) + 1
-            state = _State(spec, created_in=version)
-            self.folder.publish_text(_commit_file(spec.name, version), json.dumps(asdict(state)))
-            table = Table(self, version, state)
-        return table
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The stored rows of a table that must exist."""
+        return self.table(spec.name).read()
 
-    def store(self, spec: TableSpec, rows: DataFrame, strict: bool = False) -> "Table":
+    def create(self, spec: TableSpec) -> Table:
+        """Create an empty table if it is absent. An existing one is returned as it is."""
+        log = CommitLog(self.folder, spec.name)
+        state = log.latest()
+        if state is None:
+            state = Commit(spec, created_in=log.version + 1)
+            log.publish(state)
+        return Table(self.spark, self.folder, log, state)
+
+    def store(self, spec: TableSpec, rows: DataFrame, strict: bool = False) -> Table:
         """Append rows to a table, which is created if it is absent."""
         table = self.create(spec)
         table.append(rows, strict)
         return table
 
-    def store_all(self, loads: Iterable[tuple[TableSpec, DataFrame]]) -> list["Table"]:
+    def store_all(self, loads: Iterable[tuple[TableSpec, DataFrame]]) -> list[Table]:
         """Append to several tables side by side, each in its own commit."""
         return concurrently(self.spark, lambda load: self.store(*load), loads)
 
     def drop(self, name: str) -> None:
         """Withdraw a table with its quarantine and marks. A missing one is no error."""
-        if self.find(name):
-            self.folder.publish_text(_commit_file(name, self._version(name) + 1), "null")
+        log = CommitLog(self.folder, name)
+        if log.latest():
+            log.publish(None)
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which every table goes by its name."""
@@ -150,164 +88,3 @@ class Warehouse:
         }
         written = self.folder.glob("*/data/load_no=*/write=*/rejected=*")
         return [f"{self.folder.location}/{folder}" for folder in written if folder not in in_use]
-
-    def _version(self, name: str) -> int:
-        return self.folder.count(f"{name}/commits")
-
-
-class Table:
-    """A table as of one commit. Writing fails if another job has committed in the meantime."""
-
-    def __init__(self, warehouse: Warehouse, version: int, state: _State):
-        self.spec = state.spec
-        self._spark = warehouse.spark
-        self._root = warehouse.folder
-        self._data = f"{state.spec.name}/data"
-        self._version = version
-        self._state = state
-
-    @property
-    def folders(self) -> list[str]:
-        return self._state.accepted + self._state.rejected
-
-    @property
-    def partitions(self) -> list[date]:
-        return sorted({_partition(folder) for folder in self._state.accepted})
-
-    @property
-    def is_empty(self) -> bool:
-        return not self._state.accepted
-
-    def holds(self, mark: Mark | None) -> bool:
-        """Whether the write that carries this mark has been committed."""
-        return mark is not None and self._state.marks.get(mark.writer, -1) >= mark.sequence
-
-    def progress_location(self, feed: str) -> str:
-        """Where a stream into this table keeps its checkpoint. A recreated table starts afresh."""
-        return f"{self._root.location}/{self.spec.name}/streams/{self._state.created_in}/{feed}"
-
-    def read(self, load: Load | None = None, with_load_no: bool = False) -> DataFrame:
-        """The stored rows, or those of one load; optionally with the number of their load."""
-        extra = {"load_no": "int"} if with_load_no else {}
-        return self._scan((load or self._state).accepted, self.spec.columns | extra)
-
-    def read_partitions(self, partitions: Collection[date]) -> DataFrame:
-        """The rows of some partitions. The files of the others are not even listed."""
-        folders = [name for name in self._state.accepted if _partition(name) in partitions]
-        return self.read(Load(folders))
-
-    def read_for_join(self) -> DataFrame:
-        """The stored rows, broadcast if the table is declared replicated and measures small."""
-        if self.spec.replicated:
-            size = sum(self._root.size(f"{self._data}/{name}") for name in self._state.accepted)
-            if size <= REPLICATE_LIMIT_BYTES:
-                return F.broadcast(self.read())
-        return self.read()
-
-    def quarantine(self, load: Load | None = None) -> DataFrame:
-        """The rows that were set aside, by all loads or by one."""
-        return self._scan((load or self._state).rejected, self.spec.columns | QUARANTINE_COLUMNS)
-
-    def append(self, rows: DataFrame, strict: bool = False, mark: Mark | None = None) -> Load:
-        """Add rows in one commit, unless the table already holds the mark.
-
-        Rows with ``faults``, or without a required value, go to quarantine. If ``strict``, one
-        such row keeps all the others out too.
-        """
-        if self.holds(mark):
-            return Load()
-        load = self._write(rows, generate_ids=self.spec.identity is not None)
-        if strict and load.rejected:
-            self._commit(self._state.accepted, load.rejected, mark=None)
-            summary = self.quarantine(load).selectExpr(
-                "count(*)", f"min(concat_ws(' at ', {FAULTS}, concat(file_path, ':', line_no)))"
-            )
-            raise ConstraintViolation(self.spec.name, *summary.first())
-        self._commit(self._state.accepted + load.accepted, load.rejected, mark)
-        return load
-
-    def replace(
-        self, rows: DataFrame, partitions: Collection[date] | None = None, mark: Mark | None = None
-    ) -> Load:
-        """Swap the whole content, or only the given partitions, for the rows in one commit.
-
-        The rows may be computed from the table itself. They bring their own identity values.
-        """
-        if self.holds(mark):
-            return Load()
-        load = self._write(rows, generate_ids=False)
-        kept = []
-        if partitions is not None:
-            kept = [name for name in self._state.accepted if _partition(name) not in partitions]
-        self._commit(kept + load.accepted, load.rejected, mark)
-        return load
-
-    def compact(self) -> None:
-        """Rewrite many small loads as one, in the declared layout."""
-        self.replace(self.read())
-
-    def _scan(self, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self._spark, columns)
-        base = f"{self._root.location}/{self._data}"
-        schema = replace(self.spec, columns=columns | _FOLDER_COLUMNS).ddl
-        reader = self._spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*columns)
-
-    def _write(self, rows: DataFrame, generate_ids: bool) -> Load:
-        spec = self.spec
-        given = {c: t for c, t in spec.columns.items() if not (generate_ids and c == spec.identity)}
-        notes = [column for column in QUARANTINE_COLUMNS if column not in spec.columns]
-        found = {name: kind for name, kind in rows.dtypes if name not in notes}
-        if found != given:
-            raise SchemaMismatch(f"{spec.name} takes the columns {given}, not {found}")
-
-        rules = [constraints.not_null(column) for column in spec.required if column in given]
-        checked = constraints.with_faults(rows, rules)
-        checked = checked.selectExpr(
-            *given,
-            *(f"if({FAULTS} IS NULL, NULL, {c}) AS {c}" for c in notes if c in checked.columns),
-            f"{FAULTS} IS NOT NULL AS rejected",
-        )
-        folder_columns = ["rejected", *filter(None, [spec.partition_by])]
-        arranged = layout.arrange(checked, spec, folder_columns)
-        if generate_ids:
-            ids = F.when(~F.col("rejected"), unique_ids(after=self._highest_id()))
-            arranged = arranged.withColumn(spec.identity, ids)
-
-        target = f"{self._data}/load_no={self._state.loads + 1}/write={uuid.uuid4().hex}"
-        arranged.write.partitionBy(folder_columns).parquet(f"{self._root.location}/{target}")
-
-        def written(rejected: str) -> list[str]:
-            pattern = f"{target}/rejected={rejected}" + ("/*=*" if spec.partition_by else "")
-            return [name.removeprefix(f"{self._data}/") for name in self._root.glob(pattern)]
-
-        return Load(accepted=written("false"), rejected=written("true"))
-
-    def _highest_id(self) -> int:
-        """Ids only grow, so the newest load that stored any row holds the highest."""
-        if self.is_empty:
-            return 0
-        newest = self._state.accepted[-1].split("/")[0] + "/"
-        rows = self.read(Load([name for name in self._state.accepted if name.startswith(newest)]))
-        return rows.agg(F.max(self.spec.identity)).first()[0]
-
-    def _commit(self, accepted: list[str], rejected: list[str], mark: Mark | None) -> None:
-        state = replace(
-            self._state,
-            accepted=accepted,
-            rejected=self._state.rejected + rejected,
-            loads=self._state.loads + 1,
-            marks=self._state.marks | ({mark.writer: mark.sequence} if mark else {}),
-        )
-        version = self._version + 1
-        self._root.publish_text(_commit_file(self.spec.name, version), json.dumps(asdict(state)))
-        self._version, self._state = version, state
-
-
-def _commit_file(table: str, version: int) -> str:
-    return f"{table}/commits/{version:08d}.json"
-
-
-def _partition(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])

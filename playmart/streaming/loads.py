@@ -12,7 +12,9 @@ from playmart.maintenance.deliveries import insert_unseen_events
 from playmart.operators.constraints import FAULTS
 from playmart.plans import star
 from playmart.sources import json_records, raw
-from playmart.sources.warehouse import Mark, Table, Warehouse
+from playmart.sources.commits import Mark
+from playmart.sources.table import Table
+from playmart.sources.warehouse import Warehouse
 from playmart.streaming import runner
 from playmart.tables import SONGPLAYS, STAGING_EVENTS, TableSpec
 

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from playmart.sources.warehouse import Mark, Table, Warehouse
+from playmart.sources.commits import Mark
+from playmart.sources.table import Table
+from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
 
 # A backlog is worked off in micro-batches of this size, and a failure repeats at most one of them.

@@ -14,7 +14,9 @@ from playmart.operators.sequences import merge_spans
 from playmart.plans.matching import TRACK
 from playmart.plans.questions import StagedStar
 from playmart.session import spill
-from playmart.sources.warehouse import Mark, Table, Warehouse
+from playmart.sources.commits import Mark
+from playmart.sources.table import Table
+from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import maintain
 from playmart.tables import TableSpec
 

@@ -1,11 +1,17 @@
 """Declarations of the two staging tables and the five tables of the star."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 TEXT_LIMIT_BYTES = 200
 WHOLE_SECONDS = "decimal(18,0)"
 
 
+def to_ddl(columns: Mapping[str, str]) -> str:
+    """A Spark schema string for column names and their types."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns, rules and layout.
@@ -17,8 +23,8 @@ class TableSpec:
         text_limit: Most UTF-8 bytes in a text, checked where data enters the warehouse.
         identity: Column that the table fills with unique numbers.
         distribute_by: Rows equal in these columns are kept in the same files.
-        order_by: Order of the rows in a file and, without ``distribute_by``, across files.
-        partition_by: Date column that names a folder, which can be skipped or replaced alone.
+        order_by: Order of the rows in a file and, if nothing else places them, across files.
+        partition_by: Date or label that names a folder, which can be skipped or replaced alone.
         replicated: Joins may copy the table to every executor while it is small.
     """
 
@@ -35,11 +41,12 @@ class TableSpec:
 
     @classmethod
     def from_json(cls, fields: dict) -> "TableSpec":
+        """The inverse of ``dataclasses.asdict`` after a trip through JSON."""
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        return to_ddl(self.columns)
 
     @property
     def text_columns(self) -> list[str]:
