@@ -5,26 +5,22 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import SESSION, in_session, is_play
 from playmart.operators import graph
-from playmart.operators.cooccurrence import top_partners
+from playmart.operators.cooccurrence import SMALL_BASKET_ROWS, top_partners
+from playmart.operators.groups import Groups
 from playmart.operators.joins import lookup_join
 from playmart.operators.sequences import with_next
 from playmart.session import materialize
 
 
-def session_artists(events: DataFrame) -> DataFrame:
-    """The distinct artists played in each session."""
-    plays = events.where(is_play() & in_session()).where("artist IS NOT NULL")
-    return plays.select(*SESSION, "artist").distinct()
-
-
 def related_artists(events: DataFrame, k: int = 5) -> DataFrame:
     """For each artist, the others heard in the most same sessions; exact for any session size.
 
     ``overlap`` is the shared sessions divided by the sessions that hold either artist.
     """
-    heard = materialize(session_artists(events).withColumnRenamed("artist", "item"))
-    sessions = heard.groupBy("item").count()
-    best = top_partners(heard, SESSION, k).join(sessions, "item")
+    plays = _plays_in_sessions(events).selectExpr(*SESSION, "artist AS item")
+    heard = Groups.of(plays, SESSION, SMALL_BASKET_ROWS)
+    sessions = heard.distinct().rows().groupBy("item").count()
+    best = top_partners(heard, k).join(sessions, "item")
     return lookup_join(best, sessions.toDF("partner", "partner_count"), "partner").selectExpr(
         "item AS artist",
         "rank",
@@ -52,7 +48,8 @@ def artist_identity_groups(records: DataFrame) -> DataFrame:
         "artist_id", "name", "nvl(component, artist_id) AS group_id"
     )
     groups = grouped.groupBy("group_id").agg(
-        F.expr("count(DISTINCT artist_id) AS group_size"), F.expr("count(DISTINCT name) AS name_count")
+        F.expr("count(DISTINCT artist_id) AS group_size"),
+        F.expr("count(DISTINCT name) AS name_count"),
     )
     members = grouped.select("artist_id", "group_id").distinct()
     return lookup_join(members, groups, "group_id").select(
@@ -63,15 +60,19 @@ def artist_identity_groups(records: DataFrame) -> DataFrame:
 def artist_flow_rank(events: DataFrame) -> DataFrame:
     """Rank artists by PageRank over the moves from one artist to another within sessions.
 
-    Copies of a play are neighbours with the same artist and add no edge. It is therefore enough to
-    remove repeats in the few columns that order the plays.
+    Copies of a play are neighbours with the same artist and add no edge, so they can stay.
     """
     order = ["ts", "iteminsession", "artist"]
-    plays = events.where(is_play() & in_session()).where("artist IS NOT NULL")
+    sessions = Groups.of(_plays_in_sessions(events).select(*SESSION, *order), SESSION)
     edges = (
-        with_next(plays.select(*SESSION, *order).distinct(), SESSION, order, ["artist"])
+        with_next(sessions, order, ["artist"])
+        .rows()
         .selectExpr("artist AS src", "nvl(next.artist, artist) AS dst")
         .groupBy("src", "dst")
         .agg(F.expr("count_if(src <> dst) AS weight"))
     )
     return graph.pagerank(edges).withColumnRenamed("node", "artist")
+
+
+def _plays_in_sessions(events: DataFrame) -> DataFrame:
+    return events.where(is_play() & in_session()).where("artist IS NOT NULL")

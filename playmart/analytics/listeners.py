@@ -102,7 +102,8 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     return (
         retained.where("week = cohort_week")
         .select("cohort_week", F.col("count").alias("cohort_size"), last_week.alias("last_week"))
-        .selectExpr("*", "explode(sequence(0, int(datediff(last_week, cohort_week) div 7))) AS week_no")
+        .withColumn("last_no", F.expr("int(datediff(last_week, cohort_week) div 7)"))
+        .withColumn("week_no", F.expr("explode(sequence(0, last_no))"))
         .withColumn("week", F.expr("cohort_week + 7 * week_no"))
         .join(retained, ["cohort_week", "week"], "left")
         .selectExpr(

@@ -133,7 +133,7 @@ def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches, and estimate each artist's listeners per month and overall from them."""
+    """Each artist's listeners per month and overall, estimated from stored daily sketches."""
     daily = sketches.artist_day_sketches(inputs.events(spark, data_dir))
     stored = Warehouse.scratch(spark).store(sketches.ARTIST_DAY_SKETCHES, daily)
     return sketches.artist_listeners(stored.read())

@@ -1,11 +1,14 @@
 """What happens within client sessions. Events that were sent twice count once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND_MS
 from playmart.functions.events import SESSION, in_session, is_play, track_seconds
-from playmart.operators.merge import without_repeats
+from playmart.operators.groups import Groups
+from playmart.operators.merge import fingerprinted
 from playmart.operators.ranking import best_first, top_k_per_group
 from playmart.operators.sequences import with_next
 
@@ -13,20 +16,22 @@ PLAY_ORDER = ["ts", "iteminsession", "artist", "song", "length"]
 SKIP_BELOW_SHARE = 0.5
 
 
-def session_plays(events: DataFrame) -> DataFrame:
-    """The distinct plays in sessions of logged-in users, cut down to the columns that order them."""
-    return without_repeats(events.where(is_play() & in_session()), [*SESSION, *PLAY_ORDER])
+def by_session(events: DataFrame, columns: Sequence[str]) -> Groups:
+    """Some columns of the distinct events in each session of a logged-in user."""
+    rows = fingerprinted(events.where(in_session()), [*SESSION, *columns])
+    return Groups.of(rows, SESSION).distinct()
 
 
 def session_summary(events: DataFrame) -> DataFrame:
-    """Each session's span, requests, plays, artists, and first and last page.
+    """Each session's span, requests, plays, artists, and first and last page."""
+    sessions = by_session(events, ["ts", "iteminsession", "page", "artist", "length"])
+    return sessions.transform(_summarise).rows()
 
-    Every figure is an aggregate that tasks can combine, so no session is sorted as a whole.
-    """
-    columns = [*SESSION, "ts", "iteminsession", "page", "artist", "length"]
+
+def _summarise(events: DataFrame) -> DataFrame:
+    """Every figure is an aggregate that tasks can combine, so a session may span many tasks."""
     return (
-        without_repeats(events.where(in_session()), columns)
-        .withColumn("place", F.struct("ts", "iteminsession", "page"))
+        events.withColumn("place", F.struct("ts", "iteminsession", "page"))
         .groupBy(*SESSION, F.when(is_play(), F.col("artist")).alias("played_artist"))
         .agg(
             F.expr("min(place) AS first"),
@@ -56,7 +61,8 @@ def track_skip_rates(events: DataFrame) -> DataFrame:
     """
     heard = F.expr(f"least((next.ts - ts) / (double(length) * {SECOND_MS}), 1)")
     return (
-        with_next(session_plays(events), SESSION, PLAY_ORDER, ["ts"])
+        with_next(by_session(events.where(is_play()), PLAY_ORDER), PLAY_ORDER, ["ts"])
+        .rows()
         .where("next IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL AND length > 0")
         .withColumn("heard", heard)
         .groupBy("artist", "song")
@@ -71,9 +77,10 @@ def track_skip_rates(events: DataFrame) -> DataFrame:
 
 def track_transitions(events: DataFrame) -> DataFrame:
     """How often each track directly follows each other one, or itself, within a session."""
-    named = session_plays(events).where("artist IS NOT NULL AND song IS NOT NULL")
+    named = events.where(is_play()).where("artist IS NOT NULL AND song IS NOT NULL")
     return (
-        with_next(named, SESSION, PLAY_ORDER, ["artist", "song"])
+        with_next(by_session(named, PLAY_ORDER), PLAY_ORDER, ["artist", "song"])
+        .rows()
         .where("next IS NOT NULL")
         .selectExpr("artist", "song", "next.artist AS next_artist", "next.song AS next_song")
         .groupBy("artist", "song", "next_artist", "next_song")

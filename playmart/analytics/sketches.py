@@ -71,18 +71,22 @@ def heavy_tracks(events: DataFrame, share: float = 0.001) -> DataFrame:
     every heavy track and none with less than half the share.
     """
     counters = int(_COUNTERS_PER_INVERSE_SHARE / share)
+    all_plays = F.expr("sum(plays) AS plays")
     sketches = (
         events.where(is_play())
         .where("artist IS NOT NULL AND song IS NOT NULL")
         .selectExpr(
             "concat(length(artist), ':', artist, song) AS track",
+            "1 AS plays",
             f"spark_partition_id() % {_SKETCH_MERGE_GROUPS} AS merge_group",
         )
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(track, {counters}) AS sketch"), F.expr("count(*) AS plays"))
+        .agg(F.expr(f"approx_top_k_accumulate(track, {counters}) AS sketch"), all_plays)
     )
+    # Without a grouping key Spark would build a combined sketch in an empty task, and fail there.
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(plays) AS plays")
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), all_plays)
         .selectExpr("plays", f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))")
         .where(f"count >= {0.75 * share}D * plays")
         .selectExpr(

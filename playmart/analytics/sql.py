@@ -94,7 +94,8 @@ WITH {PLAYS},
 days AS (SELECT DISTINCT userid, {UTC_DATE} AS day FROM plays),
 streaks AS (
     SELECT userid, count(*) AS days
-    FROM (SELECT *, day - row_number() OVER (PARTITION BY userid ORDER BY day)::INT AS run FROM days)
+    FROM (SELECT *, day - row_number() OVER (PARTITION BY userid ORDER BY day)::INT AS run
+          FROM days)
     GROUP BY userid, run),
 favourites AS (
     SELECT userid, artist FROM plays WHERE artist IS NOT NULL GROUP BY 1, 2
@@ -199,10 +200,12 @@ followed AS (
     SELECT artist, song, lead(artist) OVER w AS next_artist, lead(song) OVER w AS next_song
     FROM session_events WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL
     {_PLAY_ORDER}),
-counted AS (SELECT *, count(*) AS transitions FROM followed WHERE next_song IS NOT NULL GROUP BY ALL)
+counted AS (
+    SELECT *, count(*) AS transitions FROM followed WHERE next_song IS NOT NULL GROUP BY ALL)
 SELECT artist, song,
        row_number() OVER (
-           PARTITION BY artist, song ORDER BY transitions DESC, next_artist, next_song)::INT AS rank,
+           PARTITION BY artist, song
+           ORDER BY transitions DESC, next_artist, next_song)::INT AS rank,
        next_artist, next_song, transitions,
        transitions / sum(transitions) OVER (PARTITION BY artist, song) AS probability
 FROM counted QUALIFY rank <= 5

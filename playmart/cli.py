@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,20 @@ from playmart.jobs import analysis, etl, reset, resume, staging
 from playmart.jobs import queries as job_queries
 from playmart.jobs.counts import count_report
 from playmart.learning import queries as learning_queries
+from playmart.maintenance import dimensions, level_history
 from playmart.maintenance import queries as maintenance_queries
 from playmart.maintenance.incremental import apply_delivery
 from playmart.plans import queries as plan_queries
 from playmart.plans.questions import QUESTIONS, TOP
 from playmart.quality import queries as quality_queries
+from playmart.quality import sources
 from playmart.quality.audit import audit_star
 from playmart.session import build_session
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming import loads
+from playmart.streaming import loads, runner, summaries
 from playmart.streaming import queries as streaming_queries
+from playmart.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 
 SHOWN_ROWS = 100
 
@@ -39,6 +42,24 @@ _QUERY_MODULES = (
     learning_queries,
 )
 
+# The jobs behind the merge and stream commands, by the table that they keep.
+_MERGES = {
+    dimensions.CURRENT_USERS.name: (dimensions.upsert_users, inputs.new_events),
+    dimensions.CURRENT_SONGS.name: (dimensions.upsert_songs, inputs.new_records),
+    level_history.LEVEL_HISTORY.name: (level_history.merge_level_history, inputs.new_events),
+}
+_MATCHING_STREAMS = {
+    SONGPLAYS.name: loads.append_songplays,
+    summaries.DAILY_CHART.name: summaries.daily_chart,
+}
+_STREAMS = {
+    **_MATCHING_STREAMS,
+    loads.DISTINCT_EVENTS.name: loads.dedup_events,
+    summaries.HOURLY_USAGE.name: summaries.hourly_usage,
+    summaries.USER_ACTIVITY.name: summaries.user_activity,
+    summaries.LISTENING_SESSIONS.name: summaries.listening_sessions,
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of a session and a data folder that the ``query`` command can run."""
@@ -79,7 +100,9 @@ class Commands:
 
     def build(self) -> int:
         """Fill the star from staging; run again with the same id to resume after a stop."""
-        return self._emit(resume.finish_build(self._warehouse(), self._args.run_id))
+        warehouse = self._warehouse()
+        staged = etl.stored_staging(warehouse)
+        return self._emit(resume.finish_build(warehouse, self._args.run_id, *staged))
 
     def deliver(self) -> int:
         """Add a folder's new_events and new_songs to all seven tables, each row once."""
@@ -87,6 +110,11 @@ class Commands:
         delivery = inputs.new_events(self._spark, folder), inputs.new_records(self._spark, folder)
         return self._emit(apply_delivery(self._warehouse(), self._args.name, *delivery))
 
+    def merge(self) -> int:
+        """Merge a folder's new_events or new_songs into a table that has one row per key."""
+        merge, read = _MERGES[self._args.table]
+        return self._emit(merge(self._warehouse(), read(self._spark, self._args.data_dir)).read())
+
     def load_folders(self) -> int:
         """Stage each folder of logs only if all its lines are good."""
         return self._emit_load(staging.load_log_folders(self._spark, self._settings()))
@@ -96,6 +124,23 @@ class Commands:
         loads.load_event_logs(self._spark, self._settings(), self._args.every).awaitTermination()
         return self._emit(loads.loaded_log_files(self._warehouse()))
 
+    def stream(self) -> int:
+        """Keep a table current from the Parquet files of events that arrive in a folder."""
+        warehouse, table = self._warehouse(), self._args.table
+        feeds = [runner.read_parquet(self._spark, self._args.events, STAGING_EVENTS.ddl)]
+        if table in _MATCHING_STREAMS:
+            feeds.append(warehouse.read(STAGING_SONGS))
+        _STREAMS[table](warehouse, *feeds, every=self._args.every).awaitTermination()
+        return self._emit(warehouse.table(table).read())
+
+    def inventory(self) -> int:
+        """Count the files and bytes under every folder of the two JSON sources."""
+        return self._emit(sources.folder_inventory(self._spark, self._settings()))
+
+    def drift(self) -> int:
+        """List the JSON keys that the loads ignore or miss."""
+        return self._emit(sources.key_drift_report(self._spark, self._settings()))
+
     def rejects(self) -> int:
         """List the JSON records that a load would refuse, without loading any."""
         return self._emit(staging.report_rejects(self._spark, self._settings()).read())
@@ -120,7 +165,7 @@ class Commands:
         return 0
 
     def query(self) -> int:
-        """Run a named report, check, model or job on a folder of Parquet tables."""
+        """Run a named report, check, model or job on a warehouse or on Parquet inputs."""
         return self._emit(named_queries()[self._args.query](self._spark, self._args.data_dir))
 
     def _settings(self) -> Settings:
@@ -163,12 +208,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable[[Commands], int], *positional: str) -> argparse.ArgumentParser:
+    def add(run: Callable, **positional: Collection[str] | None) -> argparse.ArgumentParser:
+        """Add a command with its positional arguments, each with its choices if it has any."""
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, parents=[common], help=run.__doc__)
         command.set_defaults(run=run)
-        for argument in positional:
-            command.add_argument(argument)
+        for argument, choices in positional.items():
+            listed = "one of: %(choices)s" if choices else None
+            command.add_argument(argument, choices=choices, metavar=argument, help=listed)
         return command
 
     add(Commands.reset)
@@ -177,18 +224,20 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--strict", action="store_true", help="one bad row fails its table")
     for command in (analyse, both):
         command.add_argument("--top", type=int, default=TOP, help="rows in each answer")
-    add(Commands.build, "run_id")
-    add(Commands.deliver, "name", "data_dir")
+    add(Commands.build, run_id=None)
+    add(Commands.deliver, name=None, data_dir=None)
+    add(Commands.merge, table=_MERGES, data_dir=None)
     add(Commands.load_folders)
-    add(Commands.stream_logs).add_argument("--every", help="keep running, such as '1 minute'")
+    for command in (add(Commands.stream_logs), add(Commands.stream, table=_STREAMS, events=None)):
+        command.add_argument("--every", help="keep running, such as '1 minute'")
+    add(Commands.inventory)
+    add(Commands.drift)
     add(Commands.rejects)
     add(Commands.counts)
     add(Commands.audit)
-    add(Commands.sql, "statement")
-    add(Commands.compact, "table")
-    query = add(Commands.query)
-    query.add_argument("query", choices=named_queries(), metavar="query", help="%(choices)s")
-    query.add_argument("data_dir")
+    add(Commands.sql, statement=None)
+    add(Commands.compact, table=None)
+    add(Commands.query, query=named_queries(), data_dir=None)
     return parser
 
 

@@ -18,15 +18,18 @@ HOURS_PER_WEEK = 7 * 24
 
 EPOCH = date(1970, 1, 1)
 
+# About how far from 1970 a timestamp reaches, since it counts microseconds in 64 bits.
+_TIMESTAMP_SECONDS = 9 * 10**12
+
 
 def epoch_ms(day: date) -> int:
     """Epoch milliseconds at which a UTC date begins."""
     return (day - EPOCH).days * DAY_MS
 
 
-def time_slot(width_ms: int, ts: str = "ts") -> Column:
-    """Number of the slot of the given width that holds ``ts``; negative before 1970."""
-    return F.expr(f"(({ts}) - pmod({ts}, {width_ms})) div {width_ms}")
+def time_slot(width: int, ts: str = "ts") -> Column:
+    """Number of the slot that holds ``ts``, in whose unit ``width`` is; negative before 1970."""
+    return F.expr(f"({ts}) div {width} - if(({ts}) % {width} < 0, 1, 0)")
 
 
 def epoch_second(ts: str = "ts") -> Column:
@@ -34,9 +37,15 @@ def epoch_second(ts: str = "ts") -> Column:
     return F.expr(f"({ts}) div {SECOND_MS}")
 
 
+def fits_timestamp(seconds: str) -> Column:
+    """Whether a timestamp can hold these epoch seconds. A time sent in nanoseconds is too large."""
+    return F.expr(f"{seconds} >= -{_TIMESTAMP_SECONDS} AND {seconds} < {_TIMESTAMP_SECONDS}")
+
+
 def clock_time(seconds: str) -> Column:
-    """Epoch seconds as UTC clock time."""
-    return F.expr(f"TIMESTAMP_NTZ'{EPOCH}' + ({seconds}) * INTERVAL '1' SECOND")
+    """Epoch seconds as UTC clock time, or null if they do not fit."""
+    moment = F.expr(f"TIMESTAMP_NTZ'{EPOCH}' + ({seconds}) * INTERVAL '1' SECOND")
+    return F.when(fits_timestamp(seconds), moment)
 
 
 def start_time(ts: str = "ts") -> Column:
@@ -67,12 +76,17 @@ def weekday(day: Column | str) -> Column:
     return F.dayofweek(day) - 1
 
 
-def on_dates(dates: Iterable[date], ts: str = "ts") -> Column:
-    """Test for a set of UTC dates, put as ranges of ``ts`` by which Parquet can skip row groups."""
+def on_days(day_numbers: Iterable[int], ts: str = "ts") -> Column:
+    """Test for UTC days, counted from 1970, as ranges by which Parquet can skip row groups."""
     ranges: list[list[int]] = []
-    for start in sorted({epoch_ms(day) for day in dates}):
-        if ranges and ranges[-1][1] == start:
-            ranges[-1][1] += DAY_MS
+    for day in sorted(set(day_numbers)):
+        if ranges and ranges[-1][1] == day:
+            ranges[-1][1] += 1
         else:
-            ranges.append([start, start + DAY_MS])
-    return F.expr(" OR ".join(f"{ts} >= {low} AND {ts} < {high}" for low, high in ranges) or "false")
+            ranges.append([day, day + 1])
+    tests = [f"{ts} >= {first * DAY_MS} AND {ts} < {end * DAY_MS}" for first, end in ranges]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def on_dates(dates: Iterable[date], ts: str = "ts") -> Column:
+    return on_days(((day - EPOCH).days for day in dates), ts)

@@ -12,7 +12,8 @@ def fold(column: str) -> Column:
     Spark has no function for NFC but ships ICU, which is called for text that is not ASCII.
     """
     composed = f"reflect('com.ibm.icu.text.Normalizer', 'compose', {column}, false)"
-    return F.expr(f"lower(trim(if(octet_length({column}) > length({column}), {composed}, {column})))")
+    is_ascii = f"octet_length({column}) <=> length({column})"
+    return F.expr(f"lower(trim(if({is_ascii}, {column}, {composed})))")
 
 
 def device(user_agent: str) -> Column:

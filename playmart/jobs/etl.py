@@ -55,14 +55,14 @@ def run_etl(spark: SparkSession, settings: Settings, strict: bool = False) -> Da
     return report(warehouse, steps + fill_star(warehouse, strict))
 
 
-def staged_star_rows(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """The rows of a star table that follow from the stored staging tables."""
-    return star_rows(spec, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+def stored_staging(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The staged events and song records of a warehouse."""
+    return warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
 
 
 def fill_star(warehouse: Warehouse, strict: bool = False) -> list[Step]:
     """Append to the fact table and the four dimensions from the stored staging tables."""
-    events, records = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    events, records = stored_staging(warehouse)
     return _fill_tables(warehouse, STAR_TABLES, lambda t: star_rows(t, events, records), strict)
 
 

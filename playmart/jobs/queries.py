@@ -10,19 +10,10 @@ from playmart.jobs.counts import count_report
 from playmart.operators.frames import union_all
 from playmart.operators.keys import with_dense_ids
 from playmart.plans import star
+from playmart.session import scratch_location
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import (
-    ARTISTS,
-    SONGPLAYS,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    STAGING_TABLES,
-    TIME,
-    USERS,
-    TableSpec,
-)
+from playmart.tables import ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, TIME, USERS, TableSpec
 
 REPORTING_PERIOD = (datetime(2021, 3, 8), datetime(2021, 3, 15))
 
@@ -73,12 +64,11 @@ def run_etl_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a star build when songs is written but not yet recorded, then resume it."""
-    warehouse = Warehouse.scratch(spark)
-    _copy_staging(warehouse, data_dir)
-    for written in resume.build_steps(warehouse, "initial"):
+    location, staged = scratch_location(spark), inputs.staging(spark, data_dir)
+    for written in resume.build_steps(Warehouse(spark, location), "initial", *staged):
         if written == SONGS.name:
             break
-    return resume.finish_build(Warehouse(spark, warehouse.folder.location), "initial")
+    return resume.finish_build(Warehouse(spark, location), "initial", *staged)
 
 
 def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +77,7 @@ def rerun_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for run_no in (1, 2):
         _copy_staging(warehouse, data_dir)
-        etl.store_star(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+        etl.store_star(warehouse, *etl.stored_staging(warehouse))
         counts.append(count_report(warehouse).selectExpr(f"{run_no} AS run_no", "*"))
     return union_all(counts)
 

@@ -27,7 +27,8 @@ def reset_warehouse(spark: SparkSession, settings: Settings) -> DataFrame:
     before (null if it was absent) and after.
     """
     warehouse = Warehouse(spark, settings.warehouse)
-    before = count_stored(warehouse, [spec for spec in WAREHOUSE_TABLES if warehouse.find(spec.name)])
+    present = [spec for spec in WAREHOUSE_TABLES if warehouse.find(spec.name)]
+    before = count_stored(warehouse, present)
     for spec in WAREHOUSE_TABLES:
         warehouse.drop(spec.name)
     create_missing(warehouse)

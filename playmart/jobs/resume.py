@@ -5,8 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from playmart.jobs.counts import count_stored
-from playmart.jobs.etl import staged_star_rows
 from playmart.operators.frames import literal_frame
+from playmart.plans.star import star_rows
 from playmart.sources.commits import Mark
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import STAR_TABLES, TableSpec
@@ -21,7 +21,9 @@ BUILD_LEDGER = TableSpec(
 _REPORT_DDL = "table_name string, finished_in int, row_count bigint"
 
 
-def build_steps(warehouse: Warehouse, run_id: str) -> Iterator[str]:
+def build_steps(
+    warehouse: Warehouse, run_id: str, events: DataFrame, records: DataFrame
+) -> Iterator[str]:
     """Make one attempt at a run, yielding each table's name between writing and recording it.
 
     Tables that the ledger lists for this run are skipped. A table that was written but not
@@ -40,15 +42,17 @@ def build_steps(warehouse: Warehouse, run_id: str) -> Iterator[str]:
 
     record(None)
     for spec in pending:
-        rows = staged_star_rows(warehouse, spec)
+        rows = star_rows(spec, events, records)
         warehouse.create(spec).append(rows, mark=Mark(f"build {run_id}"))
         yield spec.name
         record(spec.name)
 
 
-def finish_build(warehouse: Warehouse, run_id: str) -> DataFrame:
+def finish_build(
+    warehouse: Warehouse, run_id: str, events: DataFrame, records: DataFrame
+) -> DataFrame:
     """Start or resume a run, and tell for each table which attempt finished it with what count."""
-    for _ in build_steps(warehouse, run_id):
+    for _ in build_steps(warehouse, run_id, events, records):
         pass
     finished_in = _attempts_by_table(warehouse, run_id)
     rows = [

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playmart.config import Settings
 from playmart.operators.constraints import FAULTS, first_fault
-from playmart.operators.frames import union_all
 from playmart.session import spill
 from playmart.sources import json_records, raw
 from playmart.sources.json_records import JsonPath, without_blanks
@@ -51,16 +50,20 @@ def event_paths(spark: SparkSession, settings: Settings) -> dict[str, JsonPath]:
 def checked_logs(spark: SparkSession, settings: Settings) -> DataFrame:
     """The activity logs as event rows with their faults, read by the path list."""
     settings.require("log_data")
-    paths = event_paths(spark, settings)
-    lines = raw.spread(raw.read_log_lines(spark, settings.log_data), settings.log_data)
-    return json_records.check_bodies(lines, STAGING_EVENTS, paths)
+    return _check_lines(raw.read_log_lines(spark, settings.log_data), settings)
+
+
+def _check_lines(lines: DataFrame, settings: Settings) -> DataFrame:
+    paths = event_paths(lines.sparkSession, settings)
+    return json_records.check_bodies(raw.spread(lines, settings.log_data), STAGING_EVENTS, paths)
 
 
 def checked_songs(spark: SparkSession, settings: Settings) -> DataFrame:
     """The song files as song records with their faults, read by key name."""
     settings.require("song_data")
     files = raw.spread(raw.read_song_files(spark, settings.song_data), settings.song_data)
-    return json_records.check_bodies(files, STAGING_SONGS, json_records.paths_by_name(STAGING_SONGS))
+    paths = json_records.paths_by_name(STAGING_SONGS)
+    return json_records.check_bodies(files, STAGING_SONGS, paths)
 
 
 def load_event_logs(spark: SparkSession, settings: Settings, strict: bool = False) -> Table:
@@ -82,21 +85,19 @@ def load_log_folders(spark: SparkSession, settings: Settings) -> DataFrame:
     all its bad records are in quarantine. However many folders there are, the logs are parsed once
     and the clean folders share one commit.
     """
+    settings.require("log_data")
     warehouse = Warehouse(spark, settings.warehouse)
-    checked = spill(checked_logs(spark, settings)).withColumn(
-        "folder", F.regexp_extract("file_path", "(?s)^(.*)/", 1)
-    )
-    report = warehouse.create(FOLDER_LOADS)
-    folders = spill(_judge_folders(checked))
-    failed = folders.where("status = 'failed'").select("folder", "bad_lines")
-    admitted = (
-        without_blanks(checked)
-        .join(failed, "folder", "left")
-        .where(f"bad_lines IS NULL OR {FAULTS} IS NOT NULL")
-        .drop("folder", "bad_lines")
-    )
-    warehouse.store(STAGING_EVENTS, admitted)
-    return report.read(report.append(folders))
+    lines = raw.TraceableLines(spark, settings.log_data)
+    folder = F.regexp_extract("file_path", "(?s)^(.*)/", 1)
+    checked = spill(_check_lines(lines.bodies, settings)).withColumn("folder", folder)
+    clean = checked.where(f"{FAULTS} IS NULL")
+    faulty = lines.numbered(checked.where(f"{FAULTS} IS NOT NULL"))
+
+    folders = spill(_judge_folders(clean.unionByName(faulty)))
+    admitted = without_blanks(clean).join(folders.where("status = 'failed'"), "folder", "left_anti")
+    warehouse.store(STAGING_EVENTS, admitted.unionByName(faulty).drop("folder"))
+    warehouse.store(FOLDER_LOADS, folders)
+    return folders
 
 
 def _judge_folders(checked: DataFrame) -> DataFrame:
@@ -119,14 +120,15 @@ def _judge_folders(checked: DataFrame) -> DataFrame:
 
 def report_rejects(spark: SparkSession, settings: Settings) -> Table:
     """A dry run of both loads: store every refused record with its place, reason and raw text."""
-    sources = {
-        "log_lines": checked_logs(spark, settings),
-        "song_files": checked_songs(spark, settings),
-    }
-    rejects = union_all(
-        checked.select(F.lit(source).alias("source"), *json_records.PLACE, first_fault(), "raw_text")
-        for source, checked in sources.items()
-    )
+    settings.require("log_data", "song_data")
+    lines = raw.TraceableLines(spark, settings.log_data)
+    from_logs = lines.numbered(_rejects("log_lines", _check_lines(lines.bodies, settings)))
+    from_songs = _rejects("song_files", checked_songs(spark, settings))
     table = Warehouse(spark, settings.warehouse).create(LOAD_REJECTS)
-    table.replace(rejects)
+    table.replace(from_logs.unionByName(from_songs))
     return table
+
+
+def _rejects(source: str, checked: DataFrame) -> DataFrame:
+    named = F.lit(source).alias("source")
+    return checked.select(named, *json_records.PLACE, first_fault(), "raw_text")

@@ -27,9 +27,8 @@ def forecast_hourly_plays(events: DataFrame, start: date) -> DataFrame:
         .where(f"ts < {start_ms + HOURS_PER_WEEK * HOUR_MS}")
         .groupBy(clock.time_slot(HOUR_MS, f"ts - {start_ms}").alias("hour_no"))
         .count()
-        .selectExpr(
-            "*", f"pmod(hour_no, {HOURS_PER_WEEK}) AS slot", f"-floor(hour_no / {HOURS_PER_WEEK}) AS age"
-        )
+        .withColumn("slot", F.pmod("hour_no", HOURS_PER_WEEK))
+        .withColumn("age", -clock.time_slot(HOURS_PER_WEEK, "hour_no"))
     )
     decay = 0.5 ** (1 / _LEVEL_HALF_LIFE_WEEKS)
     sums = hours.groupBy("slot").agg(
@@ -43,13 +42,14 @@ def forecast_hourly_plays(events: DataFrame, start: date) -> DataFrame:
     week = events.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).toDF("slot")
     slots = materialize(week.join(sums, "slot", "left").fillna(0))
 
-    history = np.array(sorted(slots.select("slot", "total", "squares", "recent", "first_hour").collect()))
-    forecast = _fit(*history[:, 1:4].T, first_hour=history[:, 4].min(), decay=decay)
+    history = slots.select("slot", "total", "squares", "recent", "first_hour").collect()
+    _, total, squares, recent, first_hours = np.array(sorted(history)).T
+    forecast = F.lit(_fit(total, squares, recent, first_hours.min(), decay).round(6))
     return slots.select(
         clock.clock_time(f"({start_ms} + slot * {HOUR_MS}) div {SECOND_MS}").alias("hour_start"),
         "actual_plays",
         "last_week_plays",
-        F.expr(f"array({', '.join(f'{plays:.6f}D' for plays in forecast)})[slot] AS forecast_plays"),
+        F.get(forecast, F.col("slot").cast("int")).alias("forecast_plays"),
     )
 
 

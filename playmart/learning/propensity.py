@@ -60,20 +60,24 @@ UPGRADE = Outcome("upgraded", applies="recent_plays > 0 AND paid = 0", happened=
 
 def predict(warehouse: Warehouse, events: DataFrame, outcome: Outcome, cutoff: date) -> DataFrame:
     """Score users with the probability of the outcome, and add a row to ``model_quality``."""
-    rows = materialize(
-        snapshots(events, cutoff)
-        .where(outcome.applies)
-        .selectExpr("user_id", "as_of", "recent_plays", "features", f"double({outcome.happened}) AS label")
-    ).withColumn("features", array_to_vector(F.col("features")))
+    labelled = snapshots(events, cutoff).where(outcome.applies).selectExpr(
+        "user_id", "as_of", "recent_plays", "features", f"double({outcome.happened}) AS label"
+    )
+    rows = materialize(labelled).withColumn("features", array_to_vector(F.col("features")))
     training, current = rows.where("as_of < 0"), rows.where("as_of = 0")
     trained, trained_positive, scored, positive = rows.selectExpr(
-        *(f"count_if({part} AND label >= {least})" for part in ("as_of < 0", "as_of = 0") for least in (0, 1))
+        "count_if(as_of < 0)",
+        "count_if(as_of < 0 AND label = 1)",
+        "count_if(as_of = 0)",
+        "count_if(as_of = 0 AND label = 1)",
     ).first()
 
     if 0 < trained_positive < trained:
         model = LogisticRegression(regParam=0.03, maxIter=50, tol=1e-4).fit(training)
-        current = model.transform(current).withColumn("score", vector_to_array(F.col("probability"))[1])
+        probability = vector_to_array(F.col("probability"))[1]
+        current = model.transform(current).withColumn("score", probability)
     else:
+        # With only one outcome seen there is nothing to learn but its smoothed rate.
         current = current.withColumn("score", F.lit((trained_positive + 1) / (trained + 2)))
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
@@ -117,7 +121,7 @@ def snapshots(events: DataFrame, cutoff: date) -> DataFrame:
         .where(f"age > -{PERIOD_DAYS} AND age <= {PERIOD_DAYS}")
         .groupBy("user_id", "as_of")
         .agg(
-            *(F.expr(f"sum(if(age > 0, {name}, 0)) AS {name}") for name in ["requests", "paid", *visits]),
+            *(F.expr(f"sum(if(age > 0, {c}, 0)) AS {c}") for c in ["requests", "paid", *visits]),
             F.expr("sum(if(age > 0, plays, 0)) AS recent_plays"),
             F.expr("sum(if(age BETWEEN 1 AND 7, plays, 0)) AS last_week_plays"),
             F.expr("count_if(age > 0 AND plays > 0) AS active_days"),

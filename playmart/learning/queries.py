@@ -31,7 +31,9 @@ def learn_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tastes.similar_tracks(inputs.events(spark, data_dir))
 
 
-def predict_churn(spark: SparkSession, data_dir: str, cutoff: date = PROPENSITY_CUTOFF) -> DataFrame:
+def predict_churn(
+    spark: SparkSession, data_dir: str, cutoff: date = PROPENSITY_CUTOFF
+) -> DataFrame:
     """For each recent listener, the probability of no play in the next four weeks."""
     events = inputs.events(spark, data_dir)
     return propensity.predict(Warehouse.scratch(spark), events, propensity.CHURN, cutoff)

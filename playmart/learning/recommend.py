@@ -26,8 +26,8 @@ _SCORE_DIGITS = 5
 def recommend_artists(events: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
     """Learn tastes from the plays before ``cutoff``, and rank ``k`` unplayed artists for each user.
 
-    Users and artists get non-negative weights on a few tastes, and the score is the product of the
-    two. The list is the user's exact top ``k`` among all artists that they have not played.
+    Users and artists get weights on a few tastes, and the score is the product of the two. The
+    list is the user's exact top ``k`` among all artists that they have not played.
     """
     counts = materialize(
         events.where(is_play() & is_listener())
@@ -44,7 +44,7 @@ def recommend_artists(events: DataFrame, cutoff: date, k: int = 10) -> DataFrame
     played = materialize(
         counts.join(users, "user_id").join(artists, "artist").select(*numbers.values(), "weight")
     )
-    tastes = factorize(played, _TASTES, confidence=3.0, regularization=0.1, nonnegative=True)
+    tastes = factorize(played, _TASTES, confidence=3.0, regularization=0.1)
     return (
         top_products(*tastes, excluded=played, k=k)
         .join(users, "row_no")

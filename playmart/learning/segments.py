@@ -18,9 +18,9 @@ def daypart_shares(events: DataFrame) -> DataFrame:
     """The share of each user's plays in each quarter of the day."""
     return (
         events.where(is_play() & is_listener())
-        .withColumn("hour", utc_hour())
+        .withColumn("quarter", F.floor(utc_hour() / 6))
         .groupBy(F.expr("userid AS user_id"))
-        .agg(*(F.expr(f"count_if(hour div 6 = {i}) / count(*) AS {s}") for i, s in enumerate(SHARES)))
+        .agg(*(F.expr(f"count_if(quarter = {i}) / count(*) AS {s}") for i, s in enumerate(SHARES)))
     )
 
 

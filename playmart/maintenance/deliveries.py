@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.events import is_play, listener, play_totals
 from playmart.operators.frames import union_all
-from playmart.operators.merge import dates_in, unseen_rows, without_repeats
+from playmart.operators.merge import periods_in, unseen_rows, without_repeats
 from playmart.sources.commits import Mark
 from playmart.sources.table import Load, Table
 from playmart.sources.warehouse import Warehouse
@@ -35,8 +35,8 @@ def unseen_events(table: Table, delivery: DataFrame) -> DataFrame:
     """
     if table.is_empty:
         return delivery.distinct().sortWithinPartitions("ts")
-    same_days = table.read().where(clock.on_dates(dates_in(delivery, clock.utc_date())))
-    return unseen_rows(delivery, same_days).sortWithinPartitions("ts")
+    days = periods_in(delivery, clock.time_slot(clock.DAY_MS))
+    return unseen_rows(delivery, table.read().where(clock.on_days(days))).sortWithinPartitions("ts")
 
 
 def insert_unseen_events(table: Table, delivery: DataFrame, mark: Mark | None = None) -> Load:
@@ -76,7 +76,7 @@ def refresh_daily_totals(warehouse: Warehouse, staged: DataFrame, delivery: Data
     true on the recomputed dates.
     """
     table = warehouse.table(DAILY_TOTALS.name)
-    dates = dates_in(delivery.where(is_play()), clock.utc_date())
+    dates = periods_in(delivery.where(is_play()), clock.utc_date())
     events = staged.where(clock.on_dates(dates)).unionByName(delivery)
     table.replace(daily_totals(events), partitions=dates)
     return table.read().withColumn("refreshed", F.col("play_date").isin(dates))

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions import clock
 from playmart.functions.events import is_listener
 from playmart.operators.merge import upsert
 from playmart.operators.ranking import greatest_per_key
@@ -108,7 +109,12 @@ def resolve_artists(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def extend_time(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Append the seconds of the events that the time dimension lacks, and return the new rows."""
+    """Append the seconds of the events that the time dimension lacks, and return the new rows.
+
+    The table is in time order, so its files from before the earliest event are skipped.
+    """
     table = warehouse.create(TIME)
-    missing = star.time(events).join(table.read().select("start_time"), "start_time", "left_anti")
-    return table.read(table.append(missing))
+    seconds = events.select(clock.epoch_second().alias("second"))
+    earliest = seconds.where(clock.fits_timestamp("second")).agg(F.min("second")).first()[0]
+    stored = table.read().where(F.col("start_time") >= clock.clock_time(str(earliest or 0)))
+    return table.read(table.append(star.time(events).join(stored, "start_time", "left_anti")))

@@ -10,6 +10,7 @@ from playmart.functions.text import fold
 from playmart.operators.joins import band_join, lookup_join
 from playmart.plans import star
 from playmart.plans.matching import RECORDING, TOLERANCE_SECONDS, TRACK, matches_per_track
+from playmart.session import spill
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import SONGPLAYS, STAGING_EVENTS
@@ -86,17 +87,11 @@ def best_match_songplays(events: DataFrame, records: DataFrame) -> DataFrame:
     )
     keys = {"folded_song": "folded_title", "folded_artist": "folded_name"}
     respelt = "song <> title OR artist <> artist_name"
-    winners = (
+    winners = spill(
         band_join(tracks, recordings, keys, ("length", "duration"), TOLERANCE_SECONDS)
         .groupBy(*TRACK)
         .agg(F.expr(f"min(struct({respelt} AS respelt, {_DISTANCE}, ids)) AS best"))
+        .select(*TRACK, "best.respelt", "best.ids.song_id", "best.ids.artist_id")
     )
-    matched = lookup_join(plays, winners, TRACK, "left").selectExpr(
-        "*",
-        "best.ids.song_id",
-        "best.ids.artist_id",
-        """CASE WHEN best IS NULL THEN 'none'
-                WHEN best.respelt THEN 'folded'
-                ELSE 'exact' END AS match_kind""",
-    )
-    return star.fact_columns(matched, "match_kind")
+    kind = "CASE WHEN respelt THEN 'folded' WHEN NOT respelt THEN 'exact' ELSE 'none' END"
+    return star.fact_columns(plays.join(winners, TRACK, "left"), f"{kind} AS match_kind")

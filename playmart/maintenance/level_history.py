@@ -1,13 +1,14 @@
 """Each user's free and paid periods: a slowly changing dimension that late events can correct."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import DAY_MS, time_slot
 from playmart.functions.events import is_listener
+from playmart.operators.groups import Groups
 from playmart.operators.merge import unseen_rows
 from playmart.operators.sequences import runs
-from playmart.session import materialize
+from playmart.session import materialize, spill
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
@@ -35,25 +36,32 @@ LEVEL_HISTORY = TableSpec(
 
 def level_periods(sightings: DataFrame) -> DataFrame:
     """One row per run of equal level. Of several levels at one instant the greatest counts."""
-    instants = _possible_changes(sightings).groupBy("user_id", "ts")
-    return runs(instants.agg(F.expr("max(level) AS level")), "user_id", "level").selectExpr(
+    users = Groups.of(materialize(_possible_changes(sightings)), ["user_id"])
+    return runs(users, "ts", "level").rows().selectExpr(
         "user_id",
         "int(run_no) AS version",
         "level",
         "ts AS valid_from_ts",
-        "next_ts AS valid_to_ts",
-        "next_ts IS NULL AS is_current",
+        "next.ts AS valid_to_ts",
+        "next IS NULL AS is_current",
     )
 
 
 def _possible_changes(sightings: DataFrame) -> DataFrame:
     """Levels change seldom. Of a day on which a user has one level, the first sighting will do."""
     dated = sightings.withColumn("day", time_slot(DAY_MS))
-    level_no = F.row_number().over(Window.partitionBy("user_id", "day").orderBy("level"))
-    firsts = dated.groupBy("user_id", "day", "level").agg(F.expr("min(ts) AS ts"))
-    firsts = materialize(firsts.withColumn("level_no", level_no))
-    on_mixed_days = dated.join(firsts.where("level_no = 2"), ["user_id", "day"], "left_semi")
-    return firsts.select(*sightings.columns).unionByName(on_mixed_days.drop("day"))
+    days = spill(
+        dated.groupBy("user_id", "day", "level")
+        .agg(F.expr("min(ts) AS ts"))
+        .groupBy("user_id", "day")
+        .agg(F.expr("min(ts) AS ts"), F.expr("if(count(*) = 1, max(level), NULL) AS level"))
+    )
+    on_mixed_days = (
+        dated.join(days.where("level IS NULL"), ["user_id", "day"], "left_semi")
+        .groupBy("user_id", "ts")
+        .agg(F.expr("max(level) AS level"))
+    )
+    return on_mixed_days.unionByName(days.where("level IS NOT NULL").drop("day"))
 
 
 def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:

@@ -124,7 +124,8 @@ QUALIFY row_number() OVER (
 
 ADDED_SECONDS_SQL = f"""
 SELECT {CALENDAR} FROM (
-    SELECT {START_TIME} AS start_time FROM new_events EXCEPT SELECT {START_TIME} FROM staging_events)
+    SELECT {START_TIME} AS start_time FROM new_events
+    EXCEPT SELECT {START_TIME} FROM staging_events)
 """
 
 MERGED_EVENTS_SQL = f"""

@@ -12,45 +12,35 @@ An item's best partners are among those it meets in small baskets and those that
 class. For these candidates the two counts are added.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.groups import Groups
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import best_first, top_k_per_group
-from playmart.session import materialize
+from playmart.session import materialize, spill
 
-SMALL_BASKET = 512
+# A fitting limit for the groups: it bounds how many partners a row can meet in its basket.
+SMALL_BASKET_ROWS = 512
 
 
-def top_partners(
-    rows: DataFrame, basket: Sequence[str], k: int, small_basket: int = SMALL_BASKET
-) -> DataFrame:
+def top_partners(baskets: Groups, k: int) -> DataFrame:
     """Each ``item``'s ``k`` best ``partner`` items by ``shared`` baskets, with ``rank`` from 1.
 
-    ``rows`` must be distinct in ``basket`` and ``item``, and cheap to read more than once. Ties go
-    to the smaller partner.
+    An item counts once in a basket, however many rows it has there. Ties go to the smaller partner.
     """
-    large_baskets = materialize(
-        rows.groupBy(*basket)
-        .count()
-        .where(f"count > {small_basket}")
-        .select(*basket, F.monotonically_increasing_id().alias("basket_no"))
-    )
-    if large_baskets.isEmpty():
-        shared = _shared_in_small(rows, basket)
-    else:
-        small = _shared_in_small(lookup_join(rows, large_baskets, basket, "left_anti"), basket)
-        shared = _add_large(small, lookup_join(rows, large_baskets, basket), k)
+    shared = _shared_in_small(baskets.small, baskets.key)
+    if baskets.large is not None:
+        members = _memberships(baskets.large, baskets.key)
+        shared = _add_shared_in_large(shared.unionByName(_best_for_class(members, k)), members)
     return top_k_per_group(shared, ["item"], best_first("shared", "partner"), k)
 
 
-def _shared_in_small(rows: DataFrame, basket: Sequence[str]) -> DataFrame:
+def _shared_in_small(rows: DataFrame, basket: list[str]) -> DataFrame:
     """Each pair is counted in one direction and mirrored afterwards, which halves the shuffle."""
     return (
-        rows.groupBy(*basket)
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        rows.groupBy(basket)
+        .agg(F.expr("sort_array(collect_set(item)) AS items"))
         .selectExpr("items", "posexplode(items) AS (position, item)")
         .selectExpr("item", "explode(slice(items, 1, position)) AS partner")
         .groupBy("item", "partner")
@@ -59,10 +49,19 @@ def _shared_in_small(rows: DataFrame, basket: Sequence[str]) -> DataFrame:
     )
 
 
-def _add_large(small: DataFrame, in_large: DataFrame, k: int) -> DataFrame:
-    members = materialize(
-        in_large.groupBy("item").agg(F.expr("sort_array(collect_list(basket_no)) AS baskets"))
+def _memberships(rows: DataFrame, basket: list[str]) -> DataFrame:
+    """Each ``item`` with the numbers of the large ``baskets`` that it lies in."""
+    keys = rows.select(basket).distinct()
+    numbers = spill(keys.withColumn("basket_no", F.monotonically_increasing_id()))
+    return spill(
+        rows.join(numbers, basket)
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_set(basket_no)) AS baskets"))
     )
+
+
+def _best_for_class(members: DataFrame, k: int) -> DataFrame:
+    """Propose for each item the partners with which its class shares the most large baskets."""
     # One more than k is kept at each step, because an item is among the best for its own class.
     leaders = materialize(top_k_per_group(members, ["baskets"], [F.col("item")], k + 1))
     classes = leaders.where("rank = 1").selectExpr("item AS class", "baskets")
@@ -73,21 +72,23 @@ def _add_large(small: DataFrame, in_large: DataFrame, k: int) -> DataFrame:
         .count()
     )
     best_classes = top_k_per_group(overlaps, ["class"], best_first("count", "other"), k + 1)
-    spokesmen = leaders.join(classes, "baskets").selectExpr("class AS other", "item AS partner")
+    partners = leaders.join(classes, "baskets").selectExpr("class AS other", "item AS partner")
     best_items = top_k_per_group(
-        best_classes.drop("rank").join(spokesmen, "other"),
+        best_classes.drop("rank").join(partners, "other"),
         ["class"],
         best_first("count", "partner"),
         k + 1,
     )
-    proposed = (
+    return (
         lookup_join(members, classes.join(best_items, "class"), "baskets")
         .where("item <> partner")
         .selectExpr("item", "partner", "0L AS shared")
     )
 
-    pairs = small.unionByName(proposed).groupBy("item", "partner").agg(F.expr("sum(shared) AS shared"))
-    pairs = lookup_join(pairs, members, "item", "left")
-    pairs = lookup_join(pairs, members.toDF("partner", "partner_baskets"), "partner", "left")
+
+def _add_shared_in_large(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    pairs = candidates.groupBy("item", "partner").agg(F.expr("sum(shared) AS shared"))
+    pairs = pairs.join(members, "item", "left")
+    pairs = pairs.join(members.toDF("partner", "partner_baskets"), "partner", "left")
     in_both = "coalesce(array_size(array_intersect(baskets, partner_baskets)), 0)"
     return pairs.selectExpr("item", "partner", f"shared + {in_both} AS shared")

@@ -21,10 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014) fold every component into a star. A chain of n nodes takes about log n steps.
     """
-    links = edges.where("src <> dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    links = materialize(links.distinct())
+    links = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
+    links = materialize(links.where("src <> dst").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = spill(_small_star(materialize(_large_star(links))))
     return links.selectExpr("src AS node", "dst AS component")
 
 

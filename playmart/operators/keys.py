@@ -17,14 +17,21 @@ def unique_ids(after: int = 0) -> Column:
     return F.monotonically_increasing_id() + (after + 1)
 
 
+def partition_of(row_id: str) -> Column:
+    """The partition in which ``monotonically_increasing_id`` gave out an id."""
+    return F.shiftright(row_id, _POSITION_BITS).cast("int")
+
+
 def with_dense_ids(rows: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
     """Number the rows 1, 2, 3, ... in the given order.
 
+    The task that a row comes from breaks ties, so that even equal rows are sorted by many tasks.
     The sorted rows are checkpointed first, so that a retry cannot move a row to another partition
     after the partitions have been counted. One count per partition is collected.
     """
-    placed = materialize(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
+    in_order = rows.withColumn(name, F.spark_partition_id()).orderBy(*order_by, name)
+    placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    partition = partition_of(name)
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     first = F.get(F.expr(f"array({', '.join(f'{number}L' for number in firsts)})"), partition)

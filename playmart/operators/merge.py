@@ -1,13 +1,14 @@
 """Removing repeats, and combining a delivery with what is already stored."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str, replace_when: str = "true") -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: str, replace_when: str = "true"
+) -> DataFrame:
     """Merge two tables that have one row per key, and tell what happened to each in ``action``.
 
     ``replace_when`` is a SQL condition on the structs ``stored`` and ``incoming``, which hold the
@@ -56,19 +57,23 @@ def unseen_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The ``kept`` columns of each distinct row, as ``rows.distinct().select(kept)`` gives them.
+def fingerprinted(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, and a 128-bit fingerprint that stands for the others in a distinct.
 
-    The other columns cross the shuffle as a 128-bit fingerprint, a fraction of their size. It only
-    has to tell apart rows that agree in all kept columns.
+    It is a fraction of their size, and only has to tell apart rows that agree in all kept columns.
     """
     others = [f"`{column}`" for column in rows.columns if column not in kept]
     # The hash skips nulls, so it is told which values are null.
     nulls = " + ".join(f"if({column} IS NULL, {1 << i}L, 0)" for i, column in enumerate(others))
-    halves = (f"xxhash64({', '.join([str(i), nulls or '0', *others])}) AS half_{i}" for i in (0, 1))
-    return rows.selectExpr(*kept, *halves).distinct().select(*kept)
+    hashed = ", ".join([nulls or "0", *others])
+    return rows.selectExpr(*kept, *(f"xxhash64({i}, {hashed}) AS fingerprint_{i}" for i in (0, 1)))
+
+
+def without_repeats(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Like ``rows.distinct().select(kept)``, without shuffling the other columns."""
+    return fingerprinted(rows, kept).distinct().select(*kept)
 
 
-def dates_in(rows: DataFrame, day: Column | str) -> list[date]:
-    """The distinct dates that a delivery touches: a list that the calendar bounds."""
-    return sorted(row[0] for row in rows.select(day).distinct().dropna().collect())
+def periods_in(rows: DataFrame, period: Column | str) -> list:
+    """The distinct days, weeks or months of a delivery: a list that the calendar bounds."""
+    return sorted(row[0] for row in rows.select(period).distinct().dropna().collect())

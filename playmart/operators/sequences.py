@@ -1,8 +1,7 @@
-"""Neighbours and positions in time-ordered groups of any size.
+"""Neighbours, runs and spans in ordered groups of any size.
 
-A plain window sorts each group in one task, which a shared account or an endless session would
-overload. These operators sort each hour of a group on its own and then connect the hours through
-the few rows at their edges. The first order column must be epoch milliseconds.
+A window sorts each group in one task, which a shared account or an endless session would overload.
+Only small groups get one. Large groups are sorted across tasks and cut into blocks of equal size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,88 +9,72 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, time_slot
-
-
-def with_next(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]
-) -> DataFrame:
-    """Add ``next``: a struct of the following row's ``carry`` columns, null for the last row."""
-    return with_neighbours(rows, group, order, carry, {"next": 1})
+from playmart.operators.groups import Groups
+from playmart.operators.joins import lookup_join
+from playmart.operators.keys import with_dense_ids
 
 
 def with_neighbours(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    offsets: Mapping[str, int],
-) -> DataFrame:
+    groups: Groups, order: Sequence[str], carry: Sequence[str], offsets: Mapping[str, int]
+) -> Groups:
     """Add, for each named offset, a struct of the ``carry`` columns that many rows ahead or back.
 
     The struct is null where the group has no such row.
     """
-    reach = max(abs(offset) for offset in offsets.values())
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(F.struct(*carry), by).over(window) for name, by in offsets.items()}
 
-    in_slot = Window.partitionBy(*group, "slot").orderBy(*order)
-    local = (
-        rows.withColumn("slot", time_slot(HOUR_MS, order[0]))
-        .withColumns(
-            {
-                **neighbours(in_slot),
-                "position": F.row_number().over(in_slot),
-                "near_end": F.lead(F.lit(False), reach, True).over(in_slot),
-            }
+    def in_small(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(neighbours(Window.partitionBy(*groups.key).orderBy(*order)))
+
+    def in_large(rows: DataFrame) -> DataFrame:
+        # A row near the edge of its block is lent to the next block, to be seen from there.
+        reach, size = max(abs(by) for by in offsets.values()), groups.limit
+        blocks = f"sequence((row_no - {reach}) div {size}, (row_no + {reach}) div {size})"
+        return (
+            with_dense_ids(rows, "row_no", [*groups.key, *order])
+            .withColumn("block", F.explode(F.expr(blocks)))
+            .withColumns(neighbours(Window.partitionBy(*groups.key, "block").orderBy("row_no")))
+            .where(f"block = row_no div {size}")
+            .drop("row_no", "block")
         )
-        .withColumn("is_settled", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in offsets)))
-    )
-    across_slots = Window.partitionBy(*group).orderBy("slot", "position")
-    at_edges = local.where(f"position <= {reach} OR near_end").withColumns(neighbours(across_slots))
-    whole = local.where("is_settled").unionByName(at_edges.where("NOT is_settled"))
-    return whole.select(*rows.columns, *offsets)
 
+    return groups.transform(in_small, in_large)
+
+
+def with_next(groups: Groups, order: Sequence[str], carry: Sequence[str]) -> Groups:
+    """Add ``next``: a struct of the following row's ``carry`` columns, null for the last row."""
+    return with_neighbours(groups, order, carry, {"next": 1})
+
+
+def with_position(groups: Groups, order: Sequence[str], name: str) -> Groups:
+    """Number the rows of each group from 1."""
+
+    def in_small(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups.key).orderBy(*order))
+        return rows.withColumn(name, position.cast("bigint"))
 
-def runs(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """The first row of each run of equal ``value``, with ``run_no`` from 1 and ``next_ts``.
+    def in_large(rows: DataFrame) -> DataFrame:
+        numbered = with_dense_ids(rows, name, [*groups.key, *order])
+        starts = numbered.groupBy(groups.key).agg((F.min(name) - 1).alias("rows_before"))
+        position = F.col(name) - F.col("rows_before")
+        joined = lookup_join(numbered, starts, groups.key)
+        return joined.withColumn(name, position).drop("rows_before")
 
-    ``rows`` has one non-null value per group and ``ts``. ``next_ts`` is when the following run
-    starts. A slot's first run is dropped if it only continues the last run of the slot before.
+    return groups.transform(in_small, in_large)
+
+
+def runs(groups: Groups, order: str, value: str) -> Groups:
+    """The first row of each run of equal ``value``, with ``run_no`` from 1.
+
+    A group has one non-null value per ``order``. ``next`` holds the ``order`` of the following run.
     """
-    in_slot = Window.partitionBy(group, "slot").orderBy("ts")
-    local = (
-        rows.withColumn("slot", time_slot(HOUR_MS))
-        .withColumn("previous", F.lag(value).over(in_slot))
-        .where(f"previous IS DISTINCT FROM {value}")
-        .withColumn("position", F.row_number().over(in_slot))
-        .withColumn("next_ts", F.lead("ts").over(in_slot))
-    )
-    across = f"OVER (PARTITION BY {group} ORDER BY slot, position)"
-    # Of a slot only its first and last run are needed here. The last stands for those between.
-    edges = (
-        local.where("position = 1 OR next_ts IS NULL")
-        .withColumn("previous", F.expr(f"coalesce(previous, lag({value}) {across})"))
-        .withColumn("opens", F.expr(f"previous IS DISTINCT FROM {value}"))
-        .withColumn("added", F.expr("if(position = 1, int(opens), position - 1)"))
-        .withColumn("earliest", F.expr("if(opens, ts, next_ts)"))
-        .withColumn("shift", F.expr(f"sum(added) {across} - position"))
-        .withColumn("later_ts", F.expr(f"lead(earliest) IGNORE NULLS {across}"))
-        .groupBy(group, "slot")
-        .agg(
-            F.expr("bool_and(opens) AS first_opens"),
-            F.expr("max(shift) AS shift"),
-            F.expr("max(if(next_ts IS NULL, later_ts, NULL)) AS later_ts"),
-        )
-    )
-    return (
-        local.join(edges, [group, "slot"])
-        .where("position > 1 OR first_opens")
-        .selectExpr(
-            *rows.columns, "position + shift AS run_no", "coalesce(next_ts, later_ts) AS next_ts"
-        )
+    changed = f"previous.{value} IS DISTINCT FROM {value}"
+    starts = with_neighbours(groups, [order], [value], {"previous": -1}).transform(
+        lambda rows: rows.where(changed).drop("previous")
     )
+    return with_position(with_next(starts, [order], [order]), [order], "run_no")
 
 
 def merge_spans(spans: DataFrame, group: str, gap_ms: int, totals: Sequence[str]) -> DataFrame:

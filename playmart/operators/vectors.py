@@ -6,6 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stands in for the length of a zero vector, which then stays zero when it is scaled.
+SHORTEST_LENGTH = 1e-30
+
 
 def vector_length(column: str) -> Column:
     """The Euclidean length of an array of numbers."""
@@ -17,6 +20,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scale every row to length 1."""
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), SHORTEST_LENGTH)
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """The inverse of ``as_matrix``."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

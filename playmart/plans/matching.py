@@ -7,7 +7,7 @@ Reports first reduce the plays to one row per *track* as reported (song, artist,
 reaches the join as a few counted rows, however often it was played.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
@@ -44,9 +44,18 @@ def match_counted(
 
 
 def match_once(tracks: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """Each of the distinct rows of ``tracks`` once for every song or artist id that it matches."""
-    matched = match_counted(tracks, records.where(f"{key} IS NOT NULL"), key)
-    return matched.select(*tracks.columns, key).distinct()
+    """Each row of ``tracks`` once for every song or artist id that it matches.
+
+    Of the durations under which an id lists a track, only the shortest that matches is joined. That
+    is prepared on the catalogue, and spares the matched rows a distinct.
+    """
+    listings = Window.partitionBy("title", "artist_name", key).orderBy("duration")
+    durations = records.select(*RECORDING, key).dropna().distinct()
+    return (
+        match_records(tracks, durations.withColumn("shorter", F.lag("duration").over(listings)))
+        .where(f"shorter IS NULL OR bigint(length) - bigint(shorter) >= {TOLERANCE_SECONDS}")
+        .select(*tracks.columns, key)
+    )
 
 
 def matches_per_track(records: DataFrame, *by: str) -> DataFrame:

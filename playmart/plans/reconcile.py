@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.functions.events import is_play
@@ -18,14 +19,17 @@ def reconcile_counts(events: DataFrame, records: DataFrame) -> DataFrame:
     ``built_rows``, of which ``rejected_rows`` lack a required value and ``row_count`` are stored.
     """
     plays = matching.with_fact_rows(events.where(is_play()), records)
+    plays = plays.withColumn("second", clock.epoch_second())
+    seconds = events.groupBy(clock.epoch_second().alias("second")).count()
+    has_time = clock.fits_timestamp("second")
     tallies = {
         "staging_events": _tally(events),
         "staging_songs": _tally(records),
-        "songplays": _tally(plays, built="fact_rows", rejected="userid IS NULL"),
+        "songplays": _tally(plays, built="fact_rows", kept=F.isnotnull("userid") & has_time),
         "users": _tally_distinct(events, list(star.USER_COLUMNS)),
         "songs": _tally_distinct(records, list(star.SONG_COLUMNS)),
         "artists": _tally_distinct(records, list(star.ARTIST_COLUMNS)),
-        "time": _tally_distinct(events, [clock.epoch_second().alias("second")]),
+        "time": _tally(seconds, source="count", kept=has_time),
     }
     return union_all(
         tallies[spec.name].selectExpr(
@@ -38,16 +42,16 @@ def reconcile_counts(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _tally_distinct(staged: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    groups = staged.groupBy(*columns).count()
-    return _tally(groups, source="count", rejected=f"{groups.columns[0]} IS NULL")
+def _tally_distinct(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _tally(staged.groupBy(*columns).count(), source="count", kept=F.isnotnull(columns[0]))
 
 
 def _tally(
-    rows: DataFrame, source: str = "1", built: str = "1", rejected: str = "false"
+    rows: DataFrame, source: str = "1", built: str = "1", kept: Column | bool = True
 ) -> DataFrame:
-    return rows.selectExpr(
+    """Add up rows that each stand for ``source`` staged rows and ``built`` results."""
+    return rows.withColumn("kept", F.lit(kept)).selectExpr(
         f"coalesce(sum({source}), 0) AS source_rows",
         f"coalesce(sum({built}), 0) AS built_rows",
-        f"coalesce(sum({built}) FILTER (WHERE {rejected}), 0) AS rejected_rows",
+        f"coalesce(sum({built}) FILTER (WHERE NOT kept), 0) AS rejected_rows",
     )

@@ -4,7 +4,8 @@ The tests compare the Spark plans with these statements.
 """
 
 EPOCH = "TIMESTAMP '1970-01-01'"
-START_TIME = f"{EPOCH} + to_seconds(ts // 1000)"
+START_TIME = f"""CASE WHEN ts // 1000 >= -9e12 AND ts // 1000 < 9e12
+    THEN {EPOCH} + to_seconds(ts // 1000) END"""
 INSTANT = f"({EPOCH} + to_microseconds(ts * 1000))"
 UTC_DATE = f"{INSTANT}::DATE"
 WEEK_START = f"date_trunc('week', {INSTANT})::DATE"
@@ -29,11 +30,12 @@ all_songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM sta
 all_artists (artist_id, name, location, latitude, longitude) AS (
     SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
     FROM staging_songs),
-songplays AS (FROM all_songplays WHERE user_id IS NOT NULL),
+all_seconds AS (SELECT DISTINCT ts // 1000, {START_TIME} AS start_time FROM staging_events),
+songplays AS (FROM all_songplays WHERE user_id IS NOT NULL AND start_time IS NOT NULL),
 users AS (FROM all_users WHERE user_id IS NOT NULL),
 songs AS (FROM all_songs WHERE song_id IS NOT NULL),
 artists AS (FROM all_artists WHERE artist_id IS NOT NULL),
-seconds AS (SELECT {CALENDAR} FROM (SELECT DISTINCT {START_TIME} AS start_time FROM staging_events))
+seconds AS (SELECT {CALENDAR} FROM all_seconds WHERE start_time IS NOT NULL)
 """
 
 SONGPLAYS_SQL = f"WITH {STAR} SELECT * EXCLUDE (play_no) FROM songplays"
@@ -92,6 +94,6 @@ RECONCILE_COUNTS_SQL = f"WITH {STAR}" + " UNION ALL ".join(
         (4, "users", "staging_events", "all_users", "users"),
         (5, "songs", "staging_songs", "all_songs", "songs"),
         (6, "artists", "staging_songs", "all_artists", "artists"),
-        (7, "time", "staging_events", "seconds", "seconds"),
+        (7, "time", "staging_events", "all_seconds", "seconds"),
     ]
 )

@@ -90,21 +90,31 @@ def artists(records: DataFrame) -> DataFrame:
 
 
 def time(events: DataFrame) -> DataFrame:
-    """Every second in which an event happened. Only the number of the second is shuffled."""
-    seconds = events.select(clock.epoch_second().alias("second")).distinct()
-    return with_calendar(seconds.select(clock.clock_time("second").alias("start_time")))
-
-
-def with_calendar(start_times: DataFrame) -> DataFrame:
-    """Add calendar fields. The week is the ISO week, but the year is the calendar year."""
-    return start_times.selectExpr(
-        "start_time",
-        "hour(start_time) AS hour",
-        "day(start_time) AS day",
-        "weekofyear(start_time) AS week",
-        "month(start_time) AS month",
-        "year(start_time) AS year",
-    ).withColumn("weekday", clock.weekday("start_time"))
+    """Every second in which an event happened, with the ISO week but the calendar year.
+
+    A minute crosses the shuffle as one row with a bit for each of its seconds, and its calendar
+    fields are worked out once.
+    """
+    minutes = (
+        events.select(clock.epoch_second().alias("second"))
+        .groupBy(clock.time_slot(60, "second").alias("minute_no"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(pmod(second, 60)))) AS seen"))
+        .withColumn("minute", clock.clock_time("minute_no * 60"))
+    )
+    calendar = {
+        "hour": F.hour("minute"),
+        "day": F.day("minute"),
+        "week": F.weekofyear("minute"),
+        "month": F.month("minute"),
+        "year": F.year("minute"),
+        "weekday": clock.weekday("minute"),
+    }
+    return (
+        minutes.withColumns(calendar)
+        .selectExpr("*", "explode(sequence(0, 59)) AS second")
+        .where("bit_get(seen, second) = 1")
+        .selectExpr("minute + second * INTERVAL '1' SECOND AS start_time", *calendar)
+    )
 
 
 def _distinct(staged: DataFrame, columns: dict[str, str]) -> DataFrame:

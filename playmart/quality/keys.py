@@ -129,8 +129,8 @@ def _title_inflation(plays: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.expr("sum(copies) AS matches"))
     )
     matched = materialize(lookup_join(matched, breadth, "song_id"))
-    main_songs = matched.groupBy(*TRACK).agg(F.expr("max(struct(titles, song_id)).song_id AS main_id"))
-    matched = lookup_join(matched, main_songs, TRACK)
+    main_id = F.expr("max(struct(titles, song_id)).song_id AS main_id")
+    matched = lookup_join(matched, matched.groupBy(*TRACK).agg(main_id), TRACK)
 
     by_song = matched.groupBy("song_id").agg(
         F.expr("sum(plays * matches) AS fact_rows"),

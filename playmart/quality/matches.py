@@ -92,7 +92,8 @@ def confusable_songs(events: DataFrame, records: DataFrame) -> DataFrame:
     )
     totals = matched.groupBy("song_id").agg(F.expr("sum(plays) AS plays"))
     for side in "ab":
-        pairs = lookup_join(pairs, totals.toDF(f"song_id_{side}", f"plays_{side}"), f"song_id_{side}")
+        song_id = f"song_id_{side}"
+        pairs = lookup_join(pairs, totals.toDF(song_id, f"plays_{side}"), song_id)
     return pairs.select("song_id_a", "song_id_b", "shared_plays", "plays_a", "plays_b")
 
 
@@ -105,8 +106,9 @@ def match_tolerance_sweep(
     """
     tracks = plays_per_track(events.where("userid IS NOT NULL"))
     near = match_records(tracks, records.groupBy(*RECORDING).count(), "left", max(tolerances))
+    near = near.withColumn("distance", F.expr("abs(bigint(duration) - bigint(length))"))
     matches = near.groupBy(*TRACK, "plays").agg(
-        *(F.expr(f"sum(if(abs(duration - length) < {t}, count, 0)) AS within_{t}") for t in tolerances)
+        *(F.expr(f"sum(if(distance < {t}, count, 0)) AS within_{t}") for t in tolerances)
     )
     rows = ", ".join(
         f"""struct({t} AS tolerance_seconds,

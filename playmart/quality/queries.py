@@ -6,35 +6,19 @@ from playmart.jobs.etl import store_star
 from playmart.operators.frames import union_all
 from playmart.quality import audit, keys, matches, sources, staged
 from playmart.session import concurrently
-from playmart.sources import inputs, raw
-from playmart.sources.json_records import paths_by_position
+from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TableSpec
+from playmart.tables import STAGING_TABLES, TableSpec
 
 
 def source_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes under every folder of the two JSON sources."""
-    return sources.folder_inventory(
-        raw.read_log_lines(spark, inputs.location(data_dir, "log_lines")),
-        raw.read_song_files(spark, inputs.location(data_dir, "song_files")),
-    )
+    return sources.folder_inventory(spark, inputs.scratch_settings(spark, data_dir))
 
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON keys that the loads ignore, and expected keys that records leave out."""
-    path_list = raw.read_path_list(spark, inputs.location(data_dir, "log_paths"))
-    log_keys = [path.key for path in paths_by_position(STAGING_EVENTS, path_list).values()]
-    readers = {
-        "log_lines": (raw.read_log_lines, log_keys),
-        "song_files": (raw.read_song_files, STAGING_SONGS.columns),
-    }
-
-    def drift(source: str) -> DataFrame:
-        (read, expected), location = readers[source], inputs.location(data_dir, source)
-        bodies = raw.spread(read(spark, location), location)
-        return sources.key_drift(bodies, expected).selectExpr(f"'{source}' AS source", "*")
-
-    return union_all(concurrently(spark, drift, readers))
+    return sources.key_drift_report(spark, inputs.scratch_settings(spark, data_dir))
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +27,7 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Gate the next delivery on the not-null and byte-limit rules, and count each rule's breaches."""
+    """Gate the next delivery on the not-null and byte-limit rules, and count the breaches."""
     warehouse = Warehouse.scratch(spark)
 
     def gate(spec: TableSpec) -> DataFrame:

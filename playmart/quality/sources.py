@@ -2,25 +2,33 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import literal_frame
-from playmart.session import materialize
+from playmart.config import Settings
+from playmart.jobs.staging import event_paths
+from playmart.operators.frames import literal_frame, union_all
+from playmart.session import concurrently, materialize
+from playmart.sources import raw
 from playmart.sources.json_records import with_objects
+from playmart.tables import STAGING_SONGS
 
 
-def folder_inventory(log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
+def folder_inventory(spark: SparkSession, settings: Settings) -> DataFrame:
     """The files and bytes that a load from each folder of either source would pick up.
 
     A file counts for every folder above it, up to the empty one. A log line counts with its line
     end. Files are summed up in their own folder first, and only these sums go to the folders above.
     """
+    settings.require("log_data", "song_data")
+    log_lines = raw.read_log_lines(spark, settings.log_data)
+    song_files = raw.read_song_files(spark, settings.song_data)
     log_sizes = log_lines.groupBy("file_path").agg(F.expr("sum(octet_length(body) + 1) AS bytes"))
     files = log_sizes.selectExpr("'log_lines' AS source", "file_path", "bytes").unionByName(
         song_files.selectExpr("'song_files' AS source", "file_path", "octet_length(body) AS bytes")
     )
-    leaves = files.groupBy("source", F.regexp_extract("file_path", "(?s)^.*/", 0).alias("leaf")).agg(
+    leaf = F.regexp_extract("file_path", "(?s)^.*/", 0).alias("leaf")
+    leaves = files.groupBy("source", leaf).agg(
         F.expr("count(*) AS file_count"),
         F.expr("sum(bytes) AS total_bytes"),
         F.expr("max(bytes) AS largest_bytes"),
@@ -39,6 +47,23 @@ def folder_inventory(log_lines: DataFrame, song_files: DataFrame) -> DataFrame:
     )
 
 
+def key_drift_report(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The ``key_drift`` of the logs against the path list, and of the songs against their table."""
+    settings.require("log_data", "song_data")
+    log_keys = [path.key for path in event_paths(spark, settings).values()]
+    sources = {
+        "log_lines": (raw.read_log_lines, settings.log_data, log_keys),
+        "song_files": (raw.read_song_files, settings.song_data, STAGING_SONGS.columns),
+    }
+
+    def drift(source: str) -> DataFrame:
+        read, location, expected = sources[source]
+        bodies = raw.spread(read(spark, location), location)
+        return key_drift(bodies, expected).selectExpr(f"'{source}' AS source", "*")
+
+    return union_all(concurrently(spark, drift, sources))
+
+
 def key_drift(bodies: DataFrame, expected_keys: Iterable[str]) -> DataFrame:
     """For each top-level JSON key that is expected or occurs, how many objects have or lack it.
 
@@ -46,9 +71,10 @@ def key_drift(bodies: DataFrame, expected_keys: Iterable[str]) -> DataFrame:
     without any error. The bodies are parsed once and counted by shape, of which there are few.
     """
     expected = sorted(set(expected_keys))
+    # For a plain inline, Spark would add a test for emptiness that parses every body again.
     shapes = materialize(
         with_objects(bodies)
-        .selectExpr("inline(objects)")
+        .selectExpr("inline_outer(objects)")
         .where("object_no > 0")
         .groupBy(
             F.expr("map_keys(members) AS keys"),

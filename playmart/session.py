@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,20 +57,32 @@ def scratch_location(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
+    """Compute rows once into the shared folder, where they outlive any executor.
+
+    The result keeps the size that Spark estimated for the plan, and joins multiply estimates. A
+    loop that joins its state to itself must ``spill`` instead, or planning slows to a halt.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for large results whose readers need few columns.
+def spill(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose readers skip columns and know its true size.
 
-    The rows are read back by ``spark`` if it is given, and else by their own session.
+    A result that turns out small is thus broadcast before the other side of a join is shuffled.
     """
-    spark = spark or rows.sparkSession
-    location = scratch_location(spark)
+    location = scratch_location(rows.sparkSession)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a while. No file stays behind; lost rows are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def concurrently(spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:

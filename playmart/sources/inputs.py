@@ -1,4 +1,4 @@
-"""Parquet inputs in a data folder, each read with its declared schema."""
+"""The inputs in a *data folder*: ``NAME.parquet`` for each, or the tables of a warehouse."""
 
 from dataclasses import replace
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import Settings
 from playmart.session import scratch_location
+from playmart.sources.warehouse import Warehouse
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 # A delivery must bring the values that the star tables use as keys.
@@ -23,6 +24,9 @@ def location(data_dir: str, name: str) -> str:
 
 
 def read(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """An input with its declared schema; none is ever inferred."""
+    if stored := Warehouse(spark, str(data_dir)).find(spec.name):
+        return stored.read()
     return spark.read.schema(spec.ddl).parquet(location(data_dir, spec.name))
 
 

@@ -9,6 +9,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.keys import partition_of
 from playmart.sources.files import Folder
 
 BODIES_DDL = "file_path string, line_no bigint, body string"
@@ -21,10 +22,10 @@ def is_packed(location: str) -> bool:
 
 
 def read_log_lines(spark: SparkSession, location: str) -> DataFrame:
-    """One body per line. Large files are split over tasks."""
+    """One body per line, in one pass. Large files are split over tasks."""
     if is_packed(location):
         return spark.read.schema(BODIES_DDL).parquet(location)
-    return number_lines(with_place(spark.read.text(location, recursiveFileLookup=True)))
+    return as_bodies(spark.read.text(location, recursiveFileLookup=True))
 
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:
@@ -32,10 +33,15 @@ def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     if is_packed(location):
         files = spark.read.schema("file_path string, body string").parquet(location)
     else:
-        files = with_place(spark.read.text(location, wholetext=True, recursiveFileLookup=True))
+        files = as_bodies(spark.read.text(location, wholetext=True, recursiveFileLookup=True))
     return files.selectExpr("file_path", "1L AS line_no", "body")
 
 
+def as_bodies(text: DataFrame) -> DataFrame:
+    """The rows of a text source. ``line_no`` is null: a task may start in the middle of a file."""
+    return text.selectExpr("_metadata.file_path", "bigint(NULL) AS line_no", "value AS body")
+
+
 def spread(bodies: DataFrame, location: str) -> DataFrame:
     """Deal out a packed source that has too few row groups to keep every core parsing."""
     spark = bodies.sparkSession
@@ -45,29 +51,46 @@ def spread(bodies: DataFrame, location: str) -> DataFrame:
     return bodies
 
 
-def with_place(text: DataFrame) -> DataFrame:
-    """Name the file, and the split of it, that each row of a text source came from."""
-    return text.selectExpr(
-        "_metadata.file_path AS file_path", "_metadata.file_block_start AS split", "value AS body"
-    )
-
+class TraceableLines:
+    """Log lines for a job that must report where some of them are.
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1 without bringing a file into one task.
-
-    A task reads the lines of a split in order, so their row ids are consecutive. One pass counts
-    the lines of every split; the counts of a file's earlier splits turn row ids into line numbers.
+    In text files, ``bodies`` has a row id for ``line_no``. ``numbered`` turns it into the line
+    number for the few rows that need one, so that the other lines are never shuffled.
     """
-    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
-    so_far = Window.partitionBy("file_path").orderBy("split")
-    shifts = (
-        lines.groupBy("file_path", "split")
-        .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select("file_path", "split", (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
-    )
-    return lines.join(shifts, ["file_path", "split"]).selectExpr(
-        "file_path", "row_id + shift AS line_no", "body"
-    )
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._splits = None
+        if is_packed(location):
+            self.bodies = read_log_lines(spark, location)
+            return
+        lines = spark.read.text(location, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path",
+            "monotonically_increasing_id() AS line_no",
+            "value AS body",
+            "_metadata.file_block_start AS offset",
+        )
+        self.bodies = lines.drop("offset")
+        # A task reads the lines of a split in order, so their row ids are consecutive.
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("offset"))
+        self._splits = (
+            lines.groupBy(F.expr("file_path AS file"), "offset")
+            .agg(F.expr("count(*) AS lines"), F.expr("max(line_no) AS last_id"))
+            .withColumn("last_line_no", lines_so_far)
+        )
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Give rows that were derived from ``bodies`` their line number, counted from 1."""
+        if self._splits is None:
+            return rows
+        in_split = [
+            F.expr("file_path = file AND line_no <= last_id AND line_no > last_id - lines"),
+            partition_of("line_no") == partition_of("last_id"),
+        ]
+        return (
+            rows.join(self._splits, in_split, "left")
+            .withColumn("line_no", F.expr("last_line_no - (last_id - line_no)"))
+            .select(rows.columns)
+        )
 
 
 def read_path_list(spark: SparkSession, location: str) -> list[str]:

@@ -4,6 +4,7 @@ No file is ever deleted here; ``Warehouse.unused_folders`` names what a retentio
 """
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,10 +75,12 @@ class Warehouse:
             log.publish(None)
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL in which every table goes by its name."""
-        for table in self.tables():
-            table.read().createOrReplaceTempView(table.spec.name)
-        return self.spark.sql(statement)
+        """Run Spark SQL in which every table goes by its name. No view outlasts the call."""
+        with ExitStack() as views:
+            for table in self.tables():
+                table.read().createTempView(table.spec.name)
+                views.callback(self.spark.catalog.dropTempView, table.spec.name)
+            return self.spark.sql(statement)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped, failed or still running loads, which no table lists."""

@@ -11,6 +11,7 @@ from playmart.jobs.staging import event_paths
 from playmart.maintenance.deliveries import insert_unseen_events
 from playmart.operators.constraints import FAULTS
 from playmart.plans import star
+from playmart.session import cached
 from playmart.sources import json_records, raw
 from playmart.sources.commits import Mark
 from playmart.sources.table import Table
@@ -33,7 +34,9 @@ LOADED_LOG_FILES = TableSpec(
 )
 
 
-def load_event_logs(spark: SparkSession, settings: Settings, every: str | None = None) -> StreamingQuery:
+def load_event_logs(
+    spark: SparkSession, settings: Settings, every: str | None = None
+) -> StreamingQuery:
     """Load JSON logs into event staging as they arrive, by the rules of the bulk load."""
     settings.require("log_data")
     paths, location = event_paths(spark, settings), settings.log_data
@@ -41,17 +44,14 @@ def load_event_logs(spark: SparkSession, settings: Settings, every: str | None =
     if raw.is_packed(location):
         stream = runner.read_parquet(spark, location, raw.BODIES_DDL)
     else:
-        stream = raw.with_place(runner.file_reader(spark).text(location))
+        stream = raw.as_bodies(runner.file_reader(spark).text(location))
 
     def write(table: Table, batch: DataFrame, mark: Mark) -> None:
-        lines = raw.spread(batch, location) if raw.is_packed(location) else raw.number_lines(batch)
-        checked = json_records.check_bodies(lines, table.spec, paths).persist()
-        try:
-            # The staging table comes last, since its mark stands for the whole batch.
-            warehouse.create(LOADED_LOG_FILES).append(_tally_files(checked), mark=mark)
+        lines = raw.spread(batch, location)
+        with cached(json_records.check_bodies(lines, table.spec, paths)) as checked:
+            files = runner.companion(warehouse, LOADED_LOG_FILES, mark)
+            files.append(_tally_files(checked), mark=mark)
             table.append(json_records.without_blanks(checked), mark=mark)
-        finally:
-            checked.unpersist()
 
     return runner.maintain(warehouse, STAGING_EVENTS, stream, write, "logs", every)
 

@@ -32,6 +32,16 @@ def read_parquet(
     return file_reader(spark, max_batch_bytes).schema(ddl).parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def companion(warehouse: Warehouse, spec: TableSpec, mark: Mark) -> Table:
+    """A second table to which a batch appends before it commits its own.
+
+    It is emptied when the stream starts afresh, as it does after its own table was dropped.
+    """
+    if mark.sequence == 0:
+        warehouse.drop(spec.name)
+    return warehouse.create(spec)
+
+
 def maintain(
     warehouse: Warehouse,
     spec: TableSpec,

@@ -8,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import clock
 from playmart.functions.events import is_listener, is_play, play_totals
-from playmart.operators.merge import dates_in, overlay
+from playmart.operators.merge import overlay, periods_in
 from playmart.operators.ranking import best_first, top_k_per_group
 from playmart.operators.sequences import merge_spans
 from playmart.plans.matching import TRACK
 from playmart.plans.questions import StagedStar
-from playmart.session import spill
+from playmart.session import cached
 from playmart.sources.commits import Mark
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.runner import maintain
+from playmart.streaming.runner import companion, maintain
 from playmart.tables import TableSpec
 
 SESSION_GAP_MS = 30 * clock.MINUTE_MS
@@ -71,7 +71,9 @@ LISTENING_SESSIONS = TableSpec(
 )
 
 
-def hourly_usage(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def hourly_usage(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep plays and listening time per UTC hour and level. Only changed months are rewritten."""
     hours = (
         events.where(is_play())
@@ -83,14 +85,17 @@ def hourly_usage(warehouse: Warehouse, events: DataFrame, every: str | None = No
     )
 
     def write(table: Table, batch: DataFrame, mark: Mark) -> None:
-        changed = spill(batch, warehouse.spark)
-        months = dates_in(changed, "month")
-        table.replace(overlay(table.read_partitions(months), changed, table.spec.key), months, mark)
+        with cached(batch) as changed:
+            months = periods_in(changed, "month")
+            merged = overlay(table.read_partitions(months), changed, table.spec.key)
+            table.replace(merged, months, mark)
 
     return maintain(warehouse, HOURLY_USAGE, hours, write, every=every)
 
 
-def user_activity(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def user_activity(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each user's latest known level and location, first and last event, and plays."""
     latest = (
         F.expr(f"max(if({column} IS NULL, NULL, struct(ts, {column}))).{column} AS {column}")
@@ -114,7 +119,11 @@ def user_activity(warehouse: Warehouse, events: DataFrame, every: str | None = N
 
 
 def daily_chart(
-    warehouse: Warehouse, events: DataFrame, records: DataFrame, k: int = 5, every: str | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    records: DataFrame,
+    k: int = 5,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each UTC date's most played titles, counted as the standard question counts them.
 
@@ -124,10 +133,10 @@ def daily_chart(
     plays = events.where(is_play()).select(*TRACK, "page", "userid", "ts")
 
     def write(chart: Table, batch: DataFrame, mark: Mark) -> None:
-        added = spill(_title_plays(batch, records), warehouse.spark)
-        counts = warehouse.create(TITLE_PLAYS)
-        counts.append(added, mark=mark)
-        dates = dates_in(added, "play_date")
+        counts = companion(warehouse, TITLE_PLAYS, mark)
+        with cached(_title_plays(batch, records)) as added:
+            counts.append(added, mark=mark)
+            dates = periods_in(added, "play_date")
         touched = F.col("play_date").isin(dates)
         totals = (
             counts.read_partitions({day - timedelta(day.weekday()) for day in dates})
@@ -173,8 +182,8 @@ def listening_sessions(
             .agg(F.expr("min(ts) AS start_ts"), F.expr("max(ts) AS end_ts"), *play_totals())
             .drop("slot")
         )
-        stored = table.read_partitions(weeks).drop("end_week")
-        merged = merge_spans(stored.unionByName(spans), "user_id", gap_ms, ["plays", "total_seconds"])
+        spans = table.read_partitions(weeks).drop("end_week").unionByName(spans)
+        merged = merge_spans(spans, "user_id", gap_ms, ["plays", "total_seconds"])
         table.replace(merged.withColumn("end_week", clock.week_start("end_ts")), weeks, mark)
 
     return maintain(warehouse, LISTENING_SESSIONS, plays, write, every=every)
