@@ -64,7 +64,7 @@ def top_products(
             .groupBy("row_no")
             .agg(F.expr(f"collect_list(place - {start}) AS skipped"))
         )
-        improve = partial(_improve, shared=rows.sparkSession.sparkContext.broadcast(part))
+        improve = partial(_improve, shared=rows.sparkSession.sparkContext.broadcast(tuple(part)))
         state = materialize(pending.join(skipped, "row_no", "left").mapInArrow(improve, _STATE_DDL))
         settled.append(state.where("is_settled").drop("is_settled"))
         pending = state.where("NOT is_settled").drop("is_settled")
@@ -88,7 +88,7 @@ def _read_slice(placed: DataFrame, start: int, size: int) -> _Slice | None:
 
 
 def _improve(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    part = shared.value
+    part = _Slice(*shared.value)
     step = max(_SCORES_AT_ONCE // len(part.ids), 1)
     for batch in batches:
         for offset in range(0, len(batch), step):

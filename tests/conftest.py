@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-import playmart
 from playmart.session import SHARED_FOLDER_SETTING, build_session
 from playmart.sources.warehouse import Warehouse
 from tests.support import awkward
@@ -20,7 +19,8 @@ def spark(tmp_path_factory):
         {
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.executorEnv.PYTHONPATH": str(Path(playmart.__file__).parents[1]),
+            # Like those of a cluster, the Python workers do not see the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -12,8 +12,8 @@ from playmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from tests.support.rows import LOG_KEYS, event, ms, record
 
 # One name in several cases and Unicode forms, and two that UTF-8 and UTF-16 order differently.
-NAMES = ["Ana"] * 4 + ["ana", " Ana ", "Zoë", "Zoë", "ZOË", "￮", "\U0001f3b5"]
-NAMES += ["", None]
+NAMES = ["Ana"] * 4 + ["ana", " Ana ", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "ZOË"]
+NAMES += ["\N{HALFWIDTH WHITE CIRCLE}", "\N{MUSICAL NOTE}", "", None]
 TITLES = ["Tide"] * 3 + ["TIDE", "1:2", "é" * 101, "", None]
 LENGTHS = [Decimal(n) for n in (-1, 0, 31, 32, 199, 200, 200, 200, 201, 202, 90_000)] + [None]
 PAGES = ["NextSong"] * 9 + ["nextsong", "Plans", "Subscribe", "Like", None]
@@ -36,7 +36,7 @@ VALUES += [json.dumps("é" * n, ensure_ascii=escape) for n in (100, 101) for esc
 # Ways to turn the text of one good object into a body.
 SHAPES = ["", " \t", "@@", " @ @\t@ ", "@,@", "@x", "x@", "[@]", "@}", "@{", "@ 7", "@null", "{}"]
 SHAPES += ['{"ts":1,}', '{"ts" 1}', "{ts:1}", '{"ts":1,"a":[}', '{"t\\u0073":1}', '{"TS":1}']
-SHAPES += ['{ "ts" : 1 , "x" : { "ts" : 2 } }', '{"ts":1,"ts":1}', " @", "@/**/", "null", "text"]
+SHAPES += ['{ "ts" : 1 , "x" : { "ts" : 2 } }', '{"ts":1,"ts":1}', "\xa0@", "@/**/", "null", "text"]
 
 
 def events(random: Random, count: int) -> list[dict]:

@@ -65,7 +65,8 @@ def test_dates_are_floored_and_selected_from_midnight_to_midnight(spark):
 
 
 def test_folding_composes_trims_spaces_and_lowers_all_letters(spark):
-    cases = {" ZOË ": "zoë", "ТУМАН": "туман", "\tAna": "\tana", "": "", None: None}
+    decomposed = " ZOE\N{COMBINING DIAERESIS} "
+    cases = {decomposed: "zoë", "ТУМАН": "туман", "\tAna": "\tana", "": "", None: None}
     texts = table(spark, "text string", [(text,) for text in cases])
     assert dict(tuples(texts.select("text", fold("text")))) == cases
 
