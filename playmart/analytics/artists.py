@@ -60,10 +60,12 @@ def artist_identity_groups(records: DataFrame) -> DataFrame:
 def artist_flow_rank(events: DataFrame) -> DataFrame:
     """Rank artists by PageRank over the moves from one artist to another within sessions.
 
-    Copies of a play are neighbours with the same artist and add no edge, so they can stay.
+    Copies of a play are neighbours with the same artist and add no edge. They are removed only
+    from large sessions, where there may be enough of them to make that worthwhile.
     """
     order = ["ts", "iteminsession", "artist"]
     sessions = Groups.of(_plays_in_sessions(events).select(*SESSION, *order), SESSION)
+    sessions = sessions.transform(lambda rows: rows, for_large=lambda rows: rows.distinct())
     edges = (
         with_next(sessions, order, ["artist"])
         .rows()

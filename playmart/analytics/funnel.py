@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND_MS
@@ -38,11 +38,12 @@ def funnel(events: DataFrame, steps: Mapping[str, str] = UPGRADE_STEPS) -> DataF
                 F.expr(f"avg(reached_ts - first_ts) / {SECOND_MS} AS mean_seconds"),
             )
         )
-    # The window holds one row per step.
-    previous = F.lag("user_count").over(Window.orderBy("step_no"))
-    conversion = F.try_divide("user_count", previous).alias("conversion")
-    columns = ["step_no", "step_name", "user_count", conversion, "mean_seconds"]
-    return union_all(summaries).select(*columns)
+    converted = """transform(steps, (step, i) -> struct(
+        step.step_no, step.step_name, step.user_count,
+        try_divide(step.user_count, get(steps, i - 1).user_count) AS conversion,
+        step.mean_seconds))"""
+    in_order = union_all(summaries).selectExpr("sort_array(collect_list(struct(*))) AS steps")
+    return in_order.selectExpr(f"inline({converted})")
 
 
 def _enter(fitting: DataFrame) -> DataFrame:

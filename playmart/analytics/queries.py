@@ -15,7 +15,7 @@ from playmart.analytics import (
     usage,
 )
 from playmart.maintenance.dimensions import latest_users
-from playmart.session import concurrently, scratch_location
+from playmart.session import concurrently, scratch_location, shuffle_partitions
 from playmart.sources import inputs
 from playmart.sources.buckets import save_bucketed
 from playmart.sources.warehouse import Warehouse
@@ -63,8 +63,7 @@ def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_user_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's listening per month and to date, joined from tables bucketed by user."""
-    events = inputs.events(spark, data_dir)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    events, buckets = inputs.events(spark, data_dir), shuffle_partitions(spark)
 
     def by_user(rows: DataFrame) -> DataFrame:
         name = f"playmart_{uuid.uuid4().hex}"

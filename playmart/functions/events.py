@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 PLAY_PAGE = "NextSong"
 
-# Several users may share a session id, so a session is the pair.
-SESSION = ("userid", "sessionid")
+# Several users may share a session id, so a session is the pair. The number sorts faster.
+SESSION = ("sessionid", "userid")
 
 
 def is_play() -> Column:

@@ -44,7 +44,7 @@ def recommend_artists(events: DataFrame, cutoff: date, k: int = 10) -> DataFrame
     played = materialize(
         counts.join(users, "user_id").join(artists, "artist").select(*numbers.values(), "weight")
     )
-    tastes = factorize(played, _TASTES, confidence=3.0, regularization=0.1)
+    tastes = factorize(played, _TASTES, sweeps=6, confidence=3.0, regularization=0.1)
     return (
         top_products(*tastes, excluded=played, k=k)
         .join(users, "row_no")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import DAY_MS, time_slot
 from playmart.functions.events import is_listener
+from playmart.maintenance.deliveries import unseen_events
 from playmart.operators.groups import Groups
-from playmart.operators.merge import unseen_rows
 from playmart.operators.sequences import runs
 from playmart.session import materialize, spill
 from playmart.sources.table import Table
@@ -80,10 +80,8 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
     if earliest is None:
         return history
 
+    sightings.append(delivered if sightings.is_empty else unseen_events(sightings, delivered))
     recent = f"ts >= {earliest}"
-    if not sightings.is_empty:
-        delivered = unseen_rows(delivered, sightings.read().where(recent))
-    sightings.append(delivered)
     starts = history.read().selectExpr("user_id", "valid_from_ts AS ts", "level")
     known = starts.where(f"NOT {recent}").unionByName(sightings.read().where(recent))
     history.replace(level_periods(known))

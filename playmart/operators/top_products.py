@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playmart.operators.frames import union_all
 from playmart.operators.keys import with_dense_ids
 from playmart.operators.vectors import as_lists, as_matrix, vector_length
-from playmart.session import materialize
+from playmart.session import materialize, shuffle_partitions
 
 FIRST_SLICE = 2048
 # A slice is broadcast. With 64 floats to a vector, this many make 32 MB.
@@ -57,6 +57,8 @@ def top_products(
         f"array_repeat(0, {k}) AS best",
         f"array_repeat(float('-inf'), {k}) AS scores",
     )
+    # Rows are small but costly, so their tasks are counted out and not sized by their bytes.
+    tasks = shuffle_partitions(rows.sparkSession)
     settled, start, size = [pending.limit(0)], 1, first_slice
     while part := _read_slice(placed, start, size):
         skipped = (
@@ -65,7 +67,8 @@ def top_products(
             .agg(F.expr(f"collect_list(place - {start}) AS skipped"))
         )
         improve = partial(_improve, shared=rows.sparkSession.sparkContext.broadcast(tuple(part)))
-        state = materialize(pending.join(skipped, "row_no", "left").mapInArrow(improve, _STATE_DDL))
+        dealt = pending.repartition(tasks, "row_no").join(skipped, "row_no", "left")
+        state = materialize(dealt.mapInArrow(improve, _STATE_DDL))
         settled.append(state.where("is_settled").drop("is_settled"))
         pending = state.where("NOT is_settled").drop("is_settled")
         if pending.isEmpty():

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.functions.events import is_play
 from playmart.operators.frames import union_all
 from playmart.plans import matching, star
 from playmart.tables import WAREHOUSE_TABLES
@@ -18,18 +17,18 @@ def reconcile_counts(events: DataFrame, records: DataFrame) -> DataFrame:
     ``source_rows`` feed the table. Several matches or the removal of repeats turn them into
     ``built_rows``, of which ``rejected_rows`` lack a required value and ``row_count`` are stored.
     """
-    plays = matching.with_fact_rows(events.where(is_play()), records)
-    plays = plays.withColumn("second", clock.epoch_second())
-    seconds = events.groupBy(clock.epoch_second().alias("second")).count()
+    timed = events.withColumn("second", clock.epoch_second())
     has_time = clock.fits_timestamp("second")
+    tracks = matching.plays_per_track(timed, (F.isnotnull("userid") & has_time).alias("is_whole"))
+    tracks = matching.with_fact_rows(tracks, records)
     tallies = {
         "staging_events": _tally(events),
         "staging_songs": _tally(records),
-        "songplays": _tally(plays, built="fact_rows", kept=F.isnotnull("userid") & has_time),
+        "songplays": _tally(tracks, "plays", "plays * fact_rows", kept=F.col("is_whole")),
         "users": _tally_distinct(events, list(star.USER_COLUMNS)),
         "songs": _tally_distinct(records, list(star.SONG_COLUMNS)),
         "artists": _tally_distinct(records, list(star.ARTIST_COLUMNS)),
-        "time": _tally(seconds, source="count", kept=has_time),
+        "time": _tally(timed.groupBy("second").count(), source="count", kept=has_time),
     }
     return union_all(
         tallies[spec.name].selectExpr(

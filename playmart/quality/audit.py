@@ -11,19 +11,19 @@ from playmart.sources.warehouse import Warehouse
 from playmart.tables import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS, TableSpec
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     """A table that holds the key of a dimension, under the same column name."""
 
     table: TableSpec
     dimension: TableSpec
 
 
-REFERENCES = (
-    Reference(SONGPLAYS, USERS),
-    Reference(SONGPLAYS, SONGS),
-    Reference(SONGPLAYS, ARTISTS),
-    Reference(SONGPLAYS, TIME),
-    Reference(SONGS, ARTISTS),
+FOREIGN_KEYS = (
+    ForeignKey(SONGPLAYS, USERS),
+    ForeignKey(SONGPLAYS, SONGS),
+    ForeignKey(SONGPLAYS, ARTISTS),
+    ForeignKey(SONGPLAYS, TIME),
+    ForeignKey(SONGS, ARTISTS),
 )
 
 
@@ -34,7 +34,7 @@ def audit_star(warehouse: Warehouse) -> DataFrame:
     breaks 'resolves' if its value is not null and the dimension lacks it; a join then drops it.
     """
     unique = [_repeated_keys(warehouse, spec) for spec in STAR_TABLES]
-    resolving = [_dangling(warehouse, reference) for reference in REFERENCES]
+    resolving = [_dangling(warehouse, link) for link in FOREIGN_KEYS]
     return union_all(unique + resolving)
 
 
@@ -47,11 +47,11 @@ def _repeated_keys(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     )
 
 
-def _dangling(warehouse: Warehouse, reference: Reference) -> DataFrame:
-    (key,) = reference.dimension.key
-    rows = warehouse.read(reference.table).withColumn("fact_rows", F.lit(1))
-    return orphans(rows, warehouse.read(reference.dimension), F.col(key)).selectExpr(
-        *_labels(reference.table, key, "resolves"),
+def _dangling(warehouse: Warehouse, link: ForeignKey) -> DataFrame:
+    (key,) = link.dimension.key
+    rows = warehouse.read(link.table).withColumn("fact_rows", F.lit(1))
+    return orphans(rows, warehouse.read(link.dimension), F.col(key)).selectExpr(
+        *_labels(link.table, key, "resolves"),
         "fact_rows AS checked_rows",
         "orphan_rows AS violations",
     )

@@ -13,11 +13,13 @@ from tests.support.rows import write_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session zone is far from UTC and has daylight saving: no result may depend on it."""
+    """Tasks get a second attempt. The zone is far from UTC, since no result may depend on it."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+            # Jobs this short end before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
             # Like those of a cluster, the Python workers do not see the working directory.
             "spark.executorEnv.PYTHONSAFEPATH": "1",

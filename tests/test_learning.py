@@ -123,6 +123,20 @@ def test_the_forecast_beats_last_week_without_seeing_this_one(spark, medium_dir)
     assert [row[-1] for row in blind] == pytest.approx(predicted)
 
 
+def test_similar_tracks_foretell_the_next_play_better_than_the_hits_do(spark, medium_dir):
+    cutoff = queries.RECOMMENDATION_CUTOFF
+    statement = f"""
+        SELECT ts, artist, song, lead(artist) OVER session AS a, lead(song) OVER session AS s
+        {PLAYS} AND artist IS NOT NULL AND song IS NOT NULL
+        WINDOW session AS (PARTITION BY userid, sessionid ORDER BY ts, artist, song)"""
+    moves = tuples(run_sql(statement, medium_dir))
+    hits = dict(Counter(row[1:3] for row in moves if row[0] < epoch_ms(cutoff)).most_common(10))
+    later = [row[1:] for row in moves if row[0] >= epoch_ms(cutoff) and row[1:3] != row[3:]]
+    similar = tastes.similar_tracks(before(inputs.events(spark, medium_dir), cutoff))
+    pairs = bag(similar.drop("rank", "similarity"))
+    assert sum(move in pairs for move in later) > sum(move[2:] in hits for move in later)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Sessions that keep to one of four genres, named by the first letter, with a few strays."""

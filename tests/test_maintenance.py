@@ -95,11 +95,16 @@ def test_time_gains_each_second_once(spark, warehouse):
     assert [added(1000, 5000), added(1999, 2000), added(1999, 2000), added()] == [2, 1, 0, 0]
 
 
-def test_merging_twice_adds_nothing_and_stored_repeats_stay(spark, warehouse):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_merging_twice_adds_nothing_and_stored_repeats_stay(
+    spark, warehouse, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(deliveries, "BROADCAST_ROW_LIMIT", broadcast_limit)
     stored = warehouse.store(STAGING_EVENTS, events_frame(spark, [event(), event()]))
     new = [event(ts=-1), event(auth=""), event(ts=2**63 - 1)]
+    delivery = events_frame(spark, [event(), event(ts=None), *new, *new])
     for _ in range(2):
-        deliveries.insert_unseen_events(stored, events_frame(spark, [event(), *new, *new]))
+        deliveries.insert_unseen_events(stored, delivery)
         assert bag(stored.read()) == bag([event(), event(), *new])
 
 

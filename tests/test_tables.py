@@ -7,6 +7,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from playmart.sources import table as table_module
 from playmart.sources.commits import Mark
@@ -67,6 +68,19 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse, pairs, wri
     assert tuples(warehouse.read(PAIRS)) == [("a", 1)]
 
 
+def test_tasks_that_die_while_writing_leave_every_row_and_key_once(spark, warehouse):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(60_000, numPartitions=2).selectExpr("string(id) AS key")
+    spec = replace(PAIRS, identity="value")
+    stored = warehouse.store(spec, rows.mapInArrow(die_at_first, rows.schema)).read()
+    counts = stored.selectExpr("count(*)", "count(DISTINCT key)", "count(DISTINCT value)")
+    assert tuples(counts) == [(60_000,) * 3]
+
+
 def test_a_marked_write_takes_effect_once(warehouse, pairs):
     for sequence in (0, 0, 1, 0):
         warehouse.create(PAIRS).append(pairs(("a", sequence)), mark=Mark("feed", sequence))
