@@ -133,6 +133,11 @@ class Commands:
         _STREAMS[table](warehouse, *feeds, every=self._args.every).awaitTermination()
         return self._emit(warehouse.table(table).read())
 
+    def pack(self) -> int:
+        """Pack the many small files of the JSON sources into the tables of a data folder."""
+        inputs.pack_sources(self._spark, self._settings(), self._args.data_dir)
+        return 0
+
     def inventory(self) -> int:
         """Count the files and bytes under every folder of the two JSON sources."""
         return self._emit(sources.folder_inventory(self._spark, self._settings()))
@@ -230,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.load_folders)
     for command in (add(Commands.stream_logs), add(Commands.stream, table=_STREAMS, events=None)):
         command.add_argument("--every", help="keep running, such as '1 minute'")
+    add(Commands.pack, data_dir=None)
     add(Commands.inventory)
     add(Commands.drift)
     add(Commands.rejects)

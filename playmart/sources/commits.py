@@ -54,7 +54,7 @@ class CommitLog:
     def __init__(self, root: Folder, table: str):
         self._root = root
         self._folder = f"{table}/commits"
-        self.version = root.count(self._folder)
+        self.version = root.count(f"{self._folder}/[0-9]*.json")
 
     def latest(self) -> Commit | None:
         """The table's state, or None if it was never created or has been dropped."""

@@ -14,12 +14,9 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(root).toString()
 
-    def exists(self, name: str = "") -> bool:
-        return self._fs.exists(self._child(name))
-
-    def count(self, name: str) -> int:
-        """Number of entries in a subfolder, 0 if it is missing."""
-        return len(self._fs.listStatus(self._child(name))) if self.exists(name) else 0
+    def count(self, pattern: str) -> int:
+        """Number of entries that match a pattern."""
+        return len(self._fs.globStatus(self._child(pattern)) or [])
 
     def glob(self, pattern: str) -> list[str]:
         """Relative names of the entries that match a pattern."""

@@ -13,6 +13,7 @@ from playmart.operators.keys import partition_of
 from playmart.sources.files import Folder
 
 BODIES_DDL = "file_path string, line_no bigint, body string"
+PATH_LIST_DDL = "ordinal bigint, json_path string"
 
 _PACKED_BYTES_PER_CORE = 32 * 2**20
 
@@ -96,6 +97,6 @@ class TraceableLines:
 def read_path_list(spark: SparkSession, location: str) -> list[str]:
     """Read ``{"jsonpaths": [...]}`` from a file, or ``ordinal`` and ``json_path`` from a table."""
     if is_packed(location):
-        listed = spark.read.schema("ordinal bigint, json_path string").parquet(location)
+        listed = spark.read.schema(PATH_LIST_DDL).parquet(location)
         return [path for _, path in sorted(listed.collect())]
     return json.loads(Folder(spark, location).read_text())["jsonpaths"]

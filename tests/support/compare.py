@@ -32,9 +32,9 @@ def bag(rows) -> Counter:
     return Counter(tuples(rows))
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows are equal; doubles may differ in their last digits."""
-    found = result.toArrow()
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows

@@ -74,6 +74,13 @@ def test_commands_on_the_sources(run, command, expected):
     assert expected in shown
 
 
+def test_packed_sources_give_the_same_answers(run, tmp_path):
+    assert run("pack", tmp_path / "packed")[0] == 0
+    lines = pq.read_table(tmp_path / "packed" / "log_lines.parquet", columns=["line_no", "body"])
+    assert sorted(tuples(lines)) == [(1, log_line()), (2, log_line(userid=None))]
+    assert "|Tide " in run("query", "files_to_answers", tmp_path / "packed")[1]
+
+
 def test_arguments_win_over_the_file_and_the_file_over_the_session(spark, configure, tmp_path):
     names = ("warehouse", "log_data", "song_data")
     configure({f"spark.playmart.{name}": "session" for name in names})

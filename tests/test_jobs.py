@@ -1,6 +1,8 @@
 """The batch jobs on real files, and what they leave in the warehouse."""
 
+import gzip
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -52,6 +54,13 @@ def test_log_files_are_loaded_in_one_pass_without_a_shuffle(spark, settings):
     assert "Exchange" not in plan
 
 
+def test_a_pattern_picks_sources_and_compressed_logs_are_read(spark, settings):
+    packed = Path(settings.log_data, "2021", "01", "more.json.gz")
+    packed.write_bytes(gzip.compress(f"{log_line()}\r\n{log_line()}".encode()))
+    january = replace(settings, log_data=f"{settings.log_data}/2021/01*")
+    assert staging.load_event_logs(spark, january, strict=True).read().count() == 4
+
+
 def test_a_missing_source_fails_its_table_and_no_other(spark, settings):
     report = etl.run_etl(spark, replace(settings, song_data=settings.song_data + "-missing"))
     (failed,) = report.where("status = 'failed'").collect()

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the rows and types that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart.analytics import queries as analytics
@@ -81,8 +83,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of the selected cases. They overlap, since one leaves most cores idle."""
+
+    def compute(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (case["query"], case["folder"]): pool.submit(
+                compute, case["query"], request.getfixturevalue(case["folder"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "empty_dir"])
-def test_query_agrees_with_its_sql(spark, request, folder, query):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(query(spark, data_dir), run_sql(STATEMENTS[query], data_dir))
+def test_query_agrees_with_its_sql(request, results, folder, query):
+    expected = run_sql(STATEMENTS[query], request.getfixturevalue(folder))
+    assert_same_table(results[query, folder].result(), expected)

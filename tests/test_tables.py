@@ -135,7 +135,7 @@ def test_create_keeps_an_existing_table_and_drop_forgives_a_missing_one(warehous
     warehouse.drop("pairs")
     warehouse.store(PAIRS, pairs(("a", 1)))
     assert warehouse.create(replace(PAIRS, required=())).spec == PAIRS
-    assert tuples(warehouse.sql("SELECT sum(value) FROM pairs")) == [(1,)]
+    assert tuples(warehouse.sql("SELECT sum(Value) FROM PAIRS")) == [(1,)]
     warehouse.drop("pairs")
     with pytest.raises(LookupError):
         warehouse.table("pairs")
