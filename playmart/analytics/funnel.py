@@ -52,9 +52,11 @@ def _enter(fitting: DataFrame) -> DataFrame:
 
 
 def _advance(reached: DataFrame, fitting: DataFrame) -> DataFrame:
+    # Spark keeps a hot user in one task of the join if the aggregate is by the bare join key.
     return (
         lookup_join(fitting, reached, "userid")
         .where("ts >= reached_ts")
-        .groupBy("userid", "first_ts")
+        .groupBy(F.struct("userid", "first_ts").alias("entrant"))
         .agg(F.expr("min(ts) AS reached_ts"))
+        .select("entrant.*", "reached_ts")
     )

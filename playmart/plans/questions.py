@@ -130,9 +130,8 @@ def top_artists(star: Star, k: int = TOP) -> DataFrame:
 
 def top_users(star: Star, k: int = TOP) -> DataFrame:
     """The users with the most fact rows, matched to a song or not."""
-    played = lookup_join(star.users, star.plays_by_user(), "user_id")
-    totals = played.groupBy("user_id").agg(F.expr("sum(plays) AS total"))
-    return top_k(totals, "total", "user_id", k)
+    played = star.plays_by_user().join(star.users.groupBy("user_id").count(), "user_id")
+    return top_k(played.selectExpr("user_id", "plays * count AS total"), "total", "user_id", k)
 
 
 class Question(NamedTuple):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from playmart.operators.groups import SMALL_GROUP_ROWS
 from playmart.session import SHARED_FOLDER_SETTING, build_session
 from playmart.sources.warehouse import Warehouse
 from tests.support import awkward
@@ -82,6 +83,13 @@ def awkward_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory):
+    """Events with a user and a session that are too large to be gathered in one task."""
+    events = awkward.crowded_events(2 * SMALL_GROUP_ROWS)
+    return write_folder(tmp_path_factory.mktemp("crowded"), staging_events=events)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))

@@ -65,6 +65,16 @@ def events(random: Random, count: int) -> list[dict]:
     return rows + near_copies + random.choices(rows, k=count // 10)
 
 
+def crowded_events(count: int, seed: int = 2) -> list[dict]:
+    """One session of ``count`` events whose level keeps changing, among some ordinary sessions."""
+    random = Random(seed)
+    endless = [
+        row | {"userid": "1", "sessionid": 1, "ts": row["ts"] + random.randrange(1000) * 50_000}
+        for row in events(random, count)
+    ]
+    return endless + endless[:1] * (count // 2) + events(random, 500)
+
+
 def records(random: Random, count: int, id_prefix: str = "S") -> list[dict]:
     pick = random.choice
     rows = [

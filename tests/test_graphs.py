@@ -44,8 +44,9 @@ def test_pagerank_holds_its_tolerance_with_cycles_dead_ends_and_lone_nodes(spark
     assert scores == pytest.approx(solved_pagerank(range(15), weights), rel=1e-3)
 
 
-def test_flow_rank_is_the_pagerank_of_moves_between_artists(spark, data_dir):
-    sessions = defaultdict(list)
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "crowded_dir"])
+def test_flow_rank_is_the_pagerank_of_moves_between_artists(spark, request, folder):
+    data_dir, sessions = request.getfixturevalue(folder), defaultdict(list)
     for row in read_rows(data_dir, "staging_events"):
         session, item = (row["userid"], row["sessionid"]), row["iteminsession"]
         if row["page"] == "NextSong" and row["userid"] and None not in (*session, row["artist"]):

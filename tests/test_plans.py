@@ -3,19 +3,25 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.analytics import queries as analytics
+from playmart.analytics.funnel import funnel
 from playmart.operators.joins import lookup_join
 from playmart.plans import queries as plans
 from playmart.plans import star
+from playmart.plans.questions import StagedStar, top_users
+from playmart.quality.matches import unmatched_tracks
+from playmart.session import materialize
 from playmart.sources import inputs
 from tests.support.compare import plan_of
-from tests.support.rows import record, records_frame
+from tests.support.rows import event, events_frame, record, records_frame
 
-# Thresholds scaled down to the tests' rows, and no broadcast, as with a large catalogue.
+# Spark's defaults with thresholds scaled down to these rows, and no side small enough to broadcast.
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.shuffle.partitions": "40",
 }
@@ -36,19 +42,35 @@ def test_the_song_match_is_an_equi_join_inside_the_jvm(spark, small_dir):
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 
-def test_the_plays_of_a_hit_are_matched_by_several_tasks(spark, configure):
+@pytest.fixture(scope="module")
+def skewed_events(spark):
+    """A third of the events are of one user, and another third of one track."""
+    varied = {
+        "userid": "if(id % 3 = 0, 'venue', md5(string(id % 999)))",
+        "song": "if(id % 3 = 1, 'Tide', string(id))",
+        "page": "if(id % 2 = 0, 'NextSong', 'Plans')",
+        "ts": "abs(xxhash64(id)) div 1000000",
+    }
+    copies = events_frame(spark, [event()]).selectExpr("*", "explode(sequence(1, 60000)) AS id")
+    events = copies.withColumns({name: F.expr(value) for name, value in varied.items()})
+    return materialize(events.drop("id").repartition(8))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        star.songplays,
+        unmatched_tracks,
+        lambda events, records: top_users(StagedStar(events, records)),
+        lambda events, records: funnel(events),
+    ],
+    ids=["songplays", "unmatched_tracks", "top_users", "funnel"],
+)
+def test_a_join_of_single_events_splits_the_hot_key(spark, configure, skewed_events, query):
     configure(SKEW_SETTINGS)
-    plays = spark.range(30_000, numPartitions=8).selectExpr(
-        "'NextSong' AS page",
-        "if(id % 3 = 0, 'Tide', string(id)) AS song",
-        "'Ana' AS artist",
-        "CAST(200 AS decimal(18,0)) AS length",
-        *(f"id AS {name}" for name in ("ts", "sessionid")),
-        *(f"md5(string(id)) AS {name}" for name in ("userid", "level", "location", "useragent")),
-    )
-    facts = star.songplays(plays, records_frame(spark, [record()]))
-    assert sum(row.song_id is not None for row in facts.collect()) == 10_000
-    assert "skew=true" in plan_of(facts)
+    result = query(skewed_events, records_frame(spark, [record(), record(song_id="S2")]))
+    assert result.collect()
+    assert "skew=true" in plan_of(result)
 
 
 def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark, configure):

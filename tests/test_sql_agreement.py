@@ -1,6 +1,7 @@
 """Every query whose result SQL can state gives the rows and types that DuckDB gives."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -82,6 +83,18 @@ STATEMENTS = {
     streaming.stream_listening_sessions: streaming_sql.LISTENING_SESSIONS_SQL,
 }
 
+SPLITTING_LARGE_GROUPS = [
+    analytics.session_summary,
+    analytics.track_skip_rates,
+    analytics.next_track_transitions,
+    analytics.related_artists,
+    maintenance.user_level_history,
+]
+CASES = [
+    *product(["awkward_dir", "small_dir", "empty_dir"], STATEMENTS),
+    *product(["crowded_dir"], SPLITTING_LARGE_GROUPS),
+]
+
 
 @pytest.fixture(scope="module")
 def results(spark, request):
@@ -101,8 +114,7 @@ def results(spark, request):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "empty_dir"])
+@pytest.mark.parametrize(("folder", "query"), CASES)
 def test_query_agrees_with_its_sql(request, results, folder, query):
     expected = run_sql(STATEMENTS[query], request.getfixturevalue(folder))
     assert_same_table(results[query, folder].result(), expected)
