@@ -2,7 +2,7 @@
 
 A *snapshot* describes a user by the four weeks before a date and knows what they did in the four
 weeks from it. The model learns from snapshots whose outcome was complete at the cutoff, and scores
-the snapshot of the cutoff. Events from the cutoff on only serve to judge the scores.
+the snapshot of the cutoff. Events from the cutoff on only serve to evaluate the scores.
 """
 
 import logging

@@ -1,4 +1,4 @@
-"""The models, trained on a data folder. The default dates leave later weeks to judge them by."""
+"""The models, trained on a data folder. The default dates leave later weeks for evaluation."""
 
 from datetime import date
 

@@ -126,6 +126,7 @@ ADDED_SECONDS_SQL = f"""
 SELECT {CALENDAR} FROM (
     SELECT {START_TIME} AS start_time FROM new_events
     EXCEPT SELECT {START_TIME} FROM staging_events)
+WHERE start_time IS NOT NULL
 """
 
 MERGED_EVENTS_SQL = f"""

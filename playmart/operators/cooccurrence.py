@@ -4,12 +4,13 @@ Listing the pairs in a basket of n items takes n * n rows, which one huge basket
 Baskets are therefore handled in two ways, and no count or partner is lost in either.
 
 * In a small basket an item meets a bounded number of partners, so that work is linear.
-* Large baskets are never expanded by item. Items that lie in exactly the same large baskets form a
-  *class*. What two items share there depends on their classes alone, and within a class only the
-  smallest few names can win a tie. One basket with millions of items is a single class.
+* Large baskets are sorted into tiers by size. In a tier, the items that lie in exactly the same
+  baskets, of that tier and above, form a *class*. What two items share there depends on their
+  classes alone, and within a class only the smallest few names can win a tie. Smaller baskets do
+  not divide a class, so a basket that dwarfs all others is one class, however many items it holds.
 
-An item's best partners are among those it meets in small baskets and those that are best for its
-class. For these candidates the two counts are added.
+An item's best partners are among those it meets in small baskets and those that are best for one of
+its classes. For these candidates all shared baskets are counted.
 """
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,15 @@ from pyspark.sql import functions as F
 from playmart.operators.groups import Groups
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import best_first, top_k_per_group
-from playmart.session import materialize, spill
+from playmart.session import shuffle_partitions, spill
 
 # A fitting limit for the groups: it bounds how many partners a row can meet in its basket.
 SMALL_BASKET_ROWS = 512
 
+# How many times more items the baskets of a tier hold than those of the tier below.
+_TIER_GROWTH = 4
+_CLASSES_PER_SALT = 256
+
 
 def top_partners(baskets: Groups, k: int) -> DataFrame:
     """Each ``item``'s ``k`` best ``partner`` items by ``shared`` baskets, with ``rank`` from 1.
@@ -32,7 +37,7 @@ def top_partners(baskets: Groups, k: int) -> DataFrame:
     shared = _shared_in_small(baskets.small, baskets.key)
     if baskets.large is not None:
         members = _memberships(baskets.large, baskets.key)
-        shared = _add_shared_in_large(shared.unionByName(_best_for_class(members, k)), members)
+        shared = _add_shared_in_large(shared.unionByName(_best_for_classes(members, k)), members)
     return top_k_per_group(shared, ["item"], best_first("shared", "partner"), k)
 
 
@@ -50,45 +55,66 @@ def _shared_in_small(rows: DataFrame, basket: list[str]) -> DataFrame:
 
 
 def _memberships(rows: DataFrame, basket: list[str]) -> DataFrame:
-    """Each ``item`` with the numbers of the large ``baskets`` that it lies in."""
-    keys = rows.select(basket).distinct()
-    numbers = spill(keys.withColumn("basket_no", F.monotonically_increasing_id()))
-    return spill(
-        rows.join(numbers, basket)
-        .groupBy("item")
-        .agg(F.expr("sort_array(collect_set(basket_no)) AS baskets"))
+    """Each ``item`` with the ``tier`` and number of its large ``baskets``, lowest tier first."""
+    tier = F.expr(f"int(log({_TIER_GROWTH}, count(DISTINCT item))) AS tier")
+    label = F.struct("tier", F.monotonically_increasing_id().alias("number"))
+    labels = spill(rows.groupBy(basket).agg(tier).withColumn("label", label))
+    members = rows.join(labels, basket).groupBy("item")
+    return spill(members.agg(F.expr("sort_array(collect_set(label)) AS baskets")))
+
+
+def _best_for_classes(members: DataFrame, k: int) -> DataFrame:
+    """Propose for each item the partners with which one of its classes shares the most baskets."""
+    from_tier = "transform(array_distinct(baskets.tier), t -> filter(baskets, b -> b.tier >= t))"
+    classed = members.selectExpr("item", f"explode({from_tier}) AS baskets")
+    # One more than k is kept at each step, because an item is among the best for its own class.
+    leaders = spill(top_k_per_group(classed, ["baskets"], [F.col("item")], k + 1))
+    named_by_first = "struct(item, baskets[0].tier) AS class"
+    classes = leaders.where("rank = 1").selectExpr(named_by_first, "baskets")
+    nearest = top_k_per_group(_overlaps(classes), ["class"], best_first("count", "other"), k + 1)
+
+    partners = leaders.join(classes, "baskets").selectExpr("class AS other", "item AS partner")
+    offered = nearest.drop("rank").join(partners, "other")
+    best = top_k_per_group(offered, ["class"], best_first("count", "partner"), k + 1)
+    return (
+        lookup_join(classed, classes.join(best, "class"), "baskets")
+        .where("item <> partner")
+        .selectExpr("item", "partner", "0L AS shared")
     )
 
 
-def _best_for_class(members: DataFrame, k: int) -> DataFrame:
-    """Propose for each item the partners with which its class shares the most large baskets."""
-    # One more than k is kept at each step, because an item is among the best for its own class.
-    leaders = materialize(top_k_per_group(members, ["baskets"], [F.col("item")], k + 1))
-    classes = leaders.where("rank = 1").selectExpr("item AS class", "baskets")
-    placed = classes.selectExpr("class", "explode(baskets) AS basket_no")
-    overlaps = (
-        placed.join(placed.withColumnRenamed("class", "other"), "basket_no")
-        .groupBy("class", "other")
-        .count()
+def _overlaps(classes: DataFrame) -> DataFrame:
+    """Each ``class`` with every ``other`` that it meets in its tier, and their shared ``count``."""
+    placed = classes.selectExpr(
+        "class",
+        "filter(baskets, b -> b.tier > class.tier).number AS above",
+        "explode(filter(baskets, b -> b.tier = class.tier).number) AS number",
     )
-    best_classes = top_k_per_group(overlaps, ["class"], best_first("count", "other"), k + 1)
-    partners = leaders.join(classes, "baskets").selectExpr("class AS other", "item AS partner")
-    best_items = top_k_per_group(
-        best_classes.drop("rank").join(partners, "other"),
-        ["class"],
-        best_first("count", "partner"),
-        k + 1,
+    # The rows multiply in the join, which adaptive execution cannot foresee, so baskets are salted.
+    salts = placed.groupBy("number").agg(F.expr(f"ceil(count(*) / {_CLASSES_PER_SALT}) AS salts"))
+    placed = lookup_join(placed, salts, "number")
+    once = placed.selectExpr("class", "above", "number", "pmod(xxhash64(class), salts) AS salt")
+    everywhere = placed.selectExpr(
+        "class AS other",
+        "above AS other_above",
+        "number",
+        "explode(sequence(0, salts - 1)) AS salt",
     )
     return (
-        lookup_join(members, classes.join(best_items, "class"), "baskets")
-        .where("item <> partner")
-        .selectExpr("item", "partner", "0L AS shared")
+        once.repartition(shuffle_partitions(classes.sparkSession), "number", "salt")
+        .join(everywhere, ["number", "salt"])
+        .groupBy("class", "other")
+        .agg(F.expr("count(*) + max(size(array_intersect(above, other_above))) AS count"))
     )
 
 
 def _add_shared_in_large(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    pairs = candidates.groupBy("item", "partner").agg(F.expr("sum(shared) AS shared"))
-    pairs = pairs.join(members, "item", "left")
-    pairs = pairs.join(members.toDF("partner", "partner_baskets"), "partner", "left")
-    in_both = "coalesce(array_size(array_intersect(baskets, partner_baskets)), 0)"
+    numbers = members.select("item", "baskets.number")
+    pairs = (
+        candidates.groupBy("item", "partner")
+        .agg(F.expr("sum(shared) AS shared"))
+        .join(numbers.toDF("item", "own"), "item", "left")
+        .join(numbers.toDF("partner", "theirs"), "partner", "left")
+    )
+    in_both = "coalesce(array_size(array_intersect(own, theirs)), 0)"
     return pairs.selectExpr("item", "partner", f"shared + {in_both} AS shared")

@@ -90,7 +90,8 @@ def test_spans_merge_up_to_and_including_the_gap(spark):
 
 
 @pytest.mark.parametrize("limit", [1, 6, 1000])
-def test_top_partners_are_exact_for_baskets_of_any_size(spark, limit):
+def test_top_partners_are_exact_for_baskets_of_any_size(spark, monkeypatch, limit):
+    monkeypatch.setattr("playmart.operators.cooccurrence._CLASSES_PER_SALT", 2)
     random, items = Random(4), [f"item {n:02}" for n in range(60)]
     baskets = [random.choices(items, k=size) for size in [200, 40, 30, 8, *[4] * 25, 1]]
     shared = defaultdict(Counter)
@@ -107,6 +108,17 @@ def test_top_partners_are_exact_for_baskets_of_any_size(spark, limit):
     assert bag(top_partners(groups, 3)) == bag(expected)
 
 
+def test_a_huge_basket_is_not_paired_up_although_others_divide_its_items(spark):
+    """Its pairs of items, or of the groups that the other baskets form, would be billions."""
+    rows = spark.range(150_000).selectExpr("explode(array(-1, id div 3)) AS basket", "id AS item")
+    found = top_partners(Groups.of(rows, ["basket"], limit=2), 3).toArrow()
+    expected = []
+    for item in range(150_000):
+        first, second = (item - item % 3 + i for i in range(3) if i != item % 3)
+        expected += [(item, first, 2, 1), (item, second, 2, 2), (item, 3 * (item < 3), 1, 3)]
+    assert bag(found) == bag(expected)
+
+
 def test_upsert_tells_what_happened_to_each_key(spark):
     ddl = "key string, value bigint"
     stored = table(spark, ddl, [("same", None), ("kept", 1), ("newer", 1), ("older", 5)])
