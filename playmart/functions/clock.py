@@ -59,7 +59,12 @@ def clock_literal(moment: date | datetime) -> Column:
 
 
 def utc_date(ts: str = "ts") -> Column:
-    return F.date_from_unix_date(time_slot(DAY_MS, ts).cast("int"))
+    return F.date_from_unix_date(time_slot(DAY_MS, ts).try_cast("int"))
+
+
+def is_calendar_date(column: str) -> str:
+    """SQL test for the dates that Python can hold too. A time sent in microseconds fails it."""
+    return f"`{column}` BETWEEN DATE'{date.min}' AND DATE'{date.max}'"
 
 
 def utc_hour(ts: str = "ts") -> Column:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import is_calendar_date
 from playmart.tables import TableSpec
 
 FAULTS = "faults"
@@ -37,6 +38,11 @@ def too_long(column: str, limit: int) -> Rule:
     return Rule(column, "too_long", f"octet_length(`{column}`) > {limit}")
 
 
+def bad_date(column: str) -> Rule:
+    """A date that names a folder must be known, and lie in the years 1 to 9999."""
+    return Rule(column, "bad_date", f"({is_calendar_date(column)}) IS NOT TRUE")
+
+
 def rules_of(spec: TableSpec) -> list[Rule]:
     required = [not_null(column) for column in spec.required]
     return required + [too_long(column, spec.text_limit) for column in spec.text_columns]

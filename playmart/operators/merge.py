@@ -1,10 +1,13 @@
 """Removing repeats, and combining a delivery with what is already stored."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import is_calendar_date
+
 
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: str, replace_when: str = "true"
@@ -74,6 +77,7 @@ def without_repeats(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
     return fingerprinted(rows, kept).distinct().select(*kept)
 
 
-def periods_in(rows: DataFrame, period: Column | str) -> list:
-    """The distinct days, weeks or months of a delivery: a list that the calendar bounds."""
-    return sorted(row[0] for row in rows.select(period).distinct().dropna().collect())
+def dates_in(rows: DataFrame, day: Column) -> list[date]:
+    """The distinct dates that a delivery touches: a list that the calendar bounds."""
+    dates = rows.select(day.alias("day")).where(is_calendar_date("day")).distinct()
+    return sorted(row.day for row in dates.collect())

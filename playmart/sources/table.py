@@ -171,6 +171,8 @@ class Table:
             raise SchemaMismatch(f"{spec.name} takes the columns {expected}, not {found}")
 
         rules = [constraints.not_null(name) for name in spec.required if name in expected]
+        if spec.columns.get(spec.partition_by) == "date":
+            rules.append(constraints.bad_date(spec.partition_by))
         given_notes = [name for name in notes if name == FAULTS or name in rows.columns]
         flagged = constraints.with_faults(rows, rules).selectExpr(
             *expected,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import clock
 from playmart.functions.events import is_listener, is_play, play_totals
-from playmart.operators.merge import overlay, periods_in
+from playmart.operators.merge import dates_in, overlay
 from playmart.operators.ranking import best_first, top_k_per_group
 from playmart.operators.sequences import merge_spans
 from playmart.plans.matching import TRACK
@@ -86,7 +86,7 @@ def hourly_usage(
 
     def write(table: Table, batch: DataFrame, mark: Mark) -> None:
         with cached(batch) as changed:
-            months = periods_in(changed, "month")
+            months = dates_in(changed, changed.month)
             merged = overlay(table.read_partitions(months), changed, table.spec.key)
             table.replace(merged, months, mark)
 
@@ -136,7 +136,7 @@ def daily_chart(
         counts = companion(warehouse, TITLE_PLAYS, mark)
         with cached(_title_plays(batch, records)) as added:
             counts.append(added, mark=mark)
-            dates = periods_in(added, "play_date")
+            dates = dates_in(added, added.play_date)
         touched = F.col("play_date").isin(dates)
         totals = (
             counts.read_partitions({day - timedelta(day.weekday()) for day in dates})
@@ -175,8 +175,8 @@ def listening_sessions(
     def write(table: Table, batch: DataFrame, mark: Mark) -> None:
         weeks = table.partitions
         if weeks:
-            reach = batch.agg(F.min(clock.week_start(f"ts - {gap_ms}"))).first()[0]
-            weeks = [week for week in weeks if reach and week >= reach]
+            reached = dates_in(batch, clock.week_start(f"try_subtract(ts, {gap_ms})"))
+            weeks = [week for week in weeks if reached and week >= reached[0]]
         spans = (
             batch.groupBy("user_id", clock.time_slot(gap_ms).alias("slot"))
             .agg(F.expr("min(ts) AS start_ts"), F.expr("max(ts) AS end_ts"), *play_totals())

@@ -15,7 +15,7 @@ from playmart.tables import SONGPLAYS, STAGING_EVENTS
 from tests.support.compare import assert_same_table, run_sql, tuples
 from tests.support.faults import stopping_after_commit, stopping_before_commit
 from tests.support.files import log_line, write_files, write_sources
-from tests.support.rows import arrow_table, event, ms, read_rows
+from tests.support.rows import arrow_table, event, ms, read_rows, record, records_frame
 
 STREAMS = [
     (SONGPLAYS, loads.append_songplays, SONGPLAYS_SQL),
@@ -69,6 +69,25 @@ def test_shuffled_batches_and_stops_give_the_batch_result(
     assert_same_table(warehouse.read(spec).select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("spec", "start"),
+    [
+        (summaries.HOURLY_USAGE, summaries.hourly_usage),
+        (summaries.TITLE_PLAYS, summaries.daily_chart),
+        (summaries.LISTENING_SESSIONS, summaries.listening_sessions),
+    ],
+)
+def test_times_in_the_wrong_unit_are_set_aside_and_block_no_stream(
+    spark, warehouse, inbox, spec, start
+):
+    records = [records_frame(spark, [record()])] if start is summaries.daily_chart else []
+    for factors in ([1, 1000], [-1000, 1_000_000]):
+        inbox.deliver([event(ts=ms("2021-01-04") * factor) for factor in factors])
+        start(warehouse, inbox.stream, *records).awaitTermination()
+    stored = warehouse.table(spec.name)
+    assert (stored.read().count(), stored.quarantine().count()) == (1, 3)
+
+
 def test_a_late_play_joins_two_sessions_across_the_end_of_a_week(warehouse, inbox):
     def sessions_after(*moments):
         inbox.deliver([event(ts=ms(moment)) for moment in moments])
