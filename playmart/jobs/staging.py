@@ -93,14 +93,14 @@ def load_log_folders(spark: SparkSession, settings: Settings) -> DataFrame:
     clean = checked.where(f"{FAULTS} IS NULL")
     faulty = lines.numbered(checked.where(f"{FAULTS} IS NOT NULL"))
 
-    folders = spill(_judge_folders(clean.unionByName(faulty)))
+    folders = spill(_assess_folders(clean.unionByName(faulty)))
     admitted = without_blanks(clean).join(folders.where("status = 'failed'"), "folder", "left_anti")
     warehouse.store(STAGING_EVENTS, admitted.unionByName(faulty).drop("folder"))
     warehouse.store(FOLDER_LOADS, folders)
     return folders
 
 
-def _judge_folders(checked: DataFrame) -> DataFrame:
+def _assess_folders(checked: DataFrame) -> DataFrame:
     # A bad line forms a group of its own, so that it counts once however many objects it spoils.
     bad_line = F.expr(f"if({FAULTS} IS NULL, NULL, struct(file_path, line_no)) AS bad_line")
     return (

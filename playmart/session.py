@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load or a micro-batch generates more classes than the 100 that Spark keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Song files are tiny. This packs 128 of them into a task, not 32, and splits small tables too.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Let Spark remove the checkpoints of finished iterations.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

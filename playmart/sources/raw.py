@@ -57,6 +57,9 @@ class TraceableLines:
 
     In text files, ``bodies`` has a row id for ``line_no``. ``numbered`` turns it into the line
     number for the few rows that need one, so that the other lines are never shuffled.
+
+    That takes a second pass, which must cut the files like the first. Where the number of executors
+    changes during a job, set ``spark.sql.files.minPartitionNum`` to make sure of that.
     """
 
     def __init__(self, spark: SparkSession, location: str):
