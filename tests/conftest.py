@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
-            # Jobs this short end before the optimizing compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
             # Like those of a cluster, the Python workers do not see the working directory.
             "spark.executorEnv.PYTHONSAFEPATH": "1",
