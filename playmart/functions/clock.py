@@ -67,6 +67,12 @@ def is_calendar_date(column: str) -> str:
     return f"`{column}` BETWEEN DATE'{date.min}' AND DATE'{date.max}'"
 
 
+def nearest_calendar_date(day_number: Column) -> Column:
+    """A day counted from 1970 as a date, or else the nearest that ``is_calendar_date``."""
+    first, last = (F.lit((day - EPOCH).days) for day in (date.min, date.max))
+    return F.date_from_unix_date(F.greatest(F.least(day_number, last), first).cast("int"))
+
+
 def utc_hour(ts: str = "ts") -> Column:
     return F.expr(f"int(pmod({ts}, {DAY_MS}) div {HOUR_MS})")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.keys import with_dense_ids
-from playmart.session import materialize, spill
+from playmart.session import discard, materialize, spill
 
 _PAGERANK_STEPS_PER_CHECK = 4
 
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
     links = materialize(links.where("src <> dst").distinct())
     while not _only_stars(links):
-        links = spill(_small_star(materialize(_large_star(links))))
+        earlier, links = links, spill(_small_star(materialize(_large_star(links))))
+        discard(earlier)
     return links.selectExpr("src AS node", "dst AS component")
 
 

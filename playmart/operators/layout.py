@@ -1,27 +1,68 @@
-"""How the rows of a table are dealt out to its files."""
+"""How the rows of a table are dealt out to its folders and files."""
 
-from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions import clock
+from playmart.session import shuffle_partitions
 from playmart.tables import TableSpec
 
+PERIOD = "period"
 
-def arrange(rows: DataFrame, spec: TableSpec, folder_columns: Sequence[str] = ()) -> DataFrame:
-    """Partition and sort rows for writing, with at most one shuffle.
+_TASKS_PER_BUCKET = 4
+
+
+def folder_columns(spec: TableSpec) -> list[str]:
+    """The columns that name the folders below a write, from the top."""
+    return ["rejected", *filter(None, [spec.partition_by, spec.period and PERIOD])]
+
+
+def period_of(spec: TableSpec, day: date) -> str:
+    """The name of the period in which a UTC date lies."""
+    return str(day.replace(day=1) if spec.period[1] == "month" else day)
+
+
+def arrange(rows: DataFrame, spec: TableSpec, tasks: int | None = None) -> DataFrame:
+    """Partition and sort rows that have ``rejected`` for writing, with at most one shuffle.
 
     No key can overload a writer. A distributed or partitioned table is rebalanced, which lets
     adaptive execution split the rows of a hot key. A table that is only ordered is cut into ranges,
     which may end between the rows of one key because the task that a row comes from breaks the tie.
+    So is any table for which a number of ``tasks`` is given. A period alone costs no shuffle.
     """
-    partition = [spec.partition_by] if spec.partition_by else []
-    if spec.distribute_by or partition:
-        rows = rows.hint("rebalance", *partition, *spec.distribute_by)
+    if spec.period:
+        rows = rows.withColumn(PERIOD, _period(spec))
+    folders = folder_columns(spec)
+    if tasks:
+        rows = _in_ranges(rows, [tasks, *folders, *spec.distribute_by, *spec.order_by])
+    elif spec.distribute_by or spec.partition_by:
+        rows = _rebalanced(rows, spec)
     elif spec.order_by:
-        rows = (
-            rows.withColumn("source_task", F.spark_partition_id())
-            .repartitionByRange(*spec.order_by, "source_task")
-            .drop("source_task")
-        )
-    return rows.sortWithinPartitions(*folder_columns, *spec.order_by) if spec.order_by else rows
+        rows = _in_ranges(rows, list(spec.order_by))
+    return rows.sortWithinPartitions(*folders, *spec.order_by) if spec.order_by else rows
+
+
+def _period(spec: TableSpec) -> Column:
+    column, unit = spec.period
+    if spec.columns[column] == "bigint":
+        day = clock.nearest_calendar_date(clock.time_slot(clock.DAY_MS, column))
+    else:
+        day = clock.nearest_calendar_date(F.unix_date(F.col(column).cast("date")))
+    return F.trunc(day, "month") if unit == "month" else day
+
+
+def _in_ranges(rows: DataFrame, arguments: list[int | str]) -> DataFrame:
+    numbered = rows.withColumn("source_task", F.spark_partition_id())
+    return numbered.repartitionByRange(*arguments, "source_task").drop("source_task")
+
+
+def _rebalanced(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    _, *folders = folder_columns(spec)
+    if not (folders and spec.distribute_by):
+        return rows.hint("rebalance", *folders, *spec.distribute_by)
+    # Dealt out key by key, every task would write a small file into every folder.
+    buckets = max(shuffle_partitions(rows.sparkSession) // _TASKS_PER_BUCKET, 1)
+    bucketed = rows.withColumn("key_bucket", F.pmod(F.hash(*spec.distribute_by), F.lit(buckets)))
+    return bucketed.hint("rebalance", *folders, "key_bucket").drop("key_bucket")

@@ -3,15 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playmart import operators
-
-# The few functions that run inside tasks travel with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(operators)
-
 # Stands in for the length of a zero vector, which then stays zero when it is scaled.
 SHORTEST_LENGTH = 1e-30
 

@@ -1,15 +1,17 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.sources.files import Folder, own_token
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -33,6 +35,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SPILLED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
@@ -66,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession) -> str:
     """Name a new location of its own inside the shared folder."""
-    return f"{shared_folder(spark)}/playmart-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/playmart-{own_token()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -86,7 +90,16 @@ def spill(rows: DataFrame) -> DataFrame:
     """
     location = scratch_location(rows.sparkSession)
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    _SPILLED[stored] = location
+    return stored
+
+
+def discard(*spilled: DataFrame) -> None:
+    """Delete the files of results of ``spill`` that nothing will read again. Others are ignored."""
+    for rows in spilled:
+        if location := _SPILLED.pop(rows, None):
+            Folder(rows.sparkSession, location).remove_own()
 
 
 @contextmanager

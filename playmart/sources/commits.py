@@ -4,15 +4,17 @@ A plain Parquet table shows a load file by file while it is moved into place, an
 content before an overwrite has succeeded. So Spark writes each load into a folder of its own, and
 the load becomes visible when a small JSON file that lists the table's current folders appears::
 
-    songplays/commits/00000002.json
-    songplays/data/load_no=1/write=5f0c.../rejected=false/part-*.parquet
-    songplays/data/load_no=1/write=5f0c.../rejected=true/part-*.parquet
+    users/commits/00000002.json
+    users/data/load_no=1/write=2-5f0c.../rejected=false/part-*.parquet
+    users/data/load_no=1/write=2-5f0c.../rejected=true/part-*.parquet
 
-A job that dies before that has changed nothing, and a reader never sees half a load.
+A job that dies before that has changed nothing, and a reader never sees half a load. A write is
+named after the only version that can publish it, so once that is taken it can no longer succeed.
 """
 
 import json
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from playmart.sources.files import Folder
@@ -54,7 +56,8 @@ class CommitLog:
     def __init__(self, root: Folder, table: str):
         self._root = root
         self._folder = f"{table}/commits"
-        self.version = root.count(f"{self._folder}/[0-9]*.json")
+        names = root.glob(f"{self._folder}/[0-9]*.json")
+        self.version = max((int(PurePosixPath(name).stem) for name in names), default=0)
 
     def latest(self) -> Commit | None:
         """The table's state, or None if it was never created or has been dropped."""

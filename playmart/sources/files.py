@@ -1,27 +1,60 @@
 """Small files and listings, through the Hadoop file system that Spark itself reads from."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_TOKEN = re.compile("[0-9a-f]{32}")
+_OWN_TOKENS: set[str] = set()
+
+
+def own_token() -> str:
+    """A random part for the name of a new folder, which marks it as made by this run."""
+    _OWN_TOKENS.add(token := uuid.uuid4().hex)
+    return token
+
+
+def as_pattern(name: str) -> str:
+    """The pattern that matches just this name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
 
 class Folder:
-    """A location on any file system of the session. Nothing here deletes or overwrites."""
+    """A location on any file system of the session.
+
+    Nothing here overwrites, and nothing is deleted but what this run has made itself.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._path(location)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(root).toString()
 
-    def count(self, pattern: str) -> int:
-        """Number of entries that match a pattern."""
-        return len(self._fs.globStatus(self._child(pattern)) or [])
-
     def glob(self, pattern: str) -> list[str]:
-        """Relative names of the entries that match a pattern."""
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().toString()[len(self.location) + 1 :] for status in found)
+        """Relative names of the entries that match a pattern, in order."""
+        found = self._fs.globStatus(self._child(pattern))
+        paths = self._each(found, "getPath") if found else []
+        return sorted(path[len(self.location) + 1 :] for path in paths)
+
+    def files(self, pattern: str = "") -> dict[str, int]:
+        """The path and bytes of every file under what a pattern matches, whatever its name."""
+        sizes, entries = {}, self._fs.globStatus(self._child(pattern))
+        while entries:
+            facts = (self._each(entries, getter) for getter in ("getPath", "getLen", "isDirectory"))
+            folders = []
+            for path, size, is_folder in zip(*facts):
+                if is_folder == "true":
+                    folders.append(path)
+                else:
+                    sizes[path] = int(size)
+            below = self._gateway.new_array(self._path, len(folders))
+            for number, path in enumerate(folders):
+                below[number] = self._path(path)
+            entries = self._fs.listStatus(below)
+        return sizes
 
     def size(self, name: str = "") -> int:
         """Bytes in a file, or in all files under a folder."""
@@ -36,15 +69,50 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; fail if the name is taken."""
-        draft, final = self._child(f"_drafts/{uuid.uuid4().hex}"), self._child(name)
+        draft = self._child(f"_drafts/{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        self._publish(draft, name)
+
+    def publish_copy(self, name: str, original: str) -> None:
+        """Like ``publish_text``, with the content of a file on any file system."""
+        draft, source = self._child(f"_drafts/{uuid.uuid4().hex}"), self._path(original)
+        conf, tools = self._fs.getConf(), getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(source.getFileSystem(conf), source, self._fs, draft, False, conf)
+        self._publish(draft, name)
+
+    def make(self) -> None:
+        """Create the folder if it is absent."""
+        self._fs.mkdirs(self._child(""))
+
+    def remove_own(self, name: str = "") -> bool:
+        """Delete an entry if it is, or lies in, a folder that this run has made; tell if it was."""
+        if _OWN_TOKENS.isdisjoint(_TOKEN.findall(f"{self.location}/{name}")):
+            return False
+        return self._fs.delete(self._child(name), True)
+
+    @property
+    def uri(self) -> str:
+        """The location with special characters escaped, as Spark reports the paths of files."""
+        return self._path(self.location).toUri().toString()
+
+    def _publish(self, draft, name: str) -> None:
+        final = self._child(name)
         self._fs.mkdirs(final.getParent())
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.location}/{name} was written by another job")
 
+    def _each(self, entries, getter: str) -> list[str]:
+        """One property of all entries of a listing. A call into the JVM for each would be slow."""
+        collections = "org.apache.commons.collections4"
+        read = getattr(self._jvm, f"{collections}.TransformerUtils").invokerTransformer(getter)
+        listed = getattr(self._jvm, f"{collections}.IteratorUtils").getIterator(entries)
+        values = getattr(self._jvm, f"{collections}.CollectionUtils").collect(listed, read)
+        joined = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").join("\0", values)
+        return joined.split("\0")
+
     def _child(self, name: str):
         return self._path(f"{self.location}/{name}")

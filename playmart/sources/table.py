@@ -1,23 +1,29 @@
 """A Parquet table that changes in one commit: write, audit, publish."""
 
-import uuid
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators import constraints, layout
+from playmart.operators import constraints, layout, versions
 from playmart.operators.constraints import FAULTS
 from playmart.operators.frames import empty_frame
 from playmart.operators.keys import unique_ids
+from playmart.operators.layout import PERIOD
 from playmart.sources.commits import Commit, CommitLog, Mark
-from playmart.sources.files import Folder
+from playmart.sources.files import Folder, own_token
 from playmart.tables import to_ddl
 
 # Most bytes of Parquet in a table that is broadcast. In memory it takes some ten times as many.
 REPLICATE_LIMIT_BYTES = 16 * 2**20
+COMPACTED_FILE_BYTES = 128 * 2**20
+# A partition of a versioned table is rewritten once this many loads have written to it.
+MAX_VERSION_LOADS = 32
 
 # Why a quarantined row was refused and, if it came from JSON, where it was and how it read.
 QUARANTINE_COLUMNS = {
@@ -27,7 +33,8 @@ QUARANTINE_COLUMNS = {
     "object_no": "int",
     "raw_text": "string",
 }
-_FOLDER_COLUMNS = {"load_no": "int", "write": "string", "rejected": "string"}
+_FOLDER_COLUMNS = {"load_no": "int", "write": "string", "rejected": "string", PERIOD: "string"}
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = date | str
 
@@ -46,11 +53,15 @@ class ConstraintViolation(ValueError):
 
 @dataclass(frozen=True)
 class Load:
-    """The folders that one write produced."""
+    """Folders of rows and of quarantine, such as those that one write produced."""
 
     accepted: list[str] = field(default_factory=list)
     rejected: list[str] = field(default_factory=list)
 
+    @classmethod
+    def of(cls, folders: Sequence[str]) -> "Load":
+        return cls(*([f for f in folders if _named(f, "rejected") == x] for x in ("false", "true")))
+
 
 class Table:
     """A table as of one commit. Writing fails if another job has committed in the meantime."""
@@ -77,23 +88,61 @@ class Table:
     def is_empty(self) -> bool:
         return not self._state.accepted
 
+    @property
+    def created_in(self) -> int:
+        """The version that created the table. It tells a recreated table from the old one."""
+        return self._state.created_in
+
     def holds(self, mark: Mark | None) -> bool:
         """Whether the write that carries this mark has been committed."""
         return mark is not None and self._state.marks.get(mark.writer, -1) >= mark.sequence
 
     def progress_location(self, feed: str) -> str:
         """Where a stream into this table keeps its checkpoint. A recreated table starts afresh."""
-        return f"{self._root.location}/{self.spec.name}/streams/{self._state.created_in}/{feed}"
+        return f"{self._root.location}/{self.spec.name}/streams/{self.created_in}/{feed}"
 
-    def read(self, load: Load | None = None, with_load_no: bool = False) -> DataFrame:
-        """The stored rows, or those of one load; optionally with the number of their load."""
-        extra = {"load_no": "int"} if with_load_no else {}
-        return self._scan((load or self._state).accepted, self.spec.columns | extra)
+    def files(self) -> dict[str, int]:
+        """The path and bytes of each data file of the stored rows."""
+        listed = (self._root.files(f"{self._data}/{name}/*.parquet") for name in self._state.accepted)
+        return {path: size for sizes in listed for path, size in sizes.items()}
 
-    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+    def read(
+        self,
+        load: Load | None = None,
+        with_load_no: bool = False,
+        with_hidden: bool = False,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The stored rows, or those of some folders; optionally with the number of their load.
+
+        ``narrow`` picks rows by their key, before the versions of a key are brought together.
+        """
+        folders = (load or self._state).accepted
+        columns = [*self.spec.columns, *(self.spec.hidden if with_hidden else ())]
+        if self.spec.versioned and len({_named(name, "load_no") for name in folders}) > 1:
+            written = narrow(self._scan(folders, [*columns, "load_no", versions.DELETED]))
+            rows = versions.newest(written, [*self.spec.key, *self._partition_columns])
+            return rows.select(*columns, *["load_no"] * with_load_no)
+        return narrow(self._scan(folders, columns + ["load_no"] * with_load_no))
+
+    def read_partitions(self, partitions: Collection[Partition], **options) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         folders = [name for name in self._state.accepted if self._partition(name) in partitions]
-        return self.read(Load(folders))
+        return self.read(Load(folders), **options)
+
+    def read_periods(self, days: Iterable[date], **options) -> DataFrame:
+        """The rows of the periods in which some UTC dates lie; all rows if the table has none."""
+        if not self.spec.period:
+            return self.read(**options)
+        periods = {layout.period_of(self.spec, day) for day in days}
+        folders = [name for name in self._state.accepted if _named(name, PERIOD) in periods]
+        return self.read(Load(folders), **options)
+
+    def read_between(self, first: date, last: date = date.max, **options) -> DataFrame:
+        """Like ``read_periods``, for all dates from ``first`` to ``last``."""
+        starts = (_named(name, PERIOD) for name in self._state.accepted if self.spec.period)
+        days = [day for day in map(date.fromisoformat, starts) if first <= day <= last]
+        return self.read_periods([first, *days], **options)
 
     def read_for_join(self) -> DataFrame:
         """The stored rows, broadcast if the table is declared replicated and measures small."""
@@ -115,6 +164,14 @@ class Table:
         """
         if self.holds(mark):
             return Load()
+        with self.appending(rows, strict, mark) as load:
+            return load
+
+    @contextmanager
+    def appending(
+        self, rows: DataFrame, strict: bool = False, mark: Mark | None = None
+    ) -> Iterator[Load]:
+        """Write rows as ``append`` does, but commit them only when the block ends without error."""
         highest_id = self._highest_id()
         arranged = self._arrange(rows, generated=self.spec.identity)
         if self.spec.identity:
@@ -122,10 +179,10 @@ class Table:
             arranged = arranged.withColumn(self.spec.identity, ids)
         load = self._write(arranged)
         if strict and load.rejected:
-            self._commit(self._state.accepted, load.rejected, highest_id, mark=None)
+            self._commit(Load(rejected=load.rejected), highest_id)
             raise self._violation(load)
-        self._commit(self._state.accepted + load.accepted, load.rejected, highest_id, mark)
-        return load
+        yield load
+        self._commit(load, highest_id, mark)
 
     def replace(
         self,
@@ -139,35 +196,84 @@ class Table:
         """
         if self.holds(mark):
             return Load()
-        highest_id = self._highest_id()
-        load = self._write(self._arrange(rows))
-        kept = [
+        replaced = [
             folder
             for folder in self._state.accepted
-            if partitions is not None and self._partition(folder) not in partitions
+            if partitions is None or self._partition(folder) in partitions
         ]
-        self._commit(kept + load.accepted, load.rejected, highest_id, mark)
-        return load
+        return self._swap(replaced, self._arrange(rows), mark)
+
+    def upsert(
+        self, rows: DataFrame, instead_of: DataFrame | None = None, mark: Mark | None = None
+    ) -> None:
+        """Store the rows of a versioned table as the newest of their keys, in one commit.
+
+        Of the stored rows ``instead_of``, those that are not among the new ones are deleted, and
+        those that are unchanged are not written again. The files of all other rows stay untouched,
+        until a partition has gathered so many versions that it is rewritten.
+        """
+        if not self.spec.versioned:
+            raise ValueError(f"{self.spec.name} keeps no versions")
+        is_plain = instead_of is None or self.is_empty
+        self.append(rows if is_plain else versions.changes(instead_of, rows), mark=mark)
+        loads = Counter(map(_place, self._state.accepted))
+        if crowded := [f for f in self._state.accepted if loads[_place(f)] >= MAX_VERSION_LOADS]:
+            self._swap(crowded, self._arrange(self.read(Load(crowded))))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows that equal one of the keys in its columns, from the quarantine too.
+
+        It takes one commit, or none if there is no such row. Only folders with one are rewritten.
+        """
+        path = ["load_no", "write", *self._folder_columns]
+        found = self._scan(self.folders, keys.columns + path).join(keys, keys.columns, "left_semi")
+        parts = (f"'{name}=' || nvl(string({name}), '{_NULL_FOLDER}')" for name in path)
+        touched = ["/".join(row) for row in found.selectExpr(*parts).distinct().collect()]
+        if not touched:
+            return
+        if self.spec.versioned:
+            touched = self.folders
+        rows = self.read(Load.of(touched), with_hidden=True)
+        rows = rows.unionByName(self.quarantine(Load.of(touched)), allowMissingColumns=True)
+        self._swap(touched, self._arrange(rows.join(keys, keys.columns, "left_anti")))
 
     def compact(self) -> None:
-        """Rewrite many small loads as one, in the declared layout."""
-        self.replace(self.read())
+        """Rewrite all loads as one, in the declared layout, and never as more files than before."""
+        if sizes := self.files():
+            # Ranges give a file per task, and one more wherever a folder ends within a task.
+            most = len(sizes) - len(set(map(_place, self._state.accepted))) + 1
+            tasks = min(math.ceil(sum(sizes.values()) / COMPACTED_FILE_BYTES), most)
+            self._swap(self._state.accepted, self._arrange(self.read(with_hidden=True), tasks=tasks))
+
+    @property
+    def _optional_columns(self) -> dict[str, str]:
+        return self.spec.hidden | ({versions.DELETED: "boolean"} if self.spec.versioned else {})
+
+    @property
+    def _folder_columns(self) -> list[str]:
+        return layout.folder_columns(self.spec)
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [name for name in [self.spec.partition_by] if name and name not in self.spec.key]
 
-    def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], names: Iterable[str]) -> DataFrame:
+        types = QUARANTINE_COLUMNS | self.spec.columns | self._optional_columns | _FOLDER_COLUMNS
         if not folders:
-            return empty_frame(self._spark, columns)
+            return empty_frame(self._spark, {name: types[name] for name in names})
         base = f"{self._root.location}/{self._data}"
-        reader = self._spark.read.schema(to_ddl({**columns, **_FOLDER_COLUMNS}))
-        paths = [f"{base}/{folder}" for folder in folders]
-        return reader.option("basePath", base).parquet(*paths).selectExpr(*columns)
+        reader = self._spark.read.schema(to_ddl(types)).option("basePath", base)
+        return reader.parquet(*(f"{base}/{path}" for path in folders)).selectExpr(*names)
 
-    def _arrange(self, rows: DataFrame, generated: str | None = None) -> DataFrame:
+    def _arrange(
+        self, rows: DataFrame, generated: str | None = None, tasks: int | None = None
+    ) -> DataFrame:
         """Check the columns, flag the ``rejected`` rows and lay all rows out for writing."""
-        spec = self.spec
+        spec, optional = self.spec, self._optional_columns
         expected = {name: kind for name, kind in spec.columns.items() if name != generated}
         notes = [name for name in QUARANTINE_COLUMNS if name not in spec.columns]
         found = {name: kind for name, kind in rows.dtypes if name not in notes}
-        if found != expected:
+        if optional | found != optional | expected:
             raise SchemaMismatch(f"{spec.name} takes the columns {expected}, not {found}")
 
         rules = [constraints.not_null(name) for name in spec.required if name in expected]
@@ -176,25 +282,25 @@ class Table:
         given_notes = [name for name in notes if name == FAULTS or name in rows.columns]
         flagged = constraints.with_faults(rows, rules).selectExpr(
             *expected,
+            *(c if c in found else f"CAST(NULL AS {kind}) AS {c}" for c, kind in optional.items()),
             *(f"if({FAULTS} IS NULL, NULL, {name}) AS {name}" for name in given_notes),
             f"{FAULTS} IS NOT NULL AS rejected",
         )
-        return layout.arrange(flagged, spec, self._folder_columns)
-
-    @property
-    def _folder_columns(self) -> list[str]:
-        return ["rejected", self.spec.partition_by] if self.spec.partition_by else ["rejected"]
+        return layout.arrange(flagged, spec, tasks)
 
     def _write(self, arranged: DataFrame) -> Load:
         """Write accepted and rejected rows apart, in one pass, where no reader looks yet."""
-        target = f"{self._data}/load_no={self._state.loads + 1}/write={uuid.uuid4().hex}"
+        write = f"write={self._log.version + 1}-{own_token()}"
+        target = f"{self._data}/load_no={self._state.loads + 1}/{write}"
         arranged.write.partitionBy(self._folder_columns).parquet(f"{self._root.location}/{target}")
         pattern = "/".join([target, *(f"{column}=*" for column in self._folder_columns)])
-        written = [name.removeprefix(f"{self._data}/") for name in self._root.glob(pattern)]
-        return Load(
-            accepted=[name for name in written if "/rejected=false" in name],
-            rejected=[name for name in written if "/rejected=true" in name],
-        )
+        return Load.of([name.removeprefix(f"{self._data}/") for name in self._root.glob(pattern)])
+
+    def _swap(self, folders: Collection[str], arranged: DataFrame, mark: Mark | None = None) -> Load:
+        highest_id = self._highest_id()
+        load = self._write(arranged)
+        self._commit(load, highest_id, mark, replaced=set(folders))
+        return load
 
     def _violation(self, load: Load) -> ConstraintViolation:
         example = f"min(concat_ws(' at ', {FAULTS}, concat(file_path, ':', line_no)))"
@@ -211,12 +317,13 @@ class Table:
         return max(self._state.highest_id, in_newest)
 
     def _commit(
-        self, accepted: list[str], rejected: list[str], highest_id: int, mark: Mark | None
+        self, load: Load, highest_id: int, mark: Mark | None = None, replaced: Collection[str] = ()
     ) -> None:
+        kept = Load.of([folder for folder in self.folders if folder not in replaced])
         state = replace(
             self._state,
-            accepted=accepted,
-            rejected=self._state.rejected + rejected,
+            accepted=kept.accepted + load.accepted,
+            rejected=kept.rejected + load.rejected,
             loads=self._state.loads + 1,
             highest_id=highest_id,
             marks=self._state.marks | ({mark.writer: mark.sequence} if mark else {}),
@@ -225,6 +332,16 @@ class Table:
         self._state = state
 
     def _partition(self, folder: str) -> Partition:
-        value = folder.rpartition("=")[2]
-        is_date = self.spec.columns[self.spec.partition_by] == "date"
+        value = _named(folder, self.spec.partition_by)
+        is_date = self.spec.columns.get(self.spec.partition_by) == "date"
         return date.fromisoformat(value) if is_date else value
+
+
+def _named(folder: str, column: str) -> str:
+    """The value that a folder's path gives a column."""
+    return dict(part.split("=", 1) for part in folder.split("/"))[column]
+
+
+def _place(folder: str) -> str:
+    """The part of a folder's path that is the same in every load."""
+    return folder.split("/", 2)[2]

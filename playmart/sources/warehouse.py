@@ -1,8 +1,6 @@
-"""A folder of tables.
-
-No file is ever deleted here; ``Warehouse.unused_folders`` names what a retention job may remove.
-"""
+"""A folder of tables."""
 
+import re
 from collections.abc import Iterable
 from contextlib import ExitStack
 
@@ -82,12 +80,37 @@ class Warehouse:
                 views.callback(self.spark.catalog.dropTempView, table.spec.name)
             return self.spark.sql(statement)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped, failed or still running loads, which no table lists."""
+    def unused_folders(self, table: str = "*") -> list[str]:
+        """Folders of replaced, dropped and failed loads, which no table lists or ever will.
+
+        A load that may still commit is left out. A killed job looks like one until its table's next
+        commit. A reader that began before the last commit may still be reading these folders.
+        """
+        # Folders are listed before the commits are read, so a load that ends in between is in use.
+        written = self.folder.glob(f"{table}/data/load_no=*/write=*/{{rejected=*,_temporary}}")
+        logs = {name: CommitLog(self.folder, name) for name in {f.split("/")[0] for f in written}}
         in_use = {
-            "/".join([table.spec.name, "data", *folder.split("/")[:3]])
-            for table in self.tables()
-            for folder in table.folders
+            "/".join([name, "data", *folder.split("/")[:3]])
+            for name, log in logs.items()
+            if (state := log.latest())
+            for folder in state.accepted + state.rejected
         }
-        written = self.folder.glob("*/data/load_no=*/write=*/rejected=*")
-        return [f"{self.folder.location}/{folder}" for folder in written if folder not in in_use]
+        return [
+            f"{self.folder.location}/{folder}"
+            for folder in written
+            if folder not in in_use and _target_version(folder) <= logs[folder.split("/")[0]].version
+        ]
+
+    def free_own_folders(self, table: str = "*") -> int:
+        """Delete the ``unused_folders`` that this run has written itself, and count their bytes."""
+        freed = 0
+        for location in self.unused_folders(table):
+            name = location.removeprefix(f"{self.folder.location}/")
+            size = self.folder.size(name)
+            freed += size if self.folder.remove_own(name) else 0
+        return freed
+
+
+def _target_version(folder: str) -> int:
+    named = re.search(r"/write=(\d+)-", folder)
+    return int(named[1]) if named else 0

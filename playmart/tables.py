@@ -1,7 +1,7 @@
 """Declarations of the two staging tables and the five tables of the star."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 TEXT_LIMIT_BYTES = 200
 WHOLE_SECONDS = "decimal(18,0)"
@@ -25,7 +25,11 @@ class TableSpec:
         distribute_by: Rows equal in these columns are kept in the same files.
         order_by: Order of the rows in a file and, if nothing else places them, across files.
         partition_by: Date or label that names a folder, which can be skipped or replaced alone.
+        period: A time or epoch milliseconds, and 'day' or 'month': each such UTC period of that
+            column has a folder too.
         replicated: Joins may copy the table to every executor while it is small.
+        hidden: Further columns that a writer may fill for later jobs. Readers must ask for them.
+        versioned: Changes are appended as new versions of their key, of which the newest is read.
     """
 
     name: str
@@ -37,7 +41,10 @@ class TableSpec:
     distribute_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     partition_by: str | None = None
+    period: tuple[str, str] | None = None
     replicated: bool = False
+    hidden: dict[str, str] = field(default_factory=dict)
+    versioned: bool = False
 
     @classmethod
     def from_json(cls, fields: dict) -> "TableSpec":
@@ -76,6 +83,7 @@ STAGING_EVENTS = TableSpec(
         "userid": "string",
     },
     required=("ts",),
+    period=("ts", "day"),
 )
 
 STAGING_SONGS = TableSpec(
@@ -112,6 +120,17 @@ SONGPLAYS = TableSpec(
     identity="songplay_id",
     distribute_by=("user_id",),
     order_by=("start_time",),
+    partition_by="match_state",
+    period=("start_time", "month"),
+    # A play is matched, open or repaired. One that found no record keeps the track that the client
+    # reported. ``delivery`` names the one that added or repaired the row, if any did.
+    hidden={
+        "match_state": "string",
+        "song": "string",
+        "artist": "string",
+        "length": WHOLE_SECONDS,
+        "delivery": "string",
+    },
 )
 
 USERS = TableSpec(
@@ -173,6 +192,7 @@ TIME = TableSpec(
     required=("start_time", "hour", "day", "week", "month", "year", "weekday"),
     key=("start_time",),
     order_by=("start_time",),
+    period=("start_time", "month"),
     replicated=True,
 )
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -144,6 +145,58 @@ def test_create_keeps_an_existing_table_and_drop_forgives_a_missing_one(warehous
     assert warehouse.create(PAIRS).is_empty
 
 
+def test_a_table_goes_on_after_an_old_commit_file_is_lost(warehouse, pairs, tmp_path):
+    for value in (1, 2):
+        warehouse.store(PAIRS, pairs(("a", value)))
+    (tmp_path / "warehouse/pairs/commits/00000001.json").unlink()
+    assert warehouse.store(PAIRS, pairs(("a", 3))).read().count() == 3
+
+
+def test_a_load_is_unused_only_once_it_can_no_longer_commit(warehouse, pairs):
+    with warehouse.create(PAIRS).appending(pairs(("a", 1))):
+        assert (warehouse.unused_folders(), warehouse.free_own_folders()) == ([], 0)
+    with pytest.raises(FileExistsError), warehouse.create(PAIRS).appending(pairs(("lost", 2))):
+        warehouse.store(PAIRS, pairs(("b", 3)))
+    assert len(warehouse.unused_folders()) == 1
+    assert warehouse.free_own_folders() > 0
+    assert warehouse.unused_folders() == []
+    assert bag(warehouse.read(PAIRS)) == bag([("a", 1), ("b", 3)])
+
+
+def test_files_of_an_earlier_run_are_named_but_never_deleted(warehouse, pairs, monkeypatch):
+    warehouse.store(PAIRS, pairs(("a", 1)))
+    monkeypatch.setattr("playmart.sources.files._OWN_TOKENS", set())
+    warehouse.drop("pairs")
+    assert warehouse.free_own_folders() == 0
+    (folder,) = warehouse.unused_folders()
+    assert list(Path(urlparse(folder).path).glob("*.parquet"))
+
+
+def test_hidden_columns_and_periods_outlast_compaction_and_deletion(spark, warehouse, pairs):
+    spec = replace(PAIRS, period=("value", "day"), hidden={"note": "string"})
+    stored = warehouse.store(spec, pairs(("a", -1), ("b", 2**63 - 1), (None, 5)))
+    stored.append(pairs(("c", -2), ("d", 5), ("e", 6)).selectExpr("*", "upper(key) AS note"))
+    stored.compact()
+    assert (stored.read().columns, len(stored.files())) == (["key", "value"], 3)
+    untouched = stored.read_periods([date(1969, 12, 31), date.max]).inputFiles()
+    stored.delete(pairs(("any", 5)).select("value"))
+    assert set(untouched) < set(stored.read().inputFiles())
+    notes = stored.read(with_hidden=True).select("key", "note")
+    assert dict(tuples(notes)) == {"a": None, "b": None, "c": "C", "e": "E"}
+    assert stored.quarantine().isEmpty()
+
+
+def test_versions_replace_and_delete_keys_and_are_merged_in_time(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_VERSION_LOADS", 3)
+    stored = warehouse.create(replace(PAIRS, versioned=True))
+    stored.upsert(pairs(("same", 1), ("changed", 5), ("gone", 1)))
+    stored.upsert(pairs(("same", 1), ("changed", 2)), instead_of=stored.read())
+    assert bag(stored.read(with_load_no=True)) == bag([("same", 1, 1), ("changed", 2, 2)])
+    stored.upsert(pairs(("gone", None)))
+    assert bag(stored.read()) == bag([("same", 1), ("changed", 2), ("gone", None)])
+    assert len(stored.folders) == 1
+
+
 def test_an_ordered_table_has_sorted_files_that_do_not_overlap(spark, warehouse, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(2000).selectExpr("md5(string(id)) AS key", "id AS value")
