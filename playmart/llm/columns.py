@@ -1,7 +1,5 @@
 """Column expressions and small frame helpers that the operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +32,6 @@ def draw(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_HASH_RANGE)) / _HASH_RANGE
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once per row, even if ``body`` reads it in a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def count_below(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are less than a value, by binary search.
 

@@ -13,7 +13,8 @@ once per coordinate, and a text of ``n`` words takes ``n log n`` steps.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.columns import count_below, let
+from playmart.functions.binding import let
+from playmart.llm.columns import count_below
 
 COORDINATES = 64
 
@@ -55,8 +56,8 @@ def order_minhash(
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of coordinates in which two fingerprints agree; null if either is null."""
     ours, theirs = (F.regexp_extract_all(side, F.lit("." * _DIGITS), 0) for side in (left, right))
-    agreements = F.zip_with(ours, theirs, lambda a, b: (a == b).cast("int"))
-    return let(agreements, lambda bits: F.aggregate(bits, F.lit(0), lambda a, b: a + b) / F.size(bits))
+    agreements = F.zip_with(ours, theirs, lambda a, b: a == b)
+    return let(agreements, lambda each: F.size(F.array_remove(each, False)) / F.size(each))
 
 
 def _kmers(words: Column, width: int) -> Column:
@@ -75,7 +76,7 @@ def _numbered(kmers: Column) -> Column:
     def renumber(kmer: Column, index: Column) -> Column:
         identity = kmer.bitwiseAND(_HASH)
         occurrence = index - count_below(kmers, identity)
-        again = F.xxhash64(identity, occurrence).bitwiseAND(_HASH).bitwiseOR(kmer.bitwiseAND(_PLACE))
+        again = F.xxhash64(identity, occurrence).bitwiseAND(_HASH) + kmer.bitwiseAND(_PLACE)
         # Most k-mers are the first of their kind. They keep their hash and need no search.
         return F.when(F.get(kmers, index - 1) >= identity, again).otherwise(kmer)
 

@@ -15,11 +15,13 @@ BLOCK_MEASURES = (
     "link_density",
     "is_headline",
     "is_prose",
-    "in_article",
-    "outside_article",
+    "region",
+    "outside_story_region",
     "in_header",
     "in_furniture",
     "core_depth",
+    "story_depth",
+    "sibling_blocks",
     "parent_share",
     "tag_share",
 )
@@ -38,16 +40,16 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_ARTICLE = {"article", "main"}
 _FURNITURE = set("aside dialog footer form menu nav".split())
-_BREAKING = _PROSE | _ARTICLE | _FURNITURE
+_BREAKING = _PROSE | _FURNITURE | {"article", "main"}
 _BREAKING |= set("address body br center details div dl fieldset figure header hgroup hr".split())
 _BREAKING |= set("legend ol section summary table tr ul".split())
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "p": _BREAKING - {"br"}}
 _CLOSED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"}) | {"tr": {"tr"}}
 
 # Words in an element's class, id or role that sites commonly use for the article, and for the rest.
-_ARTICLE_NAMES = set("article content entry main post story".split())
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_COLUMN_NAMES = {"content", "main"}
 _HEADER_NAMES = {"head", "header"}
 _FURNITURE_NAMES = set(
     """ad ads adsense advert advertisement advertising adverts alert aside author banner breadcrumb
@@ -61,28 +63,32 @@ _FURNITURE_NAMES = set(
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element, with what it inherits. ``block`` and ``furniture`` may be the element itself."""
+    """An element, with what it inherits. ``block`` and ``furniture`` may be the element itself.
+
+    ``region`` is 2 inside an article, else 1 inside the main column, else 0.
+    """
 
     tag: str
     parent: "_Element | None" = None
     block: "_Element | None" = None
     furniture: "_Element | None" = None
-    in_article: bool = False
+    region: int = 0
     in_header: bool = False
     in_link: bool = False
     is_unseen: bool = False
     holds_headline: bool = False
     prose: float = 0
     credit: float = 0
+    blocks: int = 0
     core_depth: int = -1
+    story_depth: int = -1
 
     def child(self, tag: str, attributes: str) -> "_Element":
         names, is_hidden = _describe(attributes) if attributes and tag != "a" else (set(), False)
-        if tag not in _BREAKING or tag == "body":
-            names = set()
+        names = names | {tag} if tag in _BREAKING and tag != "body" else set()
         child = _Element(tag, self, self.block, self.furniture)
-        child.in_article = self.in_article or tag in _ARTICLE or bool(names & _ARTICLE_NAMES)
-        child.in_header = self.in_header or tag == "header" or bool(names & _HEADER_NAMES)
+        child.region = 2 if names & _ARTICLE_NAMES else self.region or bool(names & _COLUMN_NAMES)
+        child.in_header = self.in_header or bool(names & _HEADER_NAMES)
         child.in_link = self.in_link or (tag == "a" and "href" in attributes.lower())
         child.is_unseen = self.is_unseen or is_hidden or tag in _UNSEEN
         child.holds_headline = tag in ("h1", "main")
@@ -157,11 +163,13 @@ def _measure(elements: list[_Element], blocks: list[tuple[_Element, str, float]]
     owners = [owner for owner, _, _ in blocks]
     _unmask_wrappers(elements, owners, prose)
     free = [(owner, size) for owner, size in zip(owners, prose) if not owner.furniture]
-    best = _mark_core(elements, free)
+    core = _find_core(elements, free)
+    _mark_depths(elements, core, _find_story(core))
     by_tag = Counter()
     for owner, size in free:
-        by_tag[owner.tag] += size * (owner.core_depth >= 0)
-    has_article, in_core = any(owner.in_article for owner, _ in free), by_tag.total() or 1
+        by_tag[owner.tag] += size * (owner.story_depth >= 0)
+    in_story = by_tag.total() or 1
+    story_region = max((owner.region for owner, _ in free if owner.story_depth >= 0), default=0)
     return [
         (
             text,
@@ -169,13 +177,15 @@ def _measure(elements: list[_Element], blocks: list[tuple[_Element, str, float]]
             density,
             owner.tag == "h1",
             owner.tag in _PROSE,
-            owner.in_article,
-            has_article and not owner.in_article,
+            owner.region,
+            owner.region < story_region,
             owner.in_header,
             owner.furniture is not None,
             owner.core_depth,
-            max(owner.credit, _container(owner).credit) / best,
-            by_tag[owner.tag] / in_core,
+            owner.story_depth,
+            _container(owner).blocks,
+            max(owner.credit, _container(owner).credit) / (core.credit or 1),
+            by_tag[owner.tag] / in_story,
         )
         for (owner, text, density), count in zip(blocks, words)
     ]
@@ -198,16 +208,34 @@ def _unmask_wrappers(elements: list[_Element], owners: list[_Element], prose: li
             element.furniture = None
 
 
-def _mark_core(elements: list[_Element], free: list[tuple[_Element, float]]) -> float:
-    """Find the element that most directly holds the page's prose, and return its credit."""
+def _find_core(elements: list[_Element], free: list[tuple[_Element, float]]) -> _Element:
+    """The element that most directly holds the page's prose, or a headline with some prose."""
     for owner, size in free:
+        container = _container(owner)
+        container.blocks += size > 0
         # An element with several blocks, parted by line breaks, is their container itself.
         owner.credit += size * (size < owner.prose)
-        _container(owner).credit += size * (1 if size >= owner.prose else 0.5)
-        _container(_container(owner)).credit += 0.4 * size
-    core = max(elements, key=lambda element: element.credit * (1 + element.holds_headline))
-    core.core_depth = 0
+        container.credit += size * (1 if size >= owner.prose else 0.5)
+        _container(container).credit += 0.4 * size
+    titled = {_container(owner) for owner, _ in free if owner.tag == "h1" and not owner.in_header}
+    return max(elements, key=lambda e: e.credit * (1 + e.holds_headline + 2 * (e in titled)))
+
+
+def _find_story(core: _Element) -> _Element:
+    """The core, widened until it has the headline: within its article, or else by one element."""
+    story = core
+    while not story.holds_headline and _container(story).region == 2:
+        story = _container(story)
+    around = _container(story)
+    is_wider = story is core and around.holds_headline and around.tag != "body"
+    return around if is_wider and not story.holds_headline else story
+
+
+def _mark_depths(elements: list[_Element], core: _Element, story: _Element) -> None:
+    core.core_depth = story.story_depth = 0
     for element in elements[1:]:
-        if element is not core and element.parent.core_depth >= 0:
-            element.core_depth = element.parent.core_depth + (element.block is element)
-    return core.credit or 1
+        parent, step = element.parent, element.block is element
+        if parent.core_depth >= 0:
+            element.core_depth = parent.core_depth + step
+        if parent.story_depth >= 0:
+            element.story_depth = parent.story_depth + step

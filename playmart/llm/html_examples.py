@@ -24,9 +24,10 @@ _PARTS = {
     "footer": ("footer", "site-footer"),
 }
 _STYLES = (["semantic"], ["semantic", "named"], ["named"], ["semantic", "named", "bare"], ["bare"])
+_BODIES = [["{}"]] * 3 + [["<div>{}</div>"] * count for count in (1, 1, 3)]
 
 
-def labelled_pages(count: int = 400, seed: int = 0) -> pa.Table:
+def labelled_pages(count: int = 1000, seed: int = 0) -> pa.Table:
     """Pages as ``html``, each with the ``text`` that should be extracted from it."""
     chance = random.Random(seed)
     pages = [_Page(chance, _STYLES[number % len(_STYLES)]) for number in range(count)]
@@ -38,10 +39,15 @@ class _Page:
     def __init__(self, chance: random.Random, styles: list[str]):
         self.main_text: list[str] = []
         self._chance, self._styles, self._phrases = chance, styles, 0
+        # Some pages have little but the article, and on some the other parts are long-winded.
+        self._clutter = chance.choice([0, 0.5, 1, 1, 1, 1])
+        self._wordiness = 1 if "bare" in styles else chance.choice([1, 2, 6])
         self._paragraph = chance.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br><br>"])
 
     def render(self) -> str:
-        masthead = f"<div>{self._link(1, 3)}</div>" + self._maybe(0.5, f"<p>{self._words(2, 9)}</p>")
+        name = self._chance.choice([self._link, self._words])(1, 3)
+        masthead = self._chance.choice([f"<div>{name}</div>"] * 3 + [f"<h1>{name}</h1>"])
+        masthead += self._maybe(0.5, f"<p>{self._words(2, 9)}</p>")
         before = [
             self._maybe(0.4, self._part("notice", self._blurb(8, 40))),
             self._maybe(0.7, self._part("header", masthead)),
@@ -49,8 +55,9 @@ class _Page:
             self._maybe(0.5, self._part("advert", self._blurb(2, 25))),
         ]
         column = self._part("article", self._article()) + self._maybe(0.5, self._comments())
-        teasers = f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}"
-        sidebar = self._part("sidebar", teasers + self._maybe(0.4, self._blurb(10, 50)))
+        column += self._maybe(0.2, "".join(self._teaser() for _ in range(3)))
+        headlines = f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}"
+        sidebar = self._part("sidebar", headlines + self._maybe(0.4, self._blurb(10, 50)))
         middle = [self._chance.choice([column, self._part("column", column)])]
         middle.insert(self._chance.randrange(2), self._maybe(0.6, sidebar))
         after = [
@@ -67,9 +74,14 @@ class _Page:
                 html = f"<header>{html}<p>{self._words(2, 8)}</p></header>"
         html += self._maybe(0.3, self._part("byline", f"{self._words(1, 4)} {self._link(2, 2)}"))
         longest = self._chance.choice([12, 60, 160, 160])
-        for _ in range(self._chance.choice([1, 2, 3, 5, 8, 12])):
-            html += self._main(self._paragraph, 1, self._chance.choice([8, longest, longest]))
-            html += self._insert()
+        # The paragraphs follow the headline directly, or in one element or several of their own.
+        for wrapper in self._chance.choice(_BODIES):
+            paragraphs = [
+                self._main(self._paragraph, 1, self._chance.choice([8, longest, longest]))
+                + self._insert()
+                for _ in range(self._chance.choice([1, 2, 3, 5, 8]))
+            ]
+            html += wrapper.format("".join(paragraphs))
         return html
 
     def _insert(self) -> str:
@@ -91,11 +103,15 @@ class _Page:
 
     def _comments(self) -> str:
         entries = (
-            f"<div><div>{self._link(1, 2)} {self._words(1, 3)}</div><p>{self._words(2, 60)}</div>"
+            f"<div><div>{self._link(1, 2)} {self._words(1, 3)}</div>"
+            f"<p>{self._words(2, 60 * self._wordiness)}</p></div>"
             for _ in range(self._chance.randint(1, 5))
         )
         return self._part("comments", f"<h3>{self._words(1, 2)}</h3>{''.join(entries)}")
 
+    def _teaser(self) -> str:
+        return self._part("article", f"<h3>{self._link(3, 9)}</h3><p>{self._words(8, 25)}</p>")
+
     def _main(self, template: str, fewest: int, most: int) -> str:
         """A block of the article, which may have a link in it."""
         words = self._words(fewest, most).split()
@@ -112,7 +128,7 @@ class _Page:
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
     def _blurb(self, fewest: int, most: int) -> str:
-        text = self._words(fewest, most) + self._maybe(0.5, f" {self._link(1, 4)}")
+        text = self._words(fewest, most * self._wordiness) + self._maybe(0.5, f" {self._link(1, 4)}")
         return self._chance.choice(["{}", "<p>{}</p>"]).format(text)
 
     def _links(self, fewest: int, most: int) -> str:
@@ -127,4 +143,4 @@ class _Page:
         return " ".join([f"w{self._phrases:03}"] * self._chance.randint(fewest, most))
 
     def _maybe(self, probability: float, html: str) -> str:
-        return html if self._chance.random() < probability else ""
+        return html if self._chance.random() < probability * self._clutter else ""

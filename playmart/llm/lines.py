@@ -11,9 +11,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.columns import document_key, let, spare_name, with_fields
+from playmart.functions.binding import let
+from playmart.llm.columns import document_key, spare_name, with_fields
 from playmart.operators.joins import lookup_join
-from playmart.session import spill
+from playmart.session import discard, spill
 
 MIN_SITES = 5
 SKETCH_BITS = 12
@@ -53,7 +54,7 @@ def drop_boilerplate(
     site: Column | str = "source",
     keep_first: bool = False,
 ) -> DataFrame:
-    """Like ``remove_boilerplate``, but only ``text`` changes, and rows that it blanks are dropped."""
+    """Like ``remove_boilerplate``, but only ``text`` changes, and rows that it blanks go."""
     name = spare_name(docs, "cleaned")
     cleaned, result = _with_cleaned(docs, name, min_sites, site, keep_first), F.col(name)
     kept = cleaned.where((result["n_removed"] == 0) | result["text"].rlike(r"\S"))
@@ -75,6 +76,7 @@ def _with_cleaned(
         removed = removed.where("key.doc_id IS DISTINCT FROM first_id")
     key = spare_name(docs, "key")
     places = spill(removed.groupBy("key").agg(F.collect_set("place")).toDF(key, name))
+    discard(lines, widespread)
     # If few enough lines go, their places are broadcast and no text is shuffled.
     count = places.agg(F.sum(F.size(name))).first()[0] or 0
     marked = lookup_join(docs.withColumn(key, document_key()), places, key, "left", at_most=count)

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.columns import let, spare_name
+from playmart.functions.binding import let
+from playmart.llm.columns import spare_name
 from playmart.llm.html_blocks import BLOCK_MEASURES, page_blocks
 from playmart.llm.html_examples import labelled_pages
 from playmart.llm.tasks import per_text
@@ -19,24 +20,25 @@ _NEIGHBOURS = {"previous": -1, "next": 1}
 
 
 def train_block_tree(
-    labelled: DataFrame, max_pages: int = 2_000, depth: int = 10, split_cost: float = 2
+    labelled: DataFrame, max_pages: int = 2_000, depth: int = 12, split_cost: float = 15
 ) -> Tree:
     """Learn from pages (``html``) with their true main ``text``, one block to a line.
 
-    The driver fits the blocks of at most ``max_pages``, those with the lowest hash. Rows without a
-    text teach nothing, and if no block is left, the tree keeps everything.
+    The sample is the blocks of at most ``max_pages``, those with the lowest hash. A block weighs
+    the square root of its words. Rows without a text teach nothing, and if no block is left, the
+    tree keeps everything.
     """
     sample = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text"))
-    pages = sample.limit(max_pages).select(_blocks().alias("blocks"), F.split("text", "\n").alias("lines"))
+    pages = sample.limit(max_pages).select(_blocks(), F.split("text", "\n")).toDF("blocks", "lines")
 
     def example(block: Column, place: Column) -> Column:
         features = (value.alias(name) for name, value in _features(F.col("blocks"), place).items())
         return F.struct(*features, F.array_contains("lines", block["text"]).alias("is_main"))
 
     examples = pages.select(F.inline(F.transform("blocks", example))).toArrow()
-    names = examples.column_names[:-1]
-    features = np.column_stack([examples[name].to_numpy() for name in names])
-    return fit_tree(features, examples["is_main"].to_numpy(), names, depth, split_cost)
+    features = {name: examples[name].to_numpy() for name in examples.column_names}
+    labels = features.pop("is_main")
+    return fit_tree(features, labels, np.sqrt(features["words"]), depth, split_cost)
 
 
 def default_block_tree(spark: SparkSession) -> Tree:

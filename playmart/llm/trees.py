@@ -1,6 +1,6 @@
 """A decision tree that is fitted to a small table and then runs as a column expression."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,25 +22,32 @@ Tree = Split | bool
 
 
 def fit_tree(
-    features: np.ndarray, labels: np.ndarray, names: Sequence[str], depth: int, split_cost: float
+    features: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    weights: np.ndarray,
+    depth: int,
+    split_cost: float,
 ) -> Tree:
-    """Grow a tree by Gini impurity, and keep the splits that mend over ``split_cost`` rows each.
+    """Grow a tree by Gini impurity, and keep the splits that each mend over ``split_cost`` weight.
 
-    A leaf says yes if at least half of its rows do. Of equally good splits the first is taken.
+    A leaf says yes if at least half of its weight does. Of equally good splits the first is taken.
     """
+    names, matrix = list(features), np.column_stack(list(features.values()))
+    by_label = np.column_stack([weights * ~labels, weights * labels])
 
     def grow(rows: np.ndarray, levels: int) -> tuple[Tree, float]:
-        ones = int(labels[rows].sum())
-        leaf = 2 * ones >= len(rows), min(ones, len(rows) - ones)
-        if not levels or leaf[1] <= split_cost:
-            return leaf
-        column, threshold = _best_split(features[rows], labels[rows])
-        is_low = features[rows, column] <= threshold
+        no, yes = by_label[rows].sum(axis=0)
+        leaf, errors = bool(yes >= no), min(yes, no)
+        if not levels or errors <= split_cost:
+            return leaf, errors
+        column, threshold = _best_split(matrix[rows], by_label[rows])
+        is_low = matrix[rows, column] <= threshold
         if is_low.all():
-            return leaf
+            return leaf, errors
         (low, low_cost), (high, high_cost) = (grow(rows[s], levels - 1) for s in (is_low, ~is_low))
-        cost = low_cost + high_cost + split_cost
-        return (Split(names[column], threshold, low, high), cost) if cost < leaf[1] else leaf
+        if (cost := low_cost + high_cost + split_cost) >= errors:
+            return leaf, errors
+        return Split(names[column], threshold, low, high), cost
 
     return grow(np.arange(len(labels)), depth)[0]
 
@@ -53,12 +60,11 @@ def decide(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(is_low, decide(tree.low, features)).otherwise(decide(tree.high, features))
 
 
-def _best_split(features: np.ndarray, labels: np.ndarray) -> tuple[int, float]:
-    order = np.argsort(features, axis=0, kind="stable")
-    values, low_ones = np.take_along_axis(features, order, axis=0), labels[order].cumsum(axis=0)[:-1]
-    low_rows = np.arange(1, len(labels))[:, None]
-    high_rows, high_ones = len(labels) - low_rows, labels.sum() - low_ones
-    impurity = low_ones * (1 - low_ones / low_rows) + high_ones * (1 - high_ones / high_rows)
+def _best_split(matrix: np.ndarray, by_label: np.ndarray) -> tuple[int, float]:
+    order = np.argsort(matrix, axis=0, kind="stable")
+    values, low = np.take_along_axis(matrix, order, axis=0), by_label[order].cumsum(axis=0)[:-1]
+    high = by_label.sum(axis=0) - low
+    impurity = sum(side.prod(axis=2) / side.sum(axis=2) for side in (low, high))
     impurity[values[:-1] == values[1:]] = np.inf
     column, row = np.unravel_index(impurity.T.argmin(), impurity.T.shape)
     return int(column), float(values[row : row + 2, column].mean())

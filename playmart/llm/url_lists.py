@@ -8,7 +8,8 @@ in force for each capture. Everything here is a DataFrame or SQL function.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.columns import let, spare_name, with_fields
+from playmart.functions.binding import let
+from playmart.llm.columns import spare_name, with_fields
 from playmart.operators.groups import Groups
 from playmart.operators.joins import lookup_join
 from playmart.operators.sequences import with_neighbours, with_next
@@ -25,7 +26,7 @@ _URL = (
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """When each ``pattern`` of each ``list_name`` had which ``action``: ``valid_from``, ``valid_to``.
+    """Each list's patterns with their ``action``, from ``valid_from`` to ``valid_to``.
 
     An entry has ``list_name``, ``pattern``, ``action`` (one of ``ACTIONS``) and ``effective_at``. A
     pattern is a host, optionally with a path. An entry holds from its time until just before the
@@ -81,14 +82,14 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     probes = keyed.select(F.col(key).alias("capture")).distinct()
     probes = probes.select("capture", F.inline(_covering("capture.url", labels, segments)))
     in_force = "valid_from <= capture.fetched_at AND nvl(capture.fetched_at < valid_to, true)"
-    ranked = F.struct("labels", "segments", "action", "list_name", "pattern", "valid_from", "valid_to")
+    shown = ("list_name", "pattern", "action", "valid_from", "valid_to")
+    ranked = F.struct("labels", "segments", F.expr("action = 'block'"), *shown)
     deciding = (
         probes.join(intervals, "pattern")
         .where(in_force)
         .groupBy(F.col("capture").alias(key))
         .agg(F.max(ranked).alias(entry))
     )
-    shown = ("list_name", "pattern", "action", "valid_from", "valid_to")
     verdict = F.struct(
         F.col(entry)["action"].eqNullSafe("block").alias("blocked"),
         *(F.col(entry)[name].alias(name) for name in shown),
@@ -119,9 +120,8 @@ def _covering(url: str, most_labels: int, most_segments: int) -> Column:
         def one(label_count: Column, segment_count: Column) -> Column:
             domain = F.array_join(F.slice(labels, -label_count, label_count), ".")
             pattern = F.concat_ws("/", domain, F.slice(segments, 1, segment_count))
-            return F.struct(
-                pattern.alias("pattern"), label_count.alias("labels"), segment_count.alias("segments")
-            )
+            depths = label_count.alias("labels"), segment_count.alias("segments")
+            return F.struct(pattern.alias("pattern"), *depths)
 
         label_counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels)))
         segment_counts = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
