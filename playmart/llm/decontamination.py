@@ -139,9 +139,9 @@ def _matches(benchmark: DataFrame, search: _Search, index_bytes: int) -> Column:
     total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
     count = math.ceil(total / index_bytes)
     id_type = items.schema["item_id"].dataType.simpleString()
-    found = []
+    found, returns = [], f"array<struct<item_id {id_type}, containment double>>"
     for number in range(count):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
         index = _Index.of(share.toArrow(), search)
-        found.append(per_text(index.search, f"array<struct<item_id {id_type}, containment double>>"))
+        found.append(per_text(index.search, returns))
     return F.sort_array(F.concat(*found))

@@ -141,7 +141,8 @@ class _Scanner:
             windows = windows.take(known >= family.fewest_needed)
             for window, template_no in family.table.collisions(windows, texts.values).tolist():
                 start, text_no = windows.starts[window], windows.owners[window]
-                seen, wanted = texts.values[start : windows.ends[window]], self.sets.row(template_no)
+                seen = texts.values[start : windows.ends[window]]
+                wanted = self.sets.row(template_no)
                 places = np.flatnonzero(wanted.take(wanted.searchsorted(seen), mode="clip") == seen)
                 shared = len(set(seen[places].tolist()))
                 if shared >= self.needed[template_no]:

@@ -55,7 +55,7 @@ class Windows:
         return Windows(self.owners[chosen], self.starts[chosen], self.ends[chosen])
 
     def band_keys(self, shingles: np.ndarray, bands: int, rows_per_band: int = 1) -> np.ndarray:
-        """A key per band and window. Two windows of Jaccard similarity J share it with J ** rows."""
+        """A key per band and window. Windows of Jaccard similarity J share it with J ** rows."""
         keys = seeds(bands)[:, None].repeat(len(self.starts), axis=1)
         if not len(self.starts):
             return keys

@@ -29,7 +29,7 @@ from playmart.llm.words import SHINGLE_WORDS
 from playmart.operators.graph import connected_components
 from playmart.operators.joins import lookup_join
 from playmart.operators.vectors import as_lists
-from playmart.session import spill
+from playmart.session import discard, spill
 
 MIN_SIMILARITY = 0.8
 
@@ -106,6 +106,7 @@ def _classes(docs: DataFrame, comparison: Comparison, miss_chance: float) -> Dat
         .where("copies > 1 OR component IS NOT NULL")
         .selectExpr("digest", "first_id", "nvl(component, node) AS component")
     )
+    discard(nodes)
     names = grouped.groupBy("component").agg(F.expr("min(first_id) AS component_id"))
     count = grouped.count()
     named = lookup_join(grouped, names, "component", at_most=count).select("digest", "component_id")
@@ -167,6 +168,7 @@ def _components(docs: DataFrame, nodes: DataFrame, comparison: Comparison) -> Da
         hosts = lookup_join(residents, visited, "meeting", "left_semi", at_most=count)
         met = meet(hosts, visits, texts, comparison)
         links = links.union(met.select("label", "joined"))
+    discard(members, texts, visits)
     merged = connected_components(links).withColumnRenamed("node", "label")
     return lookup_join(homes, merged, "label", "left", at_most=count).selectExpr(
         "node", "nvl(component, label) AS component"
@@ -191,7 +193,7 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _visits(members: DataFrame, homes: DataFrame, count: int) -> DataFrame:
-    """Each node with every other tile (``meeting``) where a larger class shares a bucket with it."""
+    """Each node with every other tile (``meeting``) where a larger class shares its buckets."""
     ranks = homes.groupBy("label").agg(F.expr("struct(count(*) AS size, label) AS rank"))
     ranked = lookup_join(homes, ranks, "label", at_most=count)
     placed = lookup_join(members, ranked, "node", at_most=count)

@@ -26,9 +26,9 @@ def pack_pieces(
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    ``pieces`` has ``doc_id``, ``piece`` and ``length``. They are dealt by a hash into pools of about
-    ``pool_pieces``, which no frequent length or long document can overfill, and each pool is packed
-    by exact complements and then best fit. Only lengths go to the pools, not tokens.
+    ``pieces`` has ``doc_id``, ``piece`` and ``length``. They are dealt by a hash into pools of
+    about ``pool_pieces``, which no frequent length or long document can overfill, and each pool is
+    packed by exact complements and then best fit. Only lengths go to the pools, not tokens.
 
     Pieces of equal length are placed in the order of their ids, so that a rerun packs alike. Every
     row is placed, repeats and null ids included, unless its length is null, below 1 or above

@@ -1,4 +1,4 @@
-"""A quality classifier: pooled random-indexing word vectors, then a calibrated two-layer network."""
+"""A quality classifier: pooled random-indexing word vectors and a calibrated two-layer network."""
 
 from dataclasses import dataclass
 
