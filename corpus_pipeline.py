@@ -19,7 +19,7 @@ from playmart.llm.near_duplicates import drop_near_duplicates
 from playmart.llm.packing import pack_pieces
 from playmart.llm.quality import drop_low_quality, train_quality_model
 from playmart.llm.tokens import token_pieces, tokenizer_file
-from playmart.session import build_session, spill
+from playmart.session import build_session, discard, spill
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece with its token ``ids`` and its place in a sequence. A null text is an empty one."""
+    """Each piece with its token ``ids`` and its place in a sequence. Null is an empty text."""
     pieces = pack_pieces(token_pieces(docs, tokenizer_file()))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -69,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. An empty table gives no rows at any stage."""
     docs = corpus.documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
+        earlier, docs = docs, spill(stage(spark, docs, sf_dir))
+        discard(earlier)
     return docs
 
 
