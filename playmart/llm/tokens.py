@@ -2,12 +2,13 @@
 
 import json
 import os
-import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -17,13 +18,15 @@ from playmart.llm.tasks import slices
 
 SEQUENCE_TOKENS = 2048
 
-_TOKENIZED_BYTES = 2**21
-_REMEMBERED_CHUNKS = 500_000
-# UTF-8 starts every white space beyond ASCII with one of these bytes.
+_CHUNKS_AT_ONCE = 2**15
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# In UTF-8: the first bytes of all white space beyond ASCII, and of the Latin letters up to U+023F;
+# and the second bytes of the two signs among these letters.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LATIN_LEADS = range(0xC3, 0xC9)
+_TIMES_AND_DIVIDE = (0x97, 0xB7)
 # A byte-level vocabulary spells the bytes that do not print with the characters from 256 on.
-_SPELLING = {byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Path:
@@ -52,9 +55,9 @@ def token_pieces(
         encoder = Encoder(definition)
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"], _TOKENIZED_BYTES):
-                doc_ids = batch["doc_id"][done : (done := done + len(texts))]
-                yield _pieces(doc_ids, encoder.encode(texts), capacity, end_id)
+            for ids in encoder.encode(batch["text"]):
+                yield _pieces(batch["doc_id"].slice(done, len(ids)), ids, capacity, end_id)
+                done += len(ids)
 
     rows = docs.select("doc_id", "text")
     added = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")
@@ -84,7 +87,7 @@ def _as_binary(rows: Ragged) -> pa.BinaryArray:
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word of a task once instead of at every occurrence.
+    """A tokenizer that encodes each distinct word of a batch once instead of at every occurrence.
 
     A byte-level BPE first splits a text by a fixed pattern, and no token spans such a split. Texts
     are cut into chunks where that pattern is certain to split, so the ids are those of the whole
@@ -100,61 +103,61 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._reserved = list("".join(token.content for token in added).encode())
         self._by_chunks = _is_byte_level(self._tokenizer)
-        self._merge = self._tokenizer.model.tokenize
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, without special tokens around it. Null has none."""
-        if not self._by_chunks:
-            return _as_rows(map(self._encode_whole, texts.fill_null("").to_pylist()))
-        text = Ragged.of_utf8(texts)
-        cuts = self._cuts(text)
-        chunks = _as_binary(Ragged(text.values, cuts)).dictionary_encode()
-        numbers = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False))
-        ids = self._ids.take(numbers[chunks.indices.to_numpy()])
-        return Ragged(ids.values, ids.offsets[cuts.searchsorted(text.offsets)])
-
-    def _cuts(self, text: Ragged) -> np.ndarray:
-        """Before the last of some spaces, and between an ASCII letter and an ASCII non-letter."""
-        byte = np.arange(256)
+
+    def encode(self, texts: pa.Array) -> Iterator[Ragged]:
+        """Slice by slice, the ids of each text, without special tokens around it. Null has none."""
+        parts = list(slices(texts.fill_null("")))
+        if not (self._by_chunks and parts):
+            yield from (_as_rows(map(self._encode_whole, part.to_pylist())) for part in parts)
+            return
+        chunks, firsts = zip(*map(self._chunks, parts))
+        numbered = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        known = _as_rows(self._encode_distinct(numbered.dictionary.cast(pa.string())))
+        numbers = np.split(numbered.indices.to_numpy(), np.cumsum(list(map(len, chunks))))
+        for of_part, first_chunks in zip(numbers, firsts):
+            ids = known.take(of_part)
+            yield Ragged(ids.values, ids.offsets[first_chunks])
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The chunks of some texts, and the number of each text's first.
+
+        A cut lies before the last of some spaces, after a lone line break, and between a Latin
+        letter and an ASCII character that is none.
+        """
+        text, byte = Ragged.of_utf8(texts), np.arange(256)
         is_free = ~np.isin(byte, self._reserved)
         is_letter = (ord("a") <= byte | 0x20) & (byte | 0x20 <= ord("z"))
-        starts_word = (byte > 0x20) & ~np.isin(byte, _WHITE_SPACE_LEADS) & is_free
-        ends_word = (byte < 0x80) & ~is_letter & is_free
-        before, after = text.values[:-1], text.values[1:]
-        is_cut = np.zeros(len(text.values) + 1, bool)
-        is_cut[:-2] = (before == 0x20) & starts_word.take(after)
-        is_cut[1:-1] |= is_letter.take(before) & ends_word.take(after)
+        is_visible = (byte > 0x20) & ~np.isin(byte, _WHITE_SPACE_LEADS) & is_free
+        earlier, before, here, after = (
+            np.pad(text.values, (2, 2))[shift : shift + len(text.values) + 1] for shift in range(4)
+        )
+        is_cut = (here == 0x20) & is_visible.take(after)
+        breaks = np.flatnonzero(before == ord("\n"))
+        is_cut[breaks] |= (is_visible & (byte < 0x80))[earlier[breaks]] & is_visible[here[breaks]]
+        ends = np.flatnonzero(((byte < 0x80) & ~is_letter & is_free).take(here) & ~is_cut)
+        is_latin = np.isin(earlier[ends], _LATIN_LEADS) & ~np.isin(before[ends], _TIMES_AND_DIVIDE)
+        is_cut[ends] = is_letter[before[ends]] | is_latin
         is_cut[text.offsets] = True
-        return np.flatnonzero(is_cut)
-
-    def _look_up(self, chunks: np.ndarray) -> np.ndarray:
-        """The row of each distinct chunk in the remembered ids. New chunks are encoded now."""
-        if len(self._numbers) > _REMEMBERED_CHUNKS:
-            self._forget()
-        known, before = self._numbers, len(self._numbers)
-        numbers = np.array([known.setdefault(chunk, len(known)) for chunk in chunks], np.int64)
-        if new := chunks[numbers >= before].tolist():
-            found = _as_rows(map(self._encode_chunk, new))
-            self._ids = Ragged(
-                np.append(self._ids.values, found.values),
-                np.append(self._ids.offsets, self._ids.offsets[-1] + found.offsets[1:]),
-            )
-        return numbers
-
-    def _encode_chunk(self, chunk: bytes) -> list[int]:
+        cuts = np.flatnonzero(is_cut)
+        return _as_binary(Ragged(text.values, cuts)), cuts.searchsorted(text.offsets)
+
+    def _encode_distinct(self, chunks: pa.StringArray) -> Iterator[list[int]]:
         """A plain word needs no splitting, and goes straight to the merges."""
-        if not _LATIN_WORD.fullmatch(text := chunk.decode()):
-            return self._encode_whole(text)
-        return [token.id for token in self._merge(chunk.decode("latin-1").translate(_SPELLING))]
+        spelling, merge = np.arange(256, dtype="<u2"), self._tokenizer.model.tokenize
+        spelling[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+        for first in range(0, len(chunks), _CHUNKS_AT_ONCE):
+            some = chunks.slice(first, _CHUNKS_AT_ONCE)
+            raw, plain = Ragged.of_utf8(some), np.array(pc.match_substring_regex(some, _LATIN_WORD))
+            spelt = spelling.take(raw.values).tobytes().decode("utf-16-le")
+            for (start, end), is_plain in zip(pairwise(raw.offsets.tolist()), plain.tolist()):
+                if is_plain:
+                    yield [token.id for token in merge(spelt[start:end])]
+                else:
+                    yield self._encode_whole(raw.values[start:end].tobytes().decode())
 
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids = _as_rows([])
-
 
 def _as_rows(encoded: Iterable[list[int]]) -> Ragged:
     ids, offsets = [], [0]
