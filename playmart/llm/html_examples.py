@@ -128,7 +128,8 @@ class _Page:
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
     def _blurb(self, fewest: int, most: int) -> str:
-        text = self._words(fewest, most * self._wordiness) + self._maybe(0.5, f" {self._link(1, 4)}")
+        text = self._words(fewest, most * self._wordiness)
+        text += self._maybe(0.5, f" {self._link(1, 4)}")
         return self._chance.choice(["{}", "<p>{}</p>"]).format(text)
 
     def _links(self, fewest: int, most: int) -> str:

@@ -39,14 +39,14 @@ class Comparison:
         sets, labels = self.sets(tile["text"].combine_chunks()), tile["label"].to_numpy()
         _, first_seats, label_no = np.unique(labels, return_index=True, return_inverse=True)
         roots, sizes, differences = first_seats[label_no], sets.lengths, _Differences.of(sets)
+        numerator, denominator = self.similarity.as_integer_ratio()
         for seat in range(len(sets)):
             # Any link that the first seat's class still lacks is found from its other end.
             if roots[seat] == 0:
                 continue
             apart = differences.from_set(seat)
             union = (sizes[seat] + sizes + apart) // 2
-            shared = union - apart
-            linked = roots[shared * self.similarity.denominator >= union * self.similarity.numerator]
+            linked = roots[(union - apart) * denominator >= union * numerator]
             is_merged = np.zeros(len(sets), bool)
             is_merged[linked] = True
             roots[is_merged[roots]] = linked.min()
