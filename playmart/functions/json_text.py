@@ -3,7 +3,8 @@
 The reader keeps only the first of several objects on a line, ignores text after it, passes numbers
 through a double, so that ``59.50`` becomes ``59.5``, and takes ``"1,5"`` for 15. Here ``from_json``
 still parses and unescapes, while regular expressions tell where it can be trusted on its own and,
-elsewhere, find where each object and each value is written.
+elsewhere, find where each object and each value is written. A pattern can follow brackets only so
+deep, so the rare text that goes deeper is cut by counting them.
 """
 
 from collections.abc import Mapping
@@ -12,9 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-MAX_NESTING = 64
+from playmart.functions.binding import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PATTERN_DEPTH = 64
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 
 # All repeats are possessive: matching takes linear time and no stack, however long the text.
 _SPACE = r"[ \t\r\n]*+"
@@ -40,7 +47,9 @@ def _bracketed(depth: int) -> str:
     return r'[\[{](?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\[\]{}]++' + deeper + r")*+[\]}]"
 
 
-_NESTED = _bracketed(MAX_NESTING)
+_NESTED = _bracketed(_PATTERN_DEPTH)
+_MANY_BRACKETS = rf"\A(?:[^\[{{]*+[\[{{]){{{_PATTERN_DEPTH + 1}}}"
+_BRACKET_OR_BETWEEN = r'(?s)[\[\]{}]|(?:"[^"\\]*+(?:\\.?[^"\\]*+)*+"?|[^"\[\]{}]++)++'
 _FLAT_OBJECT = r"\A\{[^{}\[]*+\}\z"
 _NEXT_OBJECT = rf"(?s)\G{_SPACE}(?:(?=\{{)({_NESTED})|.++)"
 _NEXT_MEMBER = (
@@ -77,13 +86,66 @@ def parse_plain_object(body: str, types: Mapping[str, str]) -> Column:
 
 
 def object_texts(body: Column) -> Column:
-    """Cut a text into its top-level objects. Anything else ends the array with an empty text."""
-    cut = F.regexp_extract_all(body, F.lit(_NEXT_OBJECT), 1)
-    return F.when(body.rlike(_FLAT_OBJECT), F.array(body)).otherwise(cut)
+    """Cut a text into its top-level objects. Anything else puts an empty text into the array."""
+
+    def if_too_deep(cut: Column) -> Column:
+        pieces = F.filter(_top_level(body), lambda piece: ~piece.rlike(rf"\A{_SPACE}\z"))
+        counted = F.transform(pieces, lambda text: F.when(text.startswith("{"), text).otherwise(""))
+        is_too_deep = F.array_contains(cut, "") & body.rlike(_MANY_BRACKETS)
+        return F.when(is_too_deep, counted).otherwise(cut)
+
+    cut = let(F.regexp_extract_all(body, F.lit(_NEXT_OBJECT), 1), if_too_deep)
+    return F.when(body.rlike(_FLAT_OBJECT), F.array(body)).when(body.isNotNull(), cut)
+
+
+def flattened(object_text: Column) -> Column:
+    """An object with the same member texts that patterns can follow, however deep the given one is.
+
+    In an object with many brackets, each nested value becomes a string of how it is written. The
+    parser checks the whole first, and the result is empty if that is no JSON.
+    """
+
+    def quoted_if_nested(piece: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(piece)), '(?s)".*"', 0)
+        return F.when(piece.rlike(r"\A[\[{]"), quoted).otherwise(piece)
+
+    checked = F.from_json(object_text, "bad string", _STRICT | {"columnNameOfCorruptRecord": "bad"})
+    rest = F.transform(_top_level(F.substr(object_text, F.lit(2))), quoted_if_nested)
+    return (
+        F.when(~object_text.rlike(_MANY_BRACKETS), object_text)
+        .when(checked["bad"].isNull(), F.concat(F.lit("{"), F.array_join(rest, "")))
+        .otherwise("")
+    )
+
+
+def _top_level(text: Column) -> Column:
+    """Cut a text into its bracketed values and what lies between them, by counting brackets."""
+
+    def count(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        starts = F.when(state.depth <= 0, F.array_append(state.starts, state.place))
+        return _counted(state.depth + step, state.place + 1, starts.otherwise(state.starts))
+
+    def pieces(tokens: Column) -> Column:
+        def between(starts: Column) -> Column:
+            def piece(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(tokens) + 1)
+                return F.array_join(F.slice(tokens, start, end - start), "")
+
+            return F.transform(starts, piece)
+
+        nothing = _counted(F.lit(0), F.lit(1), F.array().cast("array<int>"))
+        return F.aggregate(tokens, nothing, count, lambda state: between(state.starts))
+
+    return let(F.regexp_extract_all(text, F.lit(_BRACKET_OR_BETWEEN), 0), pieces)
+
+
+def _counted(depth: Column, place: Column, starts: Column) -> Column:
+    return F.struct(depth.alias("depth"), place.alias("place"), starts.alias("starts"))
 
 
 def parse_object(object_text: Column) -> Column:
-    """The members of one object as a map, in written order; null unless it is strict JSON."""
+    """The members of a ``flattened`` object as a map, in written order; null unless strict JSON."""
     return F.from_json(object_text, "map<string,string>", _STRICT)
 
 

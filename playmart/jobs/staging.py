@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.config import Settings
 from playmart.operators.constraints import FAULTS, first_fault
-from playmart.session import spill
+from playmart.session import discard, spill
 from playmart.sources import json_records, raw
 from playmart.sources.json_records import JsonPath, without_blanks
 from playmart.sources.table import Table
@@ -87,16 +87,17 @@ def load_log_folders(spark: SparkSession, settings: Settings) -> DataFrame:
     """
     settings.require("log_data")
     warehouse = Warehouse(spark, settings.warehouse)
-    lines = raw.TraceableLines(spark, settings.log_data)
+    lines = raw.read_traceable_lines(spark, settings.log_data)
     folder = F.regexp_extract("file_path", "(?s)^(.*)/", 1)
-    checked = spill(_check_lines(lines.bodies, settings)).withColumn("folder", folder)
-    clean = checked.where(f"{FAULTS} IS NULL")
-    faulty = lines.numbered(checked.where(f"{FAULTS} IS NOT NULL"))
+    checked = spill(_check_lines(lines, settings).withColumn("folder", folder))
+    clean = checked.where(f"{FAULTS} IS NULL").withColumn("line_no", F.expr("bigint(NULL)"))
+    faulty = raw.numbered(checked.where(f"{FAULTS} IS NOT NULL"), among=checked)
 
     folders = spill(_assess_folders(clean.unionByName(faulty)))
     admitted = without_blanks(clean).join(folders.where("status = 'failed'"), "folder", "left_anti")
     warehouse.store(STAGING_EVENTS, admitted.unionByName(faulty).drop("folder"))
     warehouse.store(FOLDER_LOADS, folders)
+    discard(checked)
     return folders
 
 
@@ -121,11 +122,13 @@ def _assess_folders(checked: DataFrame) -> DataFrame:
 def report_rejects(spark: SparkSession, settings: Settings) -> Table:
     """A dry run of both loads: store every refused record with its place, reason and raw text."""
     settings.require("log_data", "song_data")
-    lines = raw.TraceableLines(spark, settings.log_data)
-    from_logs = lines.numbered(_rejects("log_lines", _check_lines(lines.bodies, settings)))
+    checked = _check_lines(raw.read_traceable_lines(spark, settings.log_data), settings)
+    places = spill(checked.select(*json_records.PLACE, FAULTS, "raw_text"))
+    from_logs = raw.numbered(_rejects("log_lines", places), among=places)
     from_songs = _rejects("song_files", checked_songs(spark, settings))
     table = Warehouse(spark, settings.warehouse).create(LOAD_REJECTS)
     table.replace(from_logs.unionByName(from_songs))
+    discard(places)
     return table
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +12,21 @@ from playmart.operators.frames import literal_frame, union_all
 from playmart.session import concurrently, materialize
 from playmart.sources import raw
 from playmart.sources.json_records import with_objects
+from playmart.sources.trees import SourceTree
 from playmart.tables import STAGING_SONGS
 
 
 def folder_inventory(spark: SparkSession, settings: Settings) -> DataFrame:
     """The files and bytes that a load from each folder of either source would pick up.
 
-    A file counts for every folder above it, up to the empty one. A log line counts with its line
-    end. Files are summed up in their own folder first, and only these sums go to the folders above.
+    A file counts for every folder above it, up to the empty one, which holds the source's own.
+    Files are summed up in their own folder first, and only these sums go to the folders above.
     """
     settings.require("log_data", "song_data")
-    log_lines = raw.read_log_lines(spark, settings.log_data)
-    song_files = raw.read_song_files(spark, settings.song_data)
-    log_sizes = log_lines.groupBy("file_path").agg(F.expr("sum(octet_length(body) + 1) AS bytes"))
-    files = log_sizes.selectExpr("'log_lines' AS source", "file_path", "bytes").unionByName(
-        song_files.selectExpr("'song_files' AS source", "file_path", "octet_length(body) AS bytes")
+    locations = {"log_lines": settings.log_data, "song_files": settings.song_data}
+    files = union_all(
+        _file_sizes(spark, source, location).withColumn("source", F.lit(source))
+        for source, location in locations.items()
     )
     leaf = F.regexp_extract("file_path", "(?s)^.*/", 0).alias("leaf")
     leaves = files.groupBy("source", leaf).agg(
@@ -47,6 +48,19 @@ def folder_inventory(spark: SparkSession, settings: Settings) -> DataFrame:
     )
 
 
+def _file_sizes(spark: SparkSession, source: str, location: str) -> DataFrame:
+    """Each ``file_path`` with its ``bytes``. Real files are only listed, not read."""
+    if not raw.is_packed(location):
+        sizes = SourceTree(spark, location).sizes
+        schema = pa.schema({"file_path": pa.string(), "bytes": pa.int64()})
+        return spark.createDataFrame(pa.table([list(sizes), list(sizes.values())], schema=schema))
+    if source == "song_files":
+        files = raw.read_song_files(spark, location)
+        return files.selectExpr("file_path", "bigint(octet_length(body)) AS bytes")
+    with_line_ends = F.expr("sum(octet_length(body) + 1) AS bytes")
+    return raw.read_log_lines(spark, location).groupBy("file_path").agg(with_line_ends)
+
+
 def key_drift_report(spark: SparkSession, settings: Settings) -> DataFrame:
     """The ``key_drift`` of the logs against the path list, and of the songs against their table."""
     settings.require("log_data", "song_data")

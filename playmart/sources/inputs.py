@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import Settings
 from playmart.operators.frames import literal_frame
-from playmart.session import scratch_location
+from playmart.session import discard, scratch_location, spill
 from playmart.sources import raw
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS, TableSpec
@@ -56,24 +56,29 @@ def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, NEW_SONGS)
 
 
+def delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return new_events(spark, data_dir), new_records(spark, data_dir)
+
+
 def pack_sources(spark: SparkSession, settings: Settings, data_dir: str) -> None:
     """Pack the JSON sources, unchanged, into new tables of a data folder.
 
     Listing millions of small files takes longer than parsing them. Packed, they are listed once.
     """
     settings.require("log_data", "song_data", "log_paths")
-    lines = raw.TraceableLines(spark, settings.log_data)
+    lines = spill(raw.read_traceable_lines(spark, settings.log_data))
     path_list = [
         {"ordinal": ordinal, "json_path": path}
         for ordinal, path in enumerate(raw.read_path_list(spark, settings.log_paths), start=1)
     ]
     tables = {
-        "log_lines": lines.numbered(lines.bodies),
+        "log_lines": raw.numbered(lines, among=lines),
         "song_files": raw.read_song_files(spark, settings.song_data).drop("line_no"),
         "log_paths": literal_frame(spark, path_list, raw.PATH_LIST_DDL),
     }
     for name, rows in tables.items():
         rows.hint("rebalance").write.parquet(location(data_dir, name))
+    discard(lines)
 
 
 def scratch_settings(spark: SparkSession, data_dir: str) -> Settings:

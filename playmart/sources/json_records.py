@@ -48,17 +48,20 @@ def paths_by_position(spec: TableSpec, path_list: Sequence[str]) -> dict[str, Js
 def with_objects(bodies: DataFrame, text: str = "body") -> DataFrame:
     """Add ``objects``: each JSON object's ``object_no`` from 1, ``raw_text`` and ``members``.
 
+    ``flat_text`` is the form of the object from which the members were parsed.
+
     A body that is anything but objects and white space has a single entry, with ``object_no`` 0.
     Where the SQL expression ``text`` is null instead of the body, nothing is parsed.
     """
     objects = """if(
         exists(parsed, members -> members IS NULL),
-        array(struct(0 AS object_no, body AS raw_text, NULL AS members)),
-        transform(texts, (text, i) ->
-            struct(i + 1 AS object_no, text AS raw_text, parsed[i] AS members)))"""
+        array(struct(0 AS object_no, body AS raw_text, NULL AS flat_text, NULL AS members)),
+        transform(texts, (text, i) -> struct(
+            i + 1 AS object_no, text AS raw_text, flat[i] AS flat_text, parsed[i] AS members)))"""
     return (
         bodies.withColumn("texts", json_text.object_texts(F.expr(text)))
-        .withColumn("parsed", F.transform("texts", json_text.parse_object))
+        .withColumn("flat", F.transform("texts", json_text.flattened))
+        .withColumn("parsed", F.transform("flat", json_text.parse_object))
         .selectExpr(*bodies.columns, f"{objects} AS objects")
     )
 
@@ -121,7 +124,7 @@ def _with_column_texts(bodies: DataFrame, paths: Sequence[JsonPath]) -> DataFram
 
         return F.zip_with(keys, steps, text_at)
 
-    values = F.transform("objects", lambda o: json_text.member_values(o.raw_text, o.members))
+    values = F.transform("objects", lambda o: json_text.member_values(o.flat_text, o.members))
     return bodies.withColumn("column_texts", F.zip_with("objects", values, texts_of))
 
 

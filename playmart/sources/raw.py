@@ -6,11 +6,11 @@ depth or, if it ends in ``.parquet``, a table into which such files were packed.
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.keys import partition_of
 from playmart.sources.files import Folder
+from playmart.sources.trees import SourceTree
 
 BODIES_DDL = "file_path string, line_no bigint, body string"
 PATH_LIST_DDL = "ordinal bigint, json_path string"
@@ -26,7 +26,7 @@ def read_log_lines(spark: SparkSession, location: str) -> DataFrame:
     """One body per line, in one pass. Large files are split over tasks."""
     if is_packed(location):
         return spark.read.schema(BODIES_DDL).parquet(location)
-    return as_bodies(spark.read.text(location, recursiveFileLookup=True))
+    return as_bodies(SourceTree(spark, location).read_text())
 
 
 def read_song_files(spark: SparkSession, location: str) -> DataFrame:
@@ -34,13 +34,13 @@ def read_song_files(spark: SparkSession, location: str) -> DataFrame:
     if is_packed(location):
         files = spark.read.schema("file_path string, body string").parquet(location)
     else:
-        files = as_bodies(spark.read.text(location, wholetext=True, recursiveFileLookup=True))
+        files = as_bodies(SourceTree(spark, location).read_text(whole_files=True))
     return files.selectExpr("file_path", "1L AS line_no", "body")
 
 
 def as_bodies(text: DataFrame) -> DataFrame:
     """The rows of a text source. ``line_no`` is null: a task may start in the middle of a file."""
-    return text.selectExpr("_metadata.file_path", "bigint(NULL) AS line_no", "value AS body")
+    return text.selectExpr("file_path", "bigint(NULL) AS line_no", "value AS body")
 
 
 def spread(bodies: DataFrame, location: str) -> DataFrame:
@@ -52,49 +52,37 @@ def spread(bodies: DataFrame, location: str) -> DataFrame:
     return bodies
 
 
-class TraceableLines:
+def read_traceable_lines(spark: SparkSession, location: str) -> DataFrame:
     """Log lines for a job that must report where some of them are.
 
-    In text files, ``bodies`` has a row id for ``line_no``. ``numbered`` turns it into the line
-    number for the few rows that need one, so that the other lines are never shuffled.
-
-    That takes a second pass, which must cut the files like the first. Where the number of executors
-    changes during a job, set ``spark.sql.files.minPartitionNum`` to make sure of that.
+    In text files, ``line_no`` is at first the line's split and a row id. ``numbered`` turns that
+    into the line number for the few rows that need one, so that the other lines are never shuffled.
     """
+    if is_packed(location):
+        return read_log_lines(spark, location)
+    place = "struct(offset, monotonically_increasing_id() AS id) AS line_no"
+    return SourceTree(spark, location).read_text().selectExpr("file_path", place, "value AS body")
+
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._splits = None
-        if is_packed(location):
-            self.bodies = read_log_lines(spark, location)
-            return
-        lines = spark.read.text(location, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path",
-            "monotonically_increasing_id() AS line_no",
-            "value AS body",
-            "_metadata.file_block_start AS offset",
-        )
-        self.bodies = lines.drop("offset")
-        # A task reads the lines of a split in order, so their row ids are consecutive.
-        lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("offset"))
-        self._splits = (
-            lines.groupBy(F.expr("file_path AS file"), "offset")
-            .agg(F.expr("count(*) AS lines"), F.expr("max(line_no) AS last_id"))
-            .withColumn("last_line_no", lines_so_far)
-        )
-
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """Give rows that were derived from ``bodies`` their line number, counted from 1."""
-        if self._splits is None:
-            return rows
-        in_split = [
-            F.expr("file_path = file AND line_no <= last_id AND line_no > last_id - lines"),
-            partition_of("line_no") == partition_of("last_id"),
-        ]
-        return (
-            rows.join(self._splits, in_split, "left")
-            .withColumn("line_no", F.expr("last_line_no - (last_id - line_no)"))
-            .select(rows.columns)
-        )
+def numbered(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """Give some rows their line number, counted from 1.
+
+    They are taken from ``among``, which is written out and has a row for every traceable line.
+    """
+    if dict(rows.dtypes)["line_no"] == "bigint":
+        return rows
+    # A task reads the lines of a split in order, so their row ids are consecutive.
+    lines_so_far = F.expr("sum(last_id - first_id + 1) OVER (PARTITION BY file ORDER BY offset)")
+    splits = (
+        among.groupBy(F.expr("file_path AS file"), F.expr("line_no.offset AS offset"))
+        .agg(F.expr("min(line_no.id) AS first_id"), F.expr("max(line_no.id) AS last_id"))
+        .withColumn("last_line_no", lines_so_far)
+    )
+    return (
+        rows.join(splits, F.expr("file_path = file AND line_no.offset = offset"), "left")
+        .withColumn("line_no", F.expr("last_line_no - (last_id - line_no.id)"))
+        .select(rows.columns)
+    )
 
 
 def read_path_list(spark: SparkSession, location: str) -> list[str]:

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from playmart.operators.frames import union_all
 from playmart.sources.commits import Mark
+from playmart.sources.files import as_pattern
 from playmart.sources.table import Table
+from playmart.sources.trees import SourceTree
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
 
@@ -32,6 +35,20 @@ def read_parquet(
     return file_reader(spark, max_batch_bytes).schema(ddl).parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def read_text(spark: SparkSession, location: str, copies_location: str) -> DataFrame:
+    """Stream the lines of a source's files as ``value``, each with its ``file_path``.
+
+    The file source never sees names that start with ``_`` or ``.``. Whenever a stream is started,
+    such files are copied to a lasting location that it watches as well.
+    """
+    tree = SourceTree(spark, location)
+    copies = tree.copy(tree.hidden, copies_location)
+    return union_all(
+        file_reader(spark).text(path).select(tree.original_path(copies).alias("file_path"), "value")
+        for path in (location, as_pattern(copies.location))
+    )
+
+
 def companion(warehouse: Warehouse, spec: TableSpec, mark: Mark) -> Table:
     """A second table to which a batch appends before it commits its own.
 

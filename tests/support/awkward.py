@@ -39,6 +39,20 @@ SHAPES += ['{"ts":1,}', '{"ts" 1}', "{ts:1}", '{"ts":1,"a":[}', '{"t\\u0073":1}'
 SHAPES += ['{ "ts" : 1 , "x" : { "ts" : 2 } }', '{"ts":1,"ts":1}', "\xa0@", "@/**/", "null", "text"]
 
 
+def nested(depth: int, innermost: str = '"]"') -> str:
+    """An object in which arrays and objects take turns until it is ``depth`` deep."""
+    for level in range(depth - 1):
+        innermost = f'{{"k": {innermost}}}' if level % 2 else f"[1, {innermost}]"
+    return f'{{"extra": {innermost}, "ts": 6, "year": 6, "auth": [ 1.50,"\\"" ], "title": {{ }}}}'
+
+
+for deep in (64, 65, 2000):
+    SHAPES += [nested(deep), f"@ {nested(deep)}@", nested(deep)[:-1], f"{nested(deep)}]"]
+    SHAPES += [nested(deep, "x"), nested(deep, "[1}"), f"{nested(deep)} 7", f"[{nested(deep)}]"]
+for arrays in ("[" * 99 + "]" * 99, "[" * 101 + "]" * 101):
+    SHAPES.append(f'{{"ts":1,"song":{arrays},"artist_id":{arrays}}}')
+
+
 def events(random: Random, count: int) -> list[dict]:
     pick = random.choice
     rows = [
