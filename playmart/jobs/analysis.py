@@ -8,18 +8,25 @@ from playmart.jobs.etl import run_etl
 from playmart.jobs.reset import reset_warehouse
 from playmart.plans.questions import QUESTIONS, TOP, StoredStar, all_answers
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import STAR_TABLES
+from playmart.tables import STAR_TABLES, TIME
 
 
-def stored_star(warehouse: Warehouse) -> StoredStar:
-    """The five stored star tables. A missing one is an error."""
-    tables = {spec.name: warehouse.table(spec.name).read_for_join() for spec in STAR_TABLES}
-    return StoredStar(**tables)
+def stored_star(warehouse: Warehouse, through_time: bool = False) -> StoredStar:
+    """The stored star, with its time dimension if asked for. A missing table is an error."""
+    tables = {spec.name: warehouse.table(spec.name) for spec in STAR_TABLES}
+    if not through_time:
+        del tables[TIME.name]
+    return StoredStar(**{name: table.read_for_join() for name, table in tables.items()})
 
 
-def run_analysis(spark: SparkSession, settings: Settings, k: int = TOP) -> DataFrame:
-    """Answer the four standard questions, in order and with their wording. Errors stop the job."""
-    answers = all_answers(stored_star(Warehouse(spark, settings.warehouse)), k)
+def run_analysis(
+    spark: SparkSession, settings: Settings, k: int = TOP, through_time: bool = False
+) -> DataFrame:
+    """Answer the four standard questions, in order and with their wording. Errors stop the job.
+
+    With ``through_time``, hours come from the time dimension, whose repeated rows then count too.
+    """
+    answers = all_answers(stored_star(Warehouse(spark, settings.warehouse), through_time), k)
     wording = F.get(F.lit([question.wording for question in QUESTIONS]), F.col("question") - 1)
     in_order = answers.orderBy("question", "rank").limit(len(QUESTIONS) * k)
     return in_order.select("question", wording.alias("wording"), "rank", "label", "total")

@@ -1,6 +1,5 @@
 """Extracts and summaries that make use of how the star tables are laid out."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,33 +7,15 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import clock_literal
 from playmart.operators.joins import lookup_join
-from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import ARTISTS, SONGPLAYS, SONGS, USERS
 
-# The fact table laid out for extracts by period: a folder per day, each file in time order.
-SONGPLAYS_BY_TIME = replace(
-    SONGPLAYS,
-    name="songplays_by_time",
-    columns={**SONGPLAYS.columns, "start_date": "date"},
-    distribute_by=(),
-    partition_by="start_date",
-)
-
-
-def store_by_time(warehouse: Warehouse, songplays: DataFrame) -> Table:
-    """Append fact rows to the table that is laid out for extracts by period."""
-    dated = songplays.withColumn("start_date", F.col("start_time").cast("date"))
-    return warehouse.store(SONGPLAYS_BY_TIME, dated)
-
 
 def songplays_for_period(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """The plays from ``start`` up to but excluding ``end``, both UTC. Only their days are read."""
-    table = warehouse.table(SONGPLAYS_BY_TIME.name)
-    days = [day for day in table.partitions if start.date() <= day <= end.date()]
+    """The plays from ``start`` up to but excluding ``end``, in UTC. Only their months are read."""
+    plays = warehouse.table(SONGPLAYS.name).read_between(start.date(), end.date())
     start_time = F.col("start_time")
-    in_period = (start_time >= clock_literal(start)) & (start_time < clock_literal(end))
-    return table.read_partitions(days).where(in_period).drop("start_date")
+    return plays.where((start_time >= clock_literal(start)) & (start_time < clock_literal(end)))
 
 
 def usage_by_gender_level(warehouse: Warehouse) -> DataFrame:

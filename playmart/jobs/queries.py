@@ -97,7 +97,7 @@ def files_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fact table: the plays, matched to song records."""
-    return _stored(SONGPLAYS, star.songplays(*inputs.staging(spark, data_dir)))
+    return _stored(SONGPLAYS, star.repairable_songplays(*inputs.staging(spark, data_dir)))
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +130,7 @@ def songplays_for_period(
     spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = REPORTING_PERIOD
 ) -> DataFrame:
     """Store the fact table in time order, and extract the plays of a reporting period."""
-    warehouse = Warehouse.scratch(spark)
-    marts.store_by_time(warehouse, star.songplays(*inputs.staging(spark, data_dir)))
+    warehouse = _built(spark, data_dir, [SONGPLAYS])
     return marts.songplays_for_period(warehouse, *period).drop(SONGPLAYS.identity)
 
 

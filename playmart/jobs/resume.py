@@ -11,10 +11,11 @@ from playmart.sources.commits import Mark
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import STAR_TABLES, TableSpec
 
-# A row without a table name records that an attempt began.
+# A row without a table name records that an attempt began. ``created_in`` tells which incarnation
+# of the table was filled, since the ledger outlives a reset.
 BUILD_LEDGER = TableSpec(
     "build_ledger",
-    {"run_id": "string", "attempt": "int", "table_name": "string"},
+    {"run_id": "string", "attempt": "int", "table_name": "string", "created_in": "int"},
     required=("run_id", "attempt"),
 )
 
@@ -26,8 +27,9 @@ def build_steps(
 ) -> Iterator[str]:
     """Make one attempt at a run, yielding each table's name between writing and recording it.
 
-    Tables that the ledger lists for this run are skipped. A table that was written but not
-    recorded is not written twice either, because the run's mark is in the same commit as its rows.
+    Tables that the ledger lists for this run are skipped, unless they were dropped since. A table
+    that was written but not recorded is not written twice either, because the run's mark is in the
+    same commit as its rows.
     """
     ledger = warehouse.create(BUILD_LEDGER)
     recorded = _attempts_by_table(warehouse, run_id)
@@ -38,6 +40,7 @@ def build_steps(
 
     def record(table_name: str | None) -> None:
         entry = {"run_id": run_id, "attempt": attempt, "table_name": table_name}
+        entry["created_in"] = _incarnation(warehouse, table_name)
         ledger.append(literal_frame(warehouse.spark, [entry], BUILD_LEDGER.ddl))
 
     record(None)
@@ -64,5 +67,12 @@ def finish_build(
 
 def _attempts_by_table(warehouse: Warehouse, run_id: str) -> dict[str | None, int]:
     entries = warehouse.read(BUILD_LEDGER)
-    latest = entries.where(entries.run_id == run_id).groupBy("table_name").max("attempt")
-    return dict(latest.collect())
+    of_run = entries.where(entries.run_id == run_id)
+    latest = of_run.groupBy("table_name", "created_in").max("attempt").collect()
+    return {name: n for name, version, n in latest if version == _incarnation(warehouse, name)}
+
+
+def _incarnation(warehouse: Warehouse, table_name: str | None) -> int:
+    """Attempts as such are counted for the incarnation of the table that they fill first."""
+    spec = next(spec for spec in STAR_TABLES if table_name in (spec.name, None))
+    return warehouse.create(spec).created_in

@@ -39,20 +39,26 @@ class Star(Protocol):
 
 @dataclass(frozen=True)
 class StoredStar:
-    """A star whose tables have been built."""
+    """A star whose tables have been built.
+
+    The hour of a play is that of its own ``start_time``. Only if ``time`` is given is it looked up
+    there, which shuffles the fact table and counts a play once for each row of its second.
+    """
 
     songplays: DataFrame
     users: DataFrame
     songs: DataFrame
     artists: DataFrame
-    time: DataFrame
+    time: DataFrame | None = None
 
     def plays_by_song(self) -> DataFrame:
         return self.songplays.groupBy("song_id").agg(F.expr("count(*) AS plays"))
 
     def plays_by_song_and_hour(self) -> DataFrame:
-        # The join cannot be skipped: a load that ran twice has put its seconds into time twice.
-        timed = self.songplays.join(self.time, "start_time")
+        if self.time is None:
+            timed = self.songplays.withColumn("hour", F.hour("start_time"))
+        else:
+            timed = self.songplays.join(self.time, "start_time")
         return timed.groupBy("song_id", "hour").agg(F.expr("count(*) AS plays"))
 
     def plays_by_user(self) -> DataFrame:

@@ -10,6 +10,8 @@ from playmart.operators.frames import union_all
 from playmart.plans import matching, star
 from playmart.tables import WAREHOUSE_TABLES
 
+_COUNTS_ALL_OF = {"time": "staging_events", "songs": "staging_songs"}
+
 
 def reconcile_counts(events: DataFrame, records: DataFrame) -> DataFrame:
     """For each of the seven tables, how its row count follows from the staged rows.
@@ -22,23 +24,25 @@ def reconcile_counts(events: DataFrame, records: DataFrame) -> DataFrame:
     tracks = matching.plays_per_track(timed, (F.isnotnull("userid") & has_time).alias("is_whole"))
     tracks = matching.with_fact_rows(tracks, records)
     tallies = {
-        "staging_events": _tally(events),
-        "staging_songs": _tally(records),
         "songplays": _tally(tracks, "plays", "plays * fact_rows", kept=F.col("is_whole")),
         "users": _tally_distinct(events, list(star.USER_COLUMNS)),
         "songs": _tally_distinct(records, list(star.SONG_COLUMNS)),
         "artists": _tally_distinct(records, list(star.ARTIST_COLUMNS)),
         "time": _tally(timed.groupBy("second").count(), source="count", kept=has_time),
     }
-    return union_all(
-        tallies[spec.name].selectExpr(
-            f"{ordinal} AS ordinal",
-            f"'{spec.name}' AS table_name",
-            "*",
-            "built_rows - rejected_rows AS row_count",
-        )
-        for ordinal, spec in enumerate(WAREHOUSE_TABLES, start=1)
-    )
+    return union_all(_report_rows(name, tally) for name, tally in tallies.items())
+
+
+def _report_rows(name: str, tally: DataFrame) -> DataFrame:
+    """A star table's row, and that of a staging table whose every row it has counted already."""
+    counts = {name: "built_rows, rejected_rows"}
+    if name in _COUNTS_ALL_OF:
+        counts[_COUNTS_ALL_OF[name]] = "source_rows, 0L"
+    ordinals = {spec.name: ordinal for ordinal, spec in enumerate(WAREHOUSE_TABLES, start=1)}
+    rows = ", ".join(f"{ordinals[t]}, '{t}', source_rows, {rest}" for t, rest in counts.items())
+    names = "ordinal, table_name, source_rows, built_rows, rejected_rows"
+    stacked = tally.selectExpr(f"stack({len(counts)}, {rows}) AS ({names})")
+    return stacked.selectExpr("*", "built_rows - rejected_rows AS row_count")
 
 
 def _tally_distinct(staged: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -33,7 +33,7 @@ ARTIST_COLUMNS = {
 def star_rows(spec: TableSpec, events: DataFrame, records: DataFrame) -> DataFrame:
     """The rows that staged events and song records give for one of the five star tables."""
     plans = {
-        "songplays": lambda: songplays(events, records),
+        "songplays": lambda: repairable_songplays(events, records),
         "users": lambda: users(events),
         "songs": lambda: songs(records),
         "artists": lambda: artists(records),
@@ -47,6 +47,13 @@ def songplays(events: DataFrame, records: DataFrame) -> DataFrame:
     return fact_columns(matched_plays(events, records))
 
 
+def repairable_songplays(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``songplays`` with the hidden columns by which a later record can find its plays."""
+    unmatched_track = (f"if(title IS NULL, {column}, NULL) AS {column}" for column in TRACK)
+    state = "if(title IS NULL, 'open', 'matched') AS match_state"
+    return fact_columns(matched_plays(events, records), *unmatched_track, state)
+
+
 def play_columns(events: DataFrame) -> DataFrame:
     """The rows and columns of the events that the fact table is made from."""
     copied = ["ts", "userid", "level", "sessionid", "location", "useragent"]

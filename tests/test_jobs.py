@@ -3,19 +3,21 @@
 import gzip
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
 from playmart.jobs import analysis, etl, queries, reset, resume, staging
 from playmart.jobs.counts import count_stored
 from playmart.plans.sql import SONGPLAYS_SQL
+from playmart.quality.sources import folder_inventory
 from playmart.quality.staged import enforce_constraints
 from playmart.sources import inputs
 from playmart.sources.table import ConstraintViolation
-from playmart.tables import SONGPLAYS, STAGING_EVENTS, STAR_TABLES
+from playmart.tables import SONGPLAYS, STAGING_EVENTS, STAR_TABLES, TIME
 from tests.support.compare import assert_same_table, bag, plan_of, run_sql, tuples
-from tests.support.files import log_line, song_file, write_sources
-from tests.support.rows import event, events_frame, read_rows, record, records_frame
+from tests.support.files import log_line, song_file, write_files, write_sources
+from tests.support.rows import event, events_frame, read_rows, record, records_frame, write_folder
 
 
 @pytest.fixture
@@ -61,6 +63,35 @@ def test_a_pattern_picks_sources_and_compressed_logs_are_read(spark, settings):
     assert staging.load_event_logs(spark, january, strict=True).read().count() == 4
 
 
+def test_odd_names_and_empty_files_count_like_their_packed_content(spark, tmp_path):
+    names = ["a.json", "_/x.json", "_z.json", ".dot/_deep/y.json", "b/.c d[1].json", "_k=v.json"]
+    logs = {name: [log_line(song=name), f"{name} is made-up junk"] for name in names}
+    songs = {name: song_file(title=name) for name in names} | {"A/empty.json": ""}
+    real = write_sources(tmp_path, logs, songs)
+    markers = dict.fromkeys(["_SUCCESS", "_temporary/0/a.json", ".a.json.tmp"], "not data")
+    for source in (real.log_data, real.song_data):
+        write_files(Path(source), markers)
+    packed_dir = write_folder(
+        tmp_path / "packed",
+        log_lines=[
+            {"file_path": f"logs/{name}", "line_no": n, "body": body}
+            for name, lines in logs.items()
+            for n, body in enumerate(lines, start=1)
+        ],
+        song_files=[{"file_path": f"songs/{name}", "body": body} for name, body in songs.items()],
+    )
+    packed = inputs.scratch_settings(spark, packed_dir)
+    assert bag(folder_inventory(spark, real)) == bag(folder_inventory(spark, packed))
+    for load in (staging.load_event_logs, staging.load_song_files):
+        rows = bag(load(spark, real).read())
+        assert rows == bag(load(spark, packed).read())
+        assert rows.total() == len(names)
+    places = tuples(staging.report_rejects(spark, real).read().select("file_path", "line_no"))
+    assert {(unquote(path), n) for path, n in places} == {
+        (f"file:{real.log_data}/{name}", 2) for name in names
+    }
+
+
 def test_a_missing_source_fails_its_table_and_no_other(spark, settings):
     report = etl.run_etl(spark, replace(settings, song_data=settings.song_data + "-missing"))
     (failed,) = report.where("status = 'failed'").collect()
@@ -159,6 +190,23 @@ def test_a_build_that_stops_twice_stores_every_row_once(spark, warehouse):
     assert all(len(warehouse.table(spec.name).folders) == 1 for spec in STAR_TABLES)
 
 
+def test_a_build_after_a_reset_fills_the_tables_again_under_the_same_id(spark, settings, warehouse):
+    staged = events_frame(spark, [event()]), records_frame(spark, [record()])
+    for _ in range(2):
+        reset.reset_warehouse(spark, settings)
+        report = resume.finish_build(warehouse, "nightly", *staged)
+        assert tuples(report) == [(spec.name, 1, 1) for spec in STAR_TABLES]
+
+
+def test_hours_come_from_the_plays_unless_the_time_dimension_is_asked(spark, settings, warehouse):
+    staged = events_frame(spark, [event()]), records_frame(spark, [record()])
+    etl.store_star(warehouse, *staged)
+    etl.store_star(warehouse, *staged, [TIME])
+    for through_time, seconds in ((False, 200), (True, 400)):
+        answers = analysis.run_analysis(spark, settings, through_time=through_time)
+        assert tuples(answers.where("question = 2").select("label", "total")) == [("12", seconds)]
+
+
 def test_the_gate_counts_bytes_and_never_cuts_text(spark, warehouse):
     fits, too_long, spec = "é" * 100, "é" * 101, inputs.NEW_EVENTS
     rows = events_frame(spark, [event(song=fits), event(song=too_long, userid=None)])

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import queries as analytics
 from playmart.analytics.funnel import funnel
+from playmart.jobs.analysis import stored_star
+from playmart.jobs.etl import store_star
 from playmart.operators.joins import lookup_join
 from playmart.plans import queries as plans
 from playmart.plans import star
-from playmart.plans.questions import StagedStar, top_users
+from playmart.plans.questions import StagedStar, top_usage_hours, top_users
 from playmart.quality.matches import unmatched_tracks
 from playmart.session import materialize
 from playmart.sources import inputs
@@ -42,6 +44,19 @@ def test_the_song_match_is_an_equi_join_inside_the_jvm(spark, small_dir):
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 
+def test_busy_hours_count_the_fact_rows_before_any_shuffle(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store_star(warehouse, events_frame(spark, [event()]), records_frame(spark, [record()]))
+    plan = plan_of(top_usage_hours(stored_star(warehouse)))
+    above_facts = plan[: re.search(r"FileScan parquet \[start_time", plan).start()]
+    assert "partial_count" in above_facts.rpartition("Exchange")[2]
+    assert plan.count("FileScan") == 2
+
+
+def test_reconciling_counts_the_staging_tables_on_the_way(spark, small_dir):
+    assert plan_of(plans.reconcile_counts(spark, small_dir)).count("FileScan") == 6
+
+
 @pytest.fixture(scope="module")
 def skewed_events(spark):
     """A third of the events are of one user, and another third of one track."""
