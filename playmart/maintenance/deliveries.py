@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.events import is_play, listener, play_totals
 from playmart.operators.frames import union_all
-from playmart.operators.joins import BROADCAST_ROW_LIMIT
-from playmart.operators.merge import dates_in, unseen_rows, without_repeats
+from playmart.operators.merge import dates_in, sharing_keys, unseen_rows, without_repeats
 from playmart.sources.commits import Mark
 from playmart.sources.table import Load, Table
 from playmart.sources.warehouse import Warehouse
@@ -31,17 +30,18 @@ def unseen_events(table: Table, delivery: DataFrame) -> DataFrame:
     """Each distinct delivered event that the table does not hold.
 
     Events have no id, so they are the same if all columns are. Copies share their ``ts``: only the
-    stored days on which the delivery has an event are read, and a small delivery is compared with
-    just the rows of its own instants. The result is in time order within each task, so that later
-    deliveries can skip most of its row groups in the same way.
+    folders of the days on which the delivery has an event are read, and a small delivery is
+    compared with just the rows of its own instants. The result is dealt out by day, so that it is
+    written as few files.
     """
+    day = clock.nearest_calendar_date(clock.time_slot(clock.DAY_MS))
     if table.is_empty:
-        return delivery.distinct().sortWithinPartitions("ts")
-    rows_per_day = dict(delivery.groupBy(clock.time_slot(clock.DAY_MS)).count().collect())
-    stored = table.read().where(clock.on_days(rows_per_day.keys() - {None}))
-    if sum(rows_per_day.values()) <= BROADCAST_ROW_LIMIT:
-        stored = stored.join(F.broadcast(delivery.select("ts")), "ts", "left_semi")
-    return unseen_rows(delivery, stored).sortWithinPartitions("ts")
+        unseen = delivery.distinct()
+    else:
+        rows_per_day = dict(delivery.groupBy(day).count().collect())
+        at_its_instants = sharing_keys(delivery, ["ts"], sum(rows_per_day.values()))
+        unseen = unseen_rows(delivery, table.read_periods(rows_per_day, narrow=at_its_instants))
+    return unseen.withColumn("day", day).hint("rebalance", "day").drop("day")
 
 
 def insert_unseen_events(table: Table, delivery: DataFrame, mark: Mark | None = None) -> Load:

@@ -108,13 +108,16 @@ def resolve_artists(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return resolved
 
 
-def extend_time(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Append the seconds of the events that the time dimension lacks, and return the new rows.
+def missing_seconds(table: Table, events: DataFrame) -> DataFrame:
+    """The rows for the events that a time dimension lacks. Only the events' days are compared."""
+    day = clock.nearest_calendar_date(F.unix_date(F.col("start_time").cast("date")))
+    timed = events.select(clock.start_time().alias("start_time"))
+    days = [found for (found,) in timed.select(day).distinct().collect()]
+    stored = table.read_periods(days).where(day.cast("string").isin(list(map(str, days))))
+    return star.time(events).join(stored, "start_time", "left_anti")
 
-    The table is in time order, so its files from before the earliest event are skipped.
-    """
+
+def extend_time(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Append the seconds of the events that the time dimension lacks, and return the new rows."""
     table = warehouse.create(TIME)
-    seconds = events.select(clock.epoch_second().alias("second"))
-    earliest = seconds.where(clock.fits_timestamp("second")).agg(F.min("second")).first()[0]
-    stored = table.read().where(F.col("start_time") >= clock.clock_time(str(earliest or 0)))
-    return table.read(table.append(star.time(events).join(stored, "start_time", "left_anti")))
+    return table.read(table.append(missing_seconds(table, events)))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import DAY_MS, time_slot
+from playmart.functions.clock import DAY_MS, nearest_calendar_date, time_slot
 from playmart.functions.events import is_listener
 from playmart.maintenance.deliveries import unseen_events
 from playmart.operators.groups import Groups
 from playmart.operators.sequences import runs
-from playmart.session import materialize, spill
+from playmart.session import discard, materialize, spill
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import TableSpec
@@ -16,7 +16,9 @@ from playmart.tables import TableSpec
 # A late event inside a period splits it, and the period resumes at the user's next event. The
 # periods alone cannot tell when that was, so the bare sightings are kept beside them.
 LEVEL_SIGHTINGS = TableSpec(
-    "level_sightings", {"user_id": "string", "ts": "bigint", "level": "string"}
+    "level_sightings",
+    {"user_id": "string", "ts": "bigint", "level": "string"},
+    period=("ts", "month"),
 )
 LEVEL_HISTORY = TableSpec(
     "level_history",
@@ -31,6 +33,7 @@ LEVEL_HISTORY = TableSpec(
     key=("user_id", "version"),
     distribute_by=("user_id",),
     order_by=("user_id", "version"),
+    versioned=True,
 )
 
 
@@ -67,8 +70,9 @@ def _possible_changes(sightings: DataFrame) -> DataFrame:
 def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
     """Merge events into the stored history, however late they are.
 
-    Nothing before the earliest delivered event can change. For that part the first instant of each
-    stored period stands in for all its sightings, so only recent sightings are read.
+    Only the delivered users can change, and each only from their earliest delivered event. Before
+    it, the first instant of each stored period stands in for all its sightings. Periods that stay
+    as they were are not written again.
     """
     sightings, history = warehouse.create(LEVEL_SIGHTINGS), warehouse.create(LEVEL_HISTORY)
     delivered = (
@@ -76,13 +80,14 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> Table:
         .where("level IS NOT NULL")
         .selectExpr("userid AS user_id", "ts", "level")
     )
-    earliest = delivered.agg(F.min("ts")).first()[0]
-    if earliest is None:
-        return history
-
-    sightings.append(delivered if sightings.is_empty else unseen_events(sightings, delivered))
-    recent = f"ts >= {earliest}"
-    starts = history.read().selectExpr("user_id", "valid_from_ts AS ts", "level")
-    known = starts.where(f"NOT {recent}").unionByName(sightings.read().where(recent))
-    history.replace(level_periods(known))
+    touched = spill(delivered.groupBy("user_id").agg(F.expr("min(ts) AS since")))
+    (first_day,) = touched.select(F.min(nearest_calendar_date(time_slot(DAY_MS, "since")))).first()
+    if first_day is not None:
+        sightings.append(delivered if sightings.is_empty else unseen_events(sightings, delivered))
+        stored = history.read(narrow=lambda rows: rows.join(touched, "user_id", "left_semi"))
+        starts = stored.selectExpr("user_id", "valid_from_ts AS ts", "level")
+        earlier = starts.join(touched, "user_id").where("ts < since")
+        recent = sightings.read_between(first_day).join(touched, "user_id").where("ts >= since")
+        history.upsert(level_periods(earlier.unionByName(recent).drop("since")), instead_of=stored)
+    discard(touched)
     return history

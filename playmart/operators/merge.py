@@ -1,12 +1,13 @@
 """Removing repeats, and combining a delivery with what is already stored."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import is_calendar_date
+from playmart.operators.joins import BROADCAST_ROW_LIMIT
 
 
 def upsert(
@@ -60,6 +61,20 @@ def unseen_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def sharing_keys(
+    delivered: DataFrame, key: Sequence[str], count: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that spares a shuffle the stored rows whose ``key`` no delivered row has.
+
+    The keys travel as hashes, and only if their ``count`` allows a broadcast. So the filter keeps
+    all rows that share a key, null or not, but it may keep any others too.
+    """
+    if (delivered.count() if count is None else count) > BROADCAST_ROW_LIMIT:
+        return lambda stored: stored
+    wanted = F.broadcast(delivered.select(F.xxhash64(*key).alias("wanted")))
+    return lambda stored: stored.join(wanted, F.xxhash64(*key) == F.col("wanted"), "left_semi")
+
+
 def fingerprinted(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
     """The ``kept`` columns, and a 128-bit fingerprint that stands for the others in a distinct.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.config import Settings
 from playmart.jobs.staging import event_paths
 from playmart.maintenance.deliveries import insert_unseen_events
+from playmart.maintenance.dimensions import extend_time
 from playmart.operators.constraints import FAULTS
 from playmart.plans import star
 from playmart.session import cached
@@ -44,7 +45,8 @@ def load_event_logs(
     if raw.is_packed(location):
         stream = runner.read_parquet(spark, location, raw.BODIES_DDL)
     else:
-        stream = raw.as_bodies(runner.file_reader(spark).text(location))
+        copies = warehouse.create(STAGING_EVENTS).progress_location("hidden-logs")
+        stream = raw.as_bodies(runner.read_text(spark, location, copies))
 
     def write(table: Table, batch: DataFrame, mark: Mark) -> None:
         lines = raw.spread(batch, location)
@@ -86,9 +88,13 @@ def dedup_events(
 def append_songplays(
     warehouse: Warehouse, events: DataFrame, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Match arriving plays to the song records and append them to the fact table."""
+    """Match arriving plays to the song records and append them to the fact table.
+
+    The time dimension gains their seconds first, so that every stored play finds its row there.
+    """
 
     def write(table: Table, batch: DataFrame, mark: Mark) -> None:
-        table.append(star.songplays(batch, records), mark=mark)
+        extend_time(warehouse, batch)
+        table.append(star.repairable_songplays(batch, records), mark=mark)
 
     return runner.maintain(warehouse, SONGPLAYS, star.play_columns(events), write, every=every)

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import clock
 from playmart.functions.events import is_listener, is_play, play_totals
-from playmart.operators.merge import dates_in, overlay
+from playmart.operators.merge import dates_in, overlay, sharing_keys
 from playmart.operators.ranking import best_first, top_k_per_group
 from playmart.operators.sequences import merge_spans
 from playmart.plans.matching import TRACK
 from playmart.plans.questions import StagedStar
-from playmart.session import cached
+from playmart.session import cached, discard, spill
 from playmart.sources.commits import Mark
 from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
@@ -55,6 +55,7 @@ USER_ACTIVITY = TableSpec(
         "plays": "bigint",
     },
     key=("user_id",),
+    versioned=True,
 )
 LISTENING_SESSIONS = TableSpec(
     "listening_sessions",
@@ -68,6 +69,7 @@ LISTENING_SESSIONS = TableSpec(
     },
     key=("user_id", "start_ts"),
     partition_by="end_week",
+    versioned=True,
 )
 
 
@@ -96,7 +98,10 @@ def hourly_usage(
 def user_activity(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each user's latest known level and location, first and last event, and plays."""
+    """Keep each user's latest known level and location, first and last event, and plays.
+
+    A batch writes the users that it changes, and reads nothing of the table.
+    """
     latest = (
         F.expr(f"max(if({column} IS NULL, NULL, struct(ts, {column}))).{column} AS {column}")
         for column in ("level", "location")
@@ -113,7 +118,7 @@ def user_activity(
     )
 
     def write(table: Table, batch: DataFrame, mark: Mark) -> None:
-        table.replace(overlay(table.read(), batch, table.spec.key), mark=mark)
+        table.upsert(batch, mark=mark)
 
     return maintain(warehouse, USER_ACTIVITY, users, write, every=every)
 
@@ -167,23 +172,24 @@ def listening_sessions(
     """Keep each user's listening sessions, which end with a pause of more than ``gap_ms``.
 
     The plays in a slot as long as the gap always share a session, so a batch is first reduced to a
-    span per user and slot. These are merged with the stored sessions that end late enough to be
-    reached, whereby a late play can extend a session or join two. Earlier weeks are not read.
+    span per user and slot. These are merged with the same users' stored sessions that end late
+    enough to be reached, whereby a late play can extend a session or join two. Earlier weeks are
+    not read, and only the sessions that change are written.
     """
     plays = events.where(is_play() & is_listener()).selectExpr("userid AS user_id", "ts", "length")
 
     def write(table: Table, batch: DataFrame, mark: Mark) -> None:
-        weeks = table.partitions
-        if weeks:
-            reached = dates_in(batch, clock.week_start(f"try_subtract(ts, {gap_ms})"))
-            weeks = [week for week in weeks if reached and week >= reached[0]]
-        spans = (
+        spans = spill(
             batch.groupBy("user_id", clock.time_slot(gap_ms).alias("slot"))
             .agg(F.expr("min(ts) AS start_ts"), F.expr("max(ts) AS end_ts"), *play_totals())
             .drop("slot")
         )
-        spans = table.read_partitions(weeks).drop("end_week").unionByName(spans)
-        merged = merge_spans(spans, "user_id", gap_ms, ["plays", "total_seconds"])
-        table.replace(merged.withColumn("end_week", clock.week_start("end_ts")), weeks, mark)
+        reached = dates_in(spans, clock.week_start(f"try_subtract(start_ts, {gap_ms})"))
+        weeks = [week for week in table.partitions if reached and week >= reached[0]]
+        stored = table.read_partitions(weeks, narrow=sharing_keys(spans, ["user_id"]))
+        both = stored.drop("end_week").unionByName(spans)
+        merged = merge_spans(both, "user_id", gap_ms, ["plays", "total_seconds"])
+        table.upsert(merged.withColumn("end_week", clock.week_start("end_ts")), stored, mark)
+        discard(spans)
 
     return maintain(warehouse, LISTENING_SESSIONS, plays, write, every=every)

@@ -2,12 +2,16 @@
 
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.jobs.analysis import stored_star
+from playmart.jobs.etl import store_star
 from playmart.jobs.reset import reset_warehouse
+from playmart.plans.questions import top_usage_hours
 from playmart.plans.sql import SONGPLAYS_SQL
 from playmart.sources import inputs
 from playmart.streaming import loads, runner, sql, summaries
@@ -15,7 +19,15 @@ from playmart.tables import SONGPLAYS, STAGING_EVENTS
 from tests.support.compare import assert_same_table, run_sql, tuples
 from tests.support.faults import stopping_after_commit, stopping_before_commit
 from tests.support.files import log_line, write_files, write_sources
-from tests.support.rows import arrow_table, event, ms, read_rows, record, records_frame
+from tests.support.rows import (
+    arrow_table,
+    event,
+    events_frame,
+    ms,
+    read_rows,
+    record,
+    records_frame,
+)
 
 STREAMS = [
     (SONGPLAYS, loads.append_songplays, SONGPLAYS_SQL),
@@ -101,6 +113,42 @@ def test_a_late_play_joins_two_sessions_across_the_end_of_a_week(warehouse, inbo
     assert sessions_after() == [1, 3, 1]
 
 
+@pytest.mark.parametrize(
+    ("spec", "start"),
+    [
+        (summaries.USER_ACTIVITY, summaries.user_activity),
+        (summaries.LISTENING_SESSIONS, summaries.listening_sessions),
+    ],
+)
+def test_a_late_event_leaves_the_files_of_other_users_untouched(warehouse, inbox, spec, start):
+    inbox.deliver([event(userid=str(user)) for user in range(20)])
+    start(warehouse, inbox.stream).awaitTermination()
+    files = warehouse.table(spec.name).files()
+    inbox.deliver([event(ts=ms("2020-12-01"))])
+    start(warehouse, inbox.stream).awaitTermination()
+    (added,) = warehouse.table(spec.name).files().keys() ^ files.keys()
+    assert pq.ParquetFile(urlparse(added).path).read()["user_id"].to_pylist() == ["1"]
+
+
+def test_streamed_plays_count_among_the_busy_hours(spark, warehouse, inbox):
+    records = records_frame(spark, [record()])
+    store_star(warehouse, events_frame(spark, []), records)
+    inbox.deliver([event()])
+    loads.append_songplays(warehouse, inbox.stream, records).awaitTermination()
+    for through_time in (False, True):
+        assert tuples(top_usage_hours(stored_star(warehouse, through_time))) == [(12, 200)]
+
+
+def test_log_files_with_hidden_names_are_streamed_once(spark, warehouse, tmp_path):
+    settings = write_sources(tmp_path, {"a.json": [log_line()], "_b.json": [log_line()]}, {})
+    loads.load_event_logs(spark, settings).awaitTermination()
+    write_files(Path(settings.log_data), {"_late/c.json": log_line(), "_SUCCESS": "marker"})
+    loads.load_event_logs(spark, settings).awaitTermination()
+    loaded = loads.loaded_log_files(warehouse).select("file_path", "rows_loaded")
+    names = ["a.json", "_b.json", "_late/c.json"]
+    assert bag(loaded) == bag((f"file:{settings.log_data}/{name}", 1) for name in names)
+
+
 def test_log_files_load_once_until_the_warehouse_is_reset(spark, warehouse, tmp_path):
     # The broken lines are made up for the test.
     settings = write_sources(tmp_path, {"a.json": [log_line() * 2, "", "{", "{}"]}, {})
