@@ -6,16 +6,18 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import queries as analytics_queries
 from playmart.config import Settings
-from playmart.jobs import analysis, etl, reset, resume, staging
+from playmart.jobs import analysis, etl, marts, reset, resume, staging
 from playmart.jobs import queries as job_queries
 from playmart.jobs.counts import count_report
+from playmart.learning import propensity
 from playmart.learning import queries as learning_queries
-from playmart.maintenance import dimensions, level_history
+from playmart.maintenance import cycle, dimensions, erasure, facts, level_history, storage
 from playmart.maintenance import queries as maintenance_queries
 from playmart.maintenance.incremental import apply_delivery
 from playmart.plans import queries as plan_queries
@@ -52,6 +54,7 @@ _MATCHING_STREAMS = {
     SONGPLAYS.name: loads.append_songplays,
     summaries.DAILY_CHART.name: summaries.daily_chart,
 }
+_OUTCOMES = {"churn": propensity.CHURN, "upgrade": propensity.UPGRADE}
 _STREAMS = {
     **_MATCHING_STREAMS,
     loads.DISTINCT_EVENTS.name: loads.dedup_events,
@@ -88,7 +91,8 @@ class Commands:
 
     def analyse(self) -> int:
         """Answer the four standard questions from the stored star."""
-        answers = analysis.run_analysis(self._spark, self._settings(), self._args.top)
+        options = self._args.top, self._args.through_time
+        answers = analysis.run_analysis(self._spark, self._settings(), *options)
         return self._emit(answers) if self._args.output else _print_answers(answers)
 
     def all(self) -> int:
@@ -106,10 +110,34 @@ class Commands:
 
     def deliver(self) -> int:
         """Add a folder's new_events and new_songs to all seven tables, each row once."""
-        folder = self._args.data_dir
-        delivery = inputs.new_events(self._spark, folder), inputs.new_records(self._spark, folder)
+        delivery = inputs.delivery(self._spark, self._args.data_dir)
         return self._emit(apply_delivery(self._warehouse(), self._args.name, *delivery))
 
+    def backfill(self) -> int:
+        """Give stored plays without a song the ids of a folder's new_songs."""
+        records = cycle.admissible_records(inputs.new_records(self._spark, self._args.data_dir))
+        return self._emit(facts.backfill_song_ids(self._warehouse(), records))
+
+    def cycle(self) -> int:
+        """Deliver, backfill, audit and analyse."""
+        delivery = inputs.delivery(self._spark, self._args.data_dir)
+        settings, name = self._settings(), self._args.name
+        reports = cycle.run_delivery_cycle(self._spark, settings, name, *delivery)
+        self._emit(reports.growth)
+        reports.audit.show(truncate=False)
+        return _print_answers(reports.answers)
+
+    def extract(self) -> int:
+        """List the stored plays from one UTC date or time up to but excluding another."""
+        period = map(datetime.fromisoformat, (self._args.start, self._args.end))
+        return self._emit(marts.songplays_for_period(self._warehouse(), *period))
+
+    def predict(self) -> int:
+        """Score the users as of a date, and add the model's quality to model_quality."""
+        warehouse, cutoff = self._warehouse(), date.fromisoformat(self._args.cutoff)
+        events, outcome = warehouse.read(STAGING_EVENTS), _OUTCOMES[self._args.outcome]
+        return self._emit(propensity.predict(warehouse, events, outcome, cutoff))
+
     def merge(self) -> int:
         """Merge a folder's new_events or new_songs into a table that has one row per key."""
         merge, read = _MERGES[self._args.table]
@@ -163,11 +191,18 @@ class Commands:
         return self._emit(self._warehouse().sql(self._args.statement))
 
     def compact(self) -> int:
-        """Rewrite a table's loads as one, and list the folders that are no longer in use."""
-        warehouse = self._warehouse()
-        warehouse.table(self._args.table).compact()
-        print(*warehouse.unused_folders(), sep="\n")
-        return 0
+        """Rewrite the loads of some tables, or of all seven, as one each."""
+        return self._emit(storage.compact_tables(self._warehouse(), self._args.tables))
+
+    def reclaim(self) -> int:
+        """List the folders that no table uses and no running load needs, for you to delete."""
+        return self._emit(storage.reclaim_storage(self._warehouse()))
+
+    def erase(self) -> int:
+        """Remove the users in a text file from all tables; exit with 1 while old files remain."""
+        report = erasure.erase_users(self._warehouse(), self._spark.read.text(self._args.user_ids))
+        self._emit(report)
+        return 0 if report.where("size(left_to_delete) > 0").isEmpty() else 1
 
     def query(self) -> int:
         """Run a named report, check, model or job on a warehouse or on Parquet inputs."""
@@ -229,8 +264,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--strict", action="store_true", help="one bad row fails its table")
     for command in (analyse, both):
         command.add_argument("--top", type=int, default=TOP, help="rows in each answer")
+    analyse.add_argument("--through-time", action="store_true", help="look hours up in time")
     add(Commands.build, run_id=None)
     add(Commands.deliver, name=None, data_dir=None)
+    add(Commands.backfill, data_dir=None)
+    add(Commands.cycle, name=None, data_dir=None)
+    add(Commands.extract, start=None, end=None)
+    add(Commands.predict, outcome=_OUTCOMES, cutoff=None)
     add(Commands.merge, table=_MERGES, data_dir=None)
     add(Commands.load_folders)
     for command in (add(Commands.stream_logs), add(Commands.stream, table=_STREAMS, events=None)):
@@ -242,7 +282,9 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.counts)
     add(Commands.audit)
     add(Commands.sql, statement=None)
-    add(Commands.compact, table=None)
+    add(Commands.compact).add_argument("tables", nargs="*", default=storage.SEVEN_TABLES)
+    add(Commands.reclaim)
+    add(Commands.erase, user_ids=None)
     add(Commands.query, query=named_queries(), data_dir=None)
     return parser
 

@@ -11,45 +11,32 @@ from playmart.operators.joins import band_join, lookup_join
 from playmart.plans import star
 from playmart.plans.matching import RECORDING, TOLERANCE_SECONDS, TRACK, matches_per_track
 from playmart.session import spill
-from playmart.sources.table import Table
+from playmart.sources.commits import Mark
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import SONGPLAYS, STAGING_EVENTS
+from playmart.tables import SONGPLAYS
 
-# A play that found no record keeps the track that the client reported; on the others it is null.
-# match_state is matched, open or repaired. A repair rewrites only the folders of the open plays.
-REPAIRABLE_SONGPLAYS = replace(
-    SONGPLAYS,
-    name="songplays_repairable",
-    columns={
-        **SONGPLAYS.columns,
-        **{column: STAGING_EVENTS.columns[column] for column in TRACK},
-        "match_state": "string",
-    },
-    partition_by="match_state",
-)
 BEST_MATCH_SONGPLAYS = replace(
-    SONGPLAYS, name="songplays_best_match", columns=SONGPLAYS.columns | {"match_kind": "string"}
+    SONGPLAYS,
+    name="songplays_best_match",
+    columns=SONGPLAYS.columns | {"match_kind": "string"},
+    partition_by=None,
+    hidden={},
 )
 
 _DISTANCE = "abs(bigint(duration) - bigint(length))"
 _SMALLEST_IDS = "song_id, artist_id IS NULL, artist_id"
 
 
-def store_repairable(warehouse: Warehouse, events: DataFrame, records: DataFrame) -> Table:
-    """Append the usual fact rows, with what ``backfill_song_ids`` needs to match them later."""
-    plays = star.matched_plays(events, records)
-    unmatched_track = (f"if(title IS NULL, {column}, NULL) AS {column}" for column in TRACK)
-    state = "if(title IS NULL, 'open', 'matched') AS match_state"
-    return warehouse.store(REPAIRABLE_SONGPLAYS, star.fact_columns(plays, *unmatched_track, state))
-
-
-def backfill_song_ids(warehouse: Warehouse, new_records: DataFrame) -> DataFrame:
+def backfill_song_ids(
+    warehouse: Warehouse, new_records: DataFrame, delivery: str | None = None
+) -> DataFrame:
     """Give unmatched plays the ids of a record that has arrived since; return all repaired plays.
 
     The nearest duration wins, then the latest record. The update is one commit that adds and
-    removes no row and keeps every ``songplay_id``. A repaired play is not repaired again.
+    removes no row and keeps every ``songplay_id``; only the folders of open plays are rewritten.
+    A repaired play is not repaired again, and a named ``delivery`` repairs only once.
     """
-    table = warehouse.table(REPAIRABLE_SONGPLAYS.name)
+    table = warehouse.table(SONGPLAYS.name)
     listed = new_records.where("song_id IS NOT NULL")
     latest_first = "TIMESTAMP_NTZ'1970-01-01' - received_at"
     repairs = (
@@ -61,9 +48,11 @@ def backfill_song_ids(warehouse: Warehouse, new_records: DataFrame) -> DataFrame
         "song_id": F.col("best.song_id"),
         "artist_id": F.col("best.artist_id"),
         "match_state": F.expr("if(best IS NULL, 'open', 'repaired')"),
+        "delivery": F.when(F.isnull("best"), F.col("delivery")).otherwise(F.lit(delivery)),
     }
-    retried = lookup_join(table.read_partitions(["open"]), repairs, TRACK, "left")
-    table.replace(retried.withColumns(outcome).drop("best"), partitions=["open"])
+    retried = lookup_join(table.read_partitions(["open"], with_hidden=True), repairs, TRACK, "left")
+    mark = Mark(f"repair {delivery}") if delivery else None
+    table.replace(retried.withColumns(outcome).drop("best"), ["open"], mark)
     return table.read_partitions(["repaired"])
 
 

@@ -1,16 +1,21 @@
 """The regular load of a running warehouse: a delivery goes into all seven tables, once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.jobs.counts import count_stored
 from playmart.maintenance.deliveries import unseen_events
+from playmart.maintenance.dimensions import missing_seconds
+from playmart.operators import constraints
+from playmart.operators.constraints import FAULTS
 from playmart.operators.frames import literal_frame
-from playmart.operators.merge import unseen_rows
+from playmart.operators.merge import sharing_keys, unseen_rows
 from playmart.plans.star import star_rows
-from playmart.session import concurrently, spill
+from playmart.session import concurrently, discard, spill
 from playmart.sources.commits import Mark
+from playmart.sources.table import Table
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TableSpec
+from playmart.tables import SONGPLAYS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TIME, TableSpec
 
 _REPORT_DDL = "table_name string, rows_before bigint, inserted bigint, rows_after bigint"
 
@@ -20,33 +25,40 @@ def apply_delivery(
 ) -> DataFrame:
     """Stage the new events and records of a delivery, and add only their rows to the star.
 
-    New plays are matched against all records, old and new. A dimension gains the rows that it
-    lacks. Returns each table's growth.
+    Rows that break a rule of their staging table, such as the byte limit, go to its quarantine and
+    no further. New plays are matched against all records, old and new. A dimension gains the rows
+    that it lacks. Of the stored rows, only those of the delivery's days and keys are compared.
+    Returns each table's growth.
 
     A job that stopped is finished by running it again under the same ``name``. Staging is written
     last, so the same rows count as new again, and the tables that hold the name are skipped.
     """
     before, mark = count_stored(warehouse), Mark(f"delivery {name}")
-    staged_events = warehouse.table(STAGING_EVENTS.name)
-    staged_records = warehouse.table(STAGING_SONGS.name)
-    unseen = [
-        unseen_events(staged_events, events),
-        unseen_rows(records.select(*STAGING_SONGS.columns), staged_records.read()),
-    ]
-    new_events, new_records = concurrently(warehouse.spark, spill, unseen)
-    catalogue = staged_records.read().unionByName(new_records)
+    staged_events, staged_records = (warehouse.table(spec.name) for spec in STAGING_TABLES)
+    unseen = {
+        staged_events: unseen_events(staged_events, events),
+        staged_records: _unseen(staged_records, records.select(*STAGING_SONGS.columns), "song_id"),
+    }
+    checked = concurrently(warehouse.spark, lambda table: _checked(table, unseen[table]), unseen)
+    new_events, new_records = (rows.where(F.isnull(FAULTS)).drop(FAULTS) for rows in checked)
 
     def extend(spec: TableSpec) -> None:
         table = warehouse.table(spec.name)
         if spec is SONGPLAYS:
-            rows = star_rows(spec, new_events, catalogue)
+            played = new_events.selectExpr("song AS title", "artist AS artist_name").distinct()
+            listed = staged_records.read(narrow=sharing_keys(played, played.columns))
+            rows = star_rows(spec, new_events, listed.unionByName(new_records))
+            rows = rows.withColumn("delivery", F.lit(name))
+        elif spec is TIME:
+            rows = missing_seconds(table, new_events)
         else:
-            rows = unseen_rows(star_rows(spec, new_events, new_records), table.read())
+            rows = _unseen(table, star_rows(spec, new_events, new_records), *spec.key)
         table.append(rows, mark=mark)
 
     concurrently(warehouse.spark, extend, STAR_TABLES)
-    staged_records.append(new_records, mark=mark)
-    staged_events.append(new_events, mark=mark)
+    for table, rows in reversed(list(zip(unseen, checked))):
+        table.append(rows, mark=mark)
+    discard(*checked)
 
     growth = [
         {
@@ -58,3 +70,11 @@ def apply_delivery(
         for table, count in count_stored(warehouse).items()
     ]
     return literal_frame(warehouse.spark, growth, _REPORT_DDL)
+
+
+def _unseen(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    return unseen_rows(rows, table.read(narrow=sharing_keys(rows, [key])))
+
+
+def _checked(table: Table, rows: DataFrame) -> DataFrame:
+    return spill(constraints.with_faults(rows, constraints.rules_of(table.spec)))

@@ -6,19 +6,40 @@ next delivery to it.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.config import Settings
+from playmart.jobs.counts import count_stored
 from playmart.jobs.etl import store_star
-from playmart.maintenance import deliveries, dimensions, facts, incremental, level_history
+from playmart.jobs.reset import reset_warehouse
+from playmart.maintenance import (
+    cycle,
+    deliveries,
+    dimensions,
+    erasure,
+    facts,
+    incremental,
+    level_history,
+    storage,
+)
+from playmart.operators.frames import literal_frame
 from playmart.plans import questions, star
 from playmart.sources import inputs
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import ARTISTS, SONGPLAYS, STAGING_EVENTS, STAGING_TABLES, TIME
+from playmart.tables import (
+    ARTISTS,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    TIME,
+    TableSpec,
+)
 
 
 def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after two appends, with keys unique over both and each row's ``load_no``."""
     table, records = Warehouse.scratch(spark).create(SONGPLAYS), inputs.records(spark, data_dir)
-    table.append(star.songplays(inputs.events(spark, data_dir), records))
-    table.append(star.songplays(inputs.new_events(spark, data_dir), records))
+    table.append(star.repairable_songplays(inputs.events(spark, data_dir), records))
+    table.append(star.repairable_songplays(inputs.new_events(spark, data_dir), records))
     key, *others = SONGPLAYS.columns
     return table.read(with_load_no=True).select(key, "load_no", *others)
 
@@ -54,7 +75,7 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plays whose song and artist the delivered records fill in."""
     warehouse = Warehouse.scratch(spark)
-    facts.store_repairable(warehouse, *inputs.staging(spark, data_dir))
+    store_star(warehouse, *inputs.staging(spark, data_dir), [SONGPLAYS])
     repaired = facts.backfill_song_ids(warehouse, inputs.new_records(spark, data_dir))
     return repaired.select("start_time", "user_id", "session_id", "song_id", "artist_id")
 
@@ -88,11 +109,51 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the delivery grows each of the seven tables if only its new rows are added."""
-    warehouse, staged = Warehouse.scratch(spark), inputs.staging(spark, data_dir)
-    warehouse.store_all(zip(STAGING_TABLES, staged))
-    store_star(warehouse, *staged)
-    delivery = inputs.new_events(spark, data_dir), inputs.new_records(spark, data_dir)
-    return incremental.apply_delivery(warehouse, "next", *delivery)
+    warehouse = _loaded(spark, data_dir)
+    return incremental.apply_delivery(warehouse, "next", *inputs.delivery(spark, data_dir))
+
+
+def run_delivery_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after delivery, repair, audit and reports, with the ``origin`` of each row."""
+    warehouse, delivery = _loaded(spark, data_dir), inputs.delivery(spark, data_dir)
+    cycle.run_delivery_cycle(spark, Settings(warehouse.folder.location), "next", *delivery)
+    return cycle.songplays_by_origin(warehouse, "next")
+
+
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and files of the seven tables when they are compacted after the delivery."""
+    warehouse = _loaded(spark, data_dir)
+    incremental.apply_delivery(warehouse, "next", *inputs.delivery(spark, data_dir))
+    return storage.compact_tables(warehouse)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What storage holds after a reset, if it is reclaimed while the delivery is being loaded."""
+    warehouse = _loaded(spark, data_dir)
+    dropped = count_stored(warehouse)
+    reset_warehouse(spark, Settings(warehouse.folder.location))
+    events, records = inputs.delivery(spark, data_dir)
+    loads = _loads(events, records.drop("received_at"))
+    warehouse.store_all(load for load in loads if load[0] is not SONGPLAYS)
+    with warehouse.table(SONGPLAYS.name).appending(star.star_rows(SONGPLAYS, events, records)):
+        freed = storage.reclaim_storage(warehouse).select("table_name", "bytes_freed")
+    counts = [
+        {
+            "table_name": name,
+            "rows_dropped": dropped[name],
+            "row_count": count,
+            "rows_in_files": storage.rows_in_files(warehouse, name),
+        }
+        for name, count in count_stored(warehouse).items()
+    ]
+    ddl = "table_name string, rows_dropped bigint, row_count bigint, rows_in_files bigint"
+    return literal_frame(spark, counts, ddl).join(freed, "table_name")
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table loses when the users who unsubscribed are erased."""
+    leaving = inputs.events(spark, data_dir).where("page = 'Unsubscribe'").select("userid")
+    return erasure.erase_users(_loaded(spark, data_dir), leaving).drop("left_to_delete")
 
 
 def answers_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +165,17 @@ def answers_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         users=dimensions.latest_users(events),
         songs=dimensions.latest_songs(records),
         artists=dimensions.resolved_artists(records),
-        time=star.time(events),
     )
     return questions.all_answers(unique_star)
+
+
+def _loads(events: DataFrame, records: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
+    built = [(spec, star.star_rows(spec, events, records)) for spec in STAR_TABLES]
+    return [*zip(STAGING_TABLES, (events, records)), *built]
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with copies of the folder's staging tables, and the star built from them."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.store_all(_loads(*inputs.staging(spark, data_dir)))
+    return warehouse

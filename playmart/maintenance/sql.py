@@ -16,6 +16,7 @@ from playmart.plans.sql import (
     UTC_DATE,
     ranked_answers,
 )
+from playmart.tables import STAGING_TABLES
 
 _BOTH_DELIVERIES = """both_deliveries AS (
     SELECT 1 AS load_no, * FROM staging_events UNION ALL SELECT 2, * FROM new_events)"""
@@ -147,13 +148,21 @@ FROM (SELECT {UTC_DATE} AS play_date, level, count(*) AS plays, {SECONDS} AS tot
       FROM (FROM staging_events UNION FROM new_events) WHERE page = 'NextSong' GROUP BY ALL)
 """
 
-DELIVERY_GROWTH_SQL = f"""
-WITH before AS (WITH {STAR} {SEVEN_COUNTS}),
-added_events AS (FROM new_events EXCEPT FROM staging_events),
+_EVENT_FITS, _RECORD_FITS = (
+    " AND ".join(f"coalesce(strlen({column}), 0) <= 200" for column in spec.text_columns)
+    for spec in STAGING_TABLES
+)
+_AFTER_DELIVERY = f"""added_events AS (
+    FROM new_events WHERE {_EVENT_FITS} EXCEPT FROM staging_events),
 all_events AS (FROM staging_events UNION ALL FROM added_events),
 all_records AS (
-    FROM staging_songs
-    UNION ALL (SELECT * EXCLUDE (received_at) FROM new_songs EXCEPT FROM staging_songs)),
+    FROM staging_songs UNION ALL (
+        SELECT * EXCLUDE (received_at) FROM new_songs WHERE {_RECORD_FITS}
+        EXCEPT FROM staging_songs))"""
+
+DELIVERY_GROWTH_SQL = f"""
+WITH before AS (WITH {STAR} {SEVEN_COUNTS}),
+{_AFTER_DELIVERY},
 rebuilt AS (
     WITH staging_events AS (FROM all_events), staging_songs AS (FROM all_records), {STAR}
     {SEVEN_COUNTS}),
@@ -167,6 +176,39 @@ SELECT *, rows_before + inserted AS rows_after FROM (
     FROM before b JOIN rebuilt r USING (table_name))
 """
 
+SONGPLAYS_AFTER_CYCLE_SQL = f"""
+WITH {PLAYS}, {_AFTER_DELIVERY},
+unmatched AS (FROM plays p ANTI JOIN staging_songs r ON {MATCHES})
+FROM (
+    SELECT {FACT_COLUMNS}, 'kept' AS origin FROM plays p JOIN staging_songs r ON {MATCHES}
+    UNION ALL
+    SELECT {FACT_COLUMNS}, if(song_id IS NULL, 'kept', 'repaired')
+    FROM unmatched p
+    LEFT JOIN (FROM new_songs WHERE song_id IS NOT NULL AND {_RECORD_FITS}) r ON {MATCHES}
+    QUALIFY row_number() OVER (
+        PARTITION BY play_no ORDER BY abs(duration - length), received_at DESC, song_id, artist_id
+    ) = 1
+    UNION ALL
+    SELECT {FACT_COLUMNS}, 'delivered'
+    FROM added_events p LEFT JOIN all_records r ON {MATCHES} WHERE page = 'NextSong')
+WHERE user_id IS NOT NULL
+"""
+
+ERASED_ROWS_SQL = f"""
+WITH leaving AS (
+    SELECT DISTINCT userid FROM staging_events WHERE page = 'Unsubscribe' AND userid <> ''),
+remaining AS (FROM staging_events ANTI JOIN leaving USING (userid)),
+erased AS (FROM staging_events SEMI JOIN leaving USING (userid)),
+before AS (WITH {STAR} {SEVEN_COUNTS}),
+rebuilt AS (WITH staging_events AS (FROM remaining), {STAR} {SEVEN_COUNTS})
+SELECT table_name, b.row_count AS rows_before, b.row_count - r.row_count AS erased_rows,
+       (SELECT count(DISTINCT userid) FROM erased
+        WHERE table_name IN ('staging_events', 'users')
+           OR table_name = 'songplays' AND page = 'NextSong') AS erased_users,
+       r.row_count AS rows_after
+FROM before b JOIN rebuilt r USING (table_name)
+"""
+
 ANSWERS_WITHOUT_FANOUT_SQL = ranked_answers(
     f"""songplays AS ({BEST_MATCH_SONGPLAYS_SQL}),
     users AS (SELECT DISTINCT userid AS user_id FROM staging_events WHERE userid <> ''),

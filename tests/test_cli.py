@@ -1,6 +1,8 @@
 """The command line, its settings and the shared folder."""
 
 from dataclasses import asdict
+from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,10 +10,10 @@ import pytest
 
 from playmart.cli import main
 from playmart.config import Settings
-from playmart.session import SHARED_FOLDER_SETTING, shared_folder, spill
+from playmart.session import SHARED_FOLDER_SETTING, discard, shared_folder, spill
 from tests.support.compare import tuples
 from tests.support.files import log_line, song_file, write_sources
-from tests.support.rows import event, write_folder
+from tests.support.rows import event, ms, record, write_folder
 
 
 @pytest.fixture
@@ -29,12 +31,19 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_a_day_in_the_life_of_a_warehouse(run, tmp_path):
-    def result(command, *arguments):
+@pytest.fixture
+def result(run, tmp_path):
+    """Run a command that must succeed, and return the rows that it stores."""
+
+    def stored_rows(command, *arguments):
         output = tmp_path / "results" / command
         assert run(command, *arguments, "--output", output)[0] == 0
         return tuples(pq.read_table(output))
 
+    return stored_rows
+
+
+def test_a_day_in_the_life_of_a_warehouse(run, result, tmp_path, monkeypatch):
     status, shown = run("all")
     assert status == 0
     assert "Which song titles are played most?\n   1. Tide: 1\n" in shown
@@ -44,7 +53,9 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path):
     assert len(result("merge", "current_users", delivery)) == 2
     chart = result("stream", "daily_chart", f"{delivery}/new_events.parquet")
     assert [row[2:] for row in chart] == [("Tide", 2)]
-    assert "songplays/data/load_no=1" in run("compact", "songplays")[1]
+    assert result("compact", "songplays") == [("songplays", 2, 2, 2, 1)]
+    monkeypatch.setattr("playmart.sources.files._OWN_TOKENS", set())
+    assert "songplays/data/load_no=1" in run("reclaim")[1]
     assert result("sql", "SELECT count(*) FROM songplays JOIN time USING (start_time)") == [(2,)]
     assert result("query", "top_songs", tmp_path / "warehouse") == [("Tide", 2)]
     assert {row[-1] for row in result("audit")} == {0}
@@ -52,6 +63,26 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path):
     assert {count for _, count in result("counts")} == {0}
 
 
+def test_load_delivery_backfill_and_extract_share_one_warehouse(run, result, tmp_path, monkeypatch):
+    assert run("etl")[0] == 0
+    early = [event(song="Ebb", userid="2", ts=ms("2021-02-01"))]
+    assert run("deliver", "monday", write_folder(tmp_path / "monday", new_events=early))[0] == 0
+    late = [record(song_id="S2", title="Ebb", received_at=datetime(2021, 2, 2))]
+    tuesday = write_folder(tmp_path / "tuesday", new_songs=late)
+    repaired = result("backfill", tuesday)
+    assert [row[4] for row in repaired] == ["S2"]
+    assert "1. Ebb: 1" in run("cycle", "tuesday", tuesday)[1]
+    assert result("extract", "2021-01-04 12:00:01", "2021-02-02") == repaired
+    assert len(result("predict", "churn", "2021-02-02")) == 1
+    assert result("sql", "SELECT scored_users FROM model_quality") == [(1,)]
+
+    (tmp_path / "leaving.txt").write_text("2\n")
+    monkeypatch.setattr("playmart.sources.files._OWN_TOKENS", set())
+    status, shown = run("erase", tmp_path / "leaving.txt")
+    assert status == 1
+    assert "songplays/data/load_no=2" in shown
+
+
 def test_a_strict_load_with_a_bad_row_exits_with_an_error(run):
     status, shown = run("etl", "--strict")
     assert status == 1
@@ -61,7 +92,7 @@ def test_a_strict_load_with_a_bad_row_exits_with_an_error(run):
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
-        ("inventory", "/logs/"),
+        ("inventory", "|logs/"),
         ("drift", "userAgent"),
         ("rejects", "reason"),
         ("load-folders", "|ok"),
@@ -97,9 +128,12 @@ def test_missing_and_misspelt_settings_are_errors(spark):
         Settings.load(spark, warehouse="w", logs="l")
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    (written, *_) = spill(spark.range(3)).inputFiles()
+def test_intermediate_results_lie_in_the_shared_folder_until_they_are_discarded(spark):
+    spilled = spill(spark.range(3))
+    (written, *_) = spilled.inputFiles()
     assert spark.conf.get(SHARED_FOLDER_SETTING) in written
+    discard(spilled)
+    assert not Path(written.removeprefix("file:")).parent.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -4,17 +4,25 @@ from datetime import date, datetime
 
 import pytest
 
+from playmart.config import Settings
 from playmart.jobs.counts import count_stored
+from playmart.jobs.etl import store_star
 from playmart.jobs.reset import create_missing
-from playmart.maintenance import deliveries, dimensions, facts, queries
+from playmart.maintenance import cycle, deliveries, dimensions, facts, queries
+from playmart.maintenance.erasure import erase_users
 from playmart.maintenance.incremental import apply_delivery
 from playmart.maintenance.level_history import merge_level_history
-from playmart.maintenance.sql import APPENDED_SONGPLAYS_SQL
+from playmart.maintenance.sql import (
+    APPENDED_SONGPLAYS_SQL,
+    DELIVERY_GROWTH_SQL,
+    SONGPLAYS_AFTER_CYCLE_SQL,
+)
+from playmart.plans.sql import SEVEN_COUNTS, STAR
 from playmart.sources import inputs
-from playmart.tables import ARTISTS, STAGING_EVENTS
+from playmart.tables import ARTISTS, SONGPLAYS, STAGING_EVENTS
 from tests.support.compare import assert_same_table, bag, run_sql, tuples
 from tests.support.faults import Stopped, stopping_before_commit
-from tests.support.rows import event, events_frame, frame, ms, record, records_frame
+from tests.support.rows import event, events_frame, frame, ms, record, records_frame, table
 
 
 def delivered_records(spark, rows):
@@ -74,9 +82,19 @@ def test_late_events_split_and_shift_level_periods(spark, warehouse):
         ]
 
 
+def test_a_late_event_writes_only_the_periods_that_it_changes(spark, warehouse):
+    events = [event(userid=str(user), ts=ts) for user in range(20) for ts in (10, 30)]
+    files = merge_level_history(warehouse, events_frame(spark, events)).files()
+    history = merge_level_history(warehouse, events_frame(spark, [event(ts=20, level="paid")]))
+    assert files.items() < history.files().items()
+    rewritten = history.read(with_load_no=True).where("load_no = 2").select("user_id", "version")
+    assert sorted(tuples(rewritten)) == [("1", 1), ("1", 2), ("1", 3)]
+
+
 def test_backfill_keeps_every_row_and_key_and_repairs_once(spark, warehouse):
     events = events_frame(spark, [event(song=song, location=song) for song in ("Tide", "Ebb", "?")])
-    stored = facts.store_repairable(warehouse, events, records_frame(spark, [record()]))
+    store_star(warehouse, events, records_frame(spark, [record()]), [SONGPLAYS])
+    stored = warehouse.table(SONGPLAYS.name)
     keys = bag(stored.read().select("songplay_id", "location"))
     for song_id in ("S2", "S0"):
         late = [record(song_id=song_id, title=title) for title in ("Tide", "Ebb")]
@@ -99,7 +117,7 @@ def test_time_gains_each_second_once(spark, warehouse):
 def test_merging_twice_adds_nothing_and_stored_repeats_stay(
     spark, warehouse, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(deliveries, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    monkeypatch.setattr("playmart.operators.merge.BROADCAST_ROW_LIMIT", broadcast_limit)
     stored = warehouse.store(STAGING_EVENTS, events_frame(spark, [event(), event()]))
     new = [event(ts=-1), event(auth=""), event(ts=2**63 - 1)]
     delivery = events_frame(spark, [event(), event(ts=None), *new, *new])
@@ -132,3 +150,75 @@ def test_a_stopped_delivery_is_finished_by_running_it_again(spark, warehouse, st
     for name in ("monday", "sent again"):
         apply_delivery(warehouse, name, *delivery)
         assert set(count_stored(warehouse).values()) == {1}
+
+
+def test_a_delivery_of_one_day_reads_only_the_folder_of_that_day(spark, warehouse):
+    days = [event(ts=ms(f"2021-01-0{day} 12:00")) for day in (3, 4, 5)]
+    stored = warehouse.store(STAGING_EVENTS, events_frame(spark, days))
+    (read,) = deliveries.unseen_events(stored, events_frame(spark, [event(auth="x")])).inputFiles()
+    assert "period=2021-01-04" in read
+
+
+def test_delivered_text_over_the_byte_limit_goes_to_quarantine_and_no_further(spark, warehouse):
+    create_missing(warehouse)
+    events = events_frame(spark, [event(firstname="x" * size) for size in (200, 201)])
+    records = delivered_records(spark, [record(artist_location="x" * size) for size in (200, 201)])
+    apply_delivery(warehouse, "monday", events, records)
+    assert set(count_stored(warehouse).values()) == {1}
+    for name, column in (("staging_events", "firstname"), ("staging_songs", "artist_location")):
+        refused = warehouse.table(name).quarantine()
+        assert tuples(refused.select("faults")) == [(f"too_long:{column}",)]
+
+
+def test_the_cycle_leaves_kept_repaired_and_delivered_plays(spark, data_dir):
+    plays = queries.run_delivery_cycle(spark, data_dir)
+    assert_same_table(plays.drop("songplay_id"), run_sql(SONGPLAYS_AFTER_CYCLE_SQL, data_dir))
+    assert set(bag(plays.select("songplay_id")).values()) == {1}
+
+
+def test_a_second_cycle_with_the_same_delivery_changes_no_table(spark, warehouse):
+    create_missing(warehouse)
+    apply_delivery(warehouse, "old", events_frame(spark, [event()]), delivered_records(spark, []))
+    delivery = events_frame(spark, [event(userid="2")]), delivered_records(spark, [record()])
+    settings, states = Settings(warehouse.folder.location), []
+    for _ in range(2):
+        reports = cycle.run_delivery_cycle(spark, settings, "monday", *delivery)
+        assert tuples(reports.answers.select("label", "total"))[0] == ("Tide", 2)
+        assert {row.violations for row in reports.audit.collect()} == {0}
+        states.append([stored.folders for stored in warehouse.tables()])
+    assert states[0] == states[1]
+
+
+def test_compaction_keeps_all_rows_in_fewer_files(spark, small_dir):
+    grown = run_sql(DELIVERY_GROWTH_SQL, small_dir).select(["table_name", "rows_after"])
+    report = queries.compact_tables(spark, small_dir).collect()
+    assert bag(row[:2] for row in report) == bag(grown)
+    assert all(0 < row.distinct_rows <= row.row_count for row in report)
+    assert all(1 <= row.files_after < row.files_before for row in report)
+
+
+def test_reclaiming_during_a_load_leaves_just_the_rows_of_that_load(spark, small_dir):
+    delivered = "staging_events AS (FROM new_events), staging_songs AS (FROM new_songs),"
+    dropped, loaded = (
+        dict(tuples(run_sql(f"WITH {sources} {STAR} {SEVEN_COUNTS}", small_dir)))
+        for sources in ("", delivered)
+    )
+    report = queries.reclaim_storage(spark, small_dir).collect()
+    assert bag(row[:4] for row in report) == bag((t, dropped[t], n, n) for t, n in loaded.items())
+    assert all(row.bytes_freed > 0 for row in report)
+
+
+def test_a_stopped_erasure_is_completed_and_no_file_keeps_the_user(spark, warehouse, tmp_path):
+    create_missing(warehouse)
+    rows = [event(), event(userid="leaver", ts=0), event(userid="leaver", song="x" * 201)]
+    events = events_frame(spark, rows)
+    apply_delivery(warehouse, "monday", events, delivered_records(spark, [record()]))
+    merge_level_history(warehouse, events)
+    listed = table(spark, "id string", [("leaver",), ("leaver",), ("?",), ("",), (None,)])
+    with stopping_before_commit("time"), pytest.raises(Stopped):
+        erase_users(warehouse, listed)
+    for erased in (1, 0):
+        report = erase_users(warehouse, listed).collect()
+        assert sum(row.erased_rows for row in report) == erased
+        assert {(row.rows_after, *row.left_to_delete) for row in report} == {(1,)}
+    assert not any(b"leaver" in path.read_bytes() for path in tmp_path.rglob("*.parquet"))

@@ -46,6 +46,7 @@ STATEMENTS = {
     maintenance.merge_new_events: maintenance_sql.MERGED_EVENTS_SQL,
     maintenance.refresh_daily_totals: maintenance_sql.DAILY_TOTALS_SQL,
     maintenance.apply_delivery: maintenance_sql.DELIVERY_GROWTH_SQL,
+    maintenance.erase_users: maintenance_sql.ERASED_ROWS_SQL,
     maintenance.answers_without_fanout: maintenance_sql.ANSWERS_WITHOUT_FANOUT_SQL,
     quality.source_folder_inventory: quality_sql.FOLDER_INVENTORY_SQL,
     quality.staging_profile: quality_sql.STAGING_PROFILE_SQL,
