@@ -8,16 +8,26 @@ Baskets are therefore handled in two ways, and no count or partner is lost in ei
   baskets, of that tier and above, form a *class*. What two items share there depends on their
   classes alone, and within a class only the smallest few names can win a tie. Smaller baskets do
   not divide a class, so a basket that dwarfs all others is one class, however many items it holds.
+  Classes are not paired up as rows either: a task counts the shared baskets of one block of classes
+  with another in a matrix, and passes on only the best few of each class.
 
 An item's best partners are among those it meets in small baskets and those that are best for one of
 its classes. For these candidates all shared baskets are counted.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.blocks import BLOCKS, in_block_pairs
 from playmart.operators.groups import Groups
 from playmart.operators.joins import lookup_join
+from playmart.operators.keys import with_dense_ids
 from playmart.operators.ranking import best_first, top_k_per_group
 from playmart.session import shuffle_partitions, spill
 
@@ -26,7 +36,8 @@ SMALL_BASKET_ROWS = 512
 
 # How many times more items the baskets of a tier hold than those of the tier below.
 _TIER_GROWTH = 4
-_CLASSES_PER_SALT = 256
+_BLOCK_CLASSES = 1024
+_LISTS_PER_TASK = 64
 
 
 def top_partners(baskets: Groups, k: int) -> DataFrame:
@@ -69,9 +80,11 @@ def _best_for_classes(members: DataFrame, k: int) -> DataFrame:
     classed = members.selectExpr("item", f"explode({from_tier}) AS baskets")
     # One more than k is kept at each step, because an item is among the best for its own class.
     leaders = spill(top_k_per_group(classed, ["baskets"], [F.col("item")], k + 1))
-    named_by_first = "struct(item, baskets[0].tier) AS class"
-    classes = leaders.where("rank = 1").selectExpr(named_by_first, "baskets")
-    nearest = top_k_per_group(_overlaps(classes), ["class"], best_first("count", "other"), k + 1)
+    # Within a tier, classes are numbered in the order of their first items, which breaks ties.
+    firsts = leaders.where("rank = 1").selectExpr("baskets[0].tier AS tier", "item", "baskets")
+    classes = with_dense_ids(firsts, "class", ["tier", "item"]).select("class", "baskets")
+    overlaps = _largest_overlaps(classes, k + 1)
+    nearest = top_k_per_group(overlaps, ["class"], best_first("count", "other"), k + 1)
 
     partners = leaders.join(classes, "baskets").selectExpr("class AS other", "item AS partner")
     offered = nearest.drop("rank").join(partners, "other")
@@ -83,31 +96,72 @@ def _best_for_classes(members: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _overlaps(classes: DataFrame) -> DataFrame:
-    """Each ``class`` with every ``other`` that it meets in its tier, and their shared ``count``."""
-    placed = classes.selectExpr(
-        "class",
-        "filter(baskets, b -> b.tier > class.tier).number AS above",
-        "explode(filter(baskets, b -> b.tier = class.tier).number) AS number",
-    )
-    # The rows multiply in the join, which adaptive execution cannot foresee, so baskets are salted.
-    salts = placed.groupBy("number").agg(F.expr(f"ceil(count(*) / {_CLASSES_PER_SALT}) AS salts"))
-    placed = lookup_join(placed, salts, "number")
-    once = placed.selectExpr("class", "above", "number", "pmod(xxhash64(class), salts) AS salt")
-    everywhere = placed.selectExpr(
-        "class AS other",
-        "above AS other_above",
-        "number",
-        "explode(sequence(0, salts - 1)) AS salt",
+def _largest_overlaps(classes: DataFrame, k: int) -> DataFrame:
+    """Each ``class`` with ``other`` classes that it meets in its tier, and their shared ``count``.
+
+    These include the ``k`` with the highest counts.
+    """
+    size, tasks = _BLOCK_CLASSES, shuffle_partitions(classes.sparkSession)
+    lists = spill(
+        classes.selectExpr(
+            "class",
+            "filter(baskets, b -> b.tier > baskets[0].tier).number AS above",
+            "explode(filter(baskets, b -> b.tier = baskets[0].tier).number) AS number",
+        )
+        .groupBy("number", F.expr(f"class div {size} AS block"))
+        .agg(F.expr("collect_list(struct(class, above)) AS members"))
     )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _count_block_pair(batches, size, k)
+
+    ours, theirs = in_block_pairs(lists, lists, ["number"], "block", _LISTS_PER_TASK)
+    theirs = theirs.withColumnsRenamed({"block": "other_block", "members": "others"})
     return (
-        once.repartition(shuffle_partitions(classes.sparkSession), "number", "salt")
-        .join(everywhere, ["number", "salt"])
-        .groupBy("class", "other")
-        .agg(F.expr("count(*) + max(size(array_intersect(above, other_above))) AS count"))
+        ours.join(theirs, ["number", *BLOCKS])
+        .select("block", "other_block", "members", "others")
+        .repartition(tasks, "block", "other_block")
+        .groupBy("block", "other_block")
+        .applyInArrow(count, "class bigint, other bigint, count bigint")
     )
 
 
+def _count_block_pair(batches: Iterator[pa.RecordBatch], size: int, k: int) -> pa.RecordBatch:
+    """Add up baskets, each given by its members in two blocks of classes, as they stream past."""
+    counts, above = np.zeros((size, size), np.int64), ({}, {})
+    for batch in batches:
+        sides = [_classes(batch[name], seen) for name, seen in zip(["members", "others"], above)]
+        for rows, columns in zip(*sides):
+            counts[np.ix_(rows % size, columns % size)] += 1
+    rows, columns = (np.array(sorted(seen)) for seen in above)
+    counts = counts[np.ix_(rows % size, columns % size)]
+
+    # Classes that have met also count the baskets that they share in higher tiers.
+    has_met, holders = counts > 0, defaultdict(lambda: ([], []))
+    for side, seen in enumerate(above):
+        for place, number in enumerate(sorted(seen)):
+            for basket in seen[number]:
+                holders[basket][side].append(place)
+    for places in filter(all, holders.values()):
+        counts[np.ix_(*places)] += 1
+    counts *= has_met
+
+    best = np.argsort(-counts, axis=1, kind="stable")[:, :k]
+    row, rank = np.nonzero(np.take_along_axis(counts, best, axis=1))
+    column = best[row, rank]
+    found = {"class": rows[row], "other": columns[column], "count": counts[row, column]}
+    return pa.record_batch(found)
+
+
+def _classes(lists: pa.ListArray, above: dict[int, list[int]]) -> list[np.ndarray]:
+    """The classes in each list. Those not seen before are noted with their higher baskets."""
+    numbers, higher = lists.flatten().flatten()
+    for number, place in zip(*np.unique(numbers.to_numpy(), return_index=True)):
+        if number not in above:
+            above[number] = higher[place].as_py()
+    return np.split(numbers.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())[:-1])
+
+
 def _add_shared_in_large(candidates: DataFrame, members: DataFrame) -> DataFrame:
     numbers = members.select("item", "baskets.number")
     pairs = (

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.functions.events import is_play
+from playmart.operators.blocks import BLOCKS, in_block_pairs
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.plans import matching, star
 from playmart.plans.matching import TRACK
 from playmart.session import materialize
 
+_ROWS_PER_BLOCK = 1024
+
 
 def duplicate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of the first column that have several distinct rows, and where those differ."""
@@ -140,9 +143,13 @@ def _title_inflation(plays: DataFrame, records: DataFrame) -> DataFrame:
         "label", "fact_rows * count AS reported", "plays"
     )
     main_titles = titles.selectExpr("song_id AS covering_id", "label AS covered")
+    sides = (
+        materialize(matched.where("song_id <> main_id")).withColumn("member", F.xxhash64(*TRACK)),
+        titles.withColumn("member", F.xxhash64("label")),
+    )
+    tracks, their_titles = in_block_pairs(*sides, ["song_id"], "member", _ROWS_PER_BLOCK)
     added = (
-        matched.where("song_id <> main_id")
-        .join(titles, "song_id")
+        tracks.join(their_titles, ["song_id", *BLOCKS])
         .join(main_titles, F.expr("main_id = covering_id AND label <=> covered"), "left_anti")
         .select(*TRACK, "label", "plays")
         .distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions import clock
 from playmart.functions.events import is_play, listener
 from playmart.functions.text import fold
+from playmart.operators.blocks import BLOCKS, in_block_pairs
 from playmart.operators.joins import lookup_join
 from playmart.plans.matching import (
     RECORDING,
@@ -21,6 +22,8 @@ from playmart.session import materialize
 
 TOLERANCES = (1, 2, 3, 5, 10)
 
+_IDS_PER_BLOCK = 256
+
 
 def match_rate_by_day(events: DataFrame, records: DataFrame) -> DataFrame:
     """Sort each day's plays into five outcomes, and give the share that found a record."""
@@ -81,11 +84,13 @@ def confusable_songs(events: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs of song ids that the same plays match, each of which duplicates fact rows.
 
     Pairs are formed per played track and not per play, so the work follows the size of the result.
+    The pairs of a track with very many ids are shared out over tasks.
     """
     matched = materialize(match_once(plays_per_track(events), records, "song_id"))
+    left, right = in_block_pairs(matched, matched.drop("plays"), TRACK, "song_id", _IDS_PER_BLOCK)
     pairs = (
-        matched.withColumnRenamed("song_id", "song_id_a")
-        .join(matched.selectExpr(*TRACK, "song_id AS song_id_b"), TRACK)
+        left.withColumnRenamed("song_id", "song_id_a")
+        .join(right.withColumnRenamed("song_id", "song_id_b"), [*TRACK, *BLOCKS])
         .where("song_id_a < song_id_b")
         .groupBy("song_id_a", "song_id_b")
         .agg(F.expr("sum(plays) AS shared_plays"))

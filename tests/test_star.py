@@ -3,10 +3,13 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from playmart.functions import clock
 from playmart.functions.text import device, fold
 from playmart.plans import questions, star
 from playmart.plans.reconcile import reconcile_counts
+from playmart.quality.matches import confusable_songs
 from playmart.tables import SONGPLAYS, TIME
 from tests.support.compare import bag, tuples
 from tests.support.rows import event, events_frame, ms, record, records_frame, table
@@ -33,6 +36,17 @@ def test_repeated_matches_and_dimension_rows_multiply_the_totals(spark):
     ]
 
 
+def test_a_track_under_thousands_of_ids_gives_every_pair_once(spark):
+    records = records_frame(spark, [record(song_id=f"S{n:04}") for n in range(2000)])
+    pairs = confusable_songs(events_frame(spark, [event()] * 3), records)
+    summary = pairs.groupBy("shared_plays", "plays_a", "plays_b").agg(
+        F.count("*"),
+        F.count_distinct("song_id_a", "song_id_b"),
+        F.expr("every(song_id_a < song_id_b)"),
+    )
+    assert tuples(summary) == [(3, 3, 3, 1999 * 1000, 1999 * 1000, True)]
+
+
 def test_time_is_utc_cut_toward_zero_with_iso_weeks_and_sunday_as_zero(spark):
     # The session zone has no 02:30 on 14 March 2021.
     times = [ms("2021-01-01 00:00:59.999"), ms("2021-01-01 00:00:59"), ms("2021-03-14 02:30")]
