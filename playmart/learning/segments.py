@@ -1,5 +1,7 @@
 """Segments of listeners by the times of day at which they listen."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from playmart.functions.clock import utc_hour
 from playmart.functions.events import is_listener, is_play
 from playmart.session import materialize
 
+log = logging.getLogger(__name__)
+
 # The four quarters of the UTC day, from midnight.
 SHARES = ("night_share", "morning_share", "afternoon_share", "evening_share")
 
@@ -54,6 +58,8 @@ def segment_listeners(events: DataFrame, max_steps: int = 30) -> DataFrame:
         earlier, cost = cost, sum(cluster.cost for cluster in clusters)
         if cost >= (1 - _SETTLED_GAIN) * earlier:
             break
+    else:
+        log.warning("the segments have not settled after %d steps", max_steps)
     return _assign(users, centres).drop("distance")
 
 

@@ -66,9 +66,10 @@ def top_products(
             .groupBy("row_no")
             .agg(F.expr(f"collect_list(place - {start}) AS skipped"))
         )
-        improve = partial(_improve, shared=rows.sparkSession.sparkContext.broadcast(tuple(part)))
+        shared = rows.sparkSession.sparkContext.broadcast(tuple(part))
         dealt = pending.repartition(tasks, "row_no").join(skipped, "row_no", "left")
-        state = materialize(dealt.mapInArrow(improve, _STATE_DDL))
+        state = materialize(dealt.mapInArrow(partial(_improve, shared=shared), _STATE_DDL))
+        shared.destroy()
         settled.append(state.where("is_settled").drop("is_settled"))
         pending = state.where("NOT is_settled").drop("is_settled")
         if pending.isEmpty():

@@ -11,13 +11,13 @@ DELETED = "is_deleted"
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that only one side has, those of ``old`` marked as deleted. Neither has repeats."""
     both = old.withColumn(DELETED, F.lit(True)).unionByName(new.withColumn(DELETED, F.lit(False)))
-    sides = both.groupBy(*new.columns).agg(F.max(DELETED).alias(DELETED), F.expr("count(*) AS sides"))
-    return sides.where("sides = 1").drop("sides")
+    sides = F.max(DELETED).alias(DELETED), F.expr("count(*) AS sides")
+    return both.groupBy(*new.columns).agg(*sides).where("sides = 1").drop("sides")
 
 
 def newest(written: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row of the highest ``load_no``, unless that load only deleted the key."""
     values = [column for column in written.columns if column not in (*key, "load_no", DELETED)]
     version = F.struct("load_no", F.expr(f"{DELETED} IS NOT TRUE AS is_alive"), *values)
-    latest = written.groupBy(*key).agg(F.max(version).alias("version"))
-    return latest.where("version.is_alive").select(*key, "version.*")
+    latest = written.groupBy(*key).agg(F.max(version).alias("newest_row"))
+    return latest.where("newest_row.is_alive").select(*key, "newest_row.*")

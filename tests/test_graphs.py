@@ -68,9 +68,10 @@ def test_communities_recover_cliques_on_a_ring(spark):
     cliques = [nodes[start : start + 12] for start in range(0, 96, 12)]
     links = [pair for clique in cliques for pair in combinations(clique, 2)]
     links += [(one[0], other[1]) for one, other in pairwise(cliques + cliques[:1])]
-    edges = spill(table(spark, EDGES, [(*ends, 1) for a, b in links for ends in ((a, b), (b, a))]))
+    pairs = [(number, node) for number, link in enumerate(links) for node in link]
+    memberships = spill(table(spark, "group bigint, node bigint", pairs))
     members = defaultdict(list)
-    for node, community, inside_share in tuples(find_communities(edges)):
+    for node, community, inside_share in tuples(find_communities(memberships)):
         members[community].append(node)
         assert inside_share >= 11 / 12
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, cliques))

@@ -158,8 +158,34 @@ def test_communities_are_the_planted_genres(planted):
         assert row.community_size == (1 if row.artist == "alone" else 15)
 
 
+def test_communities_join_artists_that_are_never_heard_close_together(spark):
+    """Between two artists of a session's genre lie five of a pool that all sessions draw on."""
+    random, plays = Random(2), []
+    for session in range(600):
+        common = iter(random.sample(range(150), 50))
+        for position, number in enumerate(random.sample(range(12), 10)):
+            names = [f"{'abcdef'[session % 6]}{number}", *(f"z{next(common)}" for _ in range(5))]
+            plays += [
+                event(sessionid=session, ts=6 * position + i, artist=name)
+                for i, name in enumerate(names)
+            ]
+    found = tastes.artist_communities(events_frame(spark, plays)).collect()
+    homes = {(row.artist[0], row.community) for row in found if row.artist[0] != "z"}
+    assert len(homes) == len({community for _, community in homes}) == 6
+
+
+def test_a_session_of_a_hundred_thousand_artists_counts_whole_and_blurs_no_genre(spark, planted):
+    endless = events_frame(spark, [event(sessionid=-2)]).withColumn(
+        "artist", F.expr("explode(transform(sequence(1, 100000), n -> 'z' || n))")
+    )
+    also_there = planted.where("artist RLIKE '^[a-d][0-9]'").withColumn("sessionid", F.lit(-2))
+    found = tastes.artist_communities(planted.unionByName(endless).unionByName(also_there))
+    sizes = bag(found.selectExpr("left(artist, 1)", "left(community, 1)", "community_size"))
+    assert sizes == {("z", "z", 100_000): 100_000} | {(genre, genre, 15): 15 for genre in "abcd"}
+
+
 def test_similar_tracks_come_from_the_same_planted_genre(planted):
     found = tastes.similar_tracks(planted, k=5).collect()
-    assert Counter(row.rank for row in found) == dict.fromkeys(range(1, 6), 60)
+    assert Counter(row.rank for row in found) == dict.fromkeys(range(1, 6), 61)
     assert all(row.artist != row.similar_artist for row in found)
     assert np.mean([row.artist[0] == row.similar_artist[0] for row in found]) >= 0.95

@@ -5,8 +5,11 @@ from itertools import groupby, permutations, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.operators.blocks import BLOCKS, in_block_pairs
 from playmart.operators.cooccurrence import top_partners
 from playmart.operators.groups import Groups
 from playmart.operators.joins import band_join
@@ -16,6 +19,8 @@ from playmart.operators.neighbours import nearest_neighbours
 from playmart.operators.ranking import top_k
 from playmart.operators.sequences import merge_spans, runs, with_neighbours
 from playmart.operators.top_products import top_products
+from playmart.operators.vectors import as_lists
+from playmart.session import spill
 from tests.support.compare import bag, tuples
 from tests.support.rows import table
 
@@ -91,7 +96,8 @@ def test_spans_merge_up_to_and_including_the_gap(spark):
 
 @pytest.mark.parametrize("limit", [1, 6, 1000])
 def test_top_partners_are_exact_for_baskets_of_any_size(spark, monkeypatch, limit):
-    monkeypatch.setattr("playmart.operators.cooccurrence._CLASSES_PER_SALT", 2)
+    monkeypatch.setattr("playmart.operators.cooccurrence._BLOCK_CLASSES", 7)
+    monkeypatch.setattr("playmart.operators.cooccurrence._LISTS_PER_TASK", 2)
     random, items = Random(4), [f"item {n:02}" for n in range(60)]
     baskets = [random.choices(items, k=size) for size in [200, 40, 30, 8, *[4] * 25, 1]]
     shared = defaultdict(Counter)
@@ -119,6 +125,25 @@ def test_a_huge_basket_is_not_paired_up_although_others_divide_its_items(spark):
     assert bag(found) == bag(expected)
 
 
+def test_many_large_overlapping_baskets_give_the_partners_of_the_full_matrix(spark):
+    held = np.random.default_rng(7).random((40, 4000)) < 0.3
+    shared = held.T.astype(np.float32) @ held
+    np.fill_diagonal(shared, -1)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5].tolist()
+    expected = [(i, j, shared[i, j], n) for i, row in enumerate(best) for n, j in enumerate(row, 1)]
+    rows = table(spark, "basket bigint, item bigint", np.argwhere(held).tolist())
+    assert bag(top_partners(Groups.of(rows, ["basket"], 512), 5)) == bag(expected)
+
+
+def test_the_pairs_of_a_large_group_are_formed_once_and_by_many_tasks(spark):
+    rows = spark.range(2000).selectExpr("if(id < 1500, 0, id) AS key", "id")
+    left, right = in_block_pairs(rows, rows, ["key"], "id", block_rows=200)
+    pairs = left.join(right.withColumnRenamed("id", "other"), ["key", *BLOCKS])
+    per_task = [row[1] for row in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == pairs.select("id", "other").distinct().count() == 1500**2 + 500
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_upsert_tells_what_happened_to_each_key(spark):
     ddl = "key string, value bigint"
     stored = table(spark, ddl, [("same", None), ("kept", 1), ("newer", 1), ("older", 5)])
@@ -169,14 +194,26 @@ def test_top_products_equal_those_of_the_full_matrix(spark):
     assert bag(found.drop("score")) == bag(expected)
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(1000, 1), (100, 0.9)])
-def test_nearest_neighbours_recall_those_of_a_full_search(spark, block_size, least_recall):
+@pytest.mark.parametrize(("cell_size", "least_recall"), [(1000, 1), (100, 0.9)])
+def test_nearest_neighbours_recall_those_of_a_full_search(spark, cell_size, least_recall):
     random = np.random.default_rng(6)
     matrix = random.normal(size=(40, 16)).repeat(20, axis=0) + random.normal(0, 0.3, (800, 16))
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     nearest = np.argsort(-units @ units.T, axis=1)[:, 1:6].tolist()
     expected = {(i, j) for i, row in enumerate(nearest) for j in row}
-    found = nearest_neighbours(vectors(spark, matrix), 5, block_size=block_size)
+    found = nearest_neighbours(vectors(spark, matrix), 5, cell_size=cell_size)
     pairs = tuples(found.select("id", "neighbour"))
     assert len(pairs) == len(expected)
     assert len(expected.intersection(pairs)) >= least_recall * len(expected)
+
+
+@pytest.mark.parametrize("count", [5_000, 50_000])
+def test_recall_holds_as_the_vectors_grow_in_number_even_without_any_clusters(spark, count):
+    matrix = np.random.default_rng(8).normal(size=(count, 12)).astype(np.float32)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-units[:300] @ units.T, axis=1)[:, 1:11].tolist()
+    expected = {(i, j) for i, row in enumerate(nearest) for j in row}
+    rows = pa.table({"id": np.arange(count, dtype=np.int32), "vector": as_lists(matrix)})
+    found = nearest_neighbours(spill(spark.createDataFrame(rows)), 10, cell_size=500).toArrow()
+    assert len(found) == 10 * count
+    assert len(expected.intersection(tuples(found.select([0, 1])))) >= 0.95 * len(expected)
