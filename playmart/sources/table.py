@@ -103,8 +103,8 @@ class Table:
 
     def files(self) -> dict[str, int]:
         """The path and bytes of each data file of the stored rows."""
-        listed = (self._root.files(f"{self._data}/{name}/*.parquet") for name in self._state.accepted)
-        return {path: size for sizes in listed for path, size in sizes.items()}
+        patterns = (f"{self._data}/{folder}/*.parquet" for folder in self._state.accepted)
+        return {path: size for each in patterns for path, size in self._root.files(each).items()}
 
     def read(
         self,
@@ -243,7 +243,8 @@ class Table:
             # Ranges give a file per task, and one more wherever a folder ends within a task.
             most = len(sizes) - len(set(map(_place, self._state.accepted))) + 1
             tasks = min(math.ceil(sum(sizes.values()) / COMPACTED_FILE_BYTES), most)
-            self._swap(self._state.accepted, self._arrange(self.read(with_hidden=True), tasks=tasks))
+            rows = self.read(with_hidden=True)
+            self._swap(self._state.accepted, self._arrange(rows, tasks=tasks))
 
     @property
     def _optional_columns(self) -> dict[str, str]:
@@ -296,7 +297,7 @@ class Table:
         pattern = "/".join([target, *(f"{column}=*" for column in self._folder_columns)])
         return Load.of([name.removeprefix(f"{self._data}/") for name in self._root.glob(pattern)])
 
-    def _swap(self, folders: Collection[str], arranged: DataFrame, mark: Mark | None = None) -> Load:
+    def _swap(self, folders: Sequence[str], arranged: DataFrame, mark: Mark | None = None) -> Load:
         highest_id = self._highest_id()
         load = self._write(arranged)
         self._commit(load, highest_id, mark, replaced=set(folders))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from contextlib import ExitStack
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,20 +87,9 @@ class Warehouse:
         A load that may still commit is left out. A killed job looks like one until its table's next
         commit. A reader that began before the last commit may still be reading these folders.
         """
-        # Folders are listed before the commits are read, so a load that ends in between is in use.
-        written = self.folder.glob(f"{table}/data/load_no=*/write=*/{{rejected=*,_temporary}}")
-        logs = {name: CommitLog(self.folder, name) for name in {f.split("/")[0] for f in written}}
-        in_use = {
-            "/".join([name, "data", *folder.split("/")[:3]])
-            for name, log in logs.items()
-            if (state := log.latest())
-            for folder in state.accepted + state.rejected
-        }
-        return [
-            f"{self.folder.location}/{folder}"
-            for folder in written
-            if folder not in in_use and _target_version(folder) <= logs[folder.split("/")[0]].version
-        ]
+        names = (entry.split("/")[0] for entry in self.folder.glob(f"{table}/commits"))
+        unused = (f"{name}/data/{folder}" for name in names for folder in self._unused(name))
+        return [f"{self.folder.location}/{folder}" for folder in unused]
 
     def free_own_folders(self, table: str = "*") -> int:
         """Delete the ``unused_folders`` that this run has written itself, and count their bytes."""
@@ -110,6 +100,20 @@ class Warehouse:
             freed += size if self.folder.remove_own(name) else 0
         return freed
 
+    def _unused(self, name: str) -> list[str]:
+        """The topmost folders without any listed one, of the writes whose version is taken."""
+        log = CommitLog(self.folder, name)
+        listed = {*state.accepted, *state.rejected} if (state := log.latest()) else set()
+        needed = listed | {str(above) for one in listed for above in PurePosixPath(one).parents}
+        pattern, unused = "load_no=*/write=*/{rejected=*,_temporary}", []
+        while found := self.folder.glob(f"{name}/data/{pattern}"):
+            for folder in (entry.split("/", 2)[2] for entry in found):
+                is_topmost = folder.count("/") == 2 or folder.rpartition("/")[0] in needed
+                if is_topmost and folder not in needed and _target_version(folder) <= log.version:
+                    unused.append(folder)
+            pattern += "/*=*"
+        return unused
+
 
 def _target_version(folder: str) -> int:
     named = re.search(r"/write=(\d+)-", folder)
