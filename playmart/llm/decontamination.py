@@ -20,14 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import minhash
+from playmart.llm.columns import document_key, spare_name
 from playmart.llm.minhash import MISS_CHANCE, BandTable, Windows
-from playmart.llm.ragged import Ragged, run_starts
+from playmart.llm.ragged import Ragged
 from playmart.llm.tasks import per_text
 from playmart.llm.words import SHINGLE_WORDS, Words, shingles
+from playmart.operators.frames import union_all
+from playmart.session import spill
 
 MIN_CONTAINMENT = 0.5
-# The index of this much item text takes some tens of megabytes in every task.
-INDEX_BYTES = 2**23
+# The index of this much item text takes about a hundred megabytes in every task.
+INDEX_BYTES = 2**24
 
 # What an item's signature adds to the index, in bytes of text that would add as much.
 _ITEM_BYTES = 512
@@ -53,11 +56,11 @@ def find_contamination(
     empty table stays empty, an empty benchmark leaves all clean, and columns with the names of the
     results are replaced.
 
-    No document is shuffled. The items travel to the tasks in indexes of about ``index_bytes`` of
-    text each, and every document is held against all of them in one scan.
+    A task holds the index of about ``index_bytes`` of items. If all fit into one, the documents are
+    read once and not shuffled. Otherwise they are read once per index, and joined to their matches.
     """
-    search = _Search(min_containment, shingle_words, miss_chance)
-    matched = docs.withColumn("matches", _matches(benchmark, search, index_bytes))
+    search = _Search(min_containment, shingle_words, miss_chance, index_bytes)
+    matched = _with_matches(docs, "matches", benchmark, search)
     return matched.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -65,15 +68,17 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with their own columns unchanged."""
-    search = _Search(min_containment, SHINGLE_WORDS, MISS_CHANCE)
-    return docs.where(F.size(_matches(benchmark, search, INDEX_BYTES)) == 0)
+    name = spare_name(docs, "matches")
+    matched = _with_matches(docs, name, benchmark, _Search(min_containment))
+    return matched.where(F.size(name) == 0).drop(name)
 
 
 @dataclass(frozen=True)
 class _Search:
     containment: float
-    shingle_words: int
-    miss_chance: float
+    shingle_words: int = SHINGLE_WORDS
+    miss_chance: float = MISS_CHANCE
+    index_bytes: int = INDEX_BYTES
 
 
 @dataclass(frozen=True)
@@ -90,10 +95,7 @@ class _Partition:
     def search(self, texts: Ragged) -> Iterator[tuple[int, int, float]]:
         """Text number, item number and containment of each match in the shingles of some texts."""
         blocks = Windows.over(texts, self.block, self.block)
-        block, member = self.table.collisions(blocks, texts.values).T
-        text_no, member = np.divmod(np.unique(blocks.owners[block] << 32 | member), 2**32)
-        firsts = run_starts(text_no)
-        for number, members in zip(text_no[firsts].tolist(), np.split(member, firsts[1:])):
+        for number, members in self.table.candidates(blocks, texts.values, blocks.owners):
             candidates = self.sets.take(members)
             shared = minhash.count_shared(candidates, np.sort(texts.row(number)))
             for i in np.flatnonzero(shared >= self.needed[members]):
@@ -134,14 +136,22 @@ class _Index:
         return pa.ListArray.from_arrays(offsets, matches)
 
 
-def _matches(benchmark: DataFrame, search: _Search, index_bytes: int) -> Column:
+def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, search: _Search) -> DataFrame:
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
-    count = math.ceil(total / index_bytes)
+    count = math.ceil(total / search.index_bytes)
     id_type = items.schema["item_id"].dataType.simpleString()
-    found, returns = [], f"array<struct<item_id {id_type}, containment double>>"
-    for number in range(count):
+    returns = f"array<struct<item_id {id_type}, containment double>>"
+
+    def matches_in_index(number: int) -> Column:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        index = _Index.of(share.toArrow(), search)
-        found.append(per_text(index.search, returns))
-    return F.sort_array(F.concat(*found))
+        return per_text(_Index.of(share.toArrow(), search).search, returns)
+
+    if count == 1:
+        return docs.withColumn(name, F.sort_array(matches_in_index(0)))
+    key = spare_name(docs, "key")
+    keyed = docs.withColumn(key, document_key())
+    found = (keyed.select(key, F.explode(matches_in_index(n)).alias(name)) for n in range(count))
+    gathered = union_all(map(spill, found)).groupBy(key).agg(F.collect_set(name).alias(name))
+    joined = keyed.drop(name).join(spill(gathered), key, "left").drop(key)
+    return joined.withColumn(name, F.sort_array(F.coalesce(name, F.array().cast(returns))))

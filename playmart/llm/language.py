@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.columns import draw, with_fields
 from playmart.llm.ragged import Ragged, mix
-from playmart.llm.tasks import per_text, slices
+from playmart.llm.tasks import SLICE_BYTES, per_text, slices
 from playmart.operators.frames import literal_frame
 from playmart.session import spill
 
@@ -158,7 +158,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for bit in batch["bit"].unique():
             for texts in slices(batch["text"].filter(pc.equal(batch["bit"], bit)), _COUNTED_BYTES):
-                for grams in _grams(_letters(texts)[0]):
+                for grams in _grams(_letters(texts)[0], _COUNTED_BYTES):
                     gram, n = np.unique(grams.values.view(np.int64), return_counts=True)
                     yield pa.record_batch({"bit": pa.repeat(bit, len(n)), "gram": gram, "n": n})
 
@@ -169,7 +169,7 @@ def _letters(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     offsets = np.cumsum([0, *map(len, padded)])
     present = np.flatnonzero(np.bincount(points))
-    folded, is_letter = np.full(present[-1] + 1, _SPACE, np.uint64), np.zeros(present[-1] + 1, bool)
+    folded, is_letter = np.full(present[-1] + 1, _SPACE, np.uint32), np.zeros(present[-1] + 1, bool)
     for point, character in zip(present, map(chr, present)):
         if category(character)[0] in "LM":
             folded[point], is_letter[point] = ord(character.lower()[0]), character.isalpha()
@@ -181,10 +181,13 @@ def _letters(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(letters, offsets).where(keep), has_letter
 
 
-def _grams(letters: Ragged) -> Iterator[Ragged]:
-    """The hashes of each text's 2-grams, then those of its 3-grams, and so on."""
-    rolled = letters.values
-    for ahead in range(1, LONGEST_GRAM):
-        rolled = rolled[:-1] * 0x100000001B3 + letters.values[ahead:]
-        places = Ragged.ranges(letters.offsets[:-1], np.maximum(letters.lengths - ahead, 0))
-        yield Ragged(mix(rolled.take(places.values)), places.offsets)
+def _grams(letters: Ragged, step: int = SLICE_BYTES) -> Iterator[Ragged]:
+    """The hashes of each text's n-grams, one length and at most ``step`` places at a time."""
+    for first in range(0, len(letters.values), step):
+        points = letters.values[first : first + step + LONGEST_GRAM].astype(np.uint64)
+        rolled, starts = points, np.clip(letters.offsets[:-1] - first, 0, step)
+        for ahead in range(1, LONGEST_GRAM):
+            rolled = rolled[:-1] * 0x100000001B3 + points[ahead:]
+            ends = np.clip(letters.offsets[1:] - ahead - first, starts, step)
+            places = Ragged.ranges(starts, ends - starts)
+            yield Ragged(mix(rolled.take(places.values)), places.offsets)

@@ -139,17 +139,23 @@ class _Scanner:
             # A window with too few shingles of any template cannot match, and needs no signature.
             known = known_before[windows.ends] - known_before[windows.starts]
             windows = windows.take(known >= family.fewest_needed)
-            for window, template_no in family.table.collisions(windows, texts.values).tolist():
+            numbers = np.arange(len(windows.starts))
+            for window, retrieved in family.table.candidates(windows, texts.values, numbers):
                 start, text_no = windows.starts[window], windows.owners[window]
                 seen = texts.values[start : windows.ends[window]]
-                wanted = self.sets.row(template_no)
-                places = np.flatnonzero(wanted.take(wanted.searchsorted(seen), mode="clip") == seen)
-                shared = len(set(seen[places].tolist()))
-                if shared >= self.needed[template_no]:
-                    first, last = places[[0, -1]] + start - texts.offsets[text_no]
-                    doubt = 2 * (len(wanted) - shared) - shared
-                    last += SHINGLE_WORDS - 1
-                    yield _Match(text_no, doubt, template_no, first, last, shared / len(wanted))
+                yield from self._verified(retrieved, seen, text_no, start - texts.offsets[text_no])
+
+    def _verified(
+        self, retrieved: np.ndarray, seen: np.ndarray, text_no: int, first_word: int
+    ) -> Iterator[_Match]:
+        """The templates of which a window has enough shingles, with the words that these span."""
+        counts = minhash.count_shared(self.sets.take(retrieved), np.sort(seen))
+        is_match = counts >= self.needed[retrieved]
+        for template_no, shared in zip(retrieved[is_match].tolist(), counts[is_match].tolist()):
+            wanted = self.sets.row(template_no)
+            first, last = first_word + np.flatnonzero(np.isin(seen, wanted))[[0, -1]]
+            doubt, containment = 2 * (len(wanted) - shared) - shared, shared / len(wanted)
+            yield _Match(text_no, doubt, template_no, first, last + SHINGLE_WORDS - 1, containment)
 
 
 def _without_overlaps(best_first: Iterator[_Match]) -> Iterator[_Match]:

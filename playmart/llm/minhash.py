@@ -1,18 +1,19 @@
 """MinHash signatures of stretches of text, and a table in which to look their bands up."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from playmart.llm.ragged import Ragged, seeds
+from playmart.llm.ragged import Ragged, run_starts, seeds
 
 # The chance of passing over a match that lies exactly on a threshold. Better matches are safer.
 MISS_CHANCE = 1e-6
 
 _HASHES_AT_ONCE = 2**17
 _KEYS_AT_ONCE = 2**19
-_SLOTS_PER_KEY = 32
+_SLOTS_PER_KEY = 16
 
 
 def bands_needed(collision_chance: float, miss_chance: float = MISS_CHANCE) -> int:
@@ -77,15 +78,15 @@ class BandTable:
     """The band keys of a bounded number of sets.
 
     Attributes:
-        keys: All keys, sorted.
-        members: The set that has each key.
+        keys: The distinct keys, sorted.
+        members: For each key, the sets that have it.
         occupied: Whether any key ends in these bits, which spares most probes the search.
     """
 
     bands: int
     rows_per_band: int
     keys: np.ndarray
-    members: np.ndarray
+    members: Ragged
     occupied: np.ndarray
 
     @classmethod
@@ -96,21 +97,32 @@ class BandTable:
         occupied = np.zeros(2 ** (_SLOTS_PER_KEY * len(keys)).bit_length(), bool)
         occupied[keys & (len(occupied) - 1)] = True
         order = np.argsort(keys)
-        return cls(bands, rows_per_band, keys[order], np.tile(numbers, bands)[order], occupied)
-
-    def collisions(self, windows: Windows, shingles: np.ndarray) -> np.ndarray:
-        """The distinct pairs of a window's number and a member that agree in some band."""
-        pairs, step = [np.empty(0, np.int64)], max(_KEYS_AT_ONCE // self.bands, 1)
-        for start in range(0, len(windows.starts), step):
+        firsts = run_starts(keys[order])
+        members = Ragged(np.tile(numbers, bands)[order], np.append(firsts, len(keys)))
+        return cls(bands, rows_per_band, keys[order][firsts], members, occupied)
+
+    def candidates(
+        self, windows: Windows, shingles: np.ndarray, askers: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each asker with the members that agree in some band with one of its windows.
+
+        ``askers`` numbers the windows in ascending order. Their members are listed one asker at a
+        time, since a key may be common to many windows and to many members.
+        """
+        hits, step = [np.empty(0, np.int64)], max(_KEYS_AT_ONCE // self.bands, 1)
+        for start in range(0, len(askers), step):
             part = windows.take(slice(start, start + step))
             keys = part.band_keys(shingles, self.bands, self.rows_per_band).ravel()
             ends = keys.view(np.int64) & (len(self.occupied) - 1)
             likely = np.flatnonzero(self.occupied.take(ends))
-            first, last = (self.keys.searchsorted(keys[likely], side) for side in ("left", "right"))
-            found = Ragged.ranges(first, last - first)
-            window = start + likely[found.owners] % len(part.starts)
-            pairs.append(np.unique(window << 32 | self.members[found.values]))
-        return np.column_stack(np.divmod(np.concatenate(pairs), 2**32))
+            places = self.keys.searchsorted(keys[likely])
+            is_hit = self.keys.take(places, mode="clip") == keys[likely]
+            asking = askers[start + likely % len(part.starts)]
+            hits.append(np.unique((asking << 32 | places)[is_hit]))
+        asking, places = np.divmod(np.unique(np.concatenate(hits)), 2**32)
+        firsts = run_starts(asking)
+        for asker, own in zip(asking[firsts].tolist(), np.split(places, firsts[1:])):
+            yield asker, np.unique(self.members.take(own).values)
 
 
 def count_shared(sets: Ragged, ascending: np.ndarray) -> np.ndarray:
