@@ -33,7 +33,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The words of a name such as "topAd-2", but not the letters in a generated one such as "x7ad9f".
+_NAME_PART = re.compile(r"(?<![0-9])(?:[A-Z]|(?<![A-Za-z])[a-z])(?:[a-z]++|[A-Z]*+)(?![0-9]+[a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by their part in a page. Elements that are not listed do not interrupt a block.
@@ -196,15 +197,16 @@ def _container(element: _Element) -> _Element:
 
 
 def _unmask_wrappers(elements: list[_Element], owners: list[_Element], prose: list[float]) -> None:
-    """What holds the headline and most of the prose is no furniture, whatever it is called."""
+    """What holds the headline, and more prose than lies outside all furniture, is no furniture."""
+    by_furniture = Counter()
     for owner, size in zip(owners, prose):
         owner.prose += size
+        by_furniture[owner.furniture] += size
     for element in elements[:0:-1]:
-        element.parent.prose += element.prose
         element.parent.holds_headline |= element.holds_headline
     for element in elements:
         around = element.furniture
-        if around and around.holds_headline and 2 * around.prose > elements[0].prose:
+        if around and around.holds_headline and by_furniture[around] > by_furniture[None]:
             element.furniture = None
 
 
@@ -218,7 +220,14 @@ def _find_core(elements: list[_Element], free: list[tuple[_Element, float]]) ->
         container.credit += size * (1 if size >= owner.prose else 0.5)
         _container(container).credit += 0.4 * size
     titled = {_container(owner) for owner, _ in free if owner.tag == "h1" and not owner.in_header}
-    return max(elements, key=lambda e: e.credit * (1 + e.holds_headline + 2 * (e in titled)))
+
+    def merit(element: _Element) -> float:
+        if element in titled:
+            return 4 * element.credit
+        # What has the headline only deep inside is the frame of the page.
+        return element.credit / (3 if element.holds_headline else 1)
+
+    return max(elements, key=merit)
 
 
 def _find_story(core: _Element) -> _Element:
@@ -227,7 +236,7 @@ def _find_story(core: _Element) -> _Element:
     while not story.holds_headline and _container(story).region == 2:
         story = _container(story)
     around = _container(story)
-    is_wider = story is core and around.holds_headline and around.tag != "body"
+    is_wider = story is core and around.holds_headline and around.tag not in ("body", "")
     return around if is_wider and not story.holds_headline else story
 
 

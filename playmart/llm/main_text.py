@@ -20,7 +20,7 @@ _NEIGHBOURS = {"previous": -1, "next": 1}
 
 
 def train_block_tree(
-    labelled: DataFrame, max_pages: int = 2_000, depth: int = 12, split_cost: float = 15
+    labelled: DataFrame, max_pages: int = 2_000, depth: int = 12, split_cost: float = 6
 ) -> Tree:
     """Learn from pages (``html``) with their true main ``text``, one block to a line.
 

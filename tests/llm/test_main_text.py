@@ -43,6 +43,8 @@ LAYOUTS = {
     "interrupted": f"""<article><header><h1>{TITLE}</h1><p class="byline">By Kim</p></header>
         <section><p>{FIRST}<div class="ad-slot">{OTHER}</div><p>{SHORT}</section>
         <form><label>{OTHER}</label><input></form><section><p>{LAST}</section></article>""",
+    "misleading names": f"""<div class="css-7ad9f"><article class="tag-social">{BODY}</article>
+        <div class="userComments"><p>{LONG_OTHER}</p></div></div>""",
     "nothing else": BODY,
     "cut off": f"<nav><ul>{MENU}</ul></nav><article>{BODY[:-4]}<a href='",
 }
