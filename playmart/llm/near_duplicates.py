@@ -7,7 +7,8 @@ bucket are never listed, since one bucket may hold a third of the corpus:
 2. Each node follows the most central node of its buckets. A leader meets its followers in tiles of
    bounded size, which connects a large group of copies in linear time.
 3. A node that still shares a bucket with another class visits the tiles where that class sits. Only
-   the smaller class travels. After this, every candidate pair is either compared or connected.
+   the smaller class travels. After this, every candidate pair is compared, connected, or ruled out
+   by an exact bound.
 4. The links between tiles are closed into connected components.
 """
 
@@ -25,6 +26,7 @@ from playmart.llm.minhash import MISS_CHANCE, bands_needed
 from playmart.llm.sketching import band_keys, similarity_sketches
 from playmart.llm.tasks import per_text
 from playmart.llm.tiles import TILE_SHINGLES, Comparison, meet
+from playmart.llm.visits import needed_visits
 from playmart.llm.words import SHINGLE_WORDS
 from playmart.operators.graph import connected_components
 from playmart.operators.joins import lookup_join
@@ -160,8 +162,8 @@ def _components(docs: DataFrame, nodes: DataFrame, comparison: Comparison) -> Da
     links = lookup_join(homes, is_leader, "node", "left_semi", at_most=count)
     links = links.selectExpr("node AS src", "label AS dst")
 
-    sizes = followers.select("node", "n_shingles")
-    visits = spill(lookup_join(_visits(members, homes, count), sizes, "node", at_most=count))
+    sized = lookup_join(homes, followers.select("node", "n_shingles"), "node", at_most=count)
+    visits = needed_visits(members, sized, texts, comparison, count)
     if not visits.isEmpty():
         residents = homes.withColumnRenamed("tile", "meeting")
         visited = visits.select("meeting").distinct()
@@ -190,21 +192,3 @@ def _leaders(members: DataFrame) -> DataFrame:
     return lookup_join(members, best, "bucket").groupBy("node").agg(
         F.expr("max(best).node AS leader")
     )
-
-
-def _visits(members: DataFrame, homes: DataFrame, count: int) -> DataFrame:
-    """Each node with every other tile (``meeting``) where a larger class shares its buckets."""
-    ranks = homes.groupBy("label").agg(F.expr("struct(count(*) AS size, label) AS rank"))
-    ranked = lookup_join(homes, ranks, "label", at_most=count)
-    placed = lookup_join(members, ranked, "node", at_most=count)
-    present = placed.groupBy("bucket", F.col("tile").alias("meeting"))
-    present = spill(present.agg(F.expr("max(rank) AS highest")))
-    # The largest class of a bucket is set aside first, so that it is not held against every tile.
-    largest = present.groupBy("bucket").agg(F.expr("max(highest) AS largest"))
-    outsiders = lookup_join(placed, largest, "bucket").where("rank < largest")
-    return (
-        lookup_join(outsiders.hint("rebalance"), present, "bucket")
-        .where("rank < highest AND tile <> meeting")
-        .select("meeting", "node", "label")
-        .distinct()
-    )

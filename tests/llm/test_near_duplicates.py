@@ -11,7 +11,7 @@ import pytest
 from playmart.llm.near_duplicates import band_layout, drop_near_duplicates, near_duplicate_classes
 from playmart.llm.ragged import Ragged, seeds
 from playmart.llm.sketching import EMPTY, band_keys, similarity_sketches
-from playmart.llm.tiles import TILE_SHINGLES
+from playmart.llm.tiles import TILE_SHINGLES, meet
 from tests.llm.support import documents, edited, frame, prose, words
 from tests.support.compare import bag, tuples
 
@@ -81,6 +81,22 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, threshold, tile_shin
     assert sorted(tuples(found)) == classes_by_brute_force(texts, Fraction(threshold))
 
 
+def test_pages_of_one_template_are_not_sent_to_every_tile(spark, monkeypatch):
+    """All share buckets, but only the last two are alike enough. They fill some fifty tiles."""
+    guests = []
+
+    def counting_guests(*arguments):
+        guests.append(arguments[1].count())
+        return meet(*arguments)
+
+    monkeypatch.setattr("playmart.llm.near_duplicates.meet", counting_guests)
+    texts = [f"{prose('template', 200)} {prose(n, 30)}" for n in range(3000)]
+    docs = documents(spark, [*texts, f"{texts[-1]} end"])
+    found = near_duplicate_classes(docs, tile_shingles=20_000)
+    assert tuples(found.where("NOT kept").select("doc_id", "component_id")) == [(3000, 2999)]
+    assert 2900 < sum(guests) < 3200
+
+
 def test_the_threshold_itself_links_and_whole_texts_are_compared(spark):
     first, second, start = words(1, 104), words(2, 104), prose(3, 100_000)
     texts = [" ".join(part) for part in (first, first[:89], second, second[:88])]
