@@ -2,9 +2,9 @@
 
 import pytest
 
+from playmart.llm.__main__ import main
 from playmart.llm.license_templates import TEMPLATES, Template
 from playmart.llm.licenses import scan_licenses
-from playmart.llm.queries import document_licenses
 from tests.llm.support import column, documents, edited, prose, run_sql
 from tests.support.compare import tuples
 
@@ -54,7 +54,7 @@ def test_unusable_templates_are_refused(spark, template):
         scan_licenses(documents(spark, []), [Template(*template)])
 
 
-def test_the_license_lines_of_the_corpus_are_found_and_nothing_else(spark, medium_dir):
+def test_the_command_finds_the_license_lines_of_the_corpus_alone(spark, medium_dir, tmp_path):
     wordings = {
         "All-Rights-Reserved": "All rights reserved",
         "Apache-2.0": "under the Apache License, Version 2.0",
@@ -65,4 +65,5 @@ def test_the_license_lines_of_the_corpus_are_found_and_nothing_else(spark, mediu
     texts = tuples(run_sql("SELECT text FROM documents ORDER BY doc_id", medium_dir))
     expected = [[name for name, line in wordings.items() if line in text] for (text,) in texts]
     assert any(expected)
-    assert column(document_licenses(spark, medium_dir), "licenses") == expected
+    main(["document_licenses", medium_dir, str(tmp_path / "found")])
+    assert column(spark.read.parquet(str(tmp_path / "found")), "licenses") == expected
