@@ -2,9 +2,12 @@
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
+_LISTING_THREADS = 32
 _TOKEN = re.compile("[0-9a-f]{32}")
 _OWN_TOKENS: set[str] = set()
 
@@ -27,7 +30,7 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
+        self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._path(location)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -35,25 +38,17 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """Relative names of the entries that match a pattern, in order."""
-        found = self._fs.globStatus(self._child(pattern))
-        paths = self._each(found, "getPath") if found else []
+        paths = self._each(self._fs.globStatus(self._child(pattern)), "getPath")
         return sorted(path[len(self.location) + 1 :] for path in paths)
 
     def files(self, pattern: str = "") -> dict[str, int]:
         """The path and bytes of every file under what a pattern matches, whatever its name."""
-        sizes, entries = {}, self._fs.globStatus(self._child(pattern))
-        while entries:
-            facts = (self._each(entries, getter) for getter in ("getPath", "getLen", "isDirectory"))
-            folders = []
-            for path, size, is_folder in zip(*facts):
-                if is_folder == "true":
-                    folders.append(path)
-                else:
-                    sizes[path] = int(size)
-            below = self._gateway.new_array(self._path, len(folders))
-            for number, path in enumerate(folders):
-                below[number] = self._path(path)
-            entries = self._fs.listStatus(below)
+        sizes, found = {}, self._describe(self._fs.globStatus(self._child(pattern)))
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            while found:
+                sizes.update((path, size) for path, size in found if size is not None)
+                folders = [path for path, size in found if size is None]
+                found = list(chain.from_iterable(pool.map(self._list, folders)))
         return sizes
 
     def size(self, name: str = "") -> int:
@@ -105,8 +100,18 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.location}/{name} was written by another job")
 
+    def _list(self, folder: str) -> list[tuple[str, int | None]]:
+        return self._describe(self._fs.listStatus(self._path(folder)))
+
+    def _describe(self, entries) -> list[tuple[str, int | None]]:
+        """The path of each entry of a listing, and its bytes unless it is a folder."""
+        facts = (self._each(entries, getter) for getter in ("getPath", "getLen", "isDirectory"))
+        return [(path, None if folder == "true" else int(n)) for path, n, folder in zip(*facts)]
+
     def _each(self, entries, getter: str) -> list[str]:
         """One property of all entries of a listing. A call into the JVM for each would be slow."""
+        if not entries:
+            return []
         collections = "org.apache.commons.collections4"
         read = getattr(self._jvm, f"{collections}.TransformerUtils").invokerTransformer(getter)
         listed = getattr(self._jvm, f"{collections}.IteratorUtils").getIterator(entries)
