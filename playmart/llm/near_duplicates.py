@@ -15,7 +15,6 @@ bucket are never listed, since one bucket may hold a third of the corpus:
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -151,7 +150,8 @@ def _components(docs: DataFrame, nodes: DataFrame, comparison: Comparison) -> Da
     followers = spill(_leaders(members).join(nodes.select("node", "key", "n_shingles"), "node"))
     count = followers.count()
     keyed = docs.select(document_key().alias("key"), "text")
-    texts = spill(lookup_join(keyed, followers.select("key", "node"), "key", at_most=count))
+    fetched = lookup_join(keyed, followers.select("key", "node"), "key", at_most=count)
+    texts = spill(fetched.select("node", "text").distinct())
 
     leaders = followers.selectExpr("leader AS meeting", "leader AS node", "leader AS label")
     guests = followers.selectExpr("leader AS meeting", "node", "node AS label", "n_shingles")

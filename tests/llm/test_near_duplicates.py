@@ -105,6 +105,12 @@ def test_the_threshold_itself_links_and_whole_texts_are_compared(spark):
     assert [row[2] for row in sorted(tuples(found))] == [0, 0, 2, 3, 4, 5, 4]
 
 
+def test_repeated_rows_of_near_copies_get_one_result_each(spark):
+    rows = [(1, prose(1)), (2, edited(prose(1), 1, 1))] * 3
+    found = near_duplicate_classes(frame(spark, "documents", rows))
+    assert bag(found) == {(1, 96, 1, True): 3, (2, 96, 1, False): 3}
+
+
 def test_one_row_of_each_class_stays_also_if_ids_repeat_or_are_null(spark):
     a, b, c, d = (prose(seed) for seed in range(4))
     kept = [(1, a), (2, b), (None, c), (3, d), (4, None), (5, None)]
