@@ -4,7 +4,7 @@ Any text is accepted. End tags without a start are ignored, and open elements en
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -118,7 +118,7 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str, float]]]
     """All elements, parents first, and each block's element, text and link density."""
     here = _Element("")
     here.block = here
-    elements, blocks, pieces, linked, open_tags = [here], [], [], [], Counter()
+    elements, blocks, pieces, linked, opened = [here], [], [], [], defaultdict(list)
 
     def end_block() -> None:
         if words := "".join(pieces).split():
@@ -128,13 +128,16 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str, float]]]
         linked.clear()
 
     def close(tag: str) -> None:
+        """End the innermost such element. One that only styles or links ends no block with it."""
         nonlocal here
-        remaining = open_tags[tag] - 1
-        while open_tags[tag] > remaining >= 0:
-            if pieces and here.block is here:
-                end_block()
-            open_tags[here.tag] -= 1
-            here = here.parent
+        if not opened[tag]:
+            return
+        target = opened[tag][-1]
+        if tag in _BREAKING or target.is_unseen or target.block is here.block:
+            while here is not target.parent:
+                if pieces and here.block is here and not here.is_unseen:
+                    end_block()
+                here = opened[here.tag].pop().parent
 
     parts = [*_MARKUP.split(html), None, None, None, None]
     for text, _, slash, tag, attributes in zip(*[iter(parts)] * 5):
@@ -152,7 +155,7 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str, float]]]
             close(here.block.tag)
         if not (slash or tag in _VOID or attributes[-2:] in ("/", " /", '"/', "'/")):
             elements.append(here := here.child(tag, attributes))
-            open_tags[tag] += 1
+            opened[tag].append(here)
     end_block()
     return elements, blocks
 

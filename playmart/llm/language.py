@@ -141,7 +141,7 @@ def _typical_grams(sample: DataFrame, min_frequency: float, min_ratio: float) ->
 
 
 def _bit_planes(members: DataFrame, languages: int, slots: int) -> np.ndarray:
-    """Set the members' bits. Only the filters themselves reach the driver."""
+    """Set the members' bits. Only the filters themselves, of a fixed size, are collected."""
     probes = [F.shiftright("gram", i * _PROBE_BITS).bitwiseAND(slots - 1) for i in range(_PROBES)]
     filled = (
         members.select("bit", F.explode(F.array(*probes)).alias("slot"))

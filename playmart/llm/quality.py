@@ -39,7 +39,7 @@ def train_quality_model(
 
     ``labels`` has ``doc_id`` and ``quality``, 0 or 1. Null and other values, ids without a
     document and ids with both labels are passed over; repeated labels count once. Of the others,
-    the ``max_examples`` with the lowest hash of their id are the sample that the driver fits. A
+    the ``max_examples`` with the lowest hash of their id are the sample that is collected. A
     fifth of it, drawn by text so that copies stay together, sets the temperature and not the
     weights. Without any example, every text scores 0.5.
     """

@@ -47,7 +47,7 @@ def token_pieces(
     unsigned 32-bit numbers. A repeated row gives its pieces again, a null id is passed on, and an
     empty table gives no rows. Other columns are not read.
 
-    ``tokenizer`` is a JSON file of the ``tokenizers`` library, which only the driver has to see.
+    ``tokenizer`` is a JSON file of the ``tokenizers`` library. Executors need not see it.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
 

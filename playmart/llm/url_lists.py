@@ -90,11 +90,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy(F.col("capture").alias(key))
         .agg(F.max(ranked).alias(entry))
     )
-    verdict = F.struct(
+    decision = F.struct(
         F.col(entry)["action"].eqNullSafe("block").alias("blocked"),
         *(F.col(entry)[name].alias(name) for name in shown),
     )
-    return with_fields(lookup_join(keyed, deciding, key, "left"), verdict).drop(key, entry)
+    return with_fields(lookup_join(keyed, deciding, key, "left"), decision).drop(key, entry)
 
 
 def _host(url: str) -> Column:

@@ -91,6 +91,7 @@ def test_markup_goes_and_references_and_white_space_are_resolved(extract):
         "<title>no</title><script>x = '</p>'</script><style>p{}</style>yes": "yes",
         "<p hidden>no</p><p style='display: none'>no<p>yes<button>no</button>": "yes",
         "<svg><title/><text>no</text></svg></div></p>yes<script>no": "yes",
+        "<a name=top><b><div>one <a href=x>whole</a></b> block</div>": "one whole block",
         "": "",
         None: "",
     }

@@ -68,7 +68,7 @@ def test_each_capture_is_judged_by_the_lists_as_they_were(spark):
     ]
     captures = [(host, path, n / 2) for host in hosts for path in paths for n in range(64)] * 2
 
-    def verdict(host, path, when):
+    def decision(host, path, when):
         in_order = sorted(entries, key=lambda entry: (entry[4], ACTIONS.index(entry[3])))
         state = {entry[:3]: entry[3] for entry in in_order if entry[4] <= when}
         in_force = [
@@ -84,7 +84,7 @@ def test_each_capture_is_judged_by_the_lists_as_they_were(spark):
         table(spark, ENTRIES, [(name, h + p, act, day(when)) for name, h, p, act, when in entries]),
     )
     shown = found.select("url", "fetched_at", "blocked", "list_name", "pattern")
-    assert bag(shown) == bag(verdict(*capture) for capture in captures)
+    assert bag(shown) == bag(decision(*capture) for capture in captures)
 
 
 def test_missing_times_empty_tables_and_clashing_columns(spark):
