@@ -44,11 +44,14 @@ def as_bodies(text: DataFrame) -> DataFrame:
 
 
 def spread(bodies: DataFrame, location: str) -> DataFrame:
-    """Deal out a packed source that has too few row groups to keep every core parsing."""
+    """Deal out a packed source that has too few row groups to keep every core parsing.
+
+    Lines stay together in runs, so that a task has the events of few days to write.
+    """
     spark = bodies.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if is_packed(location) and Folder(spark, location).size() < cores * _PACKED_BYTES_PER_CORE:
-        return bodies.repartition(cores, "file_path", "line_no")
+        return bodies.repartitionByRange(cores, "file_path", "line_no")
     return bodies
 
 
