@@ -15,30 +15,33 @@ from playmart.session import discard, materialize, spill
 _PAGERANK_STEPS_PER_CHECK = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, at_most: int | None = None) -> DataFrame:
     """Each ``node`` with ``component``, the smallest node it is connected to; that one has no row.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014) fold every component into a star. A chain of n nodes takes about log n steps.
+    If the nodes are numbers, ``at_most`` may give a counted bound on them; see ``lookup_join``.
     """
     links = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    links = materialize(links.where("src <> dst").distinct())
+    links = spill(links.where("src <> dst").distinct())
     while not _only_stars(links):
-        earlier, links = links, spill(_small_star(materialize(_large_star(links))))
+        earlier = links
+        links = spill(_small_star(materialize(_large_star(links, at_most)), at_most))
         discard(earlier)
     return links.selectExpr("src AS node", "dst AS component")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, at_most: int | None) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it. Links point downwards."""
     lowest = links.groupBy("src").agg(F.min("dst")).toDF("dst", "lowest")
-    return lookup_join(links, lowest, "dst", "left").selectExpr("src", "nvl(lowest, dst) AS dst")
+    around = lookup_join(links, lowest, "dst", "left", at_most)
+    return around.selectExpr("src", "nvl(lowest, dst) AS dst")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, at_most: int | None) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("src").agg(F.expr("min(dst) AS lowest"))
-    moved = lookup_join(links, lowest, "src")
+    moved = lookup_join(links, lowest, "src", at_most=at_most)
     return moved.selectExpr("if(dst = lowest, src, dst) AS src", "lowest AS dst").distinct()
 
 
@@ -46,7 +49,7 @@ def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points to another has no second link."""
     ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, points)")
     nodes = ends.groupBy("node").agg(F.expr("max(points) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    return not nodes.where("unsettled").count()
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
