@@ -102,8 +102,9 @@ def _classes(docs: DataFrame, comparison: Comparison, miss_chance: float) -> Dat
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
+    components, count = _components(docs, nodes, comparison)
     grouped = spill(
-        nodes.join(_components(docs, nodes, comparison), "node", "left")
+        lookup_join(nodes, components, "node", "left", at_most=count)
         .where("copies > 1 OR component IS NOT NULL")
         .selectExpr("digest", "first_id", "nvl(component, node) AS component")
     )
@@ -144,51 +145,52 @@ def _sketch(texts: pa.Array, comparison: Comparison, bands: int, bins: int) -> p
     )
 
 
-def _components(docs: DataFrame, nodes: DataFrame, comparison: Comparison) -> DataFrame:
-    """Each ``node`` that shares a bucket, with a number for its ``component``."""
+def _components(docs: DataFrame, nodes: DataFrame, comparison: Comparison) -> tuple[DataFrame, int]:
+    """Each ``node`` that shares a bucket, with a number for its ``component``; and their count."""
     members = _shared_buckets(nodes)
-    followers = spill(_leaders(members).join(nodes.select("node", "key", "n_shingles"), "node"))
-    count = followers.count()
+    leaders = spill(_leaders(members))
+    count = leaders.count()
+    followers = lookup_join(nodes, leaders, "node", at_most=count)
     keyed = docs.select(document_key().alias("key"), "text")
-    fetched = lookup_join(keyed, followers.select("key", "node"), "key", at_most=count)
-    texts = spill(fetched.select("node", "text").distinct())
-
-    leaders = followers.selectExpr("leader AS meeting", "leader AS node", "leader AS label")
-    guests = followers.selectExpr("leader AS meeting", "node", "node AS label", "n_shingles")
-    homes = meet(leaders.distinct(), guests, texts, comparison).where("is_guest")
-    homes = homes.selectExpr("node", "tile", "joined AS label")
+    fetched = lookup_join(keyed, followers, "key", at_most=count)
+    texts = spill(fetched.select("node", "leader", "n_shingles", "text"))
+    if texts.count() > count:
+        texts = spill(texts.distinct())
+
+    hosts = leaders.selectExpr("leader AS meeting", "leader AS node", "leader AS label").distinct()
+    guests = texts.selectExpr("leader AS meeting", "node", "node AS label", "n_shingles")
+    homes = meet(hosts, guests, texts, comparison, count).where("is_guest")
+    homes = homes.selectExpr("node", "tile", "n_shingles", "joined AS label")
     # A leader that follows another ties the class of its own followers to that one's.
-    is_leader = followers.selectExpr("leader AS node").distinct()
-    links = lookup_join(homes, is_leader, "node", "left_semi", at_most=count)
+    links = lookup_join(homes, leaders.selectExpr("leader AS node"), "node", "left_semi", count)
     links = links.selectExpr("node AS src", "label AS dst")
 
-    sized = lookup_join(homes, followers.select("node", "n_shingles"), "node", at_most=count)
-    visits = needed_visits(members, sized, texts, comparison, count)
+    visits = needed_visits(members, homes, texts, comparison, count)
     if not visits.isEmpty():
         residents = homes.withColumnRenamed("tile", "meeting")
         visited = visits.select("meeting").distinct()
-        hosts = lookup_join(residents, visited, "meeting", "left_semi", at_most=count)
-        met = meet(hosts, visits, texts, comparison)
-        links = links.union(met.select("label", "joined"))
+        hosts = lookup_join(residents, visited, "meeting", "left_semi", count)
+        links = links.union(meet(hosts, visits, texts, comparison, count).select("label", "joined"))
     discard(members, texts, visits)
-    merged = connected_components(links).withColumnRenamed("node", "label")
-    return lookup_join(homes, merged, "label", "left", at_most=count).selectExpr(
-        "node", "nvl(component, label) AS component"
-    )
+    merged = connected_components(links, count).withColumnRenamed("node", "label")
+    labelled = lookup_join(homes, merged, "label", "left", at_most=count)
+    return labelled.selectExpr("node", "nvl(component, label) AS component"), count
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that has others, with ``company``: their summed sizes."""
+    """Each ``node`` in each ``bucket`` that has others, with the ``count`` of all."""
     members = nodes.selectExpr("node", "explode(buckets) AS bucket")
     shared = spill(members.groupBy("bucket").count().where("count > 1"))
-    sized = lookup_join(members, shared, "bucket", at_most=shared.count())
-    company = F.sum("count").over(Window.partitionBy("node"))
-    return spill(sized.select("node", "bucket", company.alias("company")))
+    return spill(lookup_join(members, shared, "bucket", at_most=shared.count()))
 
 
 def _leaders(members: DataFrame) -> DataFrame:
     """Each node's ``leader``: of all that share a bucket with it, the one with the most company."""
-    best = members.groupBy("bucket").agg(F.expr("max(struct(company, node)) AS best"))
-    return lookup_join(members, best, "bucket").groupBy("node").agg(
-        F.expr("max(best).node AS leader")
+    count, company = members.count(), members.groupBy("node").agg(F.expr("sum(count) AS company"))
+    best = (
+        lookup_join(members, company, "node", at_most=count)
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(company, node)) AS best"))
     )
+    offered = lookup_join(members, best, "bucket", at_most=count)
+    return offered.groupBy("node").agg(F.expr("max(best).node AS leader"))

@@ -19,6 +19,9 @@ TILE_SHINGLES = 750_000
 
 # What a document weighs besides its shingles, which bounds the documents in a tile.
 _DOCUMENT_SHINGLES = 100
+_SEATS_DDL = (
+    "tile bigint, node bigint, is_guest boolean, label bigint, n_shingles bigint, joined bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -54,21 +57,20 @@ class Comparison:
 
 
 def meet(
-    hosts: DataFrame, guests: DataFrame, texts: DataFrame, comparison: Comparison
+    hosts: DataFrame, guests: DataFrame, texts: DataFrame, comparison: Comparison, count: int
 ) -> DataFrame:
     """Compare the guests of each meeting with its hosts, and with each other within a tile.
 
     Both have ``meeting``, ``node`` and ``label``; nodes of one label are known to be connected.
-    Guests also have ``n_shingles``, and ``texts`` has each node's ``text``. A meeting may have
-    any number of guests. They are dealt among tiles, and the hosts sit in each.
+    Guests also have ``n_shingles``, as has ``texts`` with the ``text`` of all ``count`` nodes. A
+    meeting may have any number of guests. They are dealt among tiles, and the hosts sit in each.
 
-    Returns a row per seat: ``tile``, ``node``, ``is_guest``, ``label`` and ``joined``, the label
-    that stands for all that the node is connected with in the tile, a host's if it has one.
+    Returns a row per seat, with ``tile``, ``is_guest`` and ``joined``: the label that stands for
+    all that the node is connected with in the tile, which is a host's if it has one.
     """
     weight = F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES)
     tiles = F.least(F.ceil(weight / comparison.tile_shingles), F.count("*")).alias("tiles")
-    crowded = spill(guests.groupBy("meeting").agg(tiles).where("tiles > 1"))
-    count = crowded.count()
+    crowded = guests.groupBy("meeting").agg(tiles).where("tiles > 1")
 
     def seated(rows: DataFrame, is_guest: bool, part: str) -> DataFrame:
         sized = lookup_join(rows, crowded, "meeting", "left", at_most=count)
@@ -80,15 +82,12 @@ def meet(
         seated(guests, True, "pmod(xxhash64(node), tiles)")
     )
     return spill(
-        seats.join(texts.select("node", "text"), "node")
+        seats.join(texts, "node")
         .withColumn("tile", F.xxhash64("meeting", "part"))
-        .select("tile", "node", "is_guest", "label", "text")
+        .select("tile", "node", "is_guest", "label", "n_shingles", "text")
         .repartition(shuffle_partitions(texts.sparkSession), "tile")
         .groupBy("tile")
-        .applyInArrow(
-            lambda tile: comparison.connect(tile),
-            "tile bigint, node bigint, is_guest boolean, label bigint, joined bigint",
-        )
+        .applyInArrow(lambda tile: comparison.connect(tile), _SEATS_DDL)
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playmart.llm.tasks import slices
 from playmart.llm.tiles import Comparison
 from playmart.operators.joins import lookup_join
-from playmart.session import discard, spill
+from playmart.session import spill
 
 # Private shingles are counted only if the visits of some bucket would cost more than that does.
 _WORTH_COUNTING = "visits > 3 * nodes + 2000"
@@ -33,30 +33,30 @@ def needed_visits(
     ``members`` has each ``node`` in each ``bucket``. ``homes`` has its ``tile``, ``label`` and
     ``n_shingles``, in ``count`` rows.
     """
+    rows = members.count()
     ranks = homes.groupBy("label").agg(F.expr("struct(count(*) AS size, label) AS rank"))
     ranked = lookup_join(homes, ranks, "label", at_most=count)
-    placed = lookup_join(members.select("node", "bucket"), ranked, "node", at_most=count)
-    present, outsiders = _contest(placed.withColumn("private", F.lit(0)), comparison)
+    placed = spill(lookup_join(members.select("node", "bucket"), ranked, "node", at_most=count))
+    present, outsiders = _contest(placed.withColumn("private", F.lit(0)), comparison, rows)
 
     visits = outsiders.groupBy("bucket", "nodes").agg(F.expr("sum(tiles) AS visits"))
-    if not visits.where(_WORTH_COUNTING).isEmpty():
-        contested = spill(lookup_join(placed, visits, "bucket", "left_semi"))
-        rivals = texts.join(contested.select("node").distinct(), "node")
+    if visits.where(_WORTH_COUNTING).count():
+        contested = spill(lookup_join(placed, visits, "bucket", "left_semi", at_most=rows))
+        rivals = lookup_join(texts, contested.select("node"), "node", "left_semi", at_most=rows)
         private = _private_shingles(rivals, comparison)
-        counted = lookup_join(contested, private, "node", "left", at_most=count)
-        discard(present, outsiders)
-        present, outsiders = _contest(counted.fillna(0, "private"), comparison)
+        counted = spill(lookup_join(contested, private, "node", "left", at_most=count))
+        present, outsiders = _contest(counted.fillna(0, "private"), comparison, rows)
 
     travelling = outsiders.drop("highest", "smallest", "widest")
     return spill(
-        lookup_join(travelling, present, "bucket")
+        lookup_join(travelling, present, "bucket", at_most=rows)
         .where(f"{_MAY_LINK} AND tile <> meeting")
         .select("meeting", "node", "label", "n_shingles")
         .distinct()
     )
 
 
-def _contest(placed: DataFrame, comparison: Comparison) -> tuple[DataFrame, DataFrame]:
+def _contest(placed: DataFrame, comparison: Comparison, rows: int) -> tuple[DataFrame, DataFrame]:
     """What each tile has in each bucket, and the nodes that anything in their bucket might link to.
 
     The largest class of a bucket is not among these, so it is never held against the single tiles.
@@ -64,13 +64,11 @@ def _contest(placed: DataFrame, comparison: Comparison) -> tuple[DataFrame, Data
     top, bottom = comparison.similarity.as_integer_ratio()
     reach = F.expr(f"(n_shingles - private) * {top + bottom} div {top} - n_shingles")
     placed = placed.withColumn("reach", reach)
-    present = spill(
-        placed.groupBy("bucket", F.expr("tile AS meeting")).agg(
-            F.expr("max(rank) AS highest"),
-            F.expr("min(n_shingles) AS smallest"),
-            F.expr("max(reach) AS widest"),
-            F.expr("count(*) AS seats"),
-        )
+    present = placed.groupBy("bucket", F.expr("tile AS meeting")).agg(
+        F.expr("max(rank) AS highest"),
+        F.expr("min(n_shingles) AS smallest"),
+        F.expr("max(reach) AS widest"),
+        F.expr("count(*) AS seats"),
     )
     buckets = present.groupBy("bucket").agg(
         F.expr("max(highest) AS highest"),
@@ -79,7 +77,7 @@ def _contest(placed: DataFrame, comparison: Comparison) -> tuple[DataFrame, Data
         F.expr("sum(seats) AS nodes"),
         F.expr("count(*) AS tiles"),
     )
-    spread = lookup_join(placed, buckets.where("tiles > 1"), "bucket")
+    spread = lookup_join(placed, buckets.where("tiles > 1"), "bucket", at_most=rows)
     return present, spill(spread.where(_MAY_LINK))
 
 
@@ -87,7 +85,7 @@ def _private_shingles(texts: DataFrame, comparison: Comparison) -> DataFrame:
     """Each ``node`` with the number of its shingles that none of the others has, if any."""
     find = partial(_holders, comparison=comparison)
     holders = texts.select("node", "text").mapInArrow(find, "shingle bigint, node bigint, n bigint")
-    return spill(
+    return (
         holders.groupBy("shingle")
         .agg(F.expr("min(node) AS node"), F.expr("sum(n) AS n"))
         .where("n = 1")
