@@ -181,7 +181,8 @@ def test_a_session_of_a_hundred_thousand_artists_counts_whole_and_blurs_no_genre
     also_there = planted.where("artist RLIKE '^[a-d][0-9]'").withColumn("sessionid", F.lit(-2))
     found = tastes.artist_communities(planted.unionByName(endless).unionByName(also_there))
     sizes = bag(found.selectExpr("left(artist, 1)", "left(community, 1)", "community_size"))
-    assert sizes == {("z", "z", 100_000): 100_000} | {(genre, genre, 15): 15 for genre in "abcd"}
+    genres, alone = {(genre, genre, 15): 15 for genre in "abcd"}, {("a", "a", 1): 1}
+    assert sizes == {("z", "z", 100_000): 100_000} | genres | alone
 
 
 def test_similar_tracks_come_from_the_same_planted_genre(planted):
