@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.binding import let
+from playmart.llm.as_of import as_of_join
 from playmart.llm.columns import spare_name, with_fields
 from playmart.operators.groups import Groups
 from playmart.operators.joins import lookup_join
@@ -81,12 +82,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     keyed = captures.withColumn(key, F.struct("url", "fetched_at"))
     probes = keyed.select(F.col(key).alias("capture")).distinct()
     probes = probes.select("capture", F.inline(_covering("capture.url", labels, segments)))
-    in_force = "valid_from <= capture.fetched_at AND nvl(capture.fetched_at < valid_to, true)"
     shown = ("list_name", "pattern", "action", "valid_from", "valid_to")
     ranked = F.struct("labels", "segments", F.expr("action = 'block'"), *shown)
     deciding = (
-        probes.join(intervals, "pattern")
-        .where(in_force)
+        as_of_join(probes, intervals, "pattern", "capture.fetched_at")
         .groupBy(F.col("capture").alias(key))
         .agg(F.max(ranked).alias(entry))
     )
