@@ -4,17 +4,17 @@ The columns are visited in bounded slices, longest vectors first. No product exc
 the two lengths, so a row is settled once its k-th best score is beyond what the remaining columns
 could reach (Teflioudi et al., "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015).
 Learned vectors are long only for popular items, and nearly all rows settle in the first slice.
+The unsettled rows meet each slice in blocks, so that no vector leaves the executors.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.operators.frames import union_all
 from playmart.operators.keys import with_dense_ids
@@ -22,13 +22,19 @@ from playmart.operators.vectors import as_lists, as_matrix, vector_length
 from playmart.session import materialize, shuffle_partitions
 
 FIRST_SLICE = 2048
-# A slice is broadcast. With 64 floats to a vector, this many make 32 MB.
-LARGEST_SLICE = 131_072
+# A task holds a slice and a block of rows. With 64 floats to a vector, each makes 32 MB.
+LARGEST_SLICE = BLOCK_ROWS = 131_072
 
 _SLICE_GROWTH = 8
 _SCORES_AT_ONCE = 2**22
-_STATE_DDL = (
-    "row_no int, vector array<float>, best array<int>, scores array<float>, is_settled boolean"
+_STATE = pa.schema(
+    {
+        "row_no": pa.int32(),
+        "vector": pa.list_(pa.float32()),
+        "best": pa.list_(pa.int32()),
+        "scores": pa.list_(pa.float32()),
+        "is_settled": pa.bool_(),
+    }
 )
 
 
@@ -41,7 +47,12 @@ class _Slice(NamedTuple):
 
 
 def top_products(
-    rows: DataFrame, columns: DataFrame, excluded: DataFrame, k: int, first_slice: int = FIRST_SLICE
+    rows: DataFrame,
+    columns: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    first_slice: int = FIRST_SLICE,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each ``row_no``, the ``k`` values of ``column_no`` with the best ``score``, by ``rank``.
 
@@ -57,19 +68,18 @@ def top_products(
         f"array_repeat(0, {k}) AS best",
         f"array_repeat(float('-inf'), {k}) AS scores",
     )
-    # Rows are small but costly, so their tasks are counted out and not sized by their bytes.
     tasks = shuffle_partitions(rows.sparkSession)
-    settled, start, size = [pending.limit(0)], 1, first_slice
-    while part := _read_slice(placed, start, size):
+    settled, start, size, last = [pending.limit(0)], 1, first_slice, placed.count()
+    while start <= last and (count := pending.count()):
         skipped = (
             barred.where(F.col("place").between(start, start + size - 1))
             .groupBy("row_no")
             .agg(F.expr(f"collect_list(place - {start}) AS skipped"))
         )
-        shared = rows.sparkSession.sparkContext.broadcast(tuple(part))
-        dealt = pending.repartition(tasks, "row_no").join(skipped, "row_no", "left")
-        state = materialize(dealt.mapInArrow(partial(_improve, shared=shared), _STATE_DDL))
-        shared.destroy()
+        # Rows are small but costly, so their tasks are counted out and not sized by their bytes.
+        blocks = max(math.ceil(count / block_rows), min(tasks, count))
+        part = placed.where(F.col("place").between(start, start + size))
+        state = materialize(_meet(pending.join(skipped, "row_no", "left"), part, size, blocks))
         settled.append(state.where("is_settled").drop("is_settled"))
         pending = state.where("NOT is_settled").drop("is_settled")
         if pending.isEmpty():
@@ -83,20 +93,22 @@ def top_products(
     )
 
 
-def _read_slice(placed: DataFrame, start: int, size: int) -> _Slice | None:
-    found = placed.where(F.col("place").between(start, start + size)).toArrow().sort_by("place")
-    if not found.num_rows:
-        return None
-    next_length = found["length"][size].as_py() if found.num_rows > size else None
-    return _Slice(found["id"][:size].to_numpy(), as_matrix(found["vector"][:size]), next_length)
+def _meet(rows: DataFrame, part: DataFrame, size: int, blocks: int) -> DataFrame:
+    """Give every block of rows a copy of a slice of ``size`` columns and of the one after it."""
+    dealt = rows.withColumn("block", F.pmod(F.hash("row_no"), F.lit(blocks)))
+    copies = part.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    left, right = (s.repartitionById(blocks, "block").groupBy("block") for s in (dealt, copies))
+    returns = from_arrow_schema(_STATE)
+    return left.cogroup(right).applyInArrow(lambda a, b: _improve(a, b, size), returns)
 
 
-def _improve(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    part = _Slice(*shared.value)
-    step = max(_SCORES_AT_ONCE // len(part.ids), 1)
-    for batch in batches:
-        for offset in range(0, len(batch), step):
-            yield _with_slice(batch.slice(offset, step), part)
+def _improve(rows: pa.Table, columns: pa.Table, size: int) -> pa.Table:
+    found = columns.sort_by("place")
+    next_length = found["length"][size].as_py() if found.num_rows > size else None
+    part = _Slice(found["id"][:size].to_numpy(), as_matrix(found["vector"][:size]), next_length)
+    batches = rows.to_batches(max(_SCORES_AT_ONCE // len(part.ids), 1))
+    improved = [_with_slice(batch, part).cast(_STATE) for batch in batches if len(batch)]
+    return pa.Table.from_batches(improved, _STATE)
 
 
 def _with_slice(rows: pa.RecordBatch, part: _Slice) -> pa.RecordBatch:

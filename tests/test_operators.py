@@ -176,7 +176,8 @@ def vectors(spark, matrix):
     return spark.createDataFrame(list(enumerate(matrix.tolist())), "id int, vector array<float>")
 
 
-def test_top_products_equal_those_of_the_full_matrix(spark):
+@pytest.mark.parametrize("block_rows", [1, 1000])
+def test_top_products_equal_those_of_the_full_matrix(spark, block_rows):
     random = np.random.default_rng(5)
     left = random.normal(size=(20, 4))
     right = random.normal(size=(50, 4)) * random.lognormal(size=(50, 1))
@@ -190,7 +191,8 @@ def test_top_products_equal_those_of_the_full_matrix(spark):
         if not barred[row, column]
     ]
     excluded = table(spark, "row_no int, column_no int", np.argwhere(barred).tolist())
-    found = top_products(vectors(spark, left), vectors(spark, right), excluded, 5, first_slice=3)
+    sides = vectors(spark, left), vectors(spark, right)
+    found = top_products(*sides, excluded, 5, first_slice=3, block_rows=block_rows)
     assert bag(found.drop("score")) == bag(expected)
 
 
