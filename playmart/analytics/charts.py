@@ -7,7 +7,7 @@ from playmart.functions import clock
 from playmart.functions.events import is_play
 from playmart.operators.ranking import best_first, top_k_per_group
 from playmart.plans.matching import match_once, plays_per_track
-from playmart.session import materialize
+from playmart.session import materialize, spill
 
 
 def catalog_coverage(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -38,12 +38,12 @@ def weekly_song_chart(events: DataFrame, records: DataFrame, k: int = 10) -> Dat
     weekly = materialize(_plays_of("song_id", events, records, {"week_start": clock.week_start()}))
     chart = top_k_per_group(weekly, ["week_start"], best_first("plays", "song_id"), k)
     earlier = weekly.selectExpr("week_start + 7 AS week_start", "song_id", "plays AS earlier_plays")
-    chart = chart.join(earlier, ["week_start", "song_id"], "left")
+    # Once written, the chart has a known size, and is broadcast only if that is small.
+    chart = spill(chart.join(earlier, ["week_start", "song_id"], "left"))
 
-    # The chart has k rows for each week of the calendar, so it is safe to broadcast.
     rivals = earlier.toDF("week_start", "rival_id", "rival_plays")
     previous = (
-        rivals.join(F.broadcast(chart), "week_start")
+        rivals.join(chart, "week_start")
         .where("rival_plays > earlier_plays OR rival_plays = earlier_plays AND rival_id <= song_id")
         .groupBy("week_start", "song_id")
         .agg(F.expr("int(count(*)) AS previous_rank"))
