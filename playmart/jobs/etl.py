@@ -14,7 +14,7 @@ from playmart.operators.frames import literal_frame
 from playmart.plans.star import star_rows
 from playmart.session import concurrently
 from playmart.sources.json_records import without_blanks
-from playmart.sources.table import ConstraintViolation
+from playmart.sources.table import ConstraintViolation, Locator
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, TableSpec
 
@@ -51,7 +51,8 @@ def run_etl(spark: SparkSession, settings: Settings, strict: bool = False) -> Da
     def raw_rows(spec: TableSpec) -> DataFrame:
         return without_blanks(readers[spec.name](spark, settings))
 
-    steps = _fill_tables(warehouse, STAGING_TABLES, raw_rows, strict)
+    locators = {STAGING_EVENTS.name: staging.line_locator(settings)}
+    steps = _fill_tables(warehouse, STAGING_TABLES, raw_rows, strict, locators.get)
     return report(warehouse, steps + fill_star(warehouse, strict))
 
 
@@ -92,11 +93,12 @@ def _fill_tables(
     specs: Sequence[TableSpec],
     rows_of: Callable[[TableSpec], DataFrame],
     strict: bool,
+    locator_of: Callable[[str], Locator | None] = lambda name: None,
 ) -> list[Step]:
     def fill(spec: TableSpec) -> Step:
         try:
             table = warehouse.table(spec.name)
-            load = table.append(rows_of(spec), strict)
+            load = table.append(rows_of(spec), strict, locate=locator_of(spec.name))
         except Exception as error:
             log.error("%s keeps its earlier content: %s", spec.name, error)
             bad_rows = error.bad_rows if isinstance(error, ConstraintViolation) else 0

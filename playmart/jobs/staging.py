@@ -1,5 +1,8 @@
 """Bulk loads of raw JSON into the two staging tables."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +11,12 @@ from playmart.operators.constraints import FAULTS, first_fault
 from playmart.session import discard, spill
 from playmart.sources import json_records, raw
 from playmart.sources.json_records import JsonPath, without_blanks
-from playmart.sources.table import Table
+from playmart.sources.table import Locator, Table
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
+log = logging.getLogger(__name__)
+
 LOAD_REJECTS = TableSpec(
     "load_rejects",
     {
@@ -58,6 +63,31 @@ def _check_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     return json_records.check_bodies(raw.spread(lines, settings.log_data), STAGING_EVENTS, paths)
 
 
+def line_locator(settings: Settings) -> Locator | None:
+    """What gives the refused lines of text files their numbers. Packed lines bring their own.
+
+    A load does not count lines, since a task may start in the middle of a file. Only the files with
+    a refused line are read again for that, so clean logs still take a single pass.
+    """
+    return None if raw.is_packed(settings.log_data) else partial(_locate_lines, settings=settings)
+
+
+def _locate_lines(refused: DataFrame, settings: Settings) -> DataFrame:
+    per_file = dict(refused.groupBy("file_path").count().collect())
+    lines = raw.read_traceable_lines(refused.sparkSession, settings.log_data, list(per_file))
+    details = F.struct(*refused.drop("file_path", "line_no").columns)
+    record = F.when(F.isnotnull(FAULTS), details).alias("record")
+    places = spill(_check_lines(lines, settings).select("file_path", "line_no", record))
+    found = raw.numbered(places.where("record IS NOT NULL"), among=places)
+    located = spill(found.select("file_path", "line_no", "record.*"))
+    discard(places)
+    if located.count() == sum(per_file.values()):
+        return located
+    log.warning("logs changed during the load, so their refused lines get no numbers")
+    discard(located)
+    return refused
+
+
 def checked_songs(spark: SparkSession, settings: Settings) -> DataFrame:
     """The song files as song records with their faults, read by key name."""
     settings.require("song_data")
@@ -69,7 +99,9 @@ def checked_songs(spark: SparkSession, settings: Settings) -> DataFrame:
 def load_event_logs(spark: SparkSession, settings: Settings, strict: bool = False) -> Table:
     """Append the logs to the event staging table in one commit, and quarantine what is refused."""
     rows = without_blanks(checked_logs(spark, settings))
-    return Warehouse(spark, settings.warehouse).store(STAGING_EVENTS, rows, strict)
+    table = Warehouse(spark, settings.warehouse).create(STAGING_EVENTS)
+    table.append(rows, strict, locate=line_locator(settings))
+    return table
 
 
 def load_song_files(spark: SparkSession, settings: Settings, strict: bool = False) -> Table:

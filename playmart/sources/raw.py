@@ -5,6 +5,7 @@ depth or, if it ends in ``.parquet``, a table into which such files were packed.
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +56,20 @@ def spread(bodies: DataFrame, location: str) -> DataFrame:
     return bodies
 
 
-def read_traceable_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Log lines for a job that must report where some of them are.
+def read_traceable_lines(
+    spark: SparkSession, location: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Log lines, of all files or the given ones, for a job that must report where some are.
 
     In text files, ``line_no`` is at first the line's split and a row id. ``numbered`` turns that
     into the line number for the few rows that need one, so that the other lines are never shuffled.
     """
+    is_wanted = F.lit(True) if files is None else F.col("file_path").isin(list(files))
     if is_packed(location):
-        return read_log_lines(spark, location)
+        return read_log_lines(spark, location).where(is_wanted)
+    lines = SourceTree(spark, location).read_text().where(is_wanted)
     place = "struct(offset, monotonically_increasing_id() AS id) AS line_no"
-    return SourceTree(spark, location).read_text().selectExpr("file_path", place, "value AS body")
+    return lines.selectExpr("file_path", place, "value AS body")
 
 
 def numbered(rows: DataFrame, among: DataFrame) -> DataFrame:

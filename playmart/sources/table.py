@@ -15,6 +15,7 @@ from playmart.operators.constraints import FAULTS
 from playmart.operators.frames import empty_frame
 from playmart.operators.keys import unique_ids
 from playmart.operators.layout import PERIOD
+from playmart.session import discard
 from playmart.sources.commits import Commit, CommitLog, Mark
 from playmart.sources.files import Folder, own_token
 from playmart.tables import to_ddl
@@ -37,6 +38,8 @@ _FOLDER_COLUMNS = {"load_no": "int", "write": "string", "rejected": "string", PE
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = date | str
+# Takes the refused rows of a load, and gives them back with their exact place in the source.
+Locator = Callable[[DataFrame], DataFrame]
 
 
 class SchemaMismatch(ValueError):
@@ -156,20 +159,30 @@ class Table:
         """The rows that were set aside, by all loads or by one."""
         return self._scan((load or self._state).rejected, self.spec.columns | QUARANTINE_COLUMNS)
 
-    def append(self, rows: DataFrame, strict: bool = False, mark: Mark | None = None) -> Load:
+    def append(
+        self,
+        rows: DataFrame,
+        strict: bool = False,
+        mark: Mark | None = None,
+        locate: Locator | None = None,
+    ) -> Load:
         """Add rows in one commit, unless the table already holds the mark.
 
         Rows with ``faults``, or without a required value, go to quarantine. If ``strict``, one
-        such row keeps all the others out too.
+        such row keeps all the others out too. ``locate`` is called only if there are such rows.
         """
         if self.holds(mark):
             return Load()
-        with self.appending(rows, strict, mark) as load:
+        with self.appending(rows, strict, mark, locate) as load:
             return load
 
     @contextmanager
     def appending(
-        self, rows: DataFrame, strict: bool = False, mark: Mark | None = None
+        self,
+        rows: DataFrame,
+        strict: bool = False,
+        mark: Mark | None = None,
+        locate: Locator | None = None,
     ) -> Iterator[Load]:
         """Write rows as ``append`` does, but commit them only when the block ends without error."""
         highest_id = self._highest_id()
@@ -178,6 +191,8 @@ class Table:
             ids = F.when(~F.col("rejected"), unique_ids(after=highest_id))
             arranged = arranged.withColumn(self.spec.identity, ids)
         load = self._write(arranged)
+        if locate and load.rejected:
+            load = self._located(load, locate)
         if strict and load.rejected:
             self._commit(Load(rejected=load.rejected), highest_id)
             raise self._violation(load)
@@ -297,6 +312,15 @@ class Table:
         pattern = "/".join([target, *(f"{column}=*" for column in self._folder_columns)])
         return Load.of([name.removeprefix(f"{self._data}/") for name in self._root.glob(pattern)])
 
+    def _located(self, load: Load, locate: Locator) -> Load:
+        """Write the quarantine of an uncommitted load anew, with the places of its rows."""
+        rows = locate(self.quarantine(load))
+        rewritten = self._write(self._arrange(rows))
+        discard(rows)
+        first_write = load.rejected[0].partition("/rejected=")[0]
+        self._root.remove_own(f"{self._data}/{first_write}/rejected=true")
+        return Load(load.accepted, rewritten.rejected)
+
     def _swap(self, folders: Sequence[str], arranged: DataFrame, mark: Mark | None = None) -> Load:
         highest_id = self._highest_id()
         load = self._write(arranged)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.config import Settings
-from playmart.jobs.staging import event_paths
+from playmart.jobs.staging import event_paths, line_locator
 from playmart.maintenance.deliveries import insert_unseen_events
 from playmart.maintenance.dimensions import extend_time
 from playmart.operators.constraints import FAULTS
@@ -41,7 +41,7 @@ def load_event_logs(
     """Load JSON logs into event staging as they arrive, by the rules of the bulk load."""
     settings.require("log_data")
     paths, location = event_paths(spark, settings), settings.log_data
-    warehouse = Warehouse(spark, settings.warehouse)
+    warehouse, locate = Warehouse(spark, settings.warehouse), line_locator(settings)
     if raw.is_packed(location):
         stream = runner.read_parquet(spark, location, raw.BODIES_DDL)
     else:
@@ -53,7 +53,7 @@ def load_event_logs(
         with cached(json_records.check_bodies(lines, table.spec, paths)) as checked:
             files = runner.companion(warehouse, LOADED_LOG_FILES, mark)
             files.append(_tally_files(checked), mark=mark)
-            table.append(json_records.without_blanks(checked), mark=mark)
+            table.append(json_records.without_blanks(checked), mark=mark, locate=locate)
 
     return runner.maintain(warehouse, STAGING_EVENTS, stream, write, "logs", every)
 

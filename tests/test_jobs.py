@@ -13,7 +13,10 @@ from playmart.plans.sql import SONGPLAYS_SQL
 from playmart.quality.sources import folder_inventory
 from playmart.quality.staged import enforce_constraints
 from playmart.sources import inputs
+from playmart.sources.json_records import without_blanks
 from playmart.sources.table import ConstraintViolation
+from playmart.sources.warehouse import Warehouse
+from playmart.streaming import loads
 from playmart.tables import SONGPLAYS, STAGING_EVENTS, STAR_TABLES, TIME
 from tests.support.compare import assert_same_table, bag, plan_of, run_sql, tuples
 from tests.support.files import log_line, song_file, write_files, write_sources
@@ -48,6 +51,14 @@ def test_files_at_any_depth_fill_all_seven_tables(spark, settings, warehouse):
         ("malformed", "02/b.json", '{"ts": 1'),
         ("not_null:ts", "02/b.json", log_line(ts=None)),
     ]
+    assert sorted(tuples(refused.select("line_no"))) == [(2,), (3,)]
+    assert warehouse.unused_folders() == []
+
+
+def test_lines_that_a_stream_refuses_have_their_number(spark, settings, warehouse):
+    loads.load_event_logs(spark, settings).awaitTermination()
+    refused = warehouse.table(STAGING_EVENTS.name).quarantine()
+    assert bag(refused.select("faults", "line_no")) == bag([("malformed", 2), ("not_null:ts", 3)])
 
 
 def test_log_files_are_loaded_in_one_pass_without_a_shuffle(spark, settings):
@@ -90,6 +101,8 @@ def test_odd_names_and_empty_files_count_like_their_packed_content(spark, tmp_pa
     assert {(unquote(path), n) for path, n in places} == {
         (f"file:{real.log_data}/{name}", 2) for name in names
     }
+    quarantine = Warehouse(spark, real.warehouse).table(STAGING_EVENTS.name).quarantine()
+    assert bag(quarantine.select("file_path", "line_no")) == bag(places)
 
 
 def test_a_missing_source_fails_its_table_and_no_other(spark, settings):
@@ -135,11 +148,25 @@ def test_rejects_have_their_line_number_although_files_are_split(spark, tmp_path
         name: [f"line {n}" if n % 7 == 1 else log_line() for n in range(1, size + 1)]
         for name, size in sizes.items()
     }
-    rejects = staging.report_rejects(spark, write_sources(tmp_path, logs, {"s.json": song_file()}))
-    found = rejects.read().selectExpr("substring_index(file_path, '/', -1)", "line_no", "raw_text")
-    assert bag(found) == bag(
-        (name, n, f"line {n}") for name, size in sizes.items() for n in range(1, size + 1, 7)
-    )
+    settings = write_sources(tmp_path, logs | {"clean.json": [log_line()]}, {"s.json": song_file()})
+    reported = staging.report_rejects(spark, settings).read()
+    for rejects in (reported, staging.load_event_logs(spark, settings).quarantine()):
+        found = rejects.selectExpr("substring_index(file_path, '/', -1)", "line_no", "raw_text")
+        assert bag(found) == bag(
+            (name, n, f"line {n}") for name, size in sizes.items() for n in range(1, size + 1, 7)
+        )
+
+
+def test_refused_lines_stay_in_quarantine_if_their_file_changes_meanwhile(
+    spark, settings, warehouse
+):
+    def mend_and_locate(refused):
+        Path(settings.log_data, "2021/02/b.json").write_text(log_line())
+        return staging.line_locator(settings)(refused)
+
+    table = warehouse.create(STAGING_EVENTS)
+    table.append(without_blanks(staging.checked_logs(spark, settings)), locate=mend_and_locate)
+    assert tuples(table.quarantine().select("line_no")) == [(None,), (None,)]
 
 
 def test_reset_empties_the_seven_tables_and_no_other(spark, settings, warehouse):
