@@ -7,15 +7,17 @@ elsewhere, find where each object and each value is written. A pattern can follo
 deep, so the rare text that goes deeper is cut by counting them.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField, StructType
 
 from playmart.functions.binding import let
 
 _PATTERN_DEPTH = 64
+_PATH_STEP = re.compile(r"\.([^.\[\]]+)|\['([^']+)'\]|\[(\d+)\]")
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -157,6 +159,23 @@ def member_values(object_text: Column, members: Column) -> Column:
     )
 
 
+def deep_value(text: Column, below: str) -> Column:
+    """The value at steps such as ``.ids[1]`` in a text with many brackets, and else null.
+
+    It stands in for ``get_json_object``, which gives up on a text if any part of it is very deep.
+    """
+    steps = [int(n) if n else name or quoted for name, quoted, n in _PATH_STEP.findall(below)]
+    kind = StringType()
+    for step in reversed(steps):
+        kind = ArrayType(kind) if isinstance(step, int) else StructType().add(step, kind)
+    # At the top level, the parser would take an object for an array of one.
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    value = F.from_json(wrapped, StructType().add("value", kind), _STRICT)["value"]
+    for step in steps:
+        value = F.get(value, step) if isinstance(step, int) else value[step]
+    return F.when(text.rlike(_MANY_BRACKETS), value)
+
+
 def number_sql(text: str, data_type: str) -> str:
     """SQL that converts the text of a JSON number; null if it is none or does not fit the type.
 

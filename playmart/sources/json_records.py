@@ -114,13 +114,15 @@ def _plain_object(spec: TableSpec, types: Mapping[str, str]) -> Column:
 def _with_column_texts(bodies: DataFrame, paths: Sequence[JsonPath]) -> DataFrame:
     """Add ``column_texts``: for each of the ``objects``, the text at each of the paths."""
     keys, steps = (F.lit(list(part)) for part in zip(*paths))
+    nested_steps = sorted({path.below for path in paths if path.below})
 
     def texts_of(found: Column, values: Column) -> Column:
         def text_at(key: Column, below: Column) -> Column:
             position = F.array_position(F.map_keys(found.members), key).cast("int")
             top = F.get(values, position - 1)
             nested = F.call_function("get_json_object", top, F.concat(F.lit("$"), below))
-            return F.when(below == "", top).otherwise(nested)
+            deep = (F.when(below == own, json_text.deep_value(top, own)) for own in nested_steps)
+            return F.when(below == "", top).otherwise(F.coalesce(nested, *deep))
 
         return F.zip_with(keys, steps, text_at)
 

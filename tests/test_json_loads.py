@@ -131,3 +131,16 @@ def test_paths_reach_nested_values_and_may_share_a_key(spark):
         ("Kim", 5, "flat", None),
         (None, None, None, None),
     ]
+
+
+def test_paths_reach_values_beside_one_of_any_depth(spark):
+    spec = TableSpec("nested", {"name": "string", "second": "int", "absent": "string"})
+    path_list = ["$.user['name']", "$.user.ids[1]", "$.user[0].name"]
+    bodies = (
+        f'{{"user": {{"extra": {"[" * depth}{"]" * depth}, "name": "Kim", "ids": [4, 5]}}}}'
+        for depth in (1, 100, 2000)
+    )
+    lines = table(spark, BODIES_DDL, [("a.json", n, body) for n, body in enumerate(bodies, 1)])
+    paths = json_records.paths_by_position(spec, path_list)
+    checked = json_records.check_bodies(lines, spec, paths)
+    assert tuples(checked.select(*spec.columns, "faults")) == [("Kim", 5, None, None)] * 3
