@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from playmart.analytics.queries import artist_flow_rank
-from playmart.operators.communities import find_communities
+from playmart.operators.communities import _Search, find_communities
 from playmart.operators.graph import connected_components, pagerank
 from playmart.session import spill
 from tests.support.compare import tuples
@@ -75,3 +75,58 @@ def test_communities_recover_cliques_on_a_ring(spark):
         members[community].append(node)
         assert inside_share >= 11 / 12
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, cliques))
+
+
+def test_a_node_joins_the_community_that_ranks_fifth_in_each_of_its_large_groups(spark):
+    fifth, guest = list(range(1000, 1040)), 2000
+    others = [list(range(start, start + 60)) for start in range(0, 720, 60)]
+    large = [[*range(start, start + 240), *fifth, guest] for start in (0, 240, 480)]
+    groups = [*others, fifth] * 8 + large
+    pairs = [(number, node) for number, group in enumerate(groups) for node in group]
+    found = find_communities(spill(table(spark, "group bigint, node bigint", pairs)))
+    members = defaultdict(list)
+    for node, community, _ in tuples(found):
+        members[community].append(node)
+    assert sorted(map(sorted, members.values())) == [*others, [*fifth, guest]]
+
+
+def search_from(spark, groups, homes):
+    """A search with its members and labels, in which node ``n`` is in community ``homes[n]``."""
+    rows = [(number, node, len(group), 1) for number, group in enumerate(groups) for node in group]
+    degrees = Counter(node for group in groups for node in group)
+    labels = [(node, degree, homes[node]) for node, degree in degrees.items()]
+    return (
+        _Search(len(degrees), len(rows), has_large_groups=True),
+        spill(table(spark, "group bigint, node bigint, size bigint, mass int", rows)),
+        spill(table(spark, "node bigint, degree bigint, community bigint", labels)),
+    )
+
+
+def test_ties_to_the_many_communities_of_a_large_group_do_not_hinder_a_merge(spark):
+    crowds = [[0, *range(start, start + 300)] for start in range(3, 3003, 300)]
+    homes = [0, 1, 1, *(2 + number // 10 for number in range(3000))]
+    search, members, labels = search_from(spark, [*crowds, [0, 1], *[[1, 2]] * 10], homes)
+    merged = dict(tuples(search.merge(members, labels).select("node", "community")))
+    assert merged[0] == merged[1] == 1
+
+
+@pytest.mark.parametrize("only_upwards", [False, True])
+def test_moves_in_large_groups_are_those_that_all_pairs_give(spark, only_upwards):
+    random, ties = Random(3), np.zeros((600, 600))
+    groups = [random.sample(range(600), size) for size in (600, *range(255, 262), *[3] * 60)]
+    homes = [random.randrange(30) for _ in range(600)]
+    for group in groups:
+        ties[np.ix_(group, group)] += 1 / (len(group) - 1)
+    np.fill_diagonal(ties, 0)
+    at_home, degrees = np.eye(30)[homes], ties.sum(axis=1, keepdims=True).round()
+    volumes = (at_home * degrees).sum(axis=0)
+    gains = (ties @ at_home - degrees * (volumes - at_home * degrees) / degrees.sum()).round(7)
+    expected = {}
+    for node, home in enumerate(homes):
+        upwards = [c for c in range(30) if (volumes[c], c) >= (volumes[home], home)]
+        allowed = upwards if only_upwards else range(30)
+        _, expected[node] = max((gains[node, c], c) for c in allowed)
+
+    search, members, labels = search_from(spark, groups, homes)
+    moved = search.move(members, labels, only_upwards)
+    assert dict(tuples(moved.select("node", "community"))) == expected
