@@ -21,22 +21,71 @@ class Template(NamedTuple):
     text: str
 
 
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:"
+)
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.",
+)
+_TO_ENDORSE = (
+    "be used to endorse or promote products derived from this software without specific prior "
+    "written permission."
+)
+
+
+def _bsd_notices(*more_clauses: str) -> list[str]:
+    """A BSD notice up to the disclaimer that all kinds share, with and without clause numbers.
+
+    An "All rights reserved." just before the grant belongs to the notice, and restricts nothing.
+    """
+    clauses = (*_BSD_CLAUSES, *more_clauses)
+    numbered = [f"{number}. {clause}" for number, clause in enumerate(clauses, start=1)]
+    return [
+        " ".join([opening, *listed])
+        for opening in (_BSD_GRANT, f"All rights reserved. {_BSD_GRANT}")
+        for listed in (numbered, clauses)
+    ]
+
+
 # SPDX identifiers, with their category and phrases from their public notices.
 _NOTICES = {
-    ("CC0-1.0", "public domain"): ["CC0 1.0 Universal", "CC0 Public Domain Dedication"],
+    ("CC0-1.0", "public domain"): [
+        "CC0 1.0 Universal",
+        "CC0 Public Domain Dedication",
+        "creativecommons.org/publicdomain/zero/1.0",
+        "has waived all copyright and related or neighboring rights to",
+        "dedicated all copyright and related and neighboring rights to this software to the public "
+        "domain worldwide.",
+    ],
     ("Unlicense", "public domain"): [
-        "This is free and unencumbered software released into the public domain."
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means.",
     ],
     ("Apache-2.0", "permissive"): [
         "under the Apache License, Version 2.0",
         "under the Apache License 2.0",
         "www.apache.org/licenses/LICENSE-2.0",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, "
+        "royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, "
+        "publicly display, publicly perform, sublicense, and distribute the Work and such "
+        "Derivative Works in Source or Object form.",
     ],
-    ("BSD-2-Clause", "permissive"): ["BSD 2-Clause License"],
+    ("BSD-2-Clause", "permissive"): ["BSD 2-Clause License", *_bsd_notices()],
     ("BSD-3-Clause", "permissive"): [
         "BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived from "
-        "this software without specific prior written permission.",
+        f"nor the names of its contributors may {_TO_ENDORSE}",
+        *_bsd_notices(
+            "Neither the name of the copyright holder nor the names of its contributors may "
+            + _TO_ENDORSE
+        ),
+        *_bsd_notices(f"The name of the author may not {_TO_ENDORSE}"),
     ],
     ("ISC", "permissive"): [
         "under the ISC License",
@@ -87,12 +136,21 @@ _CREATIVE_COMMONS = (
 _NOTICES |= {
     (f"CC-{short}-{version}", category): [
         f"CC {short} {version}",
-        f"Creative Commons {long} {version}",
+        *(
+            f"Creative Commons {name} {version}"
+            for name in dict.fromkeys([long, long.replace("NoDerivatives", "NoDerivs")])
+        ),
         f"creativecommons.org/licenses/{short}/{version}",
     ]
     for short, long, category in _CREATIVE_COMMONS
-    for version in ("3.0", "4.0")
+    for version in ("1.0", "2.0", "2.1", "2.5", "3.0", "4.0")
 }
+# Version 1.0 names these two terms the other way round.
+_NOTICES["CC-BY-NC-ND-1.0", "noncommercial"] += [
+    "CC BY-ND-NC 1.0",
+    "Creative Commons Attribution-NoDerivs-NonCommercial 1.0",
+    "creativecommons.org/licenses/by-nd-nc/1.0",
+]
 
 TEMPLATES = (
     *(

@@ -153,11 +153,26 @@ class _Scanner:
         is_match = counts >= self.needed[retrieved]
         for template_no, shared in zip(retrieved[is_match].tolist(), counts[is_match].tolist()):
             wanted = self.sets.row(template_no)
-            first, last = first_word + np.flatnonzero(np.isin(seen, wanted))[[0, -1]]
+            first, last = first_word + _shortest_stretch(seen, wanted)
             doubt, containment = 2 * (len(wanted) - shared) - shared, shared / len(wanted)
             yield _Match(text_no, doubt, template_no, first, last + SHINGLE_WORDS - 1, containment)
 
 
+def _shortest_stretch(seen: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The first and last place of the shortest part of a window that has all its wanted shingles.
+
+    Licenses share phrases, and a notice must not reach over to their repeats in its neighbour.
+    """
+    places = np.flatnonzero(np.isin(seen, wanted))
+    found = seen[places].tolist()
+    kinds, latest, stretches = len(set(found)), {}, []
+    for place, shingle in zip(places.tolist(), found):
+        latest[shingle] = place
+        if len(latest) == kinds:
+            stretches.append((min(latest.values()), place))
+    return np.array(min(stretches, key=lambda ends: ends[1] - ends[0]))
+
+
 def _without_overlaps(best_first: Iterator[_Match]) -> Iterator[_Match]:
     """The matches of one text of which no better match has taken half the words."""
     taken = set()

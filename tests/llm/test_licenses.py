@@ -8,6 +8,28 @@ from playmart.llm.licenses import scan_licenses
 from tests.llm.support import column, documents, edited, prose, run_sql
 from tests.support.compare import tuples
 
+# The copyright holder is made up for the test.
+BSD_NOTICE = """Copyright (c) 2020, Example Works. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+{} Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+{} Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 
 def test_every_template_is_found_as_itself_wherever_it_lies(spark):
     cases = [(template, offset) for template in TEMPLATES for offset in (0, 1, 7, 23, 58, 301)]
@@ -41,6 +63,38 @@ def test_notices_have_their_spans_and_the_strictest_decides(spark):
     assert (row.licenses, row.license_category) == (["CC-BY-NC-4.0", "MIT"], "noncommercial")
 
 
+def test_whole_bsd_notices_are_told_apart_without_their_titles(spark):
+    third = (
+        "Neither the name of Example Works nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission."
+    )
+    two = [BSD_NOTICE.format("1.", "2.", ""), BSD_NOTICE.format("*", "*", "")]
+    three = [BSD_NOTICE.format("1.", "2.", f"3. {third}"), BSD_NOTICE.format("*", "*", third)]
+    found = scan_licenses(documents(spark, [*two, *three, two[0] + three[0], three[1] + two[1]]))
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    assert column(found, "licenses") == [both[:1]] * 2 + [both[1:]] * 2 + [both] * 2
+    assert column(found, "license_category") == ["permissive"] * 6
+
+
+def test_a_repeated_phrase_does_not_stretch_a_notice_over_the_next(spark):
+    terms = BSD_NOTICE.format("1.", "2.", "").partition("THIS SOFTWARE")[0]
+    text = f"{terms} The images are CC BY-NC 4.0, in spite of the above copyright notice."
+    found = scan_licenses(documents(spark, [text]))
+    assert column(found, "licenses") == [["BSD-2-Clause", "CC-BY-NC-4.0"]]
+
+
+def test_older_creative_commons_versions_are_found_by_their_own_names(spark):
+    wordings = {
+        "CC-BY-2.0": "CC BY 2.0",
+        "CC-BY-NC-SA-2.5": "https://creativecommons.org/licenses/by-nc-sa/2.5/",
+        "CC-BY-ND-3.0": "Creative Commons Attribution-NoDerivs 3.0 Unported",
+        "CC-BY-NC-ND-1.0": "Creative Commons Attribution-NoDerivs-NonCommercial 1.0 Generic",
+    }
+    found = scan_licenses(documents(spark, list(wordings.values())))
+    assert column(found, "licenses") == [[name] for name in wordings]
+
+
 def test_talk_of_licenses_and_scattered_phrases_are_no_notice(spark):
     scattered = f"under the MIT {prose(1, 50)} the MIT License"
     docs = documents(spark, [None, "", "She left MIT and lost her license to drive.", scattered])
