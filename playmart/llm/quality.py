@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from playmart.llm.columns import draw
 from playmart.llm.network import Network, fit_network
 from playmart.llm.tasks import per_text
-from playmart.llm.word_vectors import FEATURES, WordVectors, learn_word_vectors
+from playmart.llm.word_vectors import (
+    FEATURES,
+    OWN_ROWS,
+    SHARED_ROWS,
+    WordVectors,
+    learn_word_vectors,
+)
 from playmart.operators.joins import lookup_join
 from playmart.operators.vectors import as_lists
 
@@ -22,7 +28,7 @@ _CALIBRATION_SHARE = 0.2
 
 @dataclass(frozen=True)
 class QualityModel:
-    """About 4 MB, whatever the size of the corpus."""
+    """About 10 MB with the default numbers of rows, whatever the size of the corpus."""
 
     vectors: WordVectors
     network: Network
@@ -33,7 +39,11 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    own_rows: int | None = OWN_ROWS,
+    shared_rows: int = SHARED_ROWS,
 ) -> QualityModel:
     """Learn word vectors from all of ``docs``, and the network from the labelled ones.
 
@@ -41,9 +51,10 @@ def train_quality_model(
     document and ids with both labels are passed over; repeated labels count once. Of the others,
     the ``max_examples`` with the lowest hash of their id are the sample that is collected. A
     fifth of it, drawn by text so that copies stay together, sets the temperature and not the
-    weights. Without any example, every text scores 0.5.
+    weights. Without any example, every text scores 0.5. ``own_rows`` and ``shared_rows`` are those
+    of ``learn_word_vectors``.
     """
-    vectors = learn_word_vectors(docs)
+    vectors = learn_word_vectors(docs, own_rows, shared_rows)
     sample = (
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .groupBy("doc_id")

@@ -5,14 +5,17 @@ vectors of its neighbours throughout the corpus, so terms that are used alike co
 way. The sums are whole numbers that tasks add up in one pass, in any order.
 
 A word is two terms: its spelling, and its shape, which carries over to words never seen before.
-Terms are hashed into a table of fixed size, so neither the vocabulary nor a hot word costs memory.
+The most frequent spellings have a row each, and the others are hashed into rows that they share.
+The caller sets both numbers, so neither the vocabulary nor a hot word costs memory.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from playmart.operators.vectors import unit_rows
 
 DIMENSIONS = 48
 FEATURES = 2 * (DIMENSIONS + 1) + 4
+OWN_ROWS = 2**15
+SHARED_ROWS = 2**14
 
 # The kinds of byte that make up a word's shape. All other ASCII bytes are one more kind.
 _BYTE_KINDS = (
@@ -41,10 +46,31 @@ _KIND_OF_BYTE = np.array(
 )
 _LENGTH_STEPS = np.array([2, 3, 4, 6, 9, 14, 24])
 
-_SPELLINGS = 2**14
-_TERMS = _SPELLINGS + _KINDS**3 * (len(_LENGTH_STEPS) + 1)
+_SHAPES = _KINDS**3 * (len(_LENGTH_STEPS) + 1)
 _INDEX_SIGNS = (1, -1, 1, -1)
 _POOLED_AT_ONCE = 2**14
+_COUNTED_AT_ONCE = 2**21
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The row of each term: the hashes of ``frequent`` spellings, then shared rows, then shapes."""
+
+    frequent: pd.Index
+    shared_rows: int
+
+    def __len__(self) -> int:
+        return len(self.frequent) + self.shared_rows + _SHAPES
+
+    def terms(self, words: Words, hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's spelling, and its shape: length and kinds of first, middle and last byte."""
+        shapes = np.searchsorted(_LENGTH_STEPS, words.ends - words.starts, side="right")
+        for place in (words.starts, (words.starts + words.ends) // 2, words.ends - 1):
+            shapes = shapes * _KINDS + _KIND_OF_BYTE.take(words.text.values.take(place))
+        spellings = hashes.values.view(np.int64)
+        own = self.frequent.get_indexer(spellings)
+        shared = len(self.frequent) + spellings % self.shared_rows
+        return np.where(own < 0, shared, own), len(self) - _SHAPES + shapes
 
 
 @dataclass(frozen=True)
@@ -52,6 +78,7 @@ class WordVectors:
     """One row of unit length per term."""
 
     table: np.ndarray
+    vocabulary: _Vocabulary
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """``FEATURES`` numbers for each whole text; zeros if it has no words.
@@ -62,7 +89,8 @@ class WordVectors:
         """
         words = Words.as_written(texts)
         hashes = words.hashes()
-        means = [self._mean(Ragged(terms, words.offsets)) for terms in _terms(words, hashes)]
+        both = self.vocabulary.terms(words, hashes)
+        means = [self._mean(Ragged(terms, words.offsets)) for terms in both]
         is_echo = np.zeros(len(hashes.values), bool)
         is_echo[1:] = (np.diff(hashes.values) == 0) & (np.diff(hashes.owners) == 0)
         phrases = shingles(hashes, 3)
@@ -84,48 +112,78 @@ class WordVectors:
         return sums / np.maximum(terms.lengths, 1)[:, None]
 
 
-def learn_word_vectors(docs: DataFrame) -> WordVectors:
-    """Learn from every word of every ``text``. Without any, terms keep their index vectors."""
+def learn_word_vectors(
+    docs: DataFrame, own_rows: int | None = OWN_ROWS, shared_rows: int = SHARED_ROWS
+) -> WordVectors:
+    """Learn from every word of every ``text``. Without any, terms keep their index vectors.
+
+    The ``own_rows`` most frequent spellings get a vector each, and the others and unseen ones share
+    ``shared_rows``. With None, all get their own, and every task holds the whole vocabulary.
+    """
+    if shared_rows < 1:
+        raise ValueError("unseen words need at least one shared row")
+    vocabulary = _Vocabulary(_frequent_spellings(docs, own_rows), shared_rows)
+    size = len(vocabulary)
     axes = [f"x{i}" for i in range(DIMENSIONS)]
     ddl = ", ".join(f"{name} bigint" for name in ["term", *axes])
-    partial = docs.select("text").mapInArrow(_sum_contexts, ddl)
-    summed = partial.groupBy("term").agg(*(F.sum(axis).alias(axis) for axis in axes)).toArrow()
-    contexts = np.zeros((_TERMS, DIMENSIONS))
+    by_task = docs.select("text").mapInArrow(partial(_sum_contexts, vocabulary), ddl)
+    summed = by_task.groupBy("term").agg(*(F.sum(axis).alias(axis) for axis in axes)).toArrow()
+    contexts = np.zeros((size, DIMENSIONS))
     contexts[summed["term"].to_numpy()] = np.column_stack([summed[x].to_numpy() for x in axes])
 
     # All words have the same frequent neighbours. What tells them apart is the rest.
     common = unit_rows(contexts.sum(axis=0, keepdims=True))
     contexts -= contexts @ common.T * common
     index_vectors = np.zeros_like(contexts)
-    for places, sign in zip(_index_places(), _INDEX_SIGNS):
-        index_vectors[np.arange(_TERMS), places] += sign
-    return WordVectors(unit_rows(unit_rows(contexts) + unit_rows(index_vectors)).astype(np.float32))
+    for places, sign in zip(_index_places(size), _INDEX_SIGNS):
+        index_vectors[np.arange(size), places] += sign
+    table = unit_rows(unit_rows(contexts) + unit_rows(index_vectors))
+    return WordVectors(table.astype(np.float32), vocabulary)
 
 
-def _index_places() -> np.ndarray:
-    """For each of the signs, the axis on which each term's index vector has it."""
-    return (seeds(len(_INDEX_SIGNS) * _TERMS) % DIMENSIONS).astype(np.int64).reshape(-1, _TERMS)
+def _frequent_spellings(docs: DataFrame, most: int | None) -> pd.Index:
+    """The hashes of spellings by their exact count in all texts; ties go to the lower hash."""
+    by_task = docs.select("text").mapInArrow(_count_spellings, "spelling bigint, uses bigint")
+    ranked = by_task.groupBy("spelling").agg(F.expr("sum(uses) AS uses"))
+    ranked = ranked.orderBy(F.desc("uses"), "spelling")
+    kept = ranked if most is None else ranked.limit(most)
+    return pd.Index(kept.toArrow()["spelling"].to_numpy())
+
+
+def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        spellings, uses = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.record_batch({"spelling": spellings, "uses": uses})
+
+    waiting = []
+    for texts in text_slices(batches):
+        waiting.append(Words.as_written(texts).hashes().values.view(np.int64))
+        if sum(map(len, waiting)) >= _COUNTED_AT_ONCE:
+            yield counted(waiting)
+            waiting = []
+    if waiting:
+        yield counted(waiting)
 
 
-def _terms(words: Words, hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's spelling, and its shape: its length and kinds of first, middle and last byte."""
-    shapes = np.searchsorted(_LENGTH_STEPS, words.ends - words.starts, side="right")
-    for place in (words.starts, (words.starts + words.ends) // 2, words.ends - 1):
-        shapes = shapes * _KINDS + _KIND_OF_BYTE.take(words.text.values.take(place))
-    return hashes.values.view(np.int64) & (_SPELLINGS - 1), shapes + _SPELLINGS
+def _index_places(size: int) -> np.ndarray:
+    """For each of the signs, the axis on which each term's index vector has it."""
+    return (seeds(len(_INDEX_SIGNS) * size) % DIMENSIONS).astype(np.int64).reshape(-1, size)
 
 
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, index_places = np.zeros(_TERMS * DIMENSIONS, np.int64), _index_places()
+def _sum_contexts(
+    vocabulary: _Vocabulary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    size = len(vocabulary)
+    sums, index_places = np.zeros(size * DIMENSIONS, np.int64), _index_places(size)
     for texts in text_slices(batches):
         words = Words.as_written(texts)
         hashes = words.hashes()
         lefts = np.flatnonzero(np.diff(hashes.owners) == 0)
-        for terms in _terms(words, hashes):
+        for terms in vocabulary.terms(words, hashes):
             left, right = terms.take(lefts), terms.take(lefts + 1)
             rows, neighbours = np.append(left, right) * DIMENSIONS, np.append(right, left)
             for places, sign in zip(index_places, _INDEX_SIGNS):
                 np.add.at(sums, rows + places.take(neighbours), sign)
-    sums = sums.reshape(_TERMS, DIMENSIONS)
+    sums = sums.reshape(size, DIMENSIONS)
     seen = np.flatnonzero(sums.any(axis=1))
     yield pa.record_batch({"term": seen, **{f"x{i}": x for i, x in enumerate(sums[seen].T)}})

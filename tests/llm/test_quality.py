@@ -39,6 +39,25 @@ def test_words_with_the_same_neighbours_get_like_vectors_whatever_the_partitions
     assert np.array_equal(learn_word_vectors(docs.repartition(3)).table, vectors.table)
 
 
+def spelling_vectors(vectors, words):
+    return [tuple(row) for row in vectors.pool(pa.array(words))[:, :DIMENSIONS].tolist()]
+
+
+def test_frequent_words_share_their_vector_with_no_other_word(spark):
+    frequent, rare = [f"often{n}" for n in range(50)], [f"once{n}" for n in range(60_000)]
+    vectors = learn_word_vectors(documents(spark, [" ".join(frequent * 2), " ".join(rare)]))
+    own = set(spelling_vectors(vectors, frequent))
+    assert len(own) == len(frequent)
+    assert own.isdisjoint(spelling_vectors(vectors, rare))
+
+
+@pytest.mark.parametrize(("own_rows", "distinct"), [(0, 2), (10, 12), (None, 100)])
+def test_the_numbers_of_own_and_shared_rows_can_be_set(spark, own_rows, distinct):
+    words = [f"word{n}" for n in range(100)]
+    vectors = learn_word_vectors(documents(spark, [" ".join(words)]), own_rows, shared_rows=2)
+    assert len(set(spelling_vectors(vectors, words))) == distinct
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(1).normal(size=(2000, 2))
     labels = points.prod(axis=1) > 0
