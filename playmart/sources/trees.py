@@ -37,8 +37,9 @@ class SourceTree:
         source = Folder(spark, location)
         self.root = Folder(spark, re.split(r"[*?\[{]", source.location)[0].rpartition("/")[0] + "/")
         above = len(self.root.location.rstrip("/")) + 1
+        self._pattern = source.location[above:]
         # So many parts of every path are named by the location, whatever they start with.
-        self._named = len(PurePosixPath(source.location[above:]).parts)
+        self._named = len(PurePosixPath(self._pattern).parts)
         self.sizes = {
             path[above:]: size
             for path, size in source.files().items()
@@ -68,11 +69,28 @@ class SourceTree:
         copies.make()
         present = copies.files()
         for name in names:
-            plain = "/".join(_PLAIN_PREFIX + part for part in name.split("/"))
-            if f"{copies.location}/{plain}" not in present:
-                copies.publish_copy(plain, f"{self.root.location}/{name}")
+            if f"{copies.location}/{_plain(name)}" not in present:
+                copies.publish_copy(_plain(name), f"{self.root.location}/{name}")
         return copies
 
+    def prepare_stream(self, copies_location: str) -> tuple[str, Folder]:
+        """A pattern for the source and its hidden folders, and copies of its hidden files.
+
+        It is one pattern because a stream must have the same number of sources at every start.
+        """
+        copies = Folder(self._spark, copies_location)
+        present, last = copies.files(), {name: self._last_hidden(name) for name in self.hidden}
+        # A stream knows files by their path. Those that it has from copies would be read twice.
+        copied = {last[name] for name in last if f"{copies.location}/{_plain(name)}" in present}
+        folders = set(last.values()) - self.sizes.keys() - copied
+        self.copy((name for name in last if last[name] not in folders), copies_location)
+        if not folders:
+            return self._location, copies
+        # Hadoop takes one level of escapes off alternatives that have a slash.
+        patterns = [self._pattern, *map(as_pattern, sorted(folders))]
+        listed = ",".join(as_pattern(each).replace(",", r"\,") + "/" for each in patterns)
+        return f"{self.root.location.rstrip('/')}/{{{listed}}}", copies
+
     def original_path(self, copies: Folder) -> Column:
         """In a scan of text files, each row's file; for a copy, the file that it was made from."""
         path, inside = F.col("_metadata.file_path"), re.sub("^file:/+", "file:/", copies.uri)
@@ -92,3 +110,7 @@ class SourceTree:
             if _HIDDEN.fullmatch(part):
                 return name.rsplit("/", below)[0]
         return ""
+
+
+def _plain(name: str) -> str:
+    return "/".join(_PLAIN_PREFIX + part for part in name.split("/"))

@@ -39,13 +39,14 @@ def read_text(spark: SparkSession, location: str, copies_location: str) -> DataF
     """Stream the lines of a source's files as ``value``, each with its ``file_path``.
 
     The file source never sees names that start with ``_`` or ``.``. Whenever a stream is started,
-    such files are copied to a lasting location that it watches as well.
+    it is given such folders by name, and such files are copied to a lasting location that it
+    watches as well.
     """
     tree = SourceTree(spark, location)
-    copies = tree.copy(tree.hidden, copies_location)
+    pattern, copies = tree.prepare_stream(copies_location)
     return union_all(
         file_reader(spark).text(path).select(tree.original_path(copies).alias("file_path"), "value")
-        for path in (location, as_pattern(copies.location))
+        for path in (pattern, as_pattern(copies.location))
     )
 
 

@@ -2,7 +2,7 @@
 
 from pathlib import Path
 from random import Random
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +14,7 @@ from playmart.jobs.reset import reset_warehouse
 from playmart.plans.questions import top_usage_hours
 from playmart.plans.sql import SONGPLAYS_SQL
 from playmart.sources import inputs
+from playmart.sources.trees import SourceTree
 from playmart.streaming import loads, runner, sql, summaries
 from playmart.tables import SONGPLAYS, STAGING_EVENTS
 from tests.support.compare import assert_same_table, bag, run_sql, tuples
@@ -167,3 +168,26 @@ def test_log_files_load_once_until_the_warehouse_is_reset(spark, warehouse, tmp_
     reset_warehouse(spark, settings)
     write_files(Path(settings.log_data), {"later/c.json": log_line()})
     assert run() == ([*both[0], (1, 0, 0, 1)], 4)
+
+
+def test_hidden_folders_are_streamed_where_they_lie(spark, warehouse, tmp_path):
+    settings = write_sources(tmp_path, {"a.json": [log_line()]}, {})
+    loads.load_event_logs(spark, settings).awaitTermination()
+    names = ["_late/b.json", "_late/.x/c.json", "_late/_d.json", "e/_f, {g}[1]/h.json", "i.json"]
+    for delivered in (names[:1], names[1:]):
+        write_files(Path(settings.log_data), dict.fromkeys(delivered, log_line()))
+        loads.load_event_logs(spark, settings).awaitTermination()
+    loaded = tuples(loads.loaded_log_files(warehouse).select("file_path", "rows_loaded"))
+    assert {unquote(path): rows for path, rows in loaded} == {
+        f"file:{settings.log_data}/{name}": 1 for name in ["a.json", *names]
+    }
+    assert [copy.name for copy in tmp_path.glob("**/hidden-logs/**/*.json")] == ["x_d.json"]
+
+
+def test_a_hidden_folder_that_a_stream_has_copies_of_is_not_read_twice(spark, warehouse, tmp_path):
+    settings = write_sources(tmp_path, {f"_late/{n}.json": [log_line()] for n in "ab"}, {})
+    copies = warehouse.create(STAGING_EVENTS).progress_location("hidden-logs")
+    tree = SourceTree(spark, settings.log_data)
+    tree.copy([min(tree.hidden)], copies)
+    loads.load_event_logs(spark, settings).awaitTermination()
+    assert tuples(loads.loaded_log_files(warehouse).select("rows_loaded")) == [(1,), (1,)]
