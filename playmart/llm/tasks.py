@@ -1,5 +1,7 @@
 """Running NumPy code over a column of texts, in slices that bound a task's memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -16,6 +18,29 @@ SLICE_BYTES = 2**19
 # What a row counts for besides its text, since it may get a sketch or a vector of its own.
 _ROW_BYTES = 256
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Spark keeps idle Python workers for later tasks. Their allocators would hold on to the most that
+    any earlier task needed, which counts against the executor throughout a job of many stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(step: BatchStep) -> BatchStep:
+    """A step for ``mapInArrow`` that ends with ``release_memory``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+
+    return run
+
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive whole texts of about ``size`` bytes together. No text is ever cut."""
@@ -43,7 +68,9 @@ def per_text(
 
     @F.arrow_udf(returns)
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        results = pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        release_memory()
+        return results
 
     # The result is repeatable, but a filter on it must not make the optimizer compute it twice.
     return over_slices.asNondeterministic()(column)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from playmart.llm.ragged import Ragged
-from playmart.llm.tasks import slices
+from playmart.llm.tasks import releasing, slices
 
 SEQUENCE_TOKENS = 2048
 
@@ -61,7 +61,7 @@ def token_pieces(
 
     rows = docs.select("doc_id", "text")
     added = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")
-    return rows.mapInArrow(cut, StructType([rows.schema["doc_id"], *added]))
+    return rows.mapInArrow(releasing(cut), StructType([rows.schema["doc_id"], *added]))
 
 
 def _pieces(doc_ids: pa.Array, ids: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.tasks import slices
+from playmart.llm.tasks import releasing, slices
 from playmart.llm.tiles import Comparison
 from playmart.operators.joins import lookup_join
 from playmart.session import spill
@@ -83,7 +83,7 @@ def _contest(placed: DataFrame, comparison: Comparison, rows: int) -> tuple[Data
 
 def _private_shingles(texts: DataFrame, comparison: Comparison) -> DataFrame:
     """Each ``node`` with the number of its shingles that none of the others has, if any."""
-    find = partial(_holders, comparison=comparison)
+    find = releasing(partial(_holders, comparison=comparison))
     holders = texts.select("node", "text").mapInArrow(find, "shingle bigint, node bigint, n bigint")
     return (
         holders.groupBy("shingle")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.ragged import Ragged, seeds
-from playmart.llm.tasks import text_slices
+from playmart.llm.tasks import releasing, text_slices
 from playmart.llm.words import Words, shingles
 from playmart.operators.vectors import unit_rows
 
@@ -126,7 +126,7 @@ def learn_word_vectors(
     size = len(vocabulary)
     axes = [f"x{i}" for i in range(DIMENSIONS)]
     ddl = ", ".join(f"{name} bigint" for name in ["term", *axes])
-    by_task = docs.select("text").mapInArrow(partial(_sum_contexts, vocabulary), ddl)
+    by_task = docs.select("text").mapInArrow(releasing(partial(_sum_contexts, vocabulary)), ddl)
     summed = by_task.groupBy("term").agg(*(F.sum(axis).alias(axis) for axis in axes)).toArrow()
     contexts = np.zeros((size, DIMENSIONS))
     contexts[summed["term"].to_numpy()] = np.column_stack([summed[x].to_numpy() for x in axes])
@@ -143,7 +143,8 @@ def learn_word_vectors(
 
 def _frequent_spellings(docs: DataFrame, most: int | None) -> pd.Index:
     """The hashes of spellings by their exact count in all texts; ties go to the lower hash."""
-    by_task = docs.select("text").mapInArrow(_count_spellings, "spelling bigint, uses bigint")
+    ddl = "spelling bigint, uses bigint"
+    by_task = docs.select("text").mapInArrow(releasing(_count_spellings), ddl)
     ranked = by_task.groupBy("spelling").agg(F.expr("sum(uses) AS uses"))
     ranked = ranked.orderBy(F.desc("uses"), "spelling")
     kept = ranked if most is None else ranked.limit(most)
