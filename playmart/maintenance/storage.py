@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from playmart.operators.frames import count_rows, literal_frame
+from playmart.operators.sieves import distinct_rows
 from playmart.session import concurrently
 from playmart.sources.warehouse import Warehouse
 from playmart.tables import WAREHOUSE_TABLES
@@ -29,11 +30,11 @@ def compact_tables(warehouse: Warehouse, names: Sequence[str] = SEVEN_TABLES) ->
         files_before = len(table.files())
         table.compact()
         rows = table.read().drop(table.spec.identity or "")
-        row_count, distinct_rows = count_rows([rows, rows.distinct()])
+        row_count, distinct_count = count_rows([rows, distinct_rows(rows)])
         return {
             "table_name": name,
             "row_count": row_count,
-            "distinct_rows": distinct_rows,
+            "distinct_rows": distinct_count,
             "files_before": files_before,
             "files_after": len(table.files()),
         }

@@ -1,7 +1,7 @@
 """A Parquet table that changes in one commit: write, audit, publish."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -15,7 +15,7 @@ from playmart.operators.constraints import FAULTS
 from playmart.operators.frames import empty_frame
 from playmart.operators.keys import unique_ids
 from playmart.operators.layout import PERIOD
-from playmart.session import discard
+from playmart.session import concurrently, discard
 from playmart.sources.commits import Commit, CommitLog, Mark
 from playmart.sources.files import Folder, own_token
 from playmart.tables import to_ddl
@@ -23,6 +23,8 @@ from playmart.tables import to_ddl
 # Most bytes of Parquet in a table that is broadcast. In memory it takes some ten times as many.
 REPLICATE_LIMIT_BYTES = 16 * 2**20
 COMPACTED_FILE_BYTES = 128 * 2**20
+# So many rows of some hundred bytes are sorted within the memory of one task.
+SORTED_ROWS_PER_TASK = 1_000_000
 # A partition of a versioned table is rewritten once this many loads have written to it.
 MAX_VERSION_LOADS = 32
 
@@ -104,9 +106,9 @@ class Table:
         """Where a stream into this table keeps its checkpoint. A recreated table starts afresh."""
         return f"{self._root.location}/{self.spec.name}/streams/{self.created_in}/{feed}"
 
-    def files(self) -> dict[str, int]:
-        """The path and bytes of each data file of the stored rows."""
-        patterns = (f"{self._data}/{folder}/*.parquet" for folder in self._state.accepted)
+    def files(self, load: Load | None = None) -> dict[str, int]:
+        """The path and bytes of each data file of the stored rows, or of some folders."""
+        patterns = (f"{self._data}/{folder}/*.parquet" for folder in (load or self._state).accepted)
         return {path: size for each in patterns for path, size in self._root.files(each).items()}
 
     def read(
@@ -254,12 +256,54 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite all loads as one, in the declared layout, and never as more files than before."""
-        if sizes := self.files():
-            # Ranges give a file per task, and one more wherever a folder ends within a task.
-            most = len(sizes) - len(set(map(_place, self._state.accepted))) + 1
-            tasks = min(math.ceil(sum(sizes.values()) / COMPACTED_FILE_BYTES), most)
-            rows = self.read(with_hidden=True)
-            self._swap(self._state.accepted, self._arrange(rows, tasks=tasks))
+        if self.is_empty:
+            return
+        spec = self.spec
+        if spec.distribute_by or spec.order_by or spec.partition_by or spec.versioned:
+            self._rearrange()
+        else:
+            self._join_files()
+
+    def _rearrange(self) -> None:
+        sizes, rows = self.files(), self.read(with_hidden=True)
+        count = self._scan(self._state.accepted, ["load_no"]).count()
+        wanted = max(sum(sizes.values()) / COMPACTED_FILE_BYTES, count / SORTED_ROWS_PER_TASK)
+        # Ranges give a file per task, and one more wherever a folder ends within a task.
+        most = len(sizes) - len(set(map(_place, self._state.accepted))) + 1
+        self._swap(self._state.accepted, self._arrange(rows, tasks=min(math.ceil(wanted), most)))
+
+    def _join_files(self) -> None:
+        """Rows without an order need no shuffle: a task reads the files that are to become one."""
+
+        def rewrite(batch: tuple[list[str], int]) -> Load:
+            folders, tasks = batch
+            rows = self.read(Load(folders), with_hidden=True)
+            return self._write(self._arrange(rows.coalesce(tasks)))
+
+        highest_id = self._highest_id()
+        loads = concurrently(self._spark, rewrite, self._batches())
+        written = Load.of([folder for load in loads for folder in load.accepted + load.rejected])
+        self._commit(written, highest_id, replaced=set(self._state.accepted))
+
+    def _batches(self) -> Iterator[tuple[list[str], int]]:
+        """Folders and their number of tasks: small periods share one, a large one gets several."""
+        places = defaultdict(list)
+        for folder in self._state.accepted:
+            places[_place(folder)].append(folder)
+        sizes = {place: self.files(Load(folders)).values() for place, folders in places.items()}
+        per_core = sum(map(sum, sizes.values())) / self._spark.sparkContext.defaultParallelism
+        shared, shared_bytes = [], 0
+        for place, folders in places.items():
+            size = sum(sizes[place])
+            if size > COMPACTED_FILE_BYTES:
+                yield folders, min(math.ceil(size / COMPACTED_FILE_BYTES), len(sizes[place]))
+                continue
+            shared, shared_bytes = shared + folders, shared_bytes + size
+            if shared_bytes >= min(per_core, COMPACTED_FILE_BYTES):
+                yield shared, 1
+                shared, shared_bytes = [], 0
+        if shared:
+            yield shared, 1
 
     @property
     def _optional_columns(self) -> dict[str, str]:
