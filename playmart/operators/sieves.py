@@ -1,11 +1,14 @@
 """Keeping wide rows out of a shuffle in which they would meet no other row."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many rows, the other side of a join is cheaper to broadcast than a sieve is to apply.
+UNSIFTED_ROWS = 100_000
+
 _WORDS = 2**20
 
 
@@ -50,6 +53,22 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return single.unionByName(doubtful.distinct())
 
 
+def sifted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Mapping[str, str],
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The rows of a left ``join``, past which those go that are certain to find no partner.
+
+    ``keys`` maps left to right columns that the join needs equal. Both sides are read repeatedly.
+    """
+    if right.count() <= UNSIFTED_ROWS:
+        return join(left, right)
+    hopeful, alone = Sieve.of(right, keys.values()).split(left, keys)
+    return join(hopeful, right).unionByName(alone, allowMissingColumns=True)
+
+
 def _hash(key: Iterable[str]) -> Column:
     return F.xxhash64(*key).alias("hash")
 

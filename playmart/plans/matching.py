@@ -17,14 +17,14 @@ TOLERANCE_SECONDS = 2
 
 TRACK = ["song", "artist", "length"]
 RECORDING = ["title", "artist_name", "duration"]
+NAMES = {"song": "title", "artist": "artist_name"}
 
 
 def match_records(
     tracks: DataFrame, records: DataFrame, how: str = "inner", tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """Join rows that have the ``TRACK`` columns to all records that they match."""
-    keys = {"song": "title", "artist": "artist_name"}
-    return band_join(tracks, records, keys, ("length", "duration"), tolerance, how)
+    return band_join(tracks, records, NAMES, ("length", "duration"), tolerance, how)
 
 
 def plays_per_track(events: DataFrame, *by: Column | str) -> DataFrame:

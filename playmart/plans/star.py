@@ -4,12 +4,15 @@ Dimensions hold distinct rows, not distinct keys: a user seen at two levels has
 without a required value are left in, for the table that stores them to set aside.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
 from playmart.functions.events import is_play
-from playmart.plans.matching import RECORDING, TRACK, match_records
+from playmart.operators.sieves import sifted_left_join
+from playmart.plans.matching import NAMES, RECORDING, TRACK, match_records
 from playmart.tables import TableSpec
 
 # The staged columns behind each dimension, key first, and their names in the dimension.
@@ -63,7 +66,8 @@ def play_columns(events: DataFrame) -> DataFrame:
 def matched_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     """The rows behind ``songplays``, with the track as reported and the record that matches it."""
     catalogue = records.select(*RECORDING, "song_id", "artist_id")
-    return match_records(play_columns(events), catalogue, "left")
+    match = partial(match_records, how="left")
+    return sifted_left_join(play_columns(events), catalogue, NAMES, match)
 
 
 def fact_columns(plays: DataFrame, *extra: str) -> DataFrame:
