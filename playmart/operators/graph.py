@@ -5,13 +5,21 @@ its neighbours in one task. State is checkpointed to the shared folder, which ke
 limits what a lost executor costs to the current step.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
 from playmart.operators.keys import with_dense_ids
-from playmart.session import discard, materialize, spill
+from playmart.session import cached, discard, materialize, spill
+
+# A broadcast of scores is collected anew in every step, so only very few may travel that way.
+BROADCAST_SCORES = 10_000
+# A node with more outgoing weight than this has its edges in parts, which spread over the tasks.
+PART_WEIGHT = 100_000
 
+_MOVES_PER_TASK = 2_000_000
 _PAGERANK_STEPS_PER_CHECK = 4
 
 
@@ -62,6 +70,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     ``jump``. If one step moves no node by more than ``e * jump``, every node is within the share
     ``e`` of that solution. That test ends the iteration, so ``tolerance`` holds for each score and
     not just on average.
+
+    The edges are dealt out once, by their source, and stay on the executors. A step shuffles just
+    the scores and each task's sums.
     """
     edges = spill(edges)
     weights = (
@@ -71,34 +82,63 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     )
     nodes = with_dense_ids(weights, "id", ["node"])
     count = nodes.count()
-    # A loop without weight carries a node's own score and the jump into the next step.
+    nodes = nodes.withColumn("parts", F.expr(f"least(out_weight, {count}) div {PART_WEIGHT} + 1"))
+    # A loop without weight carries a node's own score, its parts and the jump into the next step.
+    share = f"{damping}D * weight / out_weight AS share"
     moves = spill(
         edges.where("weight > 0")
-        .join(nodes.selectExpr("node AS src", "id", "out_weight"), "src")
+        .join(nodes.selectExpr("node AS src", "id", "out_weight", "parts"), "src")
         .join(nodes.selectExpr("node AS dst", "id AS target"), "dst")
-        .selectExpr("id", "target", f"{damping}D * weight / out_weight AS share")
-        .unionByName(nodes.selectExpr("id", "id AS target", "0D AS share"))
-        .hint("rebalance", "target")
+        .selectExpr("id", "target % parts AS part", "target", share, "0L AS parts")
+        .union(nodes.selectExpr("id", "0L", "id AS target", "0D", "parts"))
+    )
+    discard(edges)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, moves.count() // _MOVES_PER_TASK)
+    is_small = count <= BROADCAST_SCORES
+
+    def to_moves(scores: DataFrame) -> DataFrame:
+        sent = scores.selectExpr("id", "explode(sequence(0, parts - 1)) AS part", "score")
+        if is_small:
+            return F.broadcast(sent)
+        return sent.repartition(tasks, "id", "part").hint("shuffle_hash")
+
+    dealt = moves.repartition(tasks, *(["target"] if is_small else ["id", "part"]))
+    with cached(dealt):
+        # Spark relies on the partitioning of cached rows only once they are computed.
+        dealt.count()
+        start = nodes.selectExpr("id", "parts", "1D AS score")
+        scores, total = _settled_scores(dealt, start, to_moves, 1 - damping, tolerance)
+    discard(moves)
+    return nodes.join(scores, "id").select(
+        "node", "in_weight", "out_weight", (F.col("score") / total).alias("score")
     )
-    scores, jump = nodes.selectExpr("id", "1D AS score"), 1 - damping
+
+
+def _settled_scores(
+    moves: DataFrame,
+    scores: DataFrame,
+    to_moves: Callable[[DataFrame], DataFrame],
+    jump: float,
+    tolerance: float,
+) -> tuple[DataFrame, float | None]:
+    """The scores once they are within the tolerance, and their total."""
     while True:
         for _ in range(_PAGERANK_STEPS_PER_CHECK):
             scores = (
-                lookup_join(moves, scores.selectExpr("id", "score"), "id", at_most=count)
+                moves.join(to_moves(scores), ["id", "part"])
                 .groupBy(F.expr("target AS id"))
                 .agg(
                     F.expr(f"{jump}D + sum(share * score) AS score"),
                     F.expr("sum(if(share = 0, score, 0)) AS before"),
+                    F.expr("max(parts) AS parts"),
                 )
             )
         scores = materialize(scores)
         total, drift, change = scores.selectExpr(
             "sum(score)", "avg(score - before)", "max(abs(score - before))"
         ).first()
-        if not count or change <= jump * tolerance / (2 + tolerance):
-            break
+        if total is None or change <= jump * tolerance / (2 + tolerance):
+            return scores, total
         # Choose the jump that keeps the total steady, which removes the slowest part of the error.
         jump -= drift
-    return nodes.join(scores, "id").select(
-        "node", "in_weight", "out_weight", (F.col("score") / total).alias("score")
-    )
