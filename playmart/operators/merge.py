@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import is_calendar_date
 from playmart.operators.joins import BROADCAST_ROW_LIMIT
+from playmart.operators.sieves import Sieve
 
 
 def upsert(
@@ -66,11 +67,11 @@ def sharing_keys(
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that spares a shuffle the stored rows whose ``key`` no delivered row has.
 
-    The keys travel as hashes, and only if their ``count`` allows a broadcast. So the filter keeps
-    all rows that share a key, null or not, but it may keep any others too.
+    The keys travel as hashes if their ``count`` allows a broadcast, and else as a ``Sieve``. So the
+    filter keeps all rows that share a key, null or not, but it may keep any others too.
     """
     if (delivered.count() if count is None else count) > BROADCAST_ROW_LIMIT:
-        return lambda stored: stored
+        return lambda stored: Sieve.of(delivered, key).split(stored, key)[0]
     wanted = F.broadcast(delivered.select(F.xxhash64(*key).alias("wanted")))
     return lambda stored: stored.join(wanted, F.xxhash64(*key) == F.col("wanted"), "left_semi")
 
