@@ -7,6 +7,7 @@ from playmart.functions import clock
 from playmart.functions.events import is_play, listener, play_totals
 from playmart.operators.frames import union_all
 from playmart.operators.merge import dates_in, sharing_keys, unseen_rows, without_repeats
+from playmart.operators.sieves import distinct_rows
 from playmart.sources.commits import Mark
 from playmart.sources.table import Load, Table
 from playmart.sources.warehouse import Warehouse
@@ -36,7 +37,7 @@ def unseen_events(table: Table, delivery: DataFrame) -> DataFrame:
     """
     day = clock.nearest_calendar_date(clock.time_slot(clock.DAY_MS))
     if table.is_empty:
-        unseen = delivery.distinct()
+        unseen = distinct_rows(delivery)
     else:
         rows_per_day = dict(delivery.groupBy(day).count().collect())
         at_its_instants = sharing_keys(delivery, ["ts"], sum(rows_per_day.values()))

@@ -25,3 +25,13 @@ def test_a_large_delivery_meets_only_the_events_of_its_instants(spark, warehouse
         unseen = bag(unseen_events(stored, delivery))
     assert unseen == bag(events_between(spark, 5001, 5050))
     assert 0 < cost["shuffled_rows"] < 500
+
+
+def test_a_first_delivery_is_shuffled_whole_only_once(spark, warehouse):
+    events, copies = events_between(spark, 1, 5000), events_between(spark, 1, 50)
+    with costs(spark) as once:
+        expected = bag(events.repartition("ts"))
+    with costs(spark) as cost:
+        unseen = bag(unseen_events(warehouse.create(STAGING_EVENTS), events.union(copies)))
+    assert unseen == expected
+    assert cost["shuffled_bytes"] < 1.3 * once["shuffled_bytes"]
