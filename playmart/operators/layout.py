@@ -1,18 +1,33 @@
 """How the rows of a table are dealt out to its folders and files."""
 
 from datetime import date
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import clock
-from playmart.session import shuffle_partitions
+from playmart.session import shuffle_partitions, with_settings
+from playmart.sources.files import Folder
 from playmart.tables import TableSpec
 
 PERIOD = "period"
+# The rows from files of so many bytes are sorted in memory, even if one task has them all.
+SMALL_LOAD_BYTES = 8 * 2**20
 
 _TASKS_PER_BUCKET = 4
 
+# A task that meets more folders than this sorts the rest of its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+# With so many files open, each may hold only a few megabytes.
+_SMALL_BUFFERS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.dictionary.page.size": 2**16,
+    "parquet.page.row.count.limit": 4000,
+    "parquet.page.size": 2**16,
+}
+
 
 def folder_columns(spec: TableSpec) -> list[str]:
     """The columns that name the folders below a write, from the top."""
@@ -44,6 +59,25 @@ def arrange(rows: DataFrame, spec: TableSpec, tasks: int | None = None) -> DataF
     return rows.sortWithinPartitions(*folders, *spec.order_by) if spec.order_by else rows
 
 
+def write(arranged: DataFrame, spec: TableSpec, location: str) -> None:
+    """Write arranged rows into their folders.
+
+    Spark would first sort each task's rows by folder, and spill them at several times their stored
+    size. A large load into periods that ask for no order keeps a file open in each instead.
+    """
+    folders = folder_columns(spec)
+    if spec.period and not spec.order_by and _reads_much(arranged):
+        with with_settings(arranged, _OPEN_FILES) as rows:
+            rows.write.options(**_SMALL_BUFFERS).partitionBy(folders).parquet(location)
+    else:
+        arranged.write.partitionBy(folders).parquet(location)
+
+
+def _reads_much(rows: DataFrame) -> bool:
+    sizes = (Folder(rows.sparkSession, unquote(name)).size() for name in rows.inputFiles())
+    return any(total > SMALL_LOAD_BYTES for total in accumulate(sizes))
+
+
 def _period(spec: TableSpec) -> Column:
     column, unit = spec.period
     if spec.columns[column] == "bigint":

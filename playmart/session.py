@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -111,6 +112,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows in a session of their own, so that the settings reach no job beside them."""
+    spark, view = rows.sparkSession, f"playmart_{uuid4().hex}"
+    own = spark.newSession()
+    # With classes of its own, the session would compile all generated code anew.
+    wanted = {**spark.conf.getAll, "spark.sql.artifact.isolation.enabled": "false", **settings}
+    for name, value in wanted.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent steps side by side, so that small tables fill the gaps of large ones."""
     with ThreadPoolExecutor() as pool:

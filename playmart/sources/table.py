@@ -352,7 +352,7 @@ class Table:
         """Write accepted and rejected rows apart, in one pass, where no reader looks yet."""
         write = f"write={self._log.version + 1}-{own_token()}"
         target = f"{self._data}/load_no={self._state.loads + 1}/{write}"
-        arranged.write.partitionBy(self._folder_columns).parquet(f"{self._root.location}/{target}")
+        layout.write(arranged, self.spec, f"{self._root.location}/{target}")
         pattern = "/".join([target, *(f"{column}=*" for column in self._folder_columns)])
         return Load.of([name.removeprefix(f"{self._data}/") for name in self._root.glob(pattern)])
 
