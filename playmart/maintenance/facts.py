@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play
 from playmart.functions.text import fold
 from playmart.operators.joins import band_join, lookup_join
+from playmart.operators.sieves import sifted_left_join
 from playmart.plans import star
 from playmart.plans.matching import RECORDING, TOLERANCE_SECONDS, TRACK, matches_per_track
 from playmart.session import spill
@@ -83,4 +84,7 @@ def best_match_songplays(events: DataFrame, records: DataFrame) -> DataFrame:
         .select(*TRACK, "best.respelt", "best.ids.song_id", "best.ids.artist_id")
     )
     kind = "CASE WHEN respelt THEN 'folded' WHEN NOT respelt THEN 'exact' ELSE 'none' END"
-    return star.fact_columns(plays.join(winners, TRACK, "left"), f"{kind} AS match_kind")
+    matched = sifted_left_join(
+        plays, winners, dict(zip(TRACK, TRACK)), lambda left, right: left.join(right, TRACK, "left")
+    )
+    return star.fact_columns(matched, f"{kind} AS match_kind")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.maintenance.facts import best_match_songplays
 from playmart.operators import sieves
 from playmart.plans import star
 from playmart.session import spill
@@ -11,7 +12,7 @@ from tests.support.costs import costs
 from tests.support.rows import event, events_frame, record, records_frame
 
 
-@pytest.mark.parametrize("build", [star.repairable_songplays])
+@pytest.mark.parametrize("build", [star.repairable_songplays, best_match_songplays])
 def test_unknown_tracks_go_past_the_join(spark, configure, monkeypatch, build):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plays = [event(), event(song="TIDE"), event(artist=None), *[event(song="Unknown")] * 7]
