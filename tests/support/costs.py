@@ -15,8 +15,9 @@ def costs(spark) -> Iterator[Counter]:
     job_ids = range(first, context.dagScheduler().nextJobId())
     tracker = spark.sparkContext.statusTracker()
     stage_ids = {stage_id for job in map(tracker.getJobInfo, job_ids) for stage_id in job.stageIds}
-    # In a long session, Spark forgets skipped stages at once.
-    for stage_id in filter(tracker.getStageInfo, stage_ids):
+    # In a long session, Spark forgets skipped stages at any moment.
+    known = filter(None, map(tracker.getStageInfo, stage_ids))
+    for stage_id in [info.stageId for info in known if info.numCompletedTasks]:
         stage = context.statusStore().lastStageAttempt(stage_id)
         totals.update(
             shuffled_bytes=stage.shuffleWriteBytes(),
