@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
 from playmart.functions.text import fold
-from playmart.operators.joins import band_join, lookup_join
+from playmart.operators.joins import band_join
 from playmart.operators.sieves import sifted_left_join
 from playmart.plans import star
 from playmart.plans.matching import RECORDING, TOLERANCE_SECONDS, TRACK, matches_per_track
-from playmart.session import spill
+from playmart.session import discard, spill
 from playmart.sources.commits import Mark
 from playmart.sources.warehouse import Warehouse
-from playmart.tables import SONGPLAYS
+from playmart.tables import SONGPLAYS, WHOLE_SECONDS
 
 BEST_MATCH_SONGPLAYS = replace(
     SONGPLAYS,
@@ -38,10 +38,14 @@ def backfill_song_ids(
     A repaired play is not repaired again, and a named ``delivery`` repairs only once.
     """
     table = warehouse.table(SONGPLAYS.name)
+    mark = Mark(f"repair {delivery}") if delivery else None
+    if table.holds(mark):
+        return table.read_partitions(["repaired"])
     listed = new_records.where("song_id IS NOT NULL")
     latest_first = "TIMESTAMP_NTZ'1970-01-01' - received_at"
-    repairs = (
+    repairs = spill(
         matches_per_track(listed, "duration", "received_at", "song_id", "artist_id")
+        .withColumn("length", F.col("length").try_cast(WHOLE_SECONDS))
         .groupBy(*TRACK)
         .agg(F.expr(f"min(struct({_DISTANCE}, {latest_first}, {_SMALLEST_IDS})) AS best"))
     )
@@ -51,9 +55,9 @@ def backfill_song_ids(
         "match_state": F.expr("if(best IS NULL, 'open', 'repaired')"),
         "delivery": F.when(F.isnull("best"), F.col("delivery")).otherwise(F.lit(delivery)),
     }
-    retried = lookup_join(table.read_partitions(["open"], with_hidden=True), repairs, TRACK, "left")
-    mark = Mark(f"repair {delivery}") if delivery else None
+    retried = _look_up_tracks(table.read_partitions(["open"], with_hidden=True), repairs)
     table.replace(retried.withColumns(outcome).drop("best"), ["open"], mark)
+    discard(repairs)
     return table.read_partitions(["repaired"])
 
 
@@ -84,7 +88,10 @@ def best_match_songplays(events: DataFrame, records: DataFrame) -> DataFrame:
         .select(*TRACK, "best.respelt", "best.ids.song_id", "best.ids.artist_id")
     )
     kind = "CASE WHEN respelt THEN 'folded' WHEN NOT respelt THEN 'exact' ELSE 'none' END"
-    matched = sifted_left_join(
-        plays, winners, dict(zip(TRACK, TRACK)), lambda left, right: left.join(right, TRACK, "left")
+    return star.fact_columns(_look_up_tracks(plays, winners), f"{kind} AS match_kind")
+
+
+def _look_up_tracks(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    return sifted_left_join(
+        plays, tracks, dict(zip(TRACK, TRACK)), lambda left, right: left.join(right, TRACK, "left")
     )
-    return star.fact_columns(matched, f"{kind} AS match_kind")

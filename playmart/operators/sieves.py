@@ -6,10 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.session import spill
+
 # Up to so many rows, the other side of a join is cheaper to broadcast than a sieve is to apply.
 UNSIFTED_ROWS = 100_000
+# Of a larger side, the rows in most demand are broadcast, as far as they fit in so many bytes.
+POPULAR_BYTES = 32 * 2**20
 
 _WORDS = 2**20
+_BYTES_PER_FIELD = 16
+# Demand is told apart up to this value, which bounds the rows of its histogram.
+_HIGHEST_DEMAND = 10_000
 
 
 @dataclass(frozen=True)
@@ -24,15 +31,16 @@ class Sieve:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Iterable[str]) -> "Sieve":
-        return cls._of_hashes(rows.select(_hash(key)))
+        return cls.of_hashes(rows.select(_hash(key)))
 
     @classmethod
     def of_repeated(cls, rows: DataFrame, key: Iterable[str]) -> "Sieve":
         """A sieve of the keys that several rows have."""
-        return cls._of_hashes(rows.groupBy(_hash(key)).count().where("count > 1"))
+        return cls.of_hashes(rows.groupBy(_hash(key)).count().where("count > 1"))
 
     @classmethod
-    def _of_hashes(cls, hashes: DataFrame) -> "Sieve":
+    def of_hashes(cls, hashes: DataFrame) -> "Sieve":
+        """A sieve of the keys whose ``xxhash64`` is in the column ``hash``."""
         word, bits = _marks(F.col("hash"))
         words = hashes.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
         return cls(F.broadcast(words))
@@ -59,14 +67,51 @@ def sifted_left_join(
     keys: Mapping[str, str],
     join: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """The rows of a left ``join``, past which those go that are certain to find no partner.
+    """The rows of a left ``join``, for which only the left rows of rare keys are shuffled.
+
+    The right rows of popular keys are broadcast. So a left row stays in its task if it has such a
+    key, or one that no right row has. Hashes only choose the way; the ``join`` compares the keys.
 
     ``keys`` maps left to right columns that the join needs equal. Both sides are read repeatedly.
     """
     if right.count() <= UNSIFTED_ROWS:
         return join(left, right)
-    hopeful, alone = Sieve.of(right, keys.values()).split(left, keys)
-    return join(hopeful, right).unionByName(alone, allowMissingColumns=True)
+    shared = spill(_shared_keys(left, right, keys))
+    is_popular = F.col("demand") >= _least_popular_demand(shared)
+    hashes = F.broadcast(shared.where(is_popular).selectExpr("hash AS popular_hash"))
+    popular = right.join(hashes, _hash(keys.values()) == F.col("popular_hash"), "semi")
+    rare = Sieve.of_hashes(shared.where(~is_popular))
+    moving, staying = rare.split(left, keys)
+    return join(moving, right).unionByName(join(staying, F.broadcast(popular)))
+
+
+def _shared_keys(left: DataFrame, right: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """The ``hash`` of each key that both sides have, and the ``bytes`` of its right rows.
+
+    Its ``demand`` is the number of left rows for each of these.
+    """
+    texts = (F.octet_length(name) for name, kind in right.dtypes if kind in ("string", "binary"))
+    size = sum(map(F.zeroifnull, texts), F.lit(_BYTES_PER_FIELD * len(right.columns)))
+    sides = left.select(_hash(keys)).unionByName(
+        right.select(_hash(keys.values()), size.alias("size")), allowMissingColumns=True
+    )
+    totals = "count_if(size IS NULL) AS lefts", "count(size) AS rights", "sum(size) AS bytes"
+    return (
+        sides.groupBy("hash")
+        .agg(*map(F.expr, totals))
+        .where("lefts > 0 AND rights > 0")
+        .selectExpr("hash", "bytes", f"least(lefts div rights, {_HIGHEST_DEMAND}) AS demand")
+    )
+
+
+def _least_popular_demand(shared: DataFrame) -> int:
+    """The lowest demand from which on the right rows of all keys fit in a broadcast."""
+    total = 0
+    for demand, size in sorted(shared.groupBy("demand").sum("bytes").collect(), reverse=True):
+        total += size
+        if total > POPULAR_BYTES:
+            return demand + 1
+    return 0
 
 
 def _hash(key: Iterable[str]) -> Column:

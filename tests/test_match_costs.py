@@ -1,12 +1,13 @@
-"""Plays without a record stay out of the shuffle of a large catalogue's join."""
+"""Plays of hits and of unknown tracks stay out of the shuffle of a large catalogue's join."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.maintenance.facts import best_match_songplays
+from playmart.maintenance.facts import backfill_song_ids, best_match_songplays
 from playmart.operators import sieves
 from playmart.plans import star
 from playmart.session import spill
+from playmart.tables import SONGPLAYS
 from tests.support.compare import bag
 from tests.support.costs import costs
 from tests.support.rows import event, events_frame, record, records_frame
@@ -24,3 +25,48 @@ def test_unknown_tracks_go_past_the_join(spark, configure, monkeypatch, build):
     with costs(spark) as cost:
         assert bag(build(events, records)) == expected
     assert 0 < cost["shuffled_rows"] < 1000
+
+
+def hit_and_rarities(spark):
+    """3,000 plays of one track, one each of 40 others, and three that match nothing."""
+    hit = events_frame(spark, [event()]).withColumn(
+        "sessionid", F.expr("explode(sequence(1L, 3000L))")
+    )
+    rare = [event(song=f"Rare {number}") for number in range(40)]
+    unmatched = [event(song="Unknown"), event(artist=None), event(length=None)]
+    records = [record(), record(song_id="S2"), record(artist_name=None)]
+    records += [record(title=f"Rare {number}", song_id=f"R{number}") for number in range(40)]
+    return spill(hit.union(events_frame(spark, rare + unmatched))), records_frame(spark, records)
+
+
+@pytest.mark.parametrize("build", [star.repairable_songplays, best_match_songplays])
+def test_plays_of_a_hit_stay_in_their_task_if_its_records_fit_in_a_broadcast(
+    spark, configure, monkeypatch, build
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events, records = hit_and_rarities(spark)
+    expected = bag(build(events, records))
+    monkeypatch.setattr(sieves, "UNSIFTED_ROWS", 0)
+    for room, shuffled in [(500, range(1, 1000)), (0, range(3000, 4000))]:
+        monkeypatch.setattr(sieves, "POPULAR_BYTES", room, raising=False)
+        with costs(spark) as cost:
+            assert bag(build(events, records)) == expected
+        assert cost["shuffled_rows"] in shuffled
+
+
+def test_a_repair_shuffles_the_open_plays_only_to_store_them(
+    spark, warehouse, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events, records = hit_and_rarities(spark)
+    warehouse.store(SONGPLAYS, star.repairable_songplays(events, records.limit(0)))
+    late = records.withColumns(
+        {"received_at": F.expr("TIMESTAMP_NTZ'2021-04-01'"), "duration": F.expr("int(duration)")}
+    )
+    monkeypatch.setattr(sieves, "UNSIFTED_ROWS", 0)
+    with costs(spark) as cost:
+        repaired = backfill_song_ids(warehouse, late)
+    expected = [("S1",)] * 3000 + [(f"R{number}",) for number in range(40)]
+    assert bag(repaired.select("song_id")) == bag(expected)
+    assert warehouse.read(SONGPLAYS).count() == 3043
+    assert cost["shuffled_rows"] < 4000
