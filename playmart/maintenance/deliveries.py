@@ -41,7 +41,8 @@ def unseen_events(table: Table, delivery: DataFrame) -> DataFrame:
     else:
         rows_per_day = dict(delivery.groupBy(day).count().collect())
         at_its_instants = sharing_keys(delivery, ["ts"], sum(rows_per_day.values()))
-        unseen = unseen_rows(delivery, table.read_periods(rows_per_day, narrow=at_its_instants))
+        stored = table.read_periods(rows_per_day, narrow=at_its_instants)
+        unseen = unseen_rows(delivery, stored, sifted=True)
     return unseen.withColumn("day", day).hint("rebalance", "day").drop("day")
 
 

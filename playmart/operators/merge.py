@@ -45,21 +45,25 @@ def overlay(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFr
     return newest.select(*key, "newest.*")
 
 
-def unseen_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_rows(delivered: DataFrame, stored: DataFrame, sifted: bool = False) -> DataFrame:
     """The distinct delivered rows that are not stored; null equals null.
 
     One aggregate does the work of a distinct and an anti join. It takes a single shuffle, before
     which every task collapses its copies of a row, on either side.
+
+    If ``sifted``, of a row whose hash no other has only that hash is shuffled. That suits wide rows
+    that are mostly new and cheap to read again.
     """
     sightings = delivered.withColumn("is_stored", F.lit(False)).unionByName(
         stored.withColumn("is_stored", F.lit(True))
     )
-    return (
-        sightings.groupBy(*delivered.columns)
-        .agg(F.max("is_stored").alias("is_stored"))
-        .where("NOT is_stored")
-        .drop("is_stored")
-    )
+    columns, anywhere = delivered.columns, F.max("is_stored").alias("is_stored")
+    if sifted:
+        doubtful, single = Sieve.of_repeated(sightings, columns).split(sightings, columns)
+        merged = doubtful.groupBy(*columns).agg(anywhere).unionByName(single)
+    else:
+        merged = sightings.groupBy(*columns).agg(anywhere)
+    return merged.where("NOT is_stored").drop("is_stored")
 
 
 def sharing_keys(

@@ -35,3 +35,15 @@ def test_a_first_delivery_is_shuffled_whole_only_once(spark, warehouse):
         unseen = bag(unseen_events(warehouse.create(STAGING_EVENTS), events.union(copies)))
     assert unseen == expected
     assert cost["shuffled_bytes"] < 1.3 * once["shuffled_bytes"]
+
+
+def test_a_later_delivery_is_shuffled_whole_only_once(spark, warehouse):
+    stored = warehouse.store(STAGING_EVENTS, events_between(spark, 1, 100))
+    delivery = events_between(spark, 51, 5000).union(events_between(spark, 91, 110))
+    new = events_between(spark, 101, 5000)
+    with costs(spark) as once:
+        expected = bag(new.repartition("ts"))
+    with costs(spark) as cost:
+        unseen = bag(unseen_events(stored, delivery))
+    assert unseen == expected
+    assert cost["shuffled_bytes"] < 1.3 * once["shuffled_bytes"]
