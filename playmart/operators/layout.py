@@ -39,23 +39,22 @@ def period_of(spec: TableSpec, day: date) -> str:
     return str(day.replace(day=1) if spec.period[1] == "month" else day)
 
 
-def arrange(rows: DataFrame, spec: TableSpec, tasks: int | None = None) -> DataFrame:
+def arrange(
+    rows: DataFrame, spec: TableSpec, tasks: int | None = None, in_place: bool = False
+) -> DataFrame:
     """Partition and sort rows that have ``rejected`` for writing, with at most one shuffle.
 
     No key can overload a writer. A distributed or partitioned table is rebalanced, which lets
     adaptive execution split the rows of a hot key. A table that is only ordered is cut into ranges,
     which may end between the rows of one key because the task that a row comes from breaks the tie.
     So is any table for which a number of ``tasks`` is given. A period alone costs no shuffle.
+    Rows that are ``in_place`` are in the right tasks already, and are only sorted.
     """
     if spec.period:
         rows = rows.withColumn(PERIOD, _period(spec))
     folders = folder_columns(spec)
-    if tasks:
-        rows = _in_ranges(rows, [tasks, *folders, *spec.distribute_by, *spec.order_by])
-    elif spec.distribute_by or spec.partition_by:
-        rows = _rebalanced(rows, spec)
-    elif spec.order_by:
-        rows = _in_ranges(rows, list(spec.order_by))
+    if not in_place:
+        rows = _dealt_out(rows, spec, tasks)
     return rows.sortWithinPartitions(*folders, *spec.order_by) if spec.order_by else rows
 
 
@@ -87,6 +86,14 @@ def _period(spec: TableSpec) -> Column:
     return F.trunc(day, "month") if unit == "month" else day
 
 
+def _dealt_out(rows: DataFrame, spec: TableSpec, tasks: int | None) -> DataFrame:
+    if tasks:
+        return _in_ranges(rows, [tasks, *folder_columns(spec), *spec.distribute_by, *spec.order_by])
+    if spec.distribute_by or spec.partition_by:
+        return _rebalanced(rows, spec)
+    return _in_ranges(rows, list(spec.order_by)) if spec.order_by else rows
+
+
 def _in_ranges(rows: DataFrame, arguments: list[int | str]) -> DataFrame:
     numbered = rows.withColumn("source_task", F.spark_partition_id())
     return numbered.repartitionByRange(*arguments, "source_task").drop("source_task")

@@ -112,16 +112,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
-    """The same rows in a session of their own, so that the settings reach no job beside them."""
-    spark, view = rows.sparkSession, f"playmart_{uuid4().hex}"
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session, which differs from the given one in some settings."""
     own = spark.newSession()
     # With classes of its own, the session would compile all generated code anew.
     wanted = {**spark.conf.getAll, "spark.sql.artifact.isolation.enabled": "false", **settings}
     for name, value in wanted.items() - own.conf.getAll.items():
         if own.conf.isModifiable(name) or not name.startswith("spark."):
             own.conf.set(name, value)
+    return own
+
+
+@contextmanager
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows in a session of their own, so that the settings reach no job beside them."""
+    spark, view = rows.sparkSession, f"playmart_{uuid4().hex}"
+    own = session_with(spark, settings)
     rows.createGlobalTempView(view)
     try:
         yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

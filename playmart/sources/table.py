@@ -15,7 +15,7 @@ from playmart.operators.constraints import FAULTS
 from playmart.operators.frames import empty_frame
 from playmart.operators.keys import unique_ids
 from playmart.operators.layout import PERIOD
-from playmart.session import concurrently, discard
+from playmart.session import concurrently, discard, session_with
 from playmart.sources.commits import Commit, CommitLog, Mark
 from playmart.sources.files import Folder, own_token
 from playmart.tables import to_ddl
@@ -241,6 +241,8 @@ class Table:
         """Remove the rows that equal one of the keys in its columns, from the quarantine too.
 
         It takes one commit, or none if there is no such row. Only folders with one are rewritten.
+        If the keys are those by which the table is distributed, its rows are not dealt out anew:
+        those of one key share a task, whether the join leaves them as they were read or moves them.
         """
         path = ["load_no", "write", *self._folder_columns]
         found = self._scan(self.folders, keys.columns + path).join(keys, keys.columns, "left_semi")
@@ -250,9 +252,12 @@ class Table:
             return
         if self.spec.versioned:
             touched = self.folders
-        rows = self.read(Load.of(touched), with_hidden=True)
-        rows = rows.unionByName(self.quarantine(Load.of(touched)), allowMissingColumns=True)
-        self._swap(touched, self._arrange(rows.join(keys, keys.columns, "left_anti")))
+        in_place = set(keys.columns) == set(self.spec.distribute_by) and not self.spec.versioned
+        source = self._in_small_tasks() if in_place else self
+        rows = source.read(Load.of(touched), with_hidden=True)
+        rows = rows.unionByName(source.quarantine(Load.of(touched)), allowMissingColumns=True)
+        remaining = rows.join(keys, keys.columns, "left_anti")
+        self._swap(touched, self._arrange(remaining, in_place=in_place))
 
     def compact(self) -> None:
         """Rewrite all loads as one, in the declared layout, and never as more files than before."""
@@ -264,6 +269,11 @@ class Table:
         else:
             self._join_files()
 
+    def _in_small_tasks(self) -> "Table":
+        """The same table, of which no task gathers more files than it can sort in memory."""
+        settings = {"spark.sql.files.maxPartitionBytes": str(layout.SMALL_LOAD_BYTES)}
+        return Table(session_with(self._spark, settings), self._root, self._log, self._state)
+
     def _rearrange(self) -> None:
         sizes, rows = self.files(), self.read(with_hidden=True)
         count = self._scan(self._state.accepted, ["load_no"]).count()
@@ -326,7 +336,11 @@ class Table:
         return reader.parquet(*(f"{base}/{path}" for path in folders)).selectExpr(*names)
 
     def _arrange(
-        self, rows: DataFrame, generated: str | None = None, tasks: int | None = None
+        self,
+        rows: DataFrame,
+        generated: str | None = None,
+        tasks: int | None = None,
+        in_place: bool = False,
     ) -> DataFrame:
         """Check the columns, flag the ``rejected`` rows and lay all rows out for writing."""
         spec, optional = self.spec, self._optional_columns
@@ -346,7 +360,7 @@ class Table:
             *(f"if({FAULTS} IS NULL, NULL, {name}) AS {name}" for name in given_notes),
             f"{FAULTS} IS NOT NULL AS rejected",
         )
-        return layout.arrange(flagged, spec, tasks)
+        return layout.arrange(flagged, spec, tasks, in_place)
 
     def _write(self, arranged: DataFrame) -> Load:
         """Write accepted and rejected rows apart, in one pass, where no reader looks yet."""

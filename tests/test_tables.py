@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
+from playmart.session import spill
 from playmart.sources import table as table_module
 from playmart.sources.commits import Mark
 from playmart.sources.table import ConstraintViolation, SchemaMismatch
 from playmart.tables import TableSpec
 from tests.support.compare import bag, plan_of, tuples
+from tests.support.costs import costs
 from tests.support.rows import table
 
 PAIRS = TableSpec("pairs", {"key": "string", "value": "bigint"}, required=("key",), key=("key",))
@@ -225,6 +227,28 @@ def test_a_distributed_table_keeps_keys_together_but_splits_a_hot_one(spark, war
     assert all(one[1] <= other[1] for rows in files for one, other in pairwise(rows))
 
 
+@pytest.mark.parametrize(("broadcast_limit", "most_shuffled"), [("10m", 100), ("-1", 10_100)])
+def test_deleting_distribution_keys_keeps_the_layout_without_dealing_out_anew(
+    spark, warehouse, pairs, configure, broadcast_limit, most_shuffled
+):
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        }
+    )
+    rows = spark.range(5000).selectExpr("string(id % 100) AS key", "xxhash64(id) AS value")
+    stored = warehouse.store(replace(PAIRS, distribute_by=("key",), order_by=("value",)), rows)
+    keys = spill(pairs(("7", 1), ("7", 2), (None, 3)).select("key"))
+    with costs(spark) as cost:
+        stored.delete(keys)
+    assert cost["shuffled_rows"] < most_shuffled
+    assert bag(stored.read()) == bag(rows.where("key <> '7'"))
+    files = files_of(stored)
+    assert sum(len({key for key, _ in rows}) for rows in files) == 99
+    assert all(one[1] <= other[1] for rows in files for one, other in pairwise(rows))
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2**20, True), (10, False)])
 def test_a_replicated_table_is_broadcast_only_while_it_is_small(
     warehouse, pairs, configure, monkeypatch, limit, is_broadcast
