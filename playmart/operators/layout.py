@@ -17,6 +17,7 @@ PERIOD = "period"
 SMALL_LOAD_BYTES = 8 * 2**20
 
 _TASKS_PER_BUCKET = 4
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 # A task that meets more folders than this sorts the rest of its rows.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
@@ -59,17 +60,19 @@ def arrange(
 
 
 def write(arranged: DataFrame, spec: TableSpec, location: str) -> None:
-    """Write arranged rows into their folders.
+    """Write arranged rows into their folders, with Zstandard unless the session names a codec.
 
     Spark would first sort each task's rows by folder, and spill them at several times their stored
     size. A large load into periods that ask for no order keeps a file open in each instead.
     """
     folders = folder_columns(spec)
+    codec = arranged.sparkSession.conf.get(_CODEC_SETTING, "zstd")
     if spec.period and not spec.order_by and _reads_much(arranged):
         with with_settings(arranged, _OPEN_FILES) as rows:
-            rows.write.options(**_SMALL_BUFFERS).partitionBy(folders).parquet(location)
+            writer = rows.write.options(**_SMALL_BUFFERS)
+            writer.partitionBy(folders).parquet(location, compression=codec)
     else:
-        arranged.write.partitionBy(folders).parquet(location)
+        arranged.write.partitionBy(folders).parquet(location, compression=codec)
 
 
 def _reads_much(rows: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Storing rows that need no order takes neither a sort nor a shuffle."""
+"""Storing rows takes no more sorting, shuffling and space than it must."""
 
 import pytest
 
@@ -27,3 +27,16 @@ def test_a_large_load_reaches_its_days_without_a_sort_first(spark, warehouse, mo
     assert len(stored.folders) == days
     assert spark.conf.getAll == settings
     assert not spark.catalog.listTables("global_temp", "playmart*")
+
+
+@pytest.mark.parametrize("small_load_bytes", [1000, 2**30], ids=["large_load", "small_load"])
+def test_files_are_packed_tightly_unless_the_session_names_a_codec(
+    spark, warehouse, configure, monkeypatch, small_load_bytes
+):
+    monkeypatch.setattr(layout, "SMALL_LOAD_BYTES", small_load_bytes)
+    rows, stored = spill(notes(spark, 2)), warehouse.create(NOTES)
+    tight = stored.append(rows)
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    loose = stored.append(rows)
+    assert sum(stored.files(tight).values()) < 0.7 * sum(stored.files(loose).values())
+    assert bag(stored.read()) == bag(rows.union(rows))
