@@ -192,7 +192,8 @@ class Table:
         if self.spec.identity:
             ids = F.when(~F.col("rejected"), unique_ids(after=highest_id))
             arranged = arranged.withColumn(self.spec.identity, ids)
-        load = self._write(arranged)
+        refused = self._refused_ahead(rows) if strict else Load()
+        load = refused if refused.rejected else self._write(arranged)
         if locate and load.rejected:
             load = self._located(load, locate)
         if strict and load.rejected:
@@ -342,7 +343,11 @@ class Table:
         tasks: int | None = None,
         in_place: bool = False,
     ) -> DataFrame:
-        """Check the columns, flag the ``rejected`` rows and lay all rows out for writing."""
+        """Flag the ``rejected`` rows and lay all rows out for writing."""
+        return layout.arrange(self._flag(rows, generated), self.spec, tasks, in_place)
+
+    def _flag(self, rows: DataFrame, generated: str | None) -> DataFrame:
+        """Check the columns, and tell of each row whether it is ``rejected``."""
         spec, optional = self.spec, self._optional_columns
         expected = {name: kind for name, kind in spec.columns.items() if name != generated}
         notes = [name for name in QUARANTINE_COLUMNS if name not in spec.columns]
@@ -354,13 +359,22 @@ class Table:
         if spec.columns.get(spec.partition_by) == "date":
             rules.append(constraints.bad_date(spec.partition_by))
         given_notes = [name for name in notes if name == FAULTS or name in rows.columns]
-        flagged = constraints.with_faults(rows, rules).selectExpr(
+        return constraints.with_faults(rows, rules).selectExpr(
             *expected,
             *(c if c in found else f"CAST(NULL AS {kind}) AS {c}" for c, kind in optional.items()),
             *(f"if({FAULTS} IS NULL, NULL, {name}) AS {name}" for name in given_notes),
             f"{FAULTS} IS NOT NULL AS rejected",
         )
-        return layout.arrange(flagged, spec, tasks, in_place)
+
+    def _refused_ahead(self, rows: DataFrame) -> Load:
+        """Write just the bad rows of a strict load, before the good ones are distributed in vain.
+
+        Other tables find theirs while writing, since a second pass would cost more than it saves.
+        """
+        bad = self._flag(rows, self.spec.identity).where("rejected")
+        if not self.spec.distribute_by or bad.isEmpty():
+            return Load()
+        return self._write(layout.arrange(bad, self.spec))
 
     def _write(self, arranged: DataFrame) -> Load:
         """Write accepted and rejected rows apart, in one pass, where no reader looks yet."""

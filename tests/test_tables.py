@@ -52,6 +52,18 @@ def test_a_strict_append_stores_nothing_if_one_row_is_bad(warehouse, pairs):
     assert tuples(warehouse.read(PAIRS)) == [("a", 1)]
 
 
+def test_a_failing_strict_append_neither_distributes_nor_writes_its_good_rows(spark, warehouse):
+    stored = warehouse.create(replace(PAIRS, distribute_by=("key",), identity="value"))
+    rows = spark.range(5000).selectExpr("if(id < 3, NULL, string(id)) AS key")
+    with costs(spark) as cost, pytest.raises(ConstraintViolation, match="3 bad rows"):
+        stored.append(rows, strict=True)
+    assert cost["shuffled_rows"] < 100
+    assert stored.is_empty and warehouse.unused_folders() == []
+    assert tuples(stored.quarantine().select("value", "faults")) == [(None, "not_null:key")] * 3
+    stored.append(rows.dropna(), strict=True)
+    assert bag(stored.read().select("key")) == bag(rows.dropna())
+
+
 @pytest.mark.parametrize(
     "columns", [["key"], ["key", "value", "1 AS more"], ["key", "string(value) AS value"]]
 )
