@@ -67,7 +67,7 @@ def sifted_left_join(
     keys: Mapping[str, str],
     join: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """The rows of a left ``join``, for which only the left rows of rare keys are shuffled.
+    """The rows of a left ``join``, for which only the rows of rare keys on both sides are shuffled.
 
     The right rows of popular keys are broadcast. So a left row stays in its task if it has such a
     key, or one that no right row has. Hashes only choose the way; the ``join`` compares the keys.
@@ -82,7 +82,8 @@ def sifted_left_join(
     popular = right.join(hashes, _hash(keys.values()) == F.col("popular_hash"), "semi")
     rare = Sieve.of_hashes(shared.where(~is_popular))
     moving, staying = rare.split(left, keys)
-    return join(moving, right).unionByName(join(staying, F.broadcast(popular)))
+    partners, _ = rare.split(right, keys.values())
+    return join(moving, partners).unionByName(join(staying, F.broadcast(popular)))
 
 
 def _shared_keys(left: DataFrame, right: DataFrame, keys: Mapping[str, str]) -> DataFrame:

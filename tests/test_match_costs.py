@@ -70,3 +70,18 @@ def test_a_repair_shuffles_the_open_plays_only_to_store_them(
     assert bag(repaired.select("song_id")) == bag(expected)
     assert warehouse.read(SONGPLAYS).count() == 3043
     assert cost["shuffled_rows"] < 4000
+
+
+def test_records_that_nobody_plays_stay_out_of_the_join(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    numbered = records_frame(spark, [record()]).selectExpr("*", "explode(sequence(0, 3000)) AS n")
+    title = F.expr("if(n = 0, title, sha2(string(n), 512))")
+    records = spill(numbered.withColumn("title", title).drop("n"))
+    events = events_frame(spark, [event(), event(song="Unknown")])
+    with costs(spark) as whole:
+        expected = bag(star.repairable_songplays(events, records))
+    monkeypatch.setattr(sieves, "UNSIFTED_ROWS", 0)
+    monkeypatch.setattr(sieves, "POPULAR_BYTES", 0, raising=False)
+    with costs(spark) as cost:
+        assert bag(star.repairable_songplays(events, records)) == expected
+    assert cost["shuffled_bytes"] < 0.3 * whole["shuffled_bytes"]
