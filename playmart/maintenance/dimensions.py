@@ -9,6 +9,7 @@ from playmart.functions import clock
 from playmart.functions.events import is_listener
 from playmart.operators.merge import upsert
 from playmart.operators.ranking import greatest_per_key
+from playmart.operators.sieves import distinct_rows
 from playmart.plans import star
 from playmart.session import materialize
 from playmart.sources.table import Table
@@ -67,11 +68,11 @@ def resolved_artists(records: DataFrame) -> DataFrame:
     """One row per artist id, decided by a vote among its distinct records.
 
     Name, location and the pair of coordinates are voted on separately. Null and empty values
-    abstain, and ties go to the smallest. ``variants`` counts the versions that were merged.
+    abstain, and ties go to the smallest. ``variants`` counts the versions that were merged. The
+    records must be cheap to read again.
     """
     variants = (
-        records.where("artist_id IS NOT NULL")
-        .distinct()
+        distinct_rows(records.where("artist_id IS NOT NULL"))
         .withColumnsRenamed(star.ARTIST_COLUMNS)
         .groupBy(*ARTISTS.columns)
         .count()

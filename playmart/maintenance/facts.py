@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
@@ -65,30 +65,47 @@ def best_match_songplays(events: DataFrame, records: DataFrame) -> DataFrame:
     """Exactly one fact row per play, matched regardless of case, outer spaces and Unicode form.
 
     An exact spelling wins over a folded one, then the nearest duration, then the smallest ids.
-    ``match_kind`` is exact, folded or none. Text is folded once per track, not once per play.
+    ``match_kind`` is exact, folded or none. Text is folded for tracks, not for single plays.
     """
     plays = events.where(is_play())
+    winners = spill(_best_records(plays, records))
+    kind = "CASE WHEN respelt THEN 'folded' WHEN NOT respelt THEN 'exact' ELSE 'none' END"
+    return star.fact_columns(_look_up_tracks(plays, winners), f"{kind} AS match_kind")
+
+
+def _best_records(plays: DataFrame, records: DataFrame) -> DataFrame:
+    """The ids of the best record for each played track that has one, and whether it is ``respelt``.
+
+    The folded names cross the shuffle as a hash, and are compared after it. All candidates of a
+    track meet in one task, where the best is chosen too. Either side has one row for each spelling
+    and length, so neither a hit nor a much repeated record crowds that task.
+    """
     tracks = (
         plays.select(*TRACK)
+        .dropna()
         .distinct()
-        .withColumns({"folded_song": fold("song"), "folded_artist": fold("artist")})
+        .withColumn("played_as", _folded_hash("song", "artist"))
     )
     recordings = (
-        records.where("song_id IS NOT NULL")
+        records.dropna(subset=[*RECORDING, "song_id"])
         .groupBy(*RECORDING)
         .agg(F.expr(f"min(struct({_SMALLEST_IDS})) AS ids"))
-        .withColumns({"folded_title": fold("title"), "folded_name": fold("artist_name")})
+        .withColumn("listed_as", _folded_hash("title", "artist_name"))
     )
-    keys = {"folded_song": "folded_title", "folded_artist": "folded_name"}
+    keys, lengths = {"played_as": "listed_as"}, ("length", "duration")
     respelt = "song <> title OR artist <> artist_name"
-    winners = spill(
-        band_join(tracks, recordings, keys, ("length", "duration"), TOLERANCE_SECONDS)
-        .groupBy(*TRACK)
+    fold_alike = (fold("song") == fold("title")) & (fold("artist") == fold("artist_name"))
+    return (
+        band_join(tracks, recordings, keys, lengths, TOLERANCE_SECONDS, with_cell=True)
+        .where(~F.expr(respelt) | fold_alike)
+        .groupBy("listed_as", "band_cell", *TRACK)
         .agg(F.expr(f"min(struct({respelt} AS respelt, {_DISTANCE}, ids)) AS best"))
         .select(*TRACK, "best.respelt", "best.ids.song_id", "best.ids.artist_id")
     )
-    kind = "CASE WHEN respelt THEN 'folded' WHEN NOT respelt THEN 'exact' ELSE 'none' END"
-    return star.fact_columns(_look_up_tracks(plays, winners), f"{kind} AS match_kind")
+
+
+def _folded_hash(*names: str) -> Column:
+    return F.xxhash64(*map(fold, names))
 
 
 def _look_up_tracks(plays: DataFrame, tracks: DataFrame) -> DataFrame:

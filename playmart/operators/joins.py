@@ -18,6 +18,7 @@ def band_join(
     values: tuple[str, str],
     tolerance: int,
     how: str = "inner",
+    with_cell: bool = False,
 ) -> DataFrame:
     """Join rows with equal keys whose whole-numbered values are less than ``tolerance`` apart.
 
@@ -26,6 +27,9 @@ def band_join(
     The values' axis is cut into cells, and the cell is one more join key. A left row therefore
     meets only the right rows near its value, not all rows of its key. A right row near the edge of
     a cell is listed in both cells; a left row is in one, so no match is found twice.
+
+    ``with_cell`` keeps it as ``band_cell``. After an inner join, an aggregate that groups by the
+    cell and the right keys, among others, needs no shuffle of its own.
     """
     width, reach = _CELL_WIDTH_IN_TOLERANCES * tolerance, tolerance - 1
     here, there = (f"bigint({value})" for value in values)
@@ -36,7 +40,8 @@ def band_join(
         f"abs({here} - {there}) < {tolerance}",
     ]
     listed = right.selectExpr("*", f"explode({cells}) AS band_cell")
-    return left.join(listed, F.expr(" AND ".join(conditions)), how).drop("band_cell")
+    joined = left.join(listed, F.expr(" AND ".join(conditions)), how)
+    return joined if with_cell else joined.drop("band_cell")
 
 
 def lookup_join(

@@ -56,15 +56,27 @@ class StoredStar:
 
     def plays_by_song_and_hour(self) -> DataFrame:
         if self.time is None:
-            timed = self.songplays.withColumn("hour", F.hour("start_time"))
-        else:
-            timed = self.songplays.join(self.time, "start_time")
+            return _plays_by_song_and_own_hour(self.songplays)
+        timed = self.songplays.join(self.time, "start_time")
         return timed.groupBy("song_id", "hour").agg(F.expr("count(*) AS plays"))
 
     def plays_by_user(self) -> DataFrame:
         return self.songplays.groupBy("user_id").agg(F.expr("count(*) AS plays"))
 
 
+def _plays_by_song_and_own_hour(songplays: DataFrame) -> DataFrame:
+    """A song crosses the shuffle as one row for all hours, and is then in place to be joined."""
+    hours = [*range(24), "NULL"]
+    counts = (f"struct(int({hour}) AS hour, count_if(hour <=> {hour}) AS plays)" for hour in hours)
+    return (
+        songplays.withColumn("hour", F.hour("start_time"))
+        .groupBy("song_id")
+        .agg(F.expr(f"array({', '.join(counts)}) AS hours"))
+        .selectExpr("song_id", "inline(hours)")
+        .where("plays > 0")
+    )
+
+
 @dataclass(frozen=True)
 class StagedStar:
     """The star that one load of these staging tables would give, counted without building it."""

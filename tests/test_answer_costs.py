@@ -1,10 +1,20 @@
 """Answering from one row per play moves the plays only to store them."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from playmart.maintenance import dimensions, facts
 from playmart.maintenance.queries import answers_without_fanout
 from playmart.operators import sieves
+from playmart.plans import star
+from playmart.plans.questions import StoredStar, top_usage_hours
+from playmart.session import spill
 from tests.support.compare import bag
 from tests.support.costs import costs
-from tests.support.rows import event, record, write_folder
+from tests.support.rows import event, events_frame, record, records_frame, write_folder
+
+TRACKS = 1000
+TITLE_BYTES = 256
 
 
 def test_a_large_catalogue_gives_the_same_answers_from_one_shuffle_of_the_plays(
@@ -19,3 +29,57 @@ def test_a_large_catalogue_gives_the_same_answers_from_one_shuffle_of_the_plays(
     with costs(spark) as cost:
         assert bag(answers_without_fanout(spark, folder)) == expected
     assert cost["shuffled_rows"] < 1.1 * len(plays)
+
+
+@pytest.fixture
+def no_broadcast(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def under_long_titles(rows, column):
+    """Each row under many made-up titles, which do not compress and which folding changes."""
+    title = F.expr("upper(sha2(string(n), 512) || sha2(string(-n), 512))")
+    numbered = rows.selectExpr("*", f"explode(sequence(1, {TRACKS})) AS n")
+    return spill(numbered.withColumn(column, title).drop("n"))
+
+
+def test_a_title_is_shuffled_twice_on_either_side_to_find_its_best_record(spark, no_broadcast):
+    events = under_long_titles(events_frame(spark, [event()]), "song")
+    records = under_long_titles(records_frame(spark, [record()]), "title")
+    with costs(spark) as cost:
+        rows = facts.best_match_songplays(events, records)
+    assert bag(rows.select("song_id", "match_kind")) == {("S1", "exact"): TRACKS}
+    assert cost["shuffled_rows"] < 4.1 * TRACKS
+    assert cost["shuffled_bytes"] < 5 * TRACKS * TITLE_BYTES
+
+
+def test_names_that_only_share_their_hash_do_not_match(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(facts, "_folded_hash", lambda title, artist: F.length(title))
+    strangers = [event(song="Time"), event(artist="Bo"), event(artist=None), event(length=None)]
+    events = events_frame(spark, [event(), event(song="TIDE"), *strangers])
+    records = records_frame(spark, [record(), record(title="Tile", song_id="S0")])
+    found = bag(facts.best_match_songplays(events, records).select("song_id", "match_kind"))
+    assert found == {("S1", "exact"): 1, ("S1", "folded"): 1, (None, "none"): 4}
+
+
+def test_the_hours_of_a_song_are_shuffled_once_and_as_one_row(spark, no_broadcast):
+    moment = f"TIMESTAMP_NTZ'2021-01-04' + nullif(id div {TRACKS}, 7) * INTERVAL '1' HOUR"
+    plays = spark.range(24 * TRACKS, numPartitions=1).selectExpr(
+        f"string(id % {TRACKS}) AS song_id", f"{moment} AS start_time"
+    )
+    songs = spark.range(TRACKS).selectExpr("string(id) AS song_id", "200 AS duration")
+    users, artists = star.users(events_frame(spark, [])), star.artists(records_frame(spark, []))
+    stored = StoredStar(spill(plays), users, songs, artists)
+    with costs(spark) as cost:
+        found = bag(top_usage_hours(stored, k=25))
+    assert found == bag((None if hour == 7 else hour, 200 * TRACKS) for hour in range(24))
+    assert cost["shuffled_rows"] < 3 * TRACKS
+
+
+def test_only_repeated_records_are_shuffled_whole_for_the_vote_on_artists(spark, no_broadcast):
+    single = under_long_titles(records_frame(spark, [record(artist_name="Zoe")]), "title")
+    records = spill(single.union(records_frame(spark, [record()] * 2 * TRACKS)))
+    with costs(spark) as cost:
+        found = bag(dimensions.resolved_artists(records).select("artist_id", "name", "variants"))
+    assert found == {("A1", "Zoe", 2): 1}
+    assert cost["shuffled_bytes"] < 0.3 * TRACKS * TITLE_BYTES
