@@ -23,4 +23,5 @@ def costs(spark) -> Iterator[Counter]:
             shuffled_bytes=stage.shuffleWriteBytes(),
             shuffled_rows=stage.shuffleWriteRecords(),
             working_bytes=stage.peakExecutionMemory(),
+            written_bytes=stage.outputBytes(),
         )
